@@ -1,0 +1,80 @@
+"""Exact medians in bounded memory.
+
+Spark's ``median`` holds every distinct value in one task. But a median does not change when all values are
+clamped to a range that contains the middle ones. So quantile sketches first narrow such a range until few
+values lie inside it, and ``median`` then runs on the clamped column.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+MAX_VALUES_IN_ONE_TASK = 200_000
+
+# A sketch misplaces a quantile by at most one in this many of its values.
+_SKETCH_ACCURACY = 10_000
+_SMALLEST_BRACKET = 10
+
+
+@dataclass(frozen=True)
+class _Bracket:
+    """A closed range that holds a column's middle values."""
+
+    column: str
+    low: float = -math.inf
+    high: float = math.inf
+
+    @property
+    def _value(self) -> Column:
+        return F.col(self.column).cast("double")
+
+    @property
+    def _inside(self) -> Column:
+        return F.when((self._value > self.low) & (self._value < self.high), self._value)
+
+    def counts(self) -> Column:
+        return F.struct(
+            F.count(self._value).alias("present"),
+            F.count_if(self._value <= self.low).alias("before"),
+            F.count(self._inside).alias("inside"),
+        )
+
+    def narrower_ends(self, counts: Row) -> Column:
+        """Quantiles of the inside values that lie on either side of the middle, whatever the sketch's error."""
+        middle = (counts.present + 1) / 2 - counts.before
+        slack = 2 * counts.inside / _SKETCH_ACCURACY + 2
+        below, above = (middle - slack) / counts.inside, (middle + slack) / counts.inside
+        fractions = [min(max(fraction, 0.0), 1.0) for fraction in (below, above)]
+        quantiles = F.percentile_approx(self._inside, fractions, _SKETCH_ACCURACY)
+        return F.struct(
+            (quantiles[0] if below > 0 else F.lit(self.low)).alias("low"),
+            (quantiles[1] if above < 1 else F.lit(self.high)).alias("high"),
+        )
+
+    def median(self) -> Column:
+        value = self._value
+        return F.median(F.when(value < self.low, self.low).when(value > self.high, self.high).otherwise(value))
+
+
+def exact_medians(
+    rows: DataFrame, columns: Sequence[str], max_values: int = MAX_VALUES_IN_ONE_TASK
+) -> dict[str, float | None]:
+    """Each column's median: the mean of the middle two for an even count, and ``None`` without values.
+
+    No rows are shuffled. A narrowing step takes two scans and keeps under a thousandth of the values, so cache
+    ``rows`` if they are costly to compute. The columns must be free of NaN.
+    """
+    brackets = {name: _Bracket(name) for name in columns}
+    too_wide = list(columns)
+    while too_wide:
+        counts = rows.agg(*[brackets[name].counts().alias(name) for name in too_wide]).first()
+        too_wide = [name for name in too_wide if counts[name].inside > max(max_values, _SMALLEST_BRACKET)]
+        if too_wide:
+            ends = rows.agg(*[brackets[name].narrower_ends(counts[name]).alias(name) for name in too_wide]).first()
+            brackets |= {name: replace(brackets[name], **ends[name].asDict()) for name in too_wide}
+    if not brackets:
+        return {}
+    return rows.agg(*[bracket.median().alias(name) for name, bracket in brackets.items()]).first().asDict()

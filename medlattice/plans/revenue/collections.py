@@ -1,0 +1,46 @@
+"""What is still owed, and which claims to chase."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from medlattice.revenue import receivables, worklists
+from medlattice.sources.tables import read_table
+
+
+def ar_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open claims and their balance by age bucket."""
+    return receivables.ar_aging(read_table(spark, data_dir, "claims"))
+
+
+def daily_ar_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The claims awaiting a decision on each day of the reporting period, by age bucket."""
+    return receivables.daily_ar_aging(read_table(spark, data_dir, "claims"))
+
+
+def stale_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open claims older than 120 days by status, each with its next step."""
+    return receivables.stale_claims(read_table(spark, data_dir, "claims"))
+
+
+def underpayments_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departments ranked by how much less than approved they were paid."""
+    return receivables.underpayments(read_table(spark, data_dir, "claims"), by="department")
+
+
+def deadline_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per payer, how often claims that reached 90 days were decided within ten business days."""
+    return receivables.deadline_compliance(read_table(spark, data_dir, "claims"))
+
+
+def ar_deadline_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pending claims that have reached 90 days, each with its due date."""
+    return worklists.ar_deadline_worklist(read_table(spark, data_dir, "claims"))
+
+
+def underpayment_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every underpaid claim, in the order in which to take it up with its payer."""
+    return worklists.underpayment_worklist(read_table(spark, data_dir, "claims"))
+
+
+def appeal_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Old denials without an appeal, ranked by the recovery to expect from one."""
+    return worklists.appeal_worklist(read_table(spark, data_dir, "claims"))
