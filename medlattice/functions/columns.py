@@ -1,6 +1,7 @@
 """General helpers for building columns."""
 
-from collections.abc import Mapping
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +13,11 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def constant(values: Sequence | Mapping, data_type: str) -> Column:
+    """An array or map literal. Unlike ``lit``, it takes one call to the JVM and not several per element."""
+    return F.from_json(F.lit(json.dumps(values)), data_type)
+
+
 def is_true(condition: Column) -> Column:
     """The condition, with null read as false."""
     return condition.eqNullSafe(True)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from medlattice.functions.display import probability_text
 from medlattice.model.definition import DropoutModel
-from medlattice.model.explanations import driver_names, driver_rows, top_drivers
+from medlattice.model.explanations import DRIVERS_TYPE, driver_names, driver_rows, top_drivers
 from medlattice.model.scoring import score
 from medlattice.model.storage import load_model
 from medlattice.sources.forms import ACCEPTED, accepted_forms, check_forms
@@ -36,7 +36,7 @@ def score_participants(
     """
     model = load_model(spark, model_location)
     scored = score(read_participants(spark, source, file_format), model, explain)
-    drivers = top_drivers(model) if explain else F.lit(None).cast("array<struct<feature string, shap_value double>>")
+    drivers = top_drivers(model) if explain else F.lit(None).cast(DRIVERS_TYPE)
     results = scored.select("participant_id", "trial_id", *SCORE_COLUMNS, drivers.alias("drivers"))
     summary = {"top_drivers": driver_names(F.col("drivers")), "top_shap_value": F.get("drivers", 0)["shap_value"]}
     with Store(spark, output).transaction() as store:

@@ -22,6 +22,7 @@ from medlattice.trials.evaluation import confusion_metrics
 
 DEFAULT_LEARNER = BoostedTrees()
 EXPORT_TOLERANCE = 1e-9
+HOLDOUT_METRICS = "holdout_metrics"
 
 
 def train_dropout_model(
@@ -39,7 +40,7 @@ def train_dropout_model(
     cohort = cohorts.stratified_split(_read_cohort(spark, participants_source, outcomes_source))
     fit = train_classifier(cohort.where(F.col("subset") == cohorts.TRAIN), learner, balance_classes)
     metrics = confusion_metrics(score(cohort.where(F.col("subset") == cohorts.TEST), fit.model))
-    save_model(spark, fit.model, model_location, reports={"holdout_metrics": metrics})
+    save_model(spark, fit.model, model_location, reports={HOLDOUT_METRICS: metrics})
     scored = score(cohort, load_model(spark, model_location))
     return scored.select("participant_id", "dropout", "subset", "probability", "prediction")
 

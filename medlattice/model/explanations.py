@@ -1,7 +1,6 @@
-"""What a record's ``shap`` array says: its top drivers, its main concern, and each input's contribution.
+"""What a record's ``shap`` and ``ranking`` say: its top drivers, its main concern, and each input's contribution.
 
-Values are compared at nine decimal places, so floating-point noise never decides an order or a sign; ties go
-to the feature that comes first in code-point order. All of it happens within the row, without a shuffle.
+Ties go to the feature that comes first in code-point order. All of it happens within the row, without a shuffle.
 """
 
 from collections.abc import Sequence
@@ -9,12 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from medlattice.functions.columns import constant
 from medlattice.model.definition import DropoutModel, input_of
+from medlattice.model.kernels import COMPARISON_SCALE
 from medlattice.sources.inputs import INPUT_NAMES
 
 TOP_DRIVERS = 10
-
-_COMPARISON_SCALE = 1e9
+DRIVERS_TYPE = "array<struct<feature string, shap_value double>>"
 
 
 def base_value(model: DropoutModel) -> float:
@@ -24,21 +24,16 @@ def base_value(model: DropoutModel) -> float:
 
 def shap_rows(explained: DataFrame, model: DropoutModel, keys: Sequence[str]) -> DataFrame:
     """A row per record and feature of the model, with ``shap_value`` and ``base_value``."""
-    values = F.transform(_feature_names(model), lambda name, position: _driver(name, position))
-    return explained.select(*keys, F.inline(values), F.lit(base_value(model)).alias("base_value"))
+    values = explained.select(*keys, F.posexplode("shap").alias("position", "shap_value"))
+    feature = _feature_names(model)[F.col("position")].alias("feature")
+    return values.select(*keys, feature, "shap_value", F.lit(base_value(model)).alias("base_value"))
 
 
 def top_drivers(model: DropoutModel, count: int = TOP_DRIVERS) -> Column:
     """An array of ``feature`` and signed ``shap_value`` for the features that move the score most, either way."""
     names = _feature_names(model)
-    strongest_first = F.sort_array(
-        F.transform(
-            names,
-            lambda _, position: F.struct(-F.abs(_comparable(F.col("shap")[position])), position.alias("position")),
-        )
-    )
-    positions = F.slice(strongest_first, 1, count)["position"]
-    return F.transform(positions, lambda position: _driver(names[position], position))
+    positions = [F.col("ranking")[rank] for rank in range(min(count, len(model.features)))]
+    return F.array(*[_driver(names, position) for position in positions]).cast(DRIVERS_TYPE)
 
 
 def driver_names(drivers: Column) -> Column:
@@ -52,16 +47,14 @@ def driver_rows(records: DataFrame, drivers: Column, keys: Sequence[str]) -> Dat
         *keys,
         (F.col("position") + 1).alias("driver_rank"),
         "entry.*",
-        (_comparable(F.col("entry.shap_value")) > 0).alias("raises_risk"),
+        _raises_risk(F.col("entry.shap_value")).alias("raises_risk"),
     )
 
 
 def main_concern(model: DropoutModel) -> Column:
-    """The ``feature`` that raises the risk most, with its ``shap_value``; null if none raises it."""
-    comparable = F.transform("shap", lambda value: _comparable(value))
-    greatest = F.array_max(comparable)
-    position = (F.array_position(comparable, greatest) - 1).cast("int")
-    return F.when(greatest > 0, _driver(_feature_names(model)[position], position))
+    """The ``feature`` that raises the risk most, with its ``shap_value``; both null if none raises it."""
+    strongest = F.get(F.filter("ranking", lambda position: _raises_risk(F.col("shap")[position])), 0)
+    return _driver(_feature_names(model), strongest)
 
 
 def input_contributions(model: DropoutModel) -> dict[str, Column]:
@@ -73,12 +66,12 @@ def input_contributions(model: DropoutModel) -> dict[str, Column]:
 
 
 def _feature_names(model: DropoutModel) -> Column:
-    return F.lit(model.features).cast("array<string>")
+    return constant(model.features, "array<string>")
 
 
-def _driver(name: Column, position: Column) -> Column:
-    return F.struct(name.alias("feature"), F.col("shap")[position].alias("shap_value"))
+def _driver(names: Column, position: Column) -> Column:
+    return F.struct(F.get(names, position).alias("feature"), F.get("shap", position).alias("shap_value"))
 
 
-def _comparable(value: Column) -> Column:
-    return F.rint(value * _COMPARISON_SCALE)
+def _raises_risk(shap_value: Column) -> Column:
+    return F.rint(shap_value * COMPARISON_SCALE) > 0

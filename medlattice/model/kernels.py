@@ -4,6 +4,7 @@ A batch is a matrix with a row per feature and a column per record; NaN means mi
 depends on the others in its batch. The module imports nothing from this package, so it can travel with a task.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import cached_property
 from typing import NamedTuple
@@ -11,8 +12,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+# SHAP values are compared at nine decimal places, so floating-point noise never decides an order or a sign.
+COMPARISON_SCALE = 1e9
+
 # Leaves that depend on at most this many splits share a lookup table with an entry per outcome of the splits.
 _TABLE_SPLITS = 8
+_QUADRATURES: dict[int, list[tuple[float, float]]] = {}
 
 
 class Tree(NamedTuple):
@@ -64,8 +69,14 @@ class Evaluator:
     def evaluate(self, features: pa.StructArray, outputs: Sequence[str]) -> pa.StructArray:
         """A struct per record with the named outputs, from a struct per record with its features."""
         batch = np.array([values.to_numpy(zero_copy_only=False) for values in features.flatten()])
-        routines = {"margin": self.margin, "leaves": self.leaves, "shap": self.shap}
-        return pa.StructArray.from_arrays([_to_arrow(routines[name](batch)) for name in outputs], outputs)
+        shap = self.shap(batch) if {"shap", "ranking"} & set(outputs) else None
+        routines = {
+            "margin": lambda: self.margin(batch),
+            "leaves": lambda: self.leaves(batch),
+            "shap": lambda: shap,
+            "ranking": lambda: _strongest_first(shap),
+        }
+        return pa.StructArray.from_arrays([_to_arrow(routines[name]()) for name in outputs], outputs)
 
     def margin(self, batch: np.ndarray) -> np.ndarray:
         """The sum of the leaf values that each record reaches."""
@@ -141,16 +152,28 @@ def _leaf_shap_values(tree: Tree, path: list[int], goes_left: dict[int, np.ndarr
         follows[feature] = follows.get(feature, True) & (goes_left[node] == (child == tree.left[node]))
         share[feature] = share.get(feature, 1.0) * tree.cover[child] / tree.cover[node]
     integral = dict.fromkeys(follows, 0.0)
-    for point, weight in zip(*np.polynomial.legendre.leggauss((len(follows) + 1) // 2)):
-        chance = (point + 1) / 2
+    for chance, weight in _quadrature(len(follows) - 1):
         passing = {feature: chance * follows[feature] + (1 - chance) * share[feature] for feature in follows}
-        reaching = np.prod(list(passing.values()), axis=0) * (weight / 2)
+        reaching = math.prod(passing.values(), start=weight)
         for feature in follows:
             integral[feature] = integral[feature] + reaching / passing[feature]
     value = tree.value[path[-1]]
     return {feature: value * (follows[feature] - share[feature]) * integral[feature] for feature in follows}
 
 
+def _strongest_first(shap: np.ndarray) -> np.ndarray:
+    """Each record's feature numbers by falling absolute value; of equal values, the lower number comes first."""
+    return np.argsort(-np.abs(np.rint(shap * COMPARISON_SCALE)), axis=0, kind="stable").astype(np.int32)
+
+
+def _quadrature(degree: int) -> list[tuple[float, float]]:
+    """Points and weights that integrate any polynomial up to this degree exactly from 0 to 1."""
+    if degree not in _QUADRATURES:
+        points, weights = np.polynomial.legendre.leggauss(degree // 2 + 1)
+        _QUADRATURES[degree] = list(zip((points + 1) / 2, weights / 2))
+    return _QUADRATURES[degree]
+
+
 def _to_arrow(result: np.ndarray) -> pa.Array:
     """A number per record from a vector, and a list per record from a matrix."""
     if result.ndim == 1:

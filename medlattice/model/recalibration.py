@@ -1,6 +1,6 @@
 """Correcting a model's probabilities for each trial, so that its forecasts hold there."""
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medlattice.functions.arithmetic import sigmoid
@@ -52,10 +52,8 @@ def _evaluate(points: DataFrame, by: str) -> tuple[DataFrame, float]:
             (F.sum(curvature * margin * margin) + 1).alias("h11"),
         )
     )
-    progress = Observation()
-    largest_step = F.max(F.abs("intercept_step") + F.abs("slope_step")).alias("largest_step")
-    fit = materialize(totals.withColumns(_newton_step()).observe(progress, largest_step), "coefficients")
-    return fit, progress.get["largest_step"] or 0.0
+    fit = materialize(totals.withColumns(_newton_step()), "coefficients")
+    return fit, fit.agg(F.max(F.abs("intercept_step") + F.abs("slope_step"))).first()[0] or 0.0
 
 
 def _newton_step() -> dict[str, Column]:

@@ -17,18 +17,21 @@ from medlattice.functions.risk import class_label, risk_bucket, threshold_classi
 from medlattice.model import kernels
 from medlattice.model.definition import DropoutModel, feature_value
 from medlattice.model.kernels import Evaluator
+from medlattice.operators.projection import with_derived
 
 # Executors need not have this package installed.
 cloudpickle.register_pickle_by_value(kernels)
 
-_OUTPUT_TYPES = {"margin": "double", "leaves": "array<int>", "shap": "array<double>"}
+_OUTPUT_TYPES = {"margin": "double", "leaves": "array<int>", "shap": "array<double>", "ranking": "array<int>"}
 
 
 def evaluate_trees(records: DataFrame, model: DropoutModel, *outputs: str) -> DataFrame:
-    """Add any of three columns, in a single trip to Python.
+    """Add any of these columns, in a single trip to Python:
 
-    ``margin`` is the sum of the leaf values reached. ``leaves`` holds, for each tree, the position of that leaf
-    among the tree's nodes. ``shap`` holds the exact SHAP value of each of ``model.features``.
+    - ``margin``: the sum of the leaf values reached;
+    - ``leaves``: for each tree, the position of that leaf among the tree's nodes;
+    - ``shap``: the exact SHAP value of each of ``model.features``;
+    - ``ranking``: the positions in ``shap``, from the largest absolute value to the smallest.
     """
     trees = model.trees.as_arrays()
 
@@ -40,17 +43,19 @@ def evaluate_trees(records: DataFrame, model: DropoutModel, *outputs: str) -> Da
 
     # A model without any split still needs a column, to tell how many records a batch has.
     features = [feature_value(name) for name in model.features] or [F.lit(0.0)]
-    prepared = model.preparation.apply(records.withColumn("_record", F.struct("*")))
     result = evaluated_once(walk_trees(F.struct(*features))).alias("_result")
-    return prepared.select("_record.*", result).select(*records.columns, "_result.*")
+    return with_derived(records, model.preparation.apply, result).select("*", "_result.*").drop("_result")
 
 
 def score(records: DataFrame, model: DropoutModel, explain: bool = False) -> DataFrame:
-    """Add ``margin``, ``probability``, ``prediction``, ``predicted_class``, ``risk_bucket`` and maybe ``shap``."""
+    """Add ``margin``, ``probability``, ``prediction``, ``predicted_class`` and ``risk_bucket``.
+
+    With ``explain``, also add ``shap`` and ``ranking``, from which ``medlattice.model.explanations`` works.
+    """
     probability = F.col("probability")
     prediction = threshold_classify(probability, model.cutoff)
     return (
-        evaluate_trees(records, model, *(["margin", "shap"] if explain else ["margin"]))
+        evaluate_trees(records, model, "margin", *(["shap", "ranking"] if explain else []))
         .withColumn("probability", model.probability(F.col("margin")))
         .withColumns(
             {

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from medlattice.model.definition import DropoutModel, feature_value
 from medlattice.model.export import FittedTrees, export_trees
 from medlattice.model.scoring import score
+from medlattice.operators.projection import with_derived
 from medlattice.operators.sampling import SEED
 from medlattice.sources.inputs import INPUT_NAMES, NUMERIC_INPUTS
 from medlattice.sources.scratch import cached, shared_folder
@@ -23,6 +24,8 @@ from medlattice.trials.preparation import MISSING_SUFFIX, STANDARD_PREPARATION,
 
 CONCURRENT_FITS = 6
 
+# A fill only decides which side of a split a missing value takes, so a rough median will do.
+_FILL_ACCURACY = 200
 _LABEL_METADATA = {"ml_attr": {"type": "nominal", "num_vals": len(CLASSES)}}
 
 
@@ -32,9 +35,9 @@ class BoostedTrees:
 
     leaf_scale: ClassVar[str] = "log_odds"
 
-    tree_count: int = 30
+    tree_count: int = 20
     max_depth: int = 3
-    learning_rate: float = 0.2
+    learning_rate: float = 0.3
     min_leaf_rows: int = 10
     seed: int = SEED
 
@@ -83,15 +86,14 @@ class FeatureSpace:
     def fit(cls, training: DataFrame, preparation: Preparation) -> "FeatureSpace":
         prepared = preparation.apply(training)
         flags = [name + MISSING_SUFFIX for name in NUMERIC_INPUTS]
-        medians = input_statistics(prepared).select("input_name", "median_value").collect()
+        medians = input_statistics(prepared, accuracy=_FILL_ACCURACY).select("input_name", "median_value").collect()
         names = [*NUMERIC_INPUTS, *flags, *indicator_names(count_categories(prepared))]
         return cls(preparation, names, {name: median or 0.0 for name, median in medians})
 
     def assemble(self, records: DataFrame) -> DataFrame:
         """Add the ``features`` vector to raw records."""
-        values = F.array(*[F.coalesce(feature_value(name), F.lit(self.fills.get(name, 0.0))) for name in self.names])
-        prepared = self.preparation.apply(records.withColumn("_record", F.struct("*")))
-        return assemble_features(prepared, values, self.names, len(self.names)).select("_record.*", "features")
+        values = [F.coalesce(feature_value(name), F.lit(self.fills.get(name, 0.0))) for name in self.names]
+        return with_derived(records, self.preparation.apply, assemble_features(values, self.names))
 
 
 @dataclass(frozen=True)

@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from itertools import batched
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medlattice.functions.arithmetic import or_zero, percent, sigmoid
+from medlattice.functions.columns import constant
 from medlattice.model.definition import DropoutModel
 from medlattice.model.ensemble import Node, TreeEnsemble
 from medlattice.model.scoring import evaluate_trees
@@ -18,6 +20,8 @@ from medlattice.sources.scratch import materialize
 LEARNING_RATE = 0.3
 LEAF_PENALTY = 1.0
 
+_TREES_BETWEEN_WRITES = 16
+
 
 class Refresh(NamedTuple):
     """A model with refitted leaves, and how many participants reached each leaf, by node id."""
@@ -56,27 +60,28 @@ def refresh_leaves(
 ) -> Refresh:
     """Boost again along the existing splits: tree by tree, each leaf takes a damped Newton step on the log loss.
 
-    A tree's values depend on all earlier trees, so each takes one aggregation. The trees are walked only once:
-    the passes read a stored table of the leaves reached, and each returns one row per leaf.
+    A tree's values depend on all earlier trees, so each takes one aggregation, which returns a row per leaf. The
+    trees are walked only once, into a table of the leaves reached. Every few trees the running margin is written
+    into that table, so a pass reads a few narrow columns however many trees came before.
     """
     if model.leaf_scale != "log_odds":
         raise ValueError("Only boosted trees can be refreshed")
-    trees = model.trees.trees
-    leaf_columns = [f"leaf_{position}" for position in range(len(trees))]
-    walked = evaluate_trees(labelled, model, "leaves").select(
-        "dropout", *[F.col("leaves")[position].alias(name) for position, name in enumerate(leaf_columns)]
+    trees = {f"leaf_{position}": tree for position, tree in enumerate(model.trees.trees)}
+    rows = evaluate_trees(labelled, model, "leaves").selectExpr(
+        "dropout", "0D AS margin", *[f"leaves[{position}] AS {leaf}" for position, leaf in enumerate(trees)]
     )
-    reached = materialize(walked, "leaves")
-
-    margin = F.lit(0.0)
-    values, participants = {}, {}
-    for tree, leaf in zip(trees, leaf_columns):
-        chance = F.col("chance")
-        step = learning_rate * F.sum(F.col("dropout") - chance) / (F.sum(chance * (1 - chance)) + penalty)
-        fitted = reached.select(leaf, "dropout", sigmoid(margin).alias("chance")).groupBy(leaf).agg(step, F.count("*"))
-        for position, value, count in fitted.collect():
-            values[tree[position].node_id], participants[tree[position].node_id] = value, count
-        margin += _constant_array([values.setdefault(node.node_id, 0.0) for node in tree])[F.col(leaf)]
+    chance = F.col("chance")
+    newton_step = learning_rate * F.sum(F.col("dropout") - chance) / (F.sum(chance * (1 - chance)) + penalty)
+    values, participants = dict.fromkeys((node.node_id for node in model.trees.nodes()), 0.0), {}
+    for leaves in batched(trees, _TREES_BETWEEN_WRITES):
+        rows, margin = materialize(rows, "leaves"), F.col("margin")
+        for leaf in leaves:
+            fitted = rows.select(leaf, "dropout", sigmoid(margin).alias("chance")).groupBy(leaf)
+            for position, value, count in fitted.agg(newton_step, F.count("*")).collect():
+                node_id = trees[leaf][position].node_id
+                values[node_id], participants[node_id] = value, count
+            margin += constant([values[node.node_id] for node in trees[leaf]], "array<double>")[F.col(leaf)]
+        rows = rows.withColumn("margin", margin).drop(*leaves)
     return Refresh(replace(model, trees=model.trees.with_leaf_values(values)), participants)
 
 
@@ -97,10 +102,6 @@ def refresh_report(spark: SparkSession, before: DropoutModel, refresh: Refresh)
     return spark.createDataFrame(pa.Table.from_pylist(rows), schema)
 
 
-def _constant_array(values: Sequence[float]) -> Column:
-    return F.expr(f"array({', '.join(f'{value!r}D' for value in values)})")
-
-
 def _leaf_table(spark: SparkSession, trees: TreeEnsemble) -> DataFrame:
     places = {
         node.node_id: {"tree_position": tree_position, "node_position": node_position}

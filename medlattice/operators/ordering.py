@@ -17,7 +17,7 @@ from medlattice.functions.arithmetic import or_zero
 from medlattice.functions.columns import ColumnOrName
 from medlattice.sources.scratch import materialize
 
-_GROUP, _SLICE = "_group", "_slice"
+_SLICE = "_slice"
 
 
 def running_totals(
@@ -27,26 +27,26 @@ def running_totals(
     group_by: Sequence[str] = (),
 ) -> DataFrame:
     """For each amount, add ``running_<name>`` up to and including the row and ``total_<name>`` of its group."""
-    sliced = _slice_in_order(rows, order_by, group_by)
-    whole_group = Window.partitionBy(_GROUP)
+    whole_group = Window.partitionBy(*group_by)
     earlier_slices = whole_group.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    across = _slices_of_split_groups(sliced, [F.sum(amount).alias(name) for name, amount in amounts.items()])
-    across = across.select(
-        _GROUP,
-        _SLICE,
-        F.struct(*[F.sum(name).over(earlier_slices).alias(name) for name in amounts]).alias("_earlier"),
-        F.struct(*[F.sum(name).over(whole_group).alias(name) for name in amounts]).alias("_whole"),
+    sliced = _with_other_slices(
+        _slice_in_order(rows, order_by, group_by),
+        group_by,
+        per_slice=[F.sum(amount).alias(name) for name, amount in amounts.items()],
+        across_slices={
+            **{f"_earlier_{name}": F.sum(name).over(earlier_slices) for name in amounts},
+            **{f"_whole_{name}": F.sum(name).over(whole_group) for name in amounts},
+        },
     )
-
-    in_slice = Window.partitionBy(_GROUP, _SLICE).orderBy(*order_by)
+    in_slice = Window.partitionBy(_SLICE, *group_by).orderBy(*order_by)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     totals = []
     for name, amount in amounts.items():
-        running = or_zero(F.sum(amount).over(so_far)) + or_zero(F.col("_earlier")[name])
-        total = F.coalesce(F.col("_whole")[name], F.sum(amount).over(whole_slice), F.lit(0))
+        running = or_zero(F.sum(amount).over(so_far)) + or_zero(f"_earlier_{name}")
+        total = F.coalesce(f"_whole_{name}", F.sum(amount).over(whole_slice), F.lit(0))
         totals += [running.alias(f"running_{name}"), total.alias(f"total_{name}")]
-    return sliced.join(F.broadcast(across), [_GROUP, _SLICE], "left").select(*rows.columns, *totals)
+    return sliced.select(*rows.columns, *totals)
 
 
 def number_rows(
@@ -61,33 +61,36 @@ def with_previous(
     rows: DataFrame, columns: Sequence[str], order_by: Sequence[str], group_by: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``previous_<column>`` from the group's preceding row in rising order; null in its first row."""
-    sliced = _slice_in_order(rows, order_by, group_by)
     values = F.struct(*columns)
-    across = _slices_of_split_groups(sliced, [F.max_by(values, F.struct(*order_by)).alias("_last")])
-    carried = F.lag("_last").over(Window.partitionBy(_GROUP).orderBy(_SLICE))
-    across = across.select(_GROUP, _SLICE, carried.alias("_carried"))
-
-    in_slice = Window.partitionBy(_GROUP, _SLICE).orderBy(*order_by)
-    return (
-        sliced.join(F.broadcast(across), [_GROUP, _SLICE], "left")
-        .withColumn("_previous", F.coalesce(F.lag(values).over(in_slice), F.col("_carried")))
-        .select(*rows.columns, *[F.col("_previous")[name].alias(f"previous_{name}") for name in columns])
+    sliced = _with_other_slices(
+        _slice_in_order(rows, order_by, group_by),
+        group_by,
+        per_slice=[F.max_by(values, F.struct(*order_by)).alias("_last")],
+        across_slices={"_carried": F.lag("_last").over(Window.partitionBy(*group_by).orderBy(_SLICE))},
+    )
+    in_slice = Window.partitionBy(_SLICE, *group_by).orderBy(*order_by)
+    return sliced.withColumn("_previous", F.coalesce(F.lag(values).over(in_slice), "_carried")).select(
+        *rows.columns, *[F.col("_previous")[name].alias(f"previous_{name}") for name in columns]
     )
 
 
 def _slice_in_order(rows: DataFrame, order_by: Sequence[ColumnOrName], group_by: Sequence[str]) -> DataFrame:
-    # A struct key lets null group values match in joins. The slices are written down because their bounds
-    # come from a sample: computed again, say after losing an executor, they could differ.
-    group = F.struct(*group_by) if group_by else F.lit(0)
+    # The slices are written down because their bounds come from a sample, and so could differ on a second reading.
     ranged = rows.repartitionByRange(*group_by, *order_by)
-    return materialize(ranged.withColumns({_GROUP: group, _SLICE: F.spark_partition_id()}), "slices")
+    return materialize(ranged.withColumn(_SLICE, F.spark_partition_id()), "slices")
 
 
-def _slices_of_split_groups(sliced: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
-    """One summary row per slice of each group that spans several: at most two rows per slice."""
-    return (
-        sliced.groupBy(_GROUP, _SLICE)
-        .agg(*aggregates)
-        .withColumn("_slices", F.count("*").over(Window.partitionBy(_GROUP)))
+def _with_other_slices(
+    sliced: DataFrame, group_by: Sequence[str], per_slice: Sequence[Column], across_slices: Mapping[str, Column]
+) -> DataFrame:
+    """Join on windows over the slices' summaries. They are null for a group that lies within one slice."""
+    keys = {key: f"_key_{position}" for position, key in enumerate([_SLICE, *group_by])}
+    split_groups = (
+        sliced.groupBy(*keys)
+        .agg(*per_slice)
+        .withColumns({**across_slices, "_slices": F.count("*").over(Window.partitionBy(*group_by))})
         .where(F.col("_slices") > 1)
+        .select(*[F.col(key).alias(copy) for key, copy in keys.items()], *across_slices)
     )
+    same_place = [F.col(key).eqNullSafe(F.col(copy)) for key, copy in keys.items()]
+    return sliced.join(F.broadcast(split_groups), same_place, "left")

@@ -57,4 +57,4 @@ def claim_approval_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every claim's chance of approval, under a model of the earlier decisions."""
     claims = approval.label_claims(read_table(spark, data_dir, "claims"))
     model = approval.fit_approval_model(claims.where(F.col("subset") == "train"))
-    return approval.predict_approval(claims, model).select("claim_id", "approved", "subset", "probability")
+    return claims.select("claim_id", "approved", "subset", model.probability())

@@ -66,7 +66,7 @@ def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each participant's ten strongest features in rank order, with their signed SHAP values."""
     model = load_deployed_model(spark, data_dir)
-    explained = evaluate_trees(read_table(spark, data_dir, "participants"), model, "shap")
+    explained = evaluate_trees(read_table(spark, data_dir, "participants"), model, "shap", "ranking")
     return explanations.driver_rows(explained, explanations.top_drivers(model), keys=["participant_id"])
 
 

@@ -1,25 +1,49 @@
 """The chance that a payer approves a claim, learnt from past decisions."""
 
+from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from medlattice.functions.arithmetic import or_zero, sigmoid
+from medlattice.functions.columns import constant
 from medlattice.revenue import terms
 from medlattice.sources.scratch import materialize
 
 TEST_FROM = date(2025, 7, 1)
 
-_HASHED_FEATURES = 2**15
+# Each category column is hashed to this many slots. That bounds the model however many payer ids turn up.
+_SLOTS = 2**14
 _SIZE_BANDS_PER_DOUBLING = 4
 # The ridge penalty weighs as much as this many claims, so rare payers stay near the average.
 _PRIOR_CLAIMS = 10.0
 
 
+@dataclass(frozen=True)
+class ApprovalModel:
+    """The log-odds of approval: an intercept, a weight per doubling of the bill, and one per category slot."""
+
+    intercept: float
+    size_weight: float
+    slot_weights: Mapping[str, Mapping[int, float]]
+
+    def probability(self) -> Column:
+        """A claim's chance of approval. It is never null: a category that training did not see adds nothing."""
+        log_odds = self.intercept + self.size_weight * or_zero(_bill_size())
+        for name, slot in _category_slots().items():
+            weights = self.slot_weights[name]
+            lookup = F.map_from_arrays(
+                constant(list(weights), "array<int>"), constant(list(weights.values()), "array<double>")
+            )
+            log_odds += or_zero(F.try_element_at(lookup, slot))
+        return sigmoid(log_odds).alias("probability")
+
+
 def label_claims(claims: DataFrame, test_from: date = TEST_FROM) -> DataFrame:
     """Add ``approved`` and ``subset``. The split is by decision date, as the model is meant for future claims."""
     approved = F.when(terms.has_status(terms.PAID), 1).when(terms.is_denied(), 0)
@@ -27,46 +51,48 @@ def label_claims(claims: DataFrame, test_from: date = TEST_FROM) -> DataFrame:
     return claims.withColumns({"approved": approved, "subset": subset})
 
 
-def fit_approval_model(training: DataFrame) -> PipelineModel:
+def fit_approval_model(training: DataFrame) -> ApprovalModel:
     """A logistic regression of ``approved`` on department, payer, payer type and the size of the bill.
 
     Claims with equal features and label are counted first, so the ledger is scanned once and the optimizer
-    iterates over a few weighted rows. Hashing the categories spares it a vocabulary, and lets new ones pass.
+    iterates over far fewer, weighted rows.
     """
-    features = _features()
-    cases = materialize(
-        training.withColumns(features).groupBy(*features, "approved").agg(F.count("*").alias("claims")), "approvals"
-    )
+    slots = _category_slots()
+    keys = [slot.alias(name) for name, slot in slots.items()]
+    cases = training.groupBy(*keys, or_zero(_bill_size()).alias("size"), "approved").agg(F.count("*").alias("claims"))
+    cases = materialize(cases, "approvals")
     claim_count = cases.agg(F.sum("claims")).first()[0]
     if not claim_count:
         raise ValueError("There are no decided claims to learn from")
-    hasher = FeatureHasher(inputCols=list(features), outputCol="_features", numFeatures=_HASHED_FEATURES)
-    regression = LogisticRegression(
-        featuresCol="_features",
-        labelCol="approved",
-        weightCol="claims",
-        probabilityCol="_probabilities",
-        rawPredictionCol="",
-        predictionCol="",
-        regParam=_PRIOR_CLAIMS / claim_count,
-        standardization=False,
-        family="binomial",
-    )
-    return PipelineModel([hasher, regression.fit(hasher.transform(cases))])
-
-
-def predict_approval(claims: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add the ``probability`` of approval. It is never null, whatever a claim lacks."""
-    scored = model.transform(claims.withColumns(_features()))
-    return scored.select(*claims.columns, vector_to_array("_probabilities")[1].alias("probability"))
-
-
-def _features() -> dict[str, Column]:
-    doublings = F.round(F.log2("billed_amount") * _SIZE_BANDS_PER_DOUBLING) / _SIZE_BANDS_PER_DOUBLING
-    return {
-        "_department": F.col("department"),
-        "_payer": F.col("payer_id").cast("string"),
-        "_payer_type": F.col("payer_type"),
-        "_bill_size": doublings,
-        "_has_no_bill": doublings.isNull(),
+
+    indexes, indicators = ([f"{name}_{suffix}" for name in slots] for suffix in ("index", "indicators"))
+    stages = [
+        StringIndexer(inputCols=list(slots), outputCols=indexes, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indexes, outputCols=indicators),
+        VectorAssembler(inputCols=["size", *indicators], outputCol="features"),
+        LogisticRegression(
+            labelCol="approved",
+            weightCol="claims",
+            family="binomial",
+            regParam=_PRIOR_CLAIMS / claim_count,
+            standardization=False,
+        ),
+    ]
+    indexer, *_, regression = Pipeline(stages=stages).fit(cases).stages
+    coefficients = iter(regression.coefficients.toArray().tolist())
+    size_weight = next(coefficients)
+    slot_weights = {
+        name: {int(slot): next(coefficients) for slot in seen} for name, seen in zip(slots, indexer.labelsArray)
     }
+    return ApprovalModel(regression.intercept, size_weight, slot_weights)
+
+
+def _bill_size() -> Column:
+    """The bill's base-2 logarithm, in bands; null unless something was billed."""
+    return F.rint(F.log2("billed_amount") * _SIZE_BANDS_PER_DOUBLING) / _SIZE_BANDS_PER_DOUBLING
+
+
+def _category_slots() -> dict[str, Column]:
+    categories = {name: F.col(name) for name in ("department", "payer_id", "payer_type")}
+    categories["has_bill"] = _bill_size().isNotNull()
+    return {f"{name}_slot": F.pmod(F.hash(value), F.lit(_SLOTS)) for name, value in categories.items()}

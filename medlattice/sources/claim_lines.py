@@ -4,6 +4,8 @@ Spark's CSV parser is lenient by design: it repairs stray quotes and reads ``1,2
 line has to be exactly right or be sent back, so the lines are taken apart with patterns instead.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,51 +15,58 @@ from medlattice.sources.schemas import CLAIMS
 SKIPPED, MALFORMED, NO_CLAIM_ID, BAD_VALUE, GOOD = "skipped", "malformed", "no_claim_id", "bad_value", "good"
 REJECTIONS = (MALFORMED, NO_CLAIM_ID, BAD_VALUE)
 
-# One field and its comma, right after the previous match: wholly quoted with inner quotes doubled, or free of
-# quotes. The possessive loops never backtrack, so a very long note costs linear time and no stack.
-_FIELD = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
+# A field is wholly quoted with inner quotes doubled, or free of quotes and commas. The possessive loops never
+# backtrack, so a very long note costs linear time and no stack.
+_INSIDE_QUOTES, _BARE = r'(?:[^"]++|"")*+', r'[^",]*+'
+_ANY_FIELD = rf'(?:"{_INSIDE_QUOTES}"|{_BARE})'
+_NEXT_FIELD = rf'\G("?)((?<="){_INSIDE_QUOTES}|{_BARE})\1,'
 
-# How each type has to be written.
+# How a value of each type other than text has to be written.
 _SPELLINGS = {
     "bigint": r"-?[0-9]+",
     "int": r"-?[0-9]+",
-    "decimal(18,2)": r"-?[0-9]+(\.[0-9]{1,2})?",
+    "decimal(18,2)": r"-?[0-9]+(?:\.[0-9]{1,2})?",
     "date": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
 }
 
 
 def parse_claim_lines(lines: DataFrame) -> DataFrame:
-    """Add the typed claim columns and the first ``verdict`` that applies to each ``line_text``.
+    """Add the first ``verdict`` that applies to each ``line_text``, and the claim columns of the good lines.
 
     ``skipped``: a header or an empty line. ``malformed``: unsound quoting or the wrong number of fields.
     ``no_claim_id``: the first field is empty. ``bad_value``: a field does not fit its type. Else ``good``.
     An empty field, quoted or not, is null. Nothing is trimmed, and business rules are not checked.
     """
-    line, fields = F.col("line_text"), F.col("_fields")
-    texts = {name: F.col(f"_{name}_text") for name in CLAIMS}
-    is_sound = (F.size(fields) == len(CLAIMS)) & (F.array_join(fields, ",") == line)
-    unreadable = [texts[name].isNotNull() & F.col(name).isNull() for name in CLAIMS if CLAIMS[name] != "string"]
+    line = F.col("line_text")
+    texts = {name: F.get("_fields", position) for position, name in enumerate(CLAIMS)}
+    is_sound = line.rlike(_line_pattern([_ANY_FIELD] * len(CLAIMS)))
+    is_well_spelt = line.rlike(_line_pattern(map(_field_pattern, CLAIMS.values())))
+    # A value can be well spelt and still not exist, like 30 February or a number too large for its type.
+    lost = [(texts[name] != "") & F.isnull(name) for name, data_type in CLAIMS.items() if data_type in _SPELLINGS]
     verdict = (
         F.when((F.col("line_no") == 1) | (line == ""), SKIPPED)
+        .when(F.isnotnull("claim_id") & ~F.greatest(*lost), GOOD)
         .when(~is_sound, MALFORMED)
-        .when(texts["claim_id"].isNull(), NO_CLAIM_ID)
-        .when(F.greatest(*unreadable), BAD_VALUE)
-        .otherwise(GOOD)
+        .when(line.rlike(r'\A(?:"")?,'), NO_CLAIM_ID)
+        .otherwise(BAD_VALUE)
     )
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD), 2)
     return (
-        lines.withColumn("_fields", F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1))
-        .withColumns({f"_{name}_text": _unquoted(F.get(fields, position)) for position, name in enumerate(CLAIMS)})
+        lines.withColumn("_fields", F.when(is_well_spelt, fields))
         .withColumns({name: _typed(texts[name], data_type) for name, data_type in CLAIMS.items()})
         .select(*lines.columns, *CLAIMS, evaluated_once(verdict).alias("verdict"))
     )
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+def _field_pattern(data_type: str) -> str:
+    spelling = _SPELLINGS.get(data_type)
+    return rf'(?:{spelling}|"{spelling}"|""|)' if spelling else _ANY_FIELD
+
+
+def _line_pattern(fields: Iterable[str]) -> str:
+    return rf"\A{','.join(fields)}\z"
 
 
 def _typed(text: Column, data_type: str) -> Column:
-    if data_type == "string":
-        return text
-    return F.when(text.rlike(rf"\A{_SPELLINGS[data_type]}\z"), text.try_cast(data_type))
+    value = F.replace(text, F.lit('""'), F.lit('"')) if data_type == "string" else text.try_cast(data_type)
+    return F.when(text != "", value)

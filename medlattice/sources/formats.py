@@ -5,7 +5,6 @@ _OPTIONS = {
         "header": "true",
         "escape": '"',
         "multiLine": "true",
-        "lineSep": "\n",
         "quoteAll": "true",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",

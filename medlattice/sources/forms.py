@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from medlattice.functions.columns import count_where, evaluated_once, is_true, names_where
+from medlattice.functions.columns import evaluated_once, names_where
 from medlattice.sources.inputs import INPUT_NAMES, INPUTS, Input
 
 ACCEPTED, INVALID, MALFORMED = "accepted", "invalid", "malformed"
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_error"}
+
 
 def check_forms(deliveries: DataFrame) -> DataFrame:
     """Add ``verdict``, ``violations``, ``defaults_used`` and the 15 inputs from each row's ``payload``.
@@ -17,31 +19,23 @@ def check_forms(deliveries: DataFrame) -> DataFrame:
     Other keys are ignored. In an accepted form an absent input takes its default, while a JSON null stays
     missing. Other forms have null inputs. No payload raises an error, and streams work as well as tables.
     """
-    entries = {name: F.col(f"_{name}_entry") for name in INPUT_NAMES}
-    values = {name: F.col(f"_{name}_value") for name in INPUT_NAMES}
-    is_object, is_accepted = F.col("_form").isNotNull(), F.col("verdict") == ACCEPTED
-    offends = {
-        field.name: entries[field.name].isNotNull()
-        & ~F.is_variant_null(entries[field.name])
-        & ~is_true(_fits(field, values[field.name]))
-        for field in INPUTS
-    }
-    absent = {name: entry.isNull() for name, entry in entries.items()}
-    verdict = F.when(~is_object, MALFORMED).when(F.col("violations") == "", ACCEPTED).otherwise(INVALID)
-    inputs = [
-        F.when(is_accepted & absent[field.name], field.default_value())
-        .when(is_accepted, values[field.name].try_cast(field.data_type))
-        .alias(field.name)
-        for field in INPUTS
-    ]
+    violations = names_where({field.name: _offends(field) for field in INPUTS})
+    valueless = F.array(*[F.when(F.isnull(f"_values.{name}"), name) for name in INPUT_NAMES])
+    is_object, is_accepted = F.isnotnull("violations"), F.col("violations") == ""
+    inputs = F.struct(*[_value_or_default(field).alias(field.name) for field in INPUTS])
     return (
-        deliveries.withColumn("_form", _json_object(F.col("payload")))
-        .withColumns({f"_{name}_entry": F.col("_form")[name] for name in INPUT_NAMES})
-        .withColumns({f"_{field.name}_value": _value(field, entries[field.name]) for field in INPUTS})
-        .withColumn("violations", F.when(is_object, names_where(offends)))
-        .withColumn("defaults_used", F.when(is_object, count_where(absent)))
-        .withColumn("verdict", evaluated_once(verdict))
-        .select(*deliveries.columns, "verdict", "violations", "defaults_used", *inputs)
+        _parse_payloads(deliveries)
+        .withColumn("violations", evaluated_once(F.when(F.col("_is_object"), violations)))
+        .withColumn("_absent", F.filter(valueless, lambda name: ~F.array_contains("_keys", name)))
+        .select(
+            *deliveries.columns,
+            F.when(is_accepted, ACCEPTED).when(is_object, INVALID).otherwise(MALFORMED).alias("verdict"),
+            "violations",
+            F.when(is_object, F.size("_absent")).alias("defaults_used"),
+            F.when(is_accepted, inputs).alias("_inputs"),
+        )
+        .select("*", "_inputs.*")
+        .drop("_inputs")
     )
 
 
@@ -54,26 +48,39 @@ def accepted_forms(deliveries: DataFrame) -> DataFrame:
     return checked.select("form_id", "participant_id", "submitted_at", *INPUT_NAMES).dropDuplicates(["form_id"])
 
 
-def _json_object(text: Column) -> Column:
-    """The text as a map from key to JSON value; null unless all of it is one strictly valid object.
+def _parse_payloads(deliveries: DataFrame) -> DataFrame:
+    """Add the payload's ``_keys``, its typed ``_values``, and whether it ``_is_object``.
+
+    The typed parser reports a wrong type and broken syntax alike, and leaves null behind. Only such payloads are
+    parsed again, ``_untyped``, which fails on the syntax alone and tells those nulls from JSON nulls.
+    """
+    fields = ", ".join(f"{field.name} {'double' if field.is_numeric else 'string'}" for field in INPUTS)
+    has_error = F.isnotnull("_values._error")
+    starts_with_object = F.isnotnull("_keys") & (~has_error | F.isnotnull("_untyped"))
+    return (
+        deliveries.withColumn("_keys", F.json_object_keys("payload"))
+        .withColumn("_values", F.from_json("payload", f"{fields}, _error string", _STRICT_JSON))
+        .withColumn("_untyped", F.when(has_error, F.try_parse_json("payload")))
+        .withColumn("_is_object", starts_with_object & _has_nothing_after_first_value(F.col("payload")))
+    )
+
+
+def _has_nothing_after_first_value(text: Column) -> Column:
+    """Spark's parsers stop after the first JSON value and ignore what follows.
 
-    Spark's parser stops after the first value and ignores what follows. So the text is parsed as the first
-    element of an array whose second is its own digest, which only ends up second if nothing came between.
+    So the text is put into an array ahead of its own digest, which ends up second only if nothing came between.
     """
     digest = F.md5(text)
-    array = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
-    is_whole = F.try_variant_get(array, "$[1]", "string") == digest
-    return F.when(is_whole, F.try_variant_get(array, "$[0]", "map<string,variant>"))
+    return F.get_json_object(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')), "$[1]") == digest
 
 
-def _value(field: Input, entry: Column) -> Column:
-    """The entry as a double or a string if that is its JSON type, else null. A quoted number is text."""
-    json_type = F.schema_of_variant(entry)
-    if field.is_numeric:
-        return F.when(~json_type.isin("STRING", "BOOLEAN"), entry.try_cast("double"))
-    return F.when(json_type == "STRING", entry.cast("string"))
+def _offends(field: Input) -> Column:
+    value = F.col(f"_values.{field.name}")
+    fits = field.allows(value) & (value == F.rint(value)) if field.data_type == "int" else field.allows(value)
+    has_wrong_type = F.try_variant_get("_untyped", f"$.{field.name}", "string").isNotNull()
+    return F.coalesce(~fits, has_wrong_type)
 
 
-def _fits(field: Input, value: Column) -> Column:
-    allowed = field.allows(value)
-    return allowed & (value == F.rint(value)) if field.data_type == "int" else allowed
+def _value_or_default(field: Input) -> Column:
+    value = F.col(f"_values.{field.name}").try_cast(field.data_type)
+    return F.when(F.array_contains("_absent", field.name), field.default_value()).otherwise(value)

@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from medlattice.functions.columns import count_where
+from medlattice.functions.columns import constant, count_where
 from medlattice.operators.bounded import collect_bounded
 from medlattice.operators.medians import exact_medians
 from medlattice.sources.inputs import CATEGORY_INPUTS, NUMERIC_INPUTS
@@ -83,30 +83,30 @@ def indicator_names(categories: CategoryCounts) -> list[str]:
     return [f"{name}_{value}" for name, values in categories.items() for value in values]
 
 
-def one_hot(categories: CategoryCounts) -> Column:
-    """An array with a 0 or 1 per category. A null or unseen value gives only zeros for its column.
+def one_hot(categories: CategoryCounts) -> list[Column]:
+    """A 0 or 1 per category. A null or unseen value gives only zeros for its column.
 
-    It is an array because column names ignore case, while ``male`` and ``Male`` are different categories.
+    They are left unnamed because column names ignore case, while ``male`` and ``Male`` are different categories.
     """
-    matches = [F.col(name).eqNullSafe(value) for name, values in categories.items() for value in values]
-    return F.array(*matches).cast("array<int>")
+    return [F.col(name).eqNullSafe(value).cast("int") for name, values in categories.items() for value in values]
 
 
 def one_hot_encode(records: DataFrame, categories: CategoryCounts, keys: Sequence[str]) -> DataFrame:
     """A row per record and category, with ``feature_no``, ``feature`` and the 0/1 ``feature_value``."""
-    return _one_row_per_feature(records, keys, one_hot(categories), indicator_names(categories))
+    values = F.array(*one_hot(categories)).cast("array<int>")
+    return _one_row_per_feature(records, keys, values, indicator_names(categories))
 
 
-def assemble_features(records: DataFrame, values: Column, names: Sequence[str], width: int) -> DataFrame:
-    """Add the dense vector ``features`` from an array of ``width`` values, named the way MLlib expects.
+def assemble_features(values: Sequence[Column], names: Sequence[str]) -> Column:
+    """The dense vector ``features``, with its positions named the way MLlib expects.
 
     Names that do not cover the positions one to one would mislabel them, so they give way to ``x0``, ``x1``, ….
     """
-    if len(names) != width:
-        names = [f"x{position}" for position in range(width)]
+    if len(names) != len(values):
+        names = [f"x{position}" for position in range(len(values))]
     attributes = [{"idx": position, "name": name} for position, name in enumerate(names)]
-    metadata = {"ml_attr": {"attrs": {"numeric": attributes}, "num_attrs": width}}
-    return records.select("*", array_to_vector(values).alias("features", metadata=metadata))
+    metadata = {"ml_attr": {"attrs": {"numeric": attributes}, "num_attrs": len(values)}}
+    return array_to_vector(F.array(*values)).alias("features", metadata=metadata)
 
 
 def feature_names(assembled: DataFrame) -> list[str]:
@@ -139,5 +139,5 @@ def input_statistics(
 
 def _one_row_per_feature(records: DataFrame, keys: Sequence[str], values: Column, names: Sequence[str]) -> DataFrame:
     exploded = records.select(*keys, F.posexplode(values).alias("feature_no", "feature_value"))
-    feature = F.lit(list(names)).cast("array<string>")[F.col("feature_no")].alias("feature")
+    feature = constant(names, "array<string>")[F.col("feature_no")].alias("feature")
     return exploded.select(*keys, "feature_no", feature, "feature_value")

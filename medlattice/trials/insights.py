@@ -69,7 +69,7 @@ def high_risk_worklist(participants: DataFrame, model: DropoutModel) -> DataFram
     Only they are explained, since explaining costs more than scoring.
     """
     at_risk = score(participants, model).where(F.col("prediction") == 1)
-    calls = evaluate_trees(at_risk, model, "shap").select(
+    calls = evaluate_trees(at_risk, model, "shap", "ranking").select(
         "participant_id", "trial_id", "probability", main_concern(model).alias("main_concern")
     )
     most_urgent_first = [F.desc("probability"), "participant_id"]

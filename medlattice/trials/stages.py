@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medlattice.operators.medians import exact_medians
+from medlattice.operators.projection import with_derived
 from medlattice.sources.inputs import CATEGORY_INPUTS, NUMERIC_INPUTS
 from medlattice.sources.scratch import cached
 from medlattice.trials import features
@@ -80,13 +81,16 @@ class FeatureEncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         fitted = json.loads(self.getOrDefault(self.statistics))
         scales, categories = fitted["scales"], fitted["categories"]
-        records = nan_to_null(dataset.withColumn("_record", F.struct("*")))
-        records = features.impute(records, fitted["medians"] | features.most_frequent(categories))
-        records = features.standard_scale(records, scales, suffix="")
-        values = F.concat(F.array(*scales), features.one_hot(categories).cast("array<double>"))
-        names = [*scales, *features.indicator_names(categories)]
-        width = len(scales) + sum(map(len, categories.values()))
-        return features.assemble_features(records, values, names, width).select("_record.*", "features")
+        fills = fitted["medians"] | features.most_frequent(categories)
+
+        def filled_and_scaled(records: DataFrame) -> DataFrame:
+            return features.standard_scale(features.impute(nan_to_null(records), fills), scales, suffix="")
+
+        vector = features.assemble_features(
+            values=[*map(F.col, scales), *features.one_hot(categories)],
+            names=[*scales, *features.indicator_names(categories)],
+        )
+        return with_derived(dataset, filled_and_scaled, vector)
 
 
 def feature_stages(rules: bool = True, flags: bool = True) -> Pipeline:
