@@ -94,6 +94,11 @@ def _retrain(spark: SparkSession, options: argparse.Namespace) -> None:
     reports.publish(scores, options.output, "scores")
 
 
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store a copy of a model with its leaves refitted on the known outcomes."""
+    training.refresh_model(spark, options.participants, options.outcomes, options.model, options.output)
+
+
 def _load_claims(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load raw claim lines into a typed table."""
     ledger.load_claim_files(spark, options.lines, options.output)
@@ -163,6 +168,7 @@ def _parser() -> argparse.ArgumentParser:
     retrain = command("retrain", _retrain, "participants", "outcomes", "models", "output")
     retrain.add_argument("quarters", nargs="+", type=date.fromisoformat, metavar="FIRST_DAY")
 
+    command("refresh", _refresh, "participants", "outcomes", "model", "output")
     command("load-claims", _load_claims, "lines", "output")
     command("merge-events", _merge_events, "claims", "events", "output")
     command("restate", _restate, "claims", "events", "output")

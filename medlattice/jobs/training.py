@@ -11,6 +11,7 @@ from medlattice.model.explanations import base_value, input_contributions
 from medlattice.model.scoring import score
 from medlattice.model.storage import is_saved, load_model, save_model
 from medlattice.model.training import BoostedTrees, Learner, fit_concurrently, train_classifier
+from medlattice.model.upkeep import refresh_leaves, refresh_report
 from medlattice.operators.grouping import union_all
 from medlattice.sources.inputs import INPUT_NAMES
 from medlattice.sources.schemas import TRIAL_OUTCOMES
@@ -54,14 +55,14 @@ def retrain_and_explain(
 ) -> DataFrame:
     """Train on all known outcomes, store the model, and split everyone's log-odds over the 15 inputs.
 
-    The job fails unless the stored trees give the probabilities of the model that was fitted.
+    Nothing is stored unless the exported trees give everyone the probability that the fitted model does.
     """
     cohort = _read_cohort(spark, participants_source, outcomes_source)
     fit = train_classifier(cohort.where(F.col("dropout").isNotNull()), learner)
+    if (error := fit.export_error(cohort)) > EXPORT_TOLERANCE:
+        raise ArithmeticError(f"The exported trees differ from the fitted model by up to {error}")
     save_model(spark, fit.model, model_location)
     model = load_model(spark, model_location)
-    if (difference := fit.largest_difference(model, cohort)) > EXPORT_TOLERANCE:
-        raise ArithmeticError(f"The stored trees differ from the fitted model by up to {difference}")
     contributions = input_contributions(model)
     return (
         score(cohort, model, explain=True)
@@ -87,6 +88,8 @@ def retrain_quarterly(
     already is kept, so a rerun only trains what is missing. A quarter whose history lacks a class gets no model,
     and its participants no score.
     """
+    if misplaced := [day for day in quarters if day.day != 1 or day.month % 3 != 1]:
+        raise ValueError(f"{misplaced[0]} is not the first day of a quarter")
     cohort = _read_cohort(spark, participants_source, outcomes_source)
 
     def score_quarter(first_day: date) -> DataFrame:
@@ -104,6 +107,18 @@ def retrain_quarterly(
     return union_all(fit_concurrently(spark, score_quarter, quarters))
 
 
+def refresh_model(
+    spark: SparkSession, participants_source: str, outcomes_source: str, model_location: str, output: str
+) -> DataFrame:
+    """Refit a model's leaves on all known outcomes, and store the result with the ``leaf_changes`` it returns."""
+    model = load_model(spark, model_location)
+    outcomes = read_parquet(spark, outcomes_source, TRIAL_OUTCOMES)
+    refresh = refresh_leaves(cohorts.labelled(read_participants(spark, participants_source), outcomes), model)
+    changes = refresh_report(spark, model, refresh)
+    save_model(spark, refresh.model, output, reports={"leaf_changes": changes})
+    return Store(spark, output).read("leaf_changes")
+
+
 def _quarter_results(enrolled: DataFrame, first_day: date, training_rows: int, model: DropoutModel | None) -> DataFrame:
     no_score = {"probability": F.lit(None).cast("double"), "prediction": F.lit(None).cast("int")}
     return (score(enrolled, model) if model else enrolled.withColumns(no_score)).select(

@@ -1,5 +1,7 @@
 """Correcting a model's probabilities for each trial, so that its forecasts hold there."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,9 @@ from medlattice.sources.scratch import materialize
 TOLERANCE = 1e-10
 MAX_PASSES = 200
 
+# Near the minimum each step is far smaller than the last. One below this size that is not is rounding noise.
+_NOISE_BELOW = 1e-7
+
 
 def recalibrate(scored_labelled: DataFrame, by: str = "trial_id") -> DataFrame:
     """Per group, the ``intercept`` and ``slope`` that turn ``margin`` into the best-fitting log-odds.
@@ -23,9 +28,11 @@ def recalibrate(scored_labelled: DataFrame, by: str = "trial_id") -> DataFrame:
     """
     points = materialize(scored_labelled.select(by, "margin", "dropout"), "margins")
     fit, largest_step = _evaluate(points.withColumns({"intercept": F.lit(0.0), "slope": F.lit(1.0)}), by)
+    previous_step = math.inf
     for _ in range(MAX_PASSES):
-        if largest_step < TOLERANCE:
+        if largest_step < TOLERANCE or previous_step <= largest_step < _NOISE_BELOW:
             return fit.select(by, "labelled", "dropouts", "intercept", "slope", "expected_before", "expected_after")
+        previous_step = largest_step
         stepped = fit.select(by, *[(F.col(n) + F.col(f"{n}_step")).alias(n) for n in ("intercept", "slope")])
         fit, largest_step = _evaluate(points.join(stepped, by), by)
     raise ArithmeticError(f"Recalibration did not converge in {MAX_PASSES} passes")

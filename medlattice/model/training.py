@@ -104,10 +104,10 @@ class Fit:
     fitted: FittedTrees
     space: FeatureSpace
 
-    def largest_difference(self, copy: DropoutModel, records: DataFrame) -> float:
-        """How far, at most, a copy of the model is from MLlib's own probabilities on these records."""
+    def export_error(self, records: DataFrame) -> float:
+        """How far, at most, the model's probabilities are from MLlib's own on these records."""
         fitted = self.fitted.copy().setPredictionCol("").setRawPredictionCol("").setProbabilityCol("_fitted")
-        both = score(fitted.transform(self.space.assemble(records.select(*INPUT_NAMES))), copy)
+        both = score(fitted.transform(self.space.assemble(records.select(*INPUT_NAMES))), self.model)
         return both.agg(F.max(F.abs(vector_to_array("_fitted")[1] - F.col("probability")))).first()[0] or 0.0
 
 

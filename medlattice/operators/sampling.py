@@ -5,17 +5,16 @@ shuffle, and neither row order, file layout nor a retried task can change it.
 """
 
 from collections.abc import Hashable, Mapping
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from medlattice.operators.selection import order_statistics
+
 SEED = 42
 
 _TICKET_BITS = 64
 _FIRST_TICKET = -(2 ** (_TICKET_BITS - 1))
-_LAST_TICKET = 2 ** (_TICKET_BITS - 1) - 1
-_BITS_PER_PASS = 12
 
 
 def ticket(key: str, seed: int = SEED) -> Column:
@@ -32,53 +31,17 @@ def stable_sample(key: str, fraction: float, seed: int = SEED) -> Column:
     return ticket(key, seed) < _FIRST_TICKET + int(fraction * 2**_TICKET_BITS)
 
 
-@dataclass(frozen=True)
-class _Search:
-    """The hunt for the ticket at ``position`` among those from ``first`` to ``last``."""
-
-    position: int
-    first: int = _FIRST_TICKET
-    last: int = _LAST_TICKET
-
-
 def exact_sample(
     rows: DataFrame, key: str, stratum: str, sizes: Mapping[Hashable, int], seed: int = SEED
 ) -> Column:
     """A condition that holds for exactly ``sizes[value]`` of the rows with each value of ``stratum``.
 
-    The rows with the lowest tickets are chosen, so a larger sample contains a smaller one. Instead of sorting,
-    each scan counts the tickets in 4,096 ranges and goes on with the one range that holds the last winner.
-    About four scans settle a trillion rows.
+    The rows with the lowest tickets are chosen, so a larger sample contains a smaller one.
     """
     number = ticket(key, seed)
-    searches = {value: _Search(size) for value, size in sizes.items() if size > 0}
+    strata = {value: F.col(stratum).eqNullSafe(value) for value, size in sizes.items() if size > 0}
+    tickets = {value: F.when(in_stratum, number) for value, in_stratum in strata.items()}
     chosen = F.lit(False)
-    shift = _TICKET_BITS
-    while searches:
-        shift = max(shift - _BITS_PER_PASS, 0)
-        in_search = F.lit(False)
-        for value, search in searches.items():
-            in_search |= F.col(stratum).eqNullSafe(value) & number.between(search.first, search.last)
-        ranges = (
-            rows.where(in_search)
-            .groupBy(F.col(stratum).alias("stratum"), F.shiftright(number, shift))
-            .agg(F.min(number).alias("first"), F.max(number).alias("last"), F.count("*").alias("tickets"))
-            .collect()
-        )
-        for value in list(searches):
-            own = sorted((row.first, row.last, row.tickets) for row in ranges if row.stratum == value)
-            search = searches[value] = _narrow(searches[value], own)
-            if search.first == search.last:
-                chosen |= F.col(stratum).eqNullSafe(value) & (number <= searches.pop(value).last)
+    for value, (last_winner,) in order_statistics(rows, tickets, lambda value, _: [sizes[value]]).items():
+        chosen |= strata[value] & (number <= last_winner)
     return chosen
-
-
-def _narrow(search: _Search, ranges: list[tuple[int, int, int]]) -> _Search:
-    position = search.position
-    for first, last, tickets in ranges:
-        if position == tickets:
-            return _Search(1, last, last)
-        if position < tickets:
-            return _Search(position, first, last)
-        position -= tickets
-    raise ValueError("A sample cannot be larger than its stratum")

@@ -67,6 +67,12 @@ def retrained_model_explanations(spark: SparkSession, data_dir: str) -> DataFram
     return training.retrain_and_explain(spark, *_sources(data_dir), scratch_folder(spark, "model"))
 
 
+def leaf_value_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each leaf's value before and after refitting the deployed model's leaves on the known outcomes."""
+    deployed = table_path(data_dir, "model_nodes")
+    return training.refresh_model(spark, *_sources(data_dir), deployed, scratch_folder(spark, "model"))
+
+
 def _sources(data_dir: str) -> tuple[str, str]:
     return table_path(data_dir, "participants"), table_path(data_dir, "trial_outcomes")
 

@@ -92,12 +92,13 @@ def benchmark_opportunity(
     )
     own_targets = [F.when(F.col("payer_type") == name, rate) for name, rate in denial_target_by_type.items()]
     uncollected = (F.col("billed") * collection_target - F.col("paid") * 100).cast("double") / 100
+    is_on_target = F.col("collection_rate") >= collection_target
     excess_points = F.greatest(F.col("denial_rate") - F.col("denial_target"), F.lit(0.0))
     return (
         subtotals(detail, {"payer_type": ["payer_type"], "total": []})
         .withColumns(measures.rates_from_totals())
         .withColumn("denial_target", F.coalesce(*own_targets, F.lit(denial_target)))
-        .withColumn("collection_gain", F.greatest(uncollected, F.lit(0.0)))
+        .withColumn("collection_gain", F.when(is_on_target, 0.0).otherwise(F.greatest(uncollected, F.lit(0.0))))
         .withColumn("denial_gain", F.greatest(F.col("allowed"), F.lit(0)).cast("double") * excess_points / 100)
         .drop("claims", "denied")
     )

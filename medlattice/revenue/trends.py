@@ -48,7 +48,7 @@ def recent_months_report(
         "denial_rate": display.percent_text,
         "days_in_ar": display.days_text,
     }
-    return display.format_report(report, formats).repartition(1).sortWithinPartitions("service_month")
+    return display.format_report(report, formats).orderBy("service_month")
 
 
 def trend_summary(

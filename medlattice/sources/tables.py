@@ -42,7 +42,7 @@ def stream_table(
 def read_participants(spark: SparkSession, source: str, file_format: str = "parquet") -> DataFrame:
     """Participant records from CSV, JSON or Parquet files.
 
-    An input column that the files lack takes its form default. Nulls stay, because the model learns from them.
+    An input column that no file has takes its form default. Nulls stay, because the model learns from them.
     """
     delivered = _read_delivered_columns(spark, source, file_format, schemas.PARTICIPANTS)
     return _in_declared_shape(fill_defaults(delivered), schemas.PARTICIPANTS)
@@ -79,7 +79,7 @@ def _read_delivered_columns(
 ) -> DataFrame:
     """Read the columns that the files have, in any order or letter case, with their declared types."""
     reader = spark.read.format(file_format).options(**format_options(file_format))
-    delivered = reader.load(source).columns
+    delivered = reader.option("mergeSchema", "true").load(source).columns
     key = next(iter(schema))
     if key not in map(str.lower, delivered):
         raise ValueError(f"{source} has no {key} column")

@@ -19,9 +19,9 @@ from medlattice.revenue.events import (
     is_kind,
     net_totals,
 )
-from medlattice.sources.keyed_table import KeyedTable
 from medlattice.sources.store import Store
-from medlattice.streaming.sinks import batch_no, start_applying, start_publishing
+from medlattice.streaming.alerts import standing_alerts, update_alerts
+from medlattice.streaming.sinks import start_applying, start_publishing
 
 MONTHLY_KPIS = "monthly_kpis"
 DAILY_DENIALS = "daily_denials"
@@ -105,7 +105,7 @@ def start_ar_alerts(
 
 def read_ar_alerts(spark: SparkSession, output: str) -> DataFrame:
     """The alerts that have been raised and not withdrawn."""
-    return _ar_alerts(Store(spark, output)).read().where("stands").drop("stands", "batch_no")
+    return standing_alerts(Store(spark, output), "claim_id")
 
 
 def _aging_keys() -> list[Column]:
@@ -125,10 +125,6 @@ def _update_aging(claims: DataFrame, store: Store, arriving: DataFrame) -> None:
     applied.upsert(arriving)
 
 
-def _ar_alerts(store: Store) -> KeyedTable:
-    return KeyedTable(store, "alerts", "claim_id", version=("batch_no",))
-
-
 def _update_ar_alerts(store: Store, changed: DataFrame) -> None:
     """Undecided claims wait in their own table until the clock reaches them, which takes no event of theirs."""
     time_before = _time(store.notes.get(_CLOCK))
@@ -139,8 +135,7 @@ def _update_ar_alerts(store: Store, changed: DataFrame) -> None:
     if _WAITING in store:
         claims = claims.unionByName(store.read(_WAITING).join(changed, "claim_id", "left_anti"))
     raised, possibly_withdrawn = stands & (alert_at <= now), ~stands & (alert_at <= time_before)
-    verdicts = claims.where(raised | possibly_withdrawn).withColumn("batch_no", F.lit(batch_no(store)).cast("bigint"))
-    _ar_alerts(store).upsert(verdicts)
+    update_alerts(store, "claim_id", claims.where(raised | possibly_withdrawn))
     store.replace(_WAITING, claims.where(stands & (alert_at > now)))
 
 

@@ -2,9 +2,11 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from medlattice.sources.scratch import scratch_scope
 from medlattice.sources.store import Store
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -44,9 +46,9 @@ def start_applying(
     return _start_batches(rows, output_mode, apply_written, output, interval)
 
 
-def batch_no(store: Store) -> int:
+def batch_no(store: Store) -> Column:
     """The number of the micro-batch being applied. It rises with every batch, across restarts too."""
-    return store.notes[_LAST_BATCH]
+    return F.lit(store.notes[_LAST_BATCH]).cast("bigint")
 
 
 def _start_batches(
@@ -59,7 +61,7 @@ def _start_batches(
             # The stream stopped between the store's commit and its own. Its operators still need to see the rows.
             batch.write.format("noop").mode("append").save()
             return
-        with store.transaction():
+        with scratch_scope(), store.transaction():
             store.notes[_LAST_BATCH] = batch_id
             apply(store, batch)
 

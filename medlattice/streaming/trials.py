@@ -13,6 +13,7 @@ from medlattice.operators.ordering import with_previous
 from medlattice.sources.forms import accepted_forms
 from medlattice.sources.keyed_table import KeyedTable
 from medlattice.sources.store import Store
+from medlattice.streaming.alerts import standing_alerts, update_alerts
 from medlattice.streaming.sinks import batch_no, start_appending, start_applying
 from medlattice.trials.cohorts import labelled
 
@@ -54,7 +55,7 @@ def start_escalation_alerts(
 
 def read_escalation_alerts(spark: SparkSession, output: str) -> DataFrame:
     """The alerts that stand, each with the form that came before it, if any."""
-    return _escalations(Store(spark, output)).read().where("stands").drop("stands", "batch_no")
+    return standing_alerts(Store(spark, output), "form_id")
 
 
 def start_outcome_monitor(
@@ -70,29 +71,26 @@ def start_outcome_monitor(
     return start_applying(matches, _add_matches, output, interval)
 
 
-def _escalations(store: Store) -> KeyedTable:
-    return KeyedTable(store, "alerts", "form_id", version=("batch_no",))
-
-
 def _update_escalations(store: Store, forms: DataFrame) -> None:
-    history = KeyedTable(store, "history", "form_id", version=("submitted_at",))
-    history.upsert(forms)
+    this_batch = batch_no(store)
+    history = KeyedTable(store, "history", "form_id", version=("batch_no",))
+    history.upsert(forms.withColumn("batch_no", this_batch))
     in_order = with_previous(
         history.lookup(forms.select("participant_id")),
-        ["form_id", "risk_bucket"],
+        ["form_id", "risk_bucket", "batch_no"],
         order_by=["submitted_at", "form_id"],
         group_by=["participant_id"],
     )
-    verdicts = in_order.where(F.col("risk_bucket") == HIGH).select(
+    is_or_follows_a_new_form = F.greatest("batch_no", "previous_batch_no") == this_batch
+    verdicts = in_order.where((F.col("risk_bucket") == HIGH) & is_or_follows_a_new_form).select(
         "form_id",
         "participant_id",
         "probability",
         "previous_form_id",
         F.col("previous_risk_bucket").alias("previous_bucket"),
         (~F.col("previous_risk_bucket").eqNullSafe(HIGH)).alias("stands"),
-        F.lit(batch_no(store)).cast("bigint").alias("batch_no"),
     )
-    _escalations(store).upsert(verdicts)
+    update_alerts(store, "form_id", verdicts)
 
 
 def _add_matches(store: Store, matches: DataFrame) -> None:

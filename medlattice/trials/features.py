@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from medlattice.functions.columns import constant, count_where
 from medlattice.operators.bounded import collect_bounded
-from medlattice.operators.medians import exact_medians
+from medlattice.operators.selection import exact_medians
 from medlattice.sources.inputs import CATEGORY_INPUTS, NUMERIC_INPUTS
 
 # Every category becomes a position in every participant's vector, so a column with more is no category.
 MAX_CATEGORIES = 10_000
-MEDIAN_SKETCH_ACCURACY = 10_000
+# An approximate median is off by at most one in this many of the values.
+MEDIAN_SKETCH_ACCURACY = 2_000
 
 CategoryCounts = Mapping[str, Mapping[str, int]]
 

@@ -25,9 +25,7 @@ def input_quality_profile(records: DataFrame, by: str = "trial_id") -> DataFrame
 
     All inputs are counted side by side in one aggregation, and only its result is turned into a row per input.
     """
-    repaired = (
-        nan_to_null(records).withColumn("raw", F.struct(*INPUT_NAMES)).transform(clamp_age).transform(mask_dependent_visit)
-    )
+    repaired = mask_dependent_visit(clamp_age(nan_to_null(records).withColumn("raw", F.struct(*INPUT_NAMES))))
     profiles = []
     for field in INPUTS:
         raw = F.col("raw")[field.name]

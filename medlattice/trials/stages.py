@@ -11,8 +11,8 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from medlattice.operators.medians import exact_medians
 from medlattice.operators.projection import with_derived
+from medlattice.operators.selection import exact_medians
 from medlattice.sources.inputs import CATEGORY_INPUTS, NUMERIC_INPUTS
 from medlattice.sources.scratch import cached
 from medlattice.trials import features

@@ -13,7 +13,7 @@ from datetime import date, datetime, timedelta
 
 from medlattice.sources.inputs import INPUTS, VISIT1_INPUTS
 from medlattice.sources.schemas import CLAIMS
-from tests.support import add_files, claim, leaf, model_of, node_rows, split
+from tests.support import add_files, claim, leaf, model_of, node_rows, outcome, split
 
 ODD_TEXT = ["", " ", "Ａ", "\U0001f600", "null", None]
 NOTES = ['say "hi", then\\', "two\nlines", "a\r\nb\rc", " padded\t", "#1", "x" * 30_000, "", None, None]
@@ -103,7 +103,7 @@ def _form(rng, number):
 
 
 def _outcome(rng, number):
-    return {"participant_id": number, "recorded_on": rng.choice(DAYS[1:6]), "dropout": rng.choice([0, 0, 1, 1, 2, None])}
+    return outcome(number, recorded_on=rng.choice(DAYS[1:6]), dropout=rng.choice([0, 0, 1, 1, 2, None]))
 
 
 def _contact(rng, number):

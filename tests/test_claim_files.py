@@ -66,5 +66,6 @@ def test_later_loads_merge_and_rewrite_only_the_months_they_touch(spark, tmp_pat
     assert set(untouched) < set(load("second", march).folders("claims"))
 
     store = load("again", january)
-    assert keyed(store.read("claims"), "claim_id", "service_month") == {1: date(2024, 3, 1), 2: date(2024, 2, 1), 3: None}
+    months = keyed(store.read("claims"), "claim_id", "service_month")
+    assert months == {1: date(2024, 3, 1), 2: date(2024, 2, 1), 3: None}
     assert keyed(store.read("quarantine"), "line_id", "verdict") == {4: "malformed", 11: "bad_value"}

@@ -43,6 +43,7 @@ def run(spark, tmp_path):
         ("answer --forms {participant_forms} --model {model_nodes}", "results", 1),
         ("register --participants {participants} --forms {participant_forms} --model {model_nodes}", "register", 41),
         ("retrain 2025-01-01 --participants {participants} --outcomes {trial_outcomes} --models {out}-m", "scores", 40),
+        ("refresh --participants {participants} --outcomes {trial_outcomes} --model {model_nodes}", "model_nodes", 5),
         ("load-claims --lines {claim_exports}", "claims", 1),
         ("merge-events --claims {claims} --events {claim_events}", "ledger", 3),
         ("restate --claims {claims} --events {claim_events}", "monthly_report", 2),

@@ -69,5 +69,5 @@ def test_a_cutoff_belongs_to_the_higher_level(spark):
 def test_confusion_rates(spark):
     counts = spark.createDataFrame([(84, 25, 8, 183), (0, 0, 0, 0)], "tp int, fp int, fn int, tn int")
     some, none = counts.select(*risk.confusion_rates()).collect()
-    assert some.asDict() == pytest.approx({"recall": 91.3, "precision_rate": 77.1, "accuracy": 89, "f1": 83.6}, abs=0.05)
+    assert (some.recall, some.precision_rate, some.accuracy, some.f1) == pytest.approx((91.3, 77.1, 89, 83.6), abs=0.05)
     assert set(none) == {None}

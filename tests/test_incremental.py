@@ -135,7 +135,8 @@ def test_a_stream_survives_random_arrival_and_restarts(spark, awkward_dir, tmp_p
 
     def deliver_third_and_run(part):
         add_files(inbox, **{table: rows[part::3] for table, rows in feeds.items()})
-        start(*[static[n] if n in static else stream_table(spark, inbox, n) for n in input_names], output).awaitTermination()
+        inputs = [static[n] if n in static else stream_table(spark, inbox, n) for n in input_names]
+        start(*inputs, output).awaitTermination()
 
     deliver_third_and_run(0)
     if name == "score_stream":

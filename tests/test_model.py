@@ -97,7 +97,8 @@ def test_a_model_without_splits_still_scores(spark):
 
 def test_scoring_reads_only_what_it_needs_and_calls_python_once(spark, sample_dir):
     scored = score(read_table(spark, sample_dir, "participants"), model_of(APPOINTMENT_TREE), explain=True)
-    plan = physical_plan(scored.where("trial_id = 7 AND prediction = 1").select("participant_id", "probability", "shap"))
+    at_risk = scored.where("trial_id = 7 AND prediction = 1")
+    plan = physical_plan(at_risk.select("participant_id", "probability", "shap"))
     assert "ReadSchema: struct<participant_id:bigint,trial_id:bigint,missed_appointments:int>" in plan
     assert "EqualTo(trial_id,7)" in plan
     assert "Exchange" not in plan and plan.count(") ArrowEvalPython") == 1

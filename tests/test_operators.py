@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from medlattice.operators.bounded import TooManyRowsError, collect_bounded, is_one_of
 from medlattice.operators.grouping import salted_left_join, subtotals, with_group_facts
-from medlattice.operators.medians import exact_medians
 from medlattice.operators.ordering import number_rows, running_totals, with_previous
 from medlattice.operators.sampling import exact_sample, stable_sample, ticket
+from medlattice.operators.selection import exact_medians
 from tests.support import assert_same_rows, keyed
 
 ROWS = 3000
@@ -86,21 +86,23 @@ def test_subtotals_tell_a_null_key_from_the_total(spark):
 
 
 @pytest.mark.parametrize("count", [4000, 4001])
-@pytest.mark.parametrize("max_values", [10, 100_000])
-def test_medians_are_exact(spark, count, max_values):
+def test_medians_are_exact(spark, count):
     rng = random.Random(count)
     columns = {
         "continuous": [rng.lognormvariate(0, 3) for _ in range(count)],
         "hot_middle": [rng.choice([0.5, rng.random(), rng.random()]) for _ in range(count)],
         "two_halves": [float(n % 2) for n in range(count)],
         "tie_then_spread": [0.0 if n % 2 else 1 + rng.random() for n in range(count)],
+        "crowded": [1 + rng.random() ** 9 / 1000 for _ in range(count)],
+        "all_magnitudes": [rng.choice([-1, 0, 1, 1, 1]) * 10 ** rng.uniform(-320, 300) for _ in range(count)],
+        "negative": [-rng.random() for _ in range(count)],
         "sparse": [None] * (count - 4) + [1.0, 2.0, 3.0, 4.0],
         "empty": [None] * count,
     }
     rows = spark.createDataFrame(zip(*columns.values()), ", ".join(f"{name} double" for name in columns))
     present = {name: [value for value in values if value is not None] for name, values in columns.items()}
     expected = {name: statistics.median(values) if values else None for name, values in present.items()}
-    assert exact_medians(rows, list(columns), max_values) == expected
+    assert exact_medians(rows, list(columns)) == expected
 
 
 @pytest.mark.parametrize("sizes", [{0: 1, 1: 19_999, None: 7_777}, {0: 20_000, 1: 0}])
@@ -112,7 +114,7 @@ def test_exact_sample_takes_the_lowest_tickets(spark, sizes):
 
 
 def test_exact_sample_refuses_more_than_there_is(spark):
-    with pytest.raises(ValueError, match="larger than its stratum"):
+    with pytest.raises(ValueError, match="too few values"):
         exact_sample(spark.range(5).withColumn("stratum", F.lit(0)), "id", "stratum", {0: 6})
 
 

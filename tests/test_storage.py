@@ -4,12 +4,15 @@ from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from medlattice.jobs.exchange import export_files
+from medlattice.jobs.reports import publish
 from medlattice.sources import keyed_table, scratch
 from medlattice.sources import store as store_module
 from medlattice.sources.formats import FILE_FORMATS
@@ -72,6 +75,13 @@ def test_an_empty_table_keeps_its_columns(spark, tmp_path, partition_by):
     assert (store.read("nothing").dtypes, ids(store, "nothing")) == ([("month", "date"), ("id", "bigint")], [])
 
 
+@pytest.mark.parametrize("file_format", FILE_FORMATS)
+def test_a_result_can_be_published_divided_by_text(spark, tmp_path, file_format):
+    rows = [("Med/Surg", 1), ("Surgery ", 2), ("100% {odd}", 3), (None, 4)]
+    result = spark.createDataFrame(rows, "department string, claims int")
+    assert_same_rows(publish(result, str(tmp_path), "report", file_format, partition_by="department").collect(), rows)
+
+
 @pytest.mark.parametrize("partition_by", [None, "month"])
 def test_the_greatest_version_wins_in_any_order(spark, tmp_path, monkeypatch, partition_by):
     monkeypatch.setattr(keyed_table, "MAX_PENDING_BATCHES", 2)
@@ -92,6 +102,14 @@ def test_scratch_tables_go_to_the_folder_that_the_session_names(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
+    before = scratch.scratch_folder(spark, "before")
+    with scratch.scratch_scope():
+        inside = scratch.scratch_folder(spark, "inside")
+    after = scratch.scratch_folder(spark, "after")
+    assert [Path(folder).exists() for folder in (before, inside, after)] == [True, False, True]
+
+
 def test_a_cluster_has_to_name_a_shared_folder():
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -119,6 +137,12 @@ def test_absent_input_columns_take_defaults_and_nulls_stay(spark, tmp_path):
     assert row.trial_id is None
 
 
+def test_a_column_that_only_some_files_have_keeps_its_values(spark, tmp_path):
+    pq.write_table(pa.table({"participant_id": [1]}), tmp_path / "a.parquet")
+    pq.write_table(pa.table({"participant_id": [2], "bmi": [40.0]}), tmp_path / "b.parquet")
+    assert keyed(read_participants(spark, str(tmp_path)), "participant_id", "bmi") == {1: None, 2: 40.0}
+
+
 def test_files_with_windows_line_ends_are_read(spark, tmp_path):
     source = tmp_path / "people.csv"
     source.write_bytes(b"participant_id,age\r\n7,40\r\n8,41\r\n")

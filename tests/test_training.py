@@ -122,7 +122,7 @@ def test_exported_trees_score_as_the_fitted_ones_even_on_thresholds_and_gaps(spa
 
     fit = train_classifier(people([20, 30, 40, None]), learner, balance_classes=True)
     assert {"age", "bmi"} <= set(fit.model.features)
-    assert fit.largest_difference(fit.model, people([25, 35, 3, None])) < 1e-12
+    assert fit.export_error(people([25, 35, 3, None])) < 1e-12
 
 
 def test_held_out_rows_shape_nothing_and_their_metrics_are_stored(spark, tmp_path):

@@ -8,7 +8,7 @@ import pytest
 
 from medlattice.model import upkeep
 from medlattice.model.recalibration import recalibrate
-from medlattice.plans.trials import monitoring
+from medlattice.plans.trials import monitoring, training
 from tests import brute_force
 from tests.awkward import awkward_model
 from tests.support import connect, keyed
@@ -20,9 +20,8 @@ def chance(log_odds):
 
 @pytest.fixture(scope="module")
 def labelled_records(awkward_dir):
-    labelled = connect(awkward_dir).sql(
-        "SELECT * FROM participants JOIN (SELECT DISTINCT * FROM trial_outcomes WHERE dropout < 2) USING (participant_id)"
-    )
+    labelled = connect(awkward_dir).sql("""
+        SELECT DISTINCT * FROM participants JOIN trial_outcomes USING (participant_id) WHERE dropout IN (0, 1)""")
     return [dict(zip(labelled.columns, row)) for row in labelled.fetchall()]
 
 
@@ -41,7 +40,7 @@ def test_leaves_are_refitted_tree_by_tree(spark, awkward_dir, labelled_records,
             for record in records:
                 margins[record["participant_id"]] += value
 
-    report = keyed(monitoring.leaf_value_refresh(spark, awkward_dir), "node_id")
+    report = keyed(training.leaf_value_refresh(spark, awkward_dir), "node_id")
     assert {node_id: row[1:] for node_id, row in report.items()} == expected
     assert any(row.participants == 0 for row in report.values())
 
