@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from medlattice.functions.arithmetic import or_zero
@@ -36,6 +36,11 @@ def subtotals(detail: DataFrame, grains: Mapping[str, Sequence[str]]) -> DataFra
     return union_all(levels).select("grain", *keys, *measures)
 
 
+def spine(spark: SparkSession, values: Column, name: str) -> DataFrame:
+    """A row per element of a constant array: the lines that a report shows even when they have no data."""
+    return spark.range(1, numPartitions=1).select(F.explode(values).alias(name))
+
+
 def overlapping_totals(
     rows: DataFrame,
     cell: Column,

@@ -30,7 +30,7 @@ def running_totals(
     whole_group = Window.partitionBy(*group_by)
     earlier_slices = whole_group.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     sliced = _with_other_slices(
-        _slice_in_order(rows, order_by, group_by),
+        _write_slices(rows.repartitionByRange(*group_by, *order_by)),
         group_by,
         per_slice=[F.sum(amount).alias(name) for name, amount in amounts.items()],
         across_slices={
@@ -52,9 +52,21 @@ def running_totals(
 def number_rows(
     rows: DataFrame, name: str, order_by: Sequence[ColumnOrName], group_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add a bigint column that numbers each group's rows from 1."""
-    counted = running_totals(rows, {name: F.lit(1)}, order_by, group_by)
-    return counted.select(*rows.columns, F.col(f"running_{name}").alias(name))
+    """Add the column ``name``, which numbers each group's rows from 1, and the group's size as ``total_<name>``."""
+    if group_by:
+        return running_totals(rows, {name: F.lit(1)}, order_by, group_by).withColumnRenamed(f"running_{name}", name)
+    # Without groups, rows can be counted off as their slice is written, which spares the window and its shuffle.
+    ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    sliced = _write_slices(ordered.withColumn("_place", F.monotonically_increasing_id()))
+    rows_so_far = F.sum("_rows").over(Window.orderBy(_SLICE))
+    offsets = (
+        sliced.groupBy(_SLICE)
+        .agg(F.count("*").alias("_rows"), F.max("_place").alias("_last_place"))
+        .withColumns({"_offset": rows_so_far - F.col("_last_place"), "_total": F.sum("_rows").over(Window.orderBy())})
+    )
+    return sliced.join(F.broadcast(offsets), _SLICE).select(
+        *rows.columns, (F.col("_place") + F.col("_offset")).alias(name), F.col("_total").alias(f"total_{name}")
+    )
 
 
 def with_previous(
@@ -63,7 +75,7 @@ def with_previous(
     """Add ``previous_<column>`` from the group's preceding row in rising order; null in its first row."""
     values = F.struct(*columns)
     sliced = _with_other_slices(
-        _slice_in_order(rows, order_by, group_by),
+        _write_slices(rows.repartitionByRange(*group_by, *order_by)),
         group_by,
         per_slice=[F.max_by(values, F.struct(*order_by)).alias("_last")],
         across_slices={"_carried": F.lag("_last").over(Window.partitionBy(*group_by).orderBy(_SLICE))},
@@ -74,9 +86,8 @@ def with_previous(
     )
 
 
-def _slice_in_order(rows: DataFrame, order_by: Sequence[ColumnOrName], group_by: Sequence[str]) -> DataFrame:
-    # The slices are written down because their bounds come from a sample, and so could differ on a second reading.
-    ranged = rows.repartitionByRange(*group_by, *order_by)
+def _write_slices(ranged: DataFrame) -> DataFrame:
+    """Fix each row's slice. The bounds come from a sample, so they could differ on a second reading."""
     return materialize(ranged.withColumn(_SLICE, F.spark_partition_id()), "slices")
 
 

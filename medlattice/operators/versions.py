@@ -1,9 +1,30 @@
-"""Choosing the newest version of each keyed row."""
+"""Reducing rows to one per key: any of its copies, or the newest of its versions."""
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
+
+
+def drop_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One row per key, from a table or a stream in which rows with the same key are copies.
+
+    For a table, Spark drops copies before the shuffle as well as after it. For a stream it does not, and would
+    send all copies of a much repeated row to one task. So each Arrow batch of a stream is thinned out first.
+    """
+
+    @F.arrow_udf(BooleanType())
+    def is_first_in_batch(keys: pa.Array) -> pa.Array:
+        is_first = np.zeros(len(keys), dtype=bool)
+        is_first[np.unique(keys.to_numpy(zero_copy_only=False), return_index=True)[1]] = True
+        return pa.array(is_first)
+
+    if rows.isStreaming:
+        rows = rows.where(is_first_in_batch.asNondeterministic()(key))
+    return rows.dropDuplicates([key])
 
 
 def latest_per_key(rows: DataFrame, key: str, version: Sequence[str]) -> DataFrame:

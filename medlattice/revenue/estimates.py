@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medlattice.functions.arithmetic import or_zero
-from medlattice.operators.grouping import union_all
+from medlattice.operators.grouping import spine, union_all
 from medlattice.revenue import measures, terms
 
 # 2^14 HyperLogLog registers give a standard error of 0.8% in at most 16 KB.
@@ -35,14 +35,14 @@ def approx_ar_percentiles(claims: DataFrame, accuracy: int = QUANTILE_ACCURACY)
     """The estimated median, 90th and 99th percentile of days in AR, and the exact maximum, per payer and overall."""
     fractions = {"p50_days": 0.5, "p90_days": 0.9, "p99_days": 0.99}
     quantiles = F.percentile_approx("days_in_ar", list(fractions.values()), accuracy)
+    grains = F.stack(F.lit(2), F.lit("payer"), "payer_id", F.lit("total"), F.lit(None)).alias("grain", "payer_id")
+    ages = claims.where(F.col("days_in_ar").isNotNull()).select(grains, "days_in_ar")
     return (
-        claims.where(F.col("days_in_ar").isNotNull())
-        .rollup("payer_id")
+        union_all([ages, spine(claims.sparkSession, F.lit(["total"]), "grain")])
+        .groupBy("grain", "payer_id")
         .agg(
-            F.when(F.grouping("payer_id") == 0, "payer").otherwise("total").alias("grain"),
-            measures.claims(),
+            F.count("days_in_ar").alias("claims"),
             *[quantiles[position].alias(name) for position, name in enumerate(fractions)],
             F.max("days_in_ar").alias("max_days"),
         )
-        .select("grain", "payer_id", "claims", *fractions, "max_days")
     )

@@ -53,7 +53,7 @@ def claim_movements(claims: DataFrame, applied: KeyedTable, arriving: DataFrame)
     ``applied`` holds the versions that earlier batches brought. Adding the movements to totals gives what a
     rebuild from the changed ledger would, and a version that is repeated or outdated moves nothing.
     """
-    touched = arriving.select("claim_id")
+    touched = arriving.select("claim_id").distinct()
     known = ledger_versions(claims.join(touched, "claim_id", "left_semi")).select(*arriving.columns)
     if applied.exists():
         known = known.unionByName(applied.lookup(touched))

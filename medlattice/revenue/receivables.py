@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from medlattice.functions.arithmetic import MONEY, money_percent, money_sum, percent
 from medlattice.functions.dates import REPORTING_PERIOD, Period, add_business_days
-from medlattice.operators.grouping import add_up, report_rank, report_running_total, report_total, union_all
+from medlattice.operators.grouping import add_up, report_rank, report_running_total, report_total, spine, union_all
 from medlattice.revenue import measures, terms
 
 NEXT_STEPS = {terms.PENDING: "Follow up", terms.DENIED: "Appeal or write off", terms.PAID: "Collect underpayment"}
@@ -39,7 +39,7 @@ NINETY_DAY_RULE = DeadlineRule()
 def ar_aging(claims: DataFrame, edges: Sequence[int] = terms.AGE_EDGES) -> DataFrame:
     """Open claims and their balance per age bucket, against billed and against allowed. Empty buckets show 0."""
     labels = F.lit([*terms.age_labels(edges), terms.UNKNOWN_AGE])
-    every_bucket = claims.sparkSession.range(1, numPartitions=1).select(F.explode(labels).alias("age_bucket"))
+    every_bucket = spine(claims.sparkSession, labels, "age_bucket")
     occupied = (
         claims.where(terms.is_open())
         .groupBy(terms.age_bucket(edges=edges))
@@ -92,11 +92,8 @@ def daily_ar_aging(
         .where(period.contains("report_date"))
         .select("report_date", "age_bucket", *[(F.col("sign") * F.col(n)).alias(n) for n in ("claims", "billed")])
     )
-    calendar = (
-        claims.sparkSession.range(1, numPartitions=1)
-        .select(F.explode(period.starts("day")).alias("report_date"))
-        .withColumn("age_bucket", F.explode(F.lit(labels)))
-    )
+    days = spine(claims.sparkSession, period.starts("day"), "report_date")
+    calendar = days.withColumn("age_bucket", F.explode(F.lit(labels)))
     return add_up(union_all([movements, calendar]), ["report_date", "age_bucket"]).select(
         "report_date",
         "age_bucket",

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from medlattice.functions import display
 from medlattice.functions.arithmetic import or_zero, percent
 from medlattice.functions.dates import REPORTING_PERIOD, Period
-from medlattice.operators.grouping import report_total
+from medlattice.operators.grouping import report_total, spine
 from medlattice.revenue import measures, terms
 
 # Payers take up to this many days to work through a month's claims.
@@ -17,11 +17,6 @@ RECENT_MONTHS = 6
 TREND_METRICS = ("collection_rate", "denial_rate", "amount_collected", "avg_days_in_ar")
 
 
-def calendar_spine(spark: SparkSession, period: Period, unit: str, name: str) -> DataFrame:
-    """One row per month or quarter of the period, holding its first day in the column ``name``."""
-    return spark.range(1, numPartitions=1).select(F.explode(period.starts(unit)).alias(name))
-
-
 def monthly_trends(claims: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:
     """Volume, collections, underpayment, denials and days in AR per month of service."""
     totals = [measures.claims(), measures.paid().alias("amount_collected"), measures.underpayment()]
@@ -176,7 +171,7 @@ def _series(
     """Aggregates per calendar unit of service. In an empty one, ``totals`` are 0 and ``rates`` are null."""
     served = claims.where(period.contains("service_date"))
     occupied = served.groupBy(F.trunc("service_date", unit).alias(start)).agg(*totals, *rates)
-    series = calendar_spine(claims.sparkSession, period, unit, start).join(occupied, start, "left")
+    series = spine(claims.sparkSession, period.starts(unit), start).join(occupied, start, "left")
     return series.fillna(0, occupied.columns[1 : 1 + len(totals)])
 
 

@@ -78,4 +78,5 @@ def appeal_worklist(claims: DataFrame, over_days: int = terms.STALE_AFTER_DAYS)
         )
         .withColumn("expected_recovery", F.col("at_stake").cast("double") * F.col("win_rate") / 100)
     )
-    return number_rows(candidates, "priority", [F.round("expected_recovery", 6).desc_nulls_last(), "claim_id"])
+    most_promising_first = [F.round("expected_recovery", 6).desc_nulls_last(), "claim_id"]
+    return number_rows(candidates, "priority", most_promising_first).drop("total_priority")

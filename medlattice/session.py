@@ -9,6 +9,7 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never optimizes a longer method, so have Spark split up the code that it generates beyond this size.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every column costs more than building the wide projections used here.

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medlattice.functions.columns import evaluated_once, names_where
+from medlattice.operators.versions import drop_copies
 from medlattice.sources.inputs import INPUT_NAMES, INPUTS, Input
 
 ACCEPTED, INVALID, MALFORMED = "accepted", "invalid", "malformed"
@@ -45,7 +46,7 @@ def accepted_forms(deliveries: DataFrame) -> DataFrame:
     Repeats are dropped after parsing, so only narrow typed rows are shuffled, never the payloads.
     """
     checked = check_forms(deliveries).where(F.col("verdict") == ACCEPTED)
-    return checked.select("form_id", "participant_id", "submitted_at", *INPUT_NAMES).dropDuplicates(["form_id"])
+    return drop_copies(checked.select("form_id", "participant_id", "submitted_at", *INPUT_NAMES), "form_id")
 
 
 def _parse_payloads(deliveries: DataFrame) -> DataFrame:

@@ -57,7 +57,7 @@ class KeyedTable:
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match ``wanted`` on its columns, which must not change between versions."""
-        return self._current(lambda rows: rows.join(wanted, wanted.columns, "left_semi"))
+        return self._current(lambda rows: rows.join(wanted.distinct(), wanted.columns, "left_semi"))
 
     def compact(self) -> None:
         """Fold the pending batches in, rewriting only the partitions that changed rows leave or enter."""

@@ -141,12 +141,15 @@ class Store:
     def _write(self, table: str, rows: DataFrame) -> list[str]:
         entry = self._entry(table)
         file_format, partition_by = entry["format"], entry["partition_by"]
+        columns = {field.name: field.dataType.simpleString() for field in StructType.fromJson(entry["schema"])}
+        if dict(rows.dtypes) != columns:
+            raise ValueError(f"The table {table!r} has the columns {columns}, not {dict(rows.dtypes)}")
         folder = f"{table}/{_WRITE_ID}={uuid.uuid4().hex}"
         self._own_folders[folder] = self._at(folder).create_folder()
         if partition_by:
             # Rebalancing merges small partitions into few files and splits an outsized one over many tasks.
             rows = rows.hint("rebalance", partition_by)
-        writer = rows.write.format(file_format).options(**format_options(file_format))
+        writer = rows.select(*columns).write.format(file_format).options(**format_options(file_format))
         writer.save(f"{self.root}/{folder}", mode="append", partitionBy=partition_by)
         return [f"{folder}/{name}" for name in self._at(folder).children()] if partition_by else [folder]
 

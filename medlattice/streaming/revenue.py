@@ -1,13 +1,12 @@
 """Live revenue-cycle figures and alerts."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from medlattice.functions.columns import is_true
 from medlattice.operators.grouping import add_up
+from medlattice.operators.versions import drop_copies
 from medlattice.revenue import measures, terms
 from medlattice.revenue.events import (
     DECIDED,
@@ -30,6 +29,7 @@ AR_AGING = "ar_aging"
 # Ten days ahead of the 90-day limit for claims in AR.
 WARN_AFTER_DAYS = 80
 
+_OPEN_AT_START = "open_at_start"
 _WAITING = "waiting"
 _CLOCK = "latest_event_at"
 
@@ -50,10 +50,11 @@ def start_monthly_kpis(claims: DataFrame, output: str, interval: str | None = No
 
 def start_daily_denials(events: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Keep ``daily_denials`` current: each department's decisions and denials by the day they were made."""
+    decisions = events.where(is_kind(DECIDED)).select(
+        "event_id", F.to_date("event_at").alias("decision_day"), "department", "status", "allowed_amount"
+    )
     denials = (
-        events.where(is_kind(DECIDED))
-        .select("event_id", F.to_date("event_at").alias("decision_day"), "department", "status", "allowed_amount")
-        .dropDuplicates(["event_id"])
+        drop_copies(decisions, "event_id")
         .groupBy("decision_day", "department")
         .agg(F.count("*").alias("decisions"), measures.denied(), measures.denied_amount(), measures.denial_rate())
     )
@@ -63,14 +64,16 @@ def start_daily_denials(events: DataFrame, output: str, interval: str | None = N
 def start_ar_aging(claims: DataFrame, events: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Keep ``ar_aging`` current, by payer type and age bucket, from a static ledger and a stream of its changes.
 
-    The ledger is aggregated once. After that, each changed claim is taken out of the totals as it was and put
-    back as it is.
+    The ledger is read only on the first start, which keeps the few columns of its open claims that aging needs.
+    After that, each changed claim is taken out of the totals as it was and put back as it is.
     """
+    columns = ["claim_id", "payer_type", "days_in_ar", "status", "billed_amount", "allowed_amount", "paid_amount"]
     store = Store(claims.sparkSession, output)
     if AR_AGING not in store:
-        store.replace(AR_AGING, claims.where(terms.is_open()).groupBy(*_aging_keys()).agg(*_aging_totals()))
-    columns = ["payer_type", "days_in_ar", "status", "billed_amount", "allowed_amount", "paid_amount"]
-    return start_applying(event_versions(events, columns), partial(_update_aging, claims), output, interval)
+        with store.transaction():
+            store.replace(_OPEN_AT_START, claims.where(terms.is_open()).select(*columns))
+            store.replace(AR_AGING, store.read(_OPEN_AT_START).groupBy(*_aging_keys()).agg(*_aging_totals()))
+    return start_applying(event_versions(events, columns), _update_aging, output, interval)
 
 
 def start_ar_alerts(
@@ -116,9 +119,9 @@ def _aging_totals() -> list[Column]:
     return [measures.claims().alias("open_claims"), measures.balance()]
 
 
-def _update_aging(claims: DataFrame, store: Store, arriving: DataFrame) -> None:
+def _update_aging(store: Store, arriving: DataFrame) -> None:
     applied = applied_versions(store)
-    movements = claim_movements(claims, applied, arriving).where(terms.is_open())
+    movements = claim_movements(store.read(_OPEN_AT_START), applied, arriving).where(terms.is_open())
     changes = net_totals(movements, _aging_keys(), _aging_totals())
     aging = add_up(store.read(AR_AGING).unionByName(changes), ["payer_type", "age_bucket"])
     store.replace(AR_AGING, aging.where(F.col("open_claims") > 0))

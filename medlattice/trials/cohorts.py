@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from medlattice.functions.arithmetic import percent
 from medlattice.operators.grouping import subtotals
 from medlattice.operators.sampling import SEED, exact_sample, stable_sample
+from medlattice.operators.versions import drop_copies
 
 TEST_FRACTION = 0.2
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
@@ -17,7 +18,7 @@ CLASSES = (0, 1)
 
 def known_outcomes(outcomes: DataFrame) -> DataFrame:
     """One row per participant who is known to have dropped out (1) or completed (0). Works on streams too."""
-    return outcomes.where(F.col("dropout").isin(*CLASSES)).dropDuplicates(["participant_id"])
+    return drop_copies(outcomes.where(F.col("dropout").isin(*CLASSES)), "participant_id")
 
 
 def labelled(participants: DataFrame, outcomes: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from medlattice.functions.arithmetic import percent, ratio
 from medlattice.functions.columns import is_true
 from medlattice.functions.risk import confusion_counts, confusion_rates
-from medlattice.operators.grouping import add_up, report_running_total, report_total, subtotals, union_all
-from medlattice.operators.ordering import running_totals
+from medlattice.operators.grouping import add_up, report_running_total, report_total, spine, subtotals, union_all
+from medlattice.operators.ordering import number_rows, running_totals
 from medlattice.trials.cohorts import with_phase
 
 RECALL_TARGET = 90
@@ -61,7 +61,8 @@ def auc_metrics(scored: DataFrame, by: Sequence[str] = (), label: str = "dropout
 def auc_by_trial(scored: DataFrame) -> DataFrame:
     """ROC-AUC and average precision within each trial and over all trials pooled."""
     grains = F.stack(F.lit(2), F.lit("trial"), "trial_id", F.lit("total"), F.lit(None)).alias("grain", "trial_id")
-    return auc_metrics(scored.select(grains, "probability", "dropout"), by=["grain", "trial_id"])
+    total = spine(scored.sparkSession, F.lit(["total"]), "grain")
+    return auc_metrics(union_all([scored.select(grains, "probability", "dropout"), total]), by=["grain", "trial_id"])
 
 
 def threshold_sweep(scored: DataFrame, min_recall: float = RECALL_TARGET) -> DataFrame:
@@ -75,7 +76,7 @@ def threshold_sweep(scored: DataFrame, min_recall: float = RECALL_TARGET) -> Dat
         F.count_if(F.col("dropout") == 1).alias("dropouts"), F.count_if(F.col("dropout") == 0).alias("completers")
     )
     cutoff = F.col("cutoff_percent")
-    grid = scored.sparkSession.range(1, 100, numPartitions=1).select(F.col("id").cast("int").alias("cutoff_percent"))
+    grid = spine(scored.sparkSession, F.sequence(F.lit(1), F.lit(99)), "cutoff_percent")
     tp, fp = (report_running_total(name, cutoff.desc()) for name in ("dropouts", "completers"))
     best = F.max(F.when(F.col("recall") >= min_recall, cutoff)).over(Window.partitionBy())
     return (
@@ -95,12 +96,9 @@ def threshold_sweep(scored: DataFrame, min_recall: float = RECALL_TARGET) -> Dat
 
 def risk_calibration(scored: DataFrame) -> DataFrame:
     """Predicted against observed dropout in each tenth of the risk ranking, the riskiest tenth first."""
-    ranked = running_totals(
-        scored.select("participant_id", "probability", "dropout"),
-        {"rows": F.lit(1)},
-        order_by=[F.desc("probability"), "participant_id"],
-    )
-    decile = F.expr("cast(10 * (running_rows - 1) div total_rows + 1 as int)").alias("decile")
+    scores = scored.select("participant_id", "probability", "dropout")
+    ranked = number_rows(scores, "place", order_by=[F.desc("probability"), "participant_id"])
+    decile = F.expr("cast(10 * (place - 1) div total_place + 1 as int)").alias("decile")
     return (
         ranked.groupBy(decile)
         .agg(

@@ -73,7 +73,7 @@ def high_risk_worklist(participants: DataFrame, model: DropoutModel) -> DataFram
         "participant_id", "trial_id", "probability", main_concern(model).alias("main_concern")
     )
     most_urgent_first = [F.desc("probability"), "participant_id"]
-    calls = number_rows(materialize(calls, "calls"), "priority", most_urgent_first)
+    calls = number_rows(materialize(calls, "calls"), "priority", most_urgent_first).drop("total_priority")
     return number_rows(calls, "trial_priority", most_urgent_first, group_by=["trial_id"]).select(
         "participant_id",
         "trial_id",

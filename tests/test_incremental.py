@@ -149,6 +149,14 @@ def test_a_stream_survives_random_arrival_and_restarts(spark, awkward_dir, tmp_p
     assert_matches_definition(read(spark, output), name, awkward_dir)
 
 
+def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, tmp_path):
+    claims = stream_table(spark, add_files(tmp_path, claims=[claim(1)]), "claims")
+    query = revenue.start_monthly_kpis(claims, str(tmp_path / "output"))
+    query.awaitTermination()
+    assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_an_ar_alert_waits_for_its_time_and_a_late_decision_withdraws_it(spark, tmp_path):
     opened, output = datetime(2026, 1, 1, 12), str(tmp_path / "output")
     due = opened + timedelta(days=80)

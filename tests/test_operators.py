@@ -13,6 +13,7 @@ from medlattice.operators.grouping import salted_left_join, subtotals, with_grou
 from medlattice.operators.ordering import number_rows, running_totals, with_previous
 from medlattice.operators.sampling import exact_sample, stable_sample, ticket
 from medlattice.operators.selection import exact_medians
+from medlattice.operators.versions import drop_copies
 from tests.support import assert_same_rows, keyed
 
 ROWS = 3000
@@ -50,12 +51,28 @@ def test_previous_rows_equal_lag(skewed):
     assert_same_rows(with_previous(skewed, ["id", "amount"], ["id"], ["grp"]).collect(), expected.collect())
 
 
-def test_numbering_spreads_one_group_over_several_tasks(skewed):
-    assert largest_task(number_rows(skewed, "number", ["amount", "id"])) <= 0.6 * ROWS
+@pytest.mark.parametrize("group_by", [[], ["grp"]])
+def test_row_numbers_equal_a_window(skewed, group_by):
+    order, group = [F.desc("amount"), "id"], Window.partitionBy(*group_by)
+    expected = skewed.select("*", F.row_number().over(group.orderBy(*order)), F.count("*").over(group))
+    assert_same_rows(number_rows(skewed, "number", order, group_by).collect(), expected.collect())
+    assert number_rows(skewed.where("id < 0"), "number", order, group_by).collect() == []
 
 
-def test_numbering_no_rows(skewed):
-    assert number_rows(skewed.where("id < 0"), "number", ["id"], ["grp"]).collect() == []
+@pytest.mark.parametrize("group_by", [[], ["grp"]])
+def test_numbering_spreads_one_group_over_several_tasks(skewed, group_by):
+    one_group = skewed.withColumn("grp", F.col("id") * 0)
+    assert largest_task(number_rows(one_group, "number", ["amount", "id"], group_by)) <= 0.6 * ROWS
+
+
+def test_a_stream_drops_most_copies_before_they_are_shuffled(spark, tmp_path):
+    spark.range(ROWS, numPartitions=2).selectExpr("greatest(id, 2000) AS key").write.parquet(str(tmp_path / "in"))
+    unique = drop_copies(spark.readStream.schema("key bigint").parquet(str(tmp_path / "in")), "key")
+    writer = unique.writeStream.trigger(availableNow=True).option("checkpointLocation", str(tmp_path / "checkpoint"))
+    query = writer.start(str(tmp_path / "out"))
+    query.awaitTermination()
+    assert sorted(keyed(spark.read.parquet(str(tmp_path / "out")), "key")) == list(range(2000, ROWS))
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] <= 1
 
 
 def test_group_facts_equal_a_window(skewed):

@@ -51,7 +51,8 @@ def test_an_empty_ledger_gives_zero_totals_and_no_rates(ledger):
 
 
 def test_deltas_over_any_period_and_unit(ledger):
-    claims = ledger(claim(1, paid=-50, service_date=date(2019, 1, 31)), claim(2, paid=25, service_date=date(2019, 2, 1)))
+    refund = claim(1, paid=-50, service_date=date(2019, 1, 31))
+    claims = ledger(refund, claim(2, paid=25, service_date=date(2019, 2, 1)))
     deltas = trends.period_deltas(claims, Period(date(2019, 1, 1), date(2019, 3, 31)), unit="month")
     paid = [row[2:] for row in deltas.where("metric = 'paid'").orderBy("month_start").collect()]
     assert paid == [(-50, None, None), (25, 75, 150), (0, -25, -100)]

@@ -34,6 +34,8 @@ def test_replace_and_append(spark, tmp_path):
     assert ids(Store(spark, str(tmp_path)), "numbers") == [0, 1, 7]
     with pytest.raises(LookupError, match="No table 'other'"):
         store.read("other")
+    with pytest.raises(ValueError, match="has the columns"):
+        store.append("numbers", spark.range(1).selectExpr("'one' AS id"))
 
 
 def test_a_failed_transaction_publishes_nothing(spark, tmp_path):
