@@ -41,6 +41,18 @@ def spine(spark: SparkSession, values: Column, name: str) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.explode(values).alias(name))
 
 
+def totals_with_distinct(
+    rows: DataFrame, keys: Sequence[str], distinct_count: Column, aggregates: Sequence[Column]
+) -> DataFrame:
+    """An exact distinct count followed by other aggregates, per group.
+
+    In a single ``agg``, every id would be shuffled with its own partial result of each aggregate. Counted
+    apart, the ids travel alone.
+    """
+    both = union_all([rows.groupBy(*keys).agg(distinct_count), rows.groupBy(*keys).agg(*aggregates)])
+    return both.groupBy(*keys).agg(*[F.max(name).alias(name) for name in both.columns[len(keys) :]])
+
+
 def overlapping_totals(
     rows: DataFrame,
     cell: Column,

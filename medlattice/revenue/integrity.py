@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medlattice.functions.arithmetic import money_sum, or_zero, percent
-from medlattice.functions.columns import is_true
+from medlattice.functions.columns import is_true, names_where
 from medlattice.functions.dates import REPORTING_PERIOD, Period
 from medlattice.operators.grouping import with_group_facts
 from medlattice.revenue import measures, terms
@@ -42,11 +42,10 @@ def with_listed_payer(claims: DataFrame, payers: DataFrame) -> DataFrame:
 
 
 def failing_claims(claims: DataFrame, payers: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:
-    """Every claim that breaks a ledger rule, with its bill and the array ``broken_rules``."""
+    """Every claim that breaks a ledger rule, with its bill and the sorted array ``broken_rules``."""
     rules = ledger_rules(period)
-    broken = F.array_compact(F.array(*[F.when(is_broken, name) for name, is_broken in rules.items()]))
     failing = with_listed_payer(claims, payers).where(F.greatest(*rules.values()))
-    return failing.select("claim_id", "billed_amount", broken.alias("broken_rules"))
+    return failing.select("claim_id", "billed_amount", F.split(names_where(rules), ",").alias("broken_rules"))
 
 
 def rule_summary(failures: DataFrame, claim_count: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from medlattice.functions.arithmetic import MONEY, money_percent, money_sum
 from medlattice.functions.columns import is_true
-from medlattice.operators.grouping import subtotals
+from medlattice.operators.grouping import subtotals, totals_with_distinct
 from medlattice.revenue import measures, terms
 
 # Targets in percent: the industry's collection rate, and the denial rate that prevention aims for.
@@ -19,8 +19,7 @@ DENIAL_TARGET_BY_PAYER_TYPE = MappingProxyType({"Self-Pay": 12})
 
 def revenue_kpis(claims: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The ten headline figures, for the whole ledger or per group."""
-    return claims.groupBy(*by).agg(
-        measures.encounters(),
+    others = [
         measures.claims(),
         measures.billed(),
         measures.allowed(),
@@ -30,7 +29,8 @@ def revenue_kpis(claims: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         measures.denial_rate(),
         measures.underpayment(),
         measures.avg_days_in_ar(),
-    )
+    ]
+    return totals_with_distinct(claims, by, measures.encounters(), others)
 
 
 def revenue_funnel(claims: DataFrame) -> DataFrame:

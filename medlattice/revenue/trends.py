@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from medlattice.functions import display
 from medlattice.functions.arithmetic import or_zero, percent
 from medlattice.functions.dates import REPORTING_PERIOD, Period
-from medlattice.operators.grouping import report_total, spine
+from medlattice.operators.grouping import report_total, spine, totals_with_distinct
 from medlattice.revenue import measures, terms
 
 # Payers take up to this many days to work through a month's claims.
@@ -21,7 +21,7 @@ def monthly_trends(claims: DataFrame, period: Period = REPORTING_PERIOD) -> Data
     """Volume, collections, underpayment, denials and days in AR per month of service."""
     totals = [measures.claims(), measures.paid().alias("amount_collected"), measures.underpayment()]
     rates = [measures.collection_rate(), measures.denial_rate(), measures.avg_days_in_ar()]
-    return _series(claims, period, "month", "service_month", totals, rates)
+    return _monthly(claims, period, totals, rates)
 
 
 def recent_months_report(
@@ -79,7 +79,7 @@ def immature_months(
         percent(F.count_if(_days_to_decision().between(0, days)), F.count("*")).alias(f"decided_within_{days}")
         for days in (30, 60, 90)
     ]
-    series = _series(claims, period, "month", "service_month", totals, rates)
+    series = _monthly(claims, period, totals, rates)
     return series.select(
         "service_month",
         _days_since_month_end(period).alias("days_since_end"),
@@ -92,7 +92,6 @@ def period_deltas(claims: DataFrame, period: Period = REPORTING_PERIOD, unit: st
     """Each headline KPI per quarter or month, with its absolute and relative change since the one before."""
     start = f"{unit}_start"
     totals = [
-        measures.encounters(),
         measures.claims(),
         measures.denied(),
         measures.billed(),
@@ -106,7 +105,9 @@ def period_deltas(claims: DataFrame, period: Period = REPORTING_PERIOD, unit: st
         measures.denial_rate(),
         measures.appeal_success_rate(),
     ]
-    series = _series(claims, period, unit, start, totals, rates)
+    served = claims.where(period.contains("service_date")).withColumn(start, F.trunc("service_date", unit))
+    occupied = totals_with_distinct(served, [start], measures.encounters(), [*totals, *rates])
+    series = _on_calendar(occupied, period.starts(unit), zero_filled=1 + len(totals))
     previous = F.lag("metric_value").over(Window.partitionBy("metric").orderBy(start))
     change = F.col("metric_value") - previous
     return _one_row_per_metric(series, start, series.columns[1:], "metric_value").select(
@@ -165,14 +166,16 @@ def resolution_time_trend(claims: DataFrame, period: Period = REPORTING_PERIOD)
     )
 
 
-def _series(
-    claims: DataFrame, period: Period, unit: str, start: str, totals: Sequence[Column], rates: Sequence[Column]
-) -> DataFrame:
-    """Aggregates per calendar unit of service. In an empty one, ``totals`` are 0 and ``rates`` are null."""
-    served = claims.where(period.contains("service_date"))
-    occupied = served.groupBy(F.trunc("service_date", unit).alias(start)).agg(*totals, *rates)
-    series = spine(claims.sparkSession, period.starts(unit), start).join(occupied, start, "left")
-    return series.fillna(0, occupied.columns[1 : 1 + len(totals)])
+def _monthly(claims: DataFrame, period: Period, totals: Sequence[Column], rates: Sequence[Column]) -> DataFrame:
+    """Aggregates per month of service. In an empty month, ``totals`` are 0 and ``rates`` are null."""
+    monthly = claims.where(period.contains("service_date")).groupBy(terms.service_month()).agg(*totals, *rates)
+    return _on_calendar(monthly, period.starts("month"), zero_filled=len(totals))
+
+
+def _on_calendar(occupied: DataFrame, starts: Column, zero_filled: int) -> DataFrame:
+    """A row for each start, from rows keyed by their first column. The first few measures default to 0."""
+    start, *figures = occupied.columns
+    return spine(occupied.sparkSession, starts, start).join(occupied, start, "left").fillna(0, figures[:zero_filled])
 
 
 def _one_row_per_metric(series: DataFrame, start: str, metrics: Sequence[str], value: str) -> DataFrame:

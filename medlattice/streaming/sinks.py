@@ -57,7 +57,10 @@ def _start_batches(
     store = Store(rows.sparkSession, output)
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= store.notes.get(_LAST_BATCH, -1):
+        last_applied = store.notes.get(_LAST_BATCH, -1)
+        if batch_id not in (last_applied, last_applied + 1):
+            raise RuntimeError(f"The checkpoint is at batch {batch_id}, but {output} holds batch {last_applied}")
+        if batch_id == last_applied:
             # The stream stopped between the store's commit and its own. Its operators still need to see the rows.
             batch.write.format("noop").mode("append").save()
             return

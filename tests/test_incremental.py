@@ -157,6 +157,14 @@ def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, tmp_path
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_stream_refuses_tables_that_do_not_belong_to_its_checkpoint(spark, tmp_path):
+    with Store(spark, str(tmp_path / "output")).transaction() as store:
+        store.notes["last_batch_id"] = 5
+    claims = stream_table(spark, add_files(tmp_path, claims=[claim(1)]), "claims")
+    with pytest.raises(StreamingQueryException, match="holds batch 5"):
+        revenue.start_monthly_kpis(claims, store.root).awaitTermination()
+
+
 def test_an_ar_alert_waits_for_its_time_and_a_late_decision_withdraws_it(spark, tmp_path):
     opened, output = datetime(2026, 1, 1, 12), str(tmp_path / "output")
     due = opened + timedelta(days=80)

@@ -75,7 +75,7 @@ def test_the_ledger_check_names_each_failing_claims_rules(spark, ledger, tmp_pat
     claims = ledger(claim(1), claim(2, paid=61, payer_id=9), claim(3, payer_id=None), claim(4, allowed=None))
     store = check_ledger(claims, frame(spark, "payers", PAYERS), str(tmp_path))
     broken = keyed(store.read("failures"), "claim_id", "broken_rules")
-    assert broken == {2: ["unlisted_payer", "amounts_out_of_order"], 3: ["missing_value"]}
+    assert broken == {2: ["amounts_out_of_order", "unlisted_payer"], 3: ["missing_value"]}
     assert keyed(store.read("summary"), "rule_name")["unlisted_payer"][1:] == (1, Decimal(100), 25)
 
 
