@@ -21,3 +21,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or reuse a session. Leave ``master`` unset under ``spark-submit``, which supplies it."""
     builder = SparkSession.builder.appName("medlattice").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this one process."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")

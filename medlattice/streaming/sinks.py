@@ -1,15 +1,16 @@
 """Starting streams, and applying each micro-batch to a store exactly once."""
 
 from collections.abc import Callable
+from contextlib import ExitStack
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from medlattice.session import is_local
 from medlattice.sources.scratch import scratch_scope
 from medlattice.sources.store import Store
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _LAST_BATCH = "last_batch_id"
 _INCOMING = "incoming"
@@ -76,11 +77,25 @@ def _start(rows: DataFrame, writer: DataStreamWriter, output: str, interval: str
     writer = writer.option("checkpointLocation", f"{output}/checkpoint")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     settings = rows.sparkSession.conf
-    if settings.get(_STATE_STORE_SETTING, None):
+    unset = {name: value for name, value in _state_settings(rows.sparkSession).items() if not settings.get(name, None)}
+    # A query copies the settings as it starts, so the session can have its own back straight away.
+    with ExitStack() as restore:
+        for name, value in unset.items():
+            settings.set(name, value)
+            restore.callback(settings.unset, name)
         return writer.start()
-    # State that never expires has to live on disk, not on the heap. A query copies the settings as it starts.
-    settings.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        return writer.start()
-    finally:
-        settings.unset(_STATE_STORE_SETTING)
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """How to keep state unless the session says otherwise.
+
+    State that never expires has to live on disk, not on the heap. Its partitions are never merged and each opens a
+    database, so a single machine gets one per core.
+    """
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    if is_local(spark):
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings

@@ -26,6 +26,7 @@ ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
     "decimal(18,2)": pa.decimal128(18, 2),
 }
+RESULT_COLUMNS = Path(__file__).with_name("result_columns.txt")
 DEFAULT_INPUTS = {field.name: field.default for field in INPUTS}
 
 
@@ -154,9 +155,22 @@ def assert_same_rows(actual, expected):
         assert all(close), f"{got} != {wanted}"
 
 
+def assert_published_columns(result, name):
+    """Other systems read these results, so a change of a column's name, type or place has to be deliberate."""
+    published = dict(line.split(": ") for line in RESULT_COLUMNS.read_text().splitlines())
+    assert ddl(dict(result.dtypes)) == published[name]
+
+
+def run_query(query, spark, data_dir):
+    result = query(spark, data_dir)
+    assert_published_columns(result, query.__name__)
+    return result
+
+
 def assert_matches_definition(result, name, data_dir):
     expected = connect(data_dir).sql(sql_definition(name))
     assert result.columns == list(expected.columns)
+    assert_published_columns(result, name)
     rows = expected.fetchall()
     assert rows, "the data gives this query nothing to return"
     assert_same_rows(result.collect(), rows)

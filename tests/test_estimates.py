@@ -10,7 +10,7 @@ from medlattice.plans.revenue.executive import approx_encounter_counts
 from medlattice.plans.revenue.payer_reports import approx_ar_percentiles
 from medlattice.plans.trials.encoding import approx_input_medians
 from medlattice.sources.inputs import NUMERIC_INPUTS
-from tests.support import connect, keyed
+from tests.support import connect, keyed, run_query
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -25,7 +25,7 @@ def test_distinct_counts(spark, data_dir):
         FROM (SELECT *, date_trunc('month', service_date)::DATE AS month FROM claims)
         GROUP BY ROLLUP (department, month)""")
     expected = {row[:3]: (row[3], *[pytest.approx(n, rel=0.05, abs=3) for n in row[4:]]) for row in exact.fetchall()}
-    assert {row[:3]: row[3:] for row in approx_encounter_counts(spark, data_dir).collect()} == expected
+    assert {row[:3]: row[3:] for row in run_query(approx_encounter_counts, spark, data_dir).collect()} == expected
 
 
 def test_percentiles_of_days_in_ar(spark, data_dir):
@@ -34,7 +34,7 @@ def test_percentiles_of_days_in_ar(spark, data_dir):
     for payer_id, days in dated.fetchall():
         groups["payer", payer_id].append(days)
         groups["total", None].append(days)
-    rows = approx_ar_percentiles(spark, data_dir).collect()
+    rows = run_query(approx_ar_percentiles, spark, data_dir).collect()
     assert len(rows) == len(groups)
     for row in rows:
         values = groups[row.grain, row.payer_id]
@@ -49,7 +49,7 @@ def test_percentiles_of_days_in_ar(spark, data_dir):
 def test_input_statistics(spark, data_dir):
     prepared = connect(data_dir).sql(f"SELECT * FROM ({sql_definition('prepared_participants')}) WHERE is_training")
     columns = dict(zip(prepared.columns, zip(*prepared.fetchall())))
-    rows = keyed(approx_input_medians(spark, data_dir), "input_name")
+    rows = keyed(run_query(approx_input_medians, spark, data_dir), "input_name")
     assert sorted(rows) == sorted(NUMERIC_INPUTS)
     for name, row in rows.items():
         values = [value for value in columns[name] if value is not None]

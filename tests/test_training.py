@@ -19,7 +19,7 @@ from medlattice.sources.inputs import INPUT_NAMES
 from medlattice.sources.store import Store
 from medlattice.sources.tables import table_path
 from medlattice.trials import cohorts
-from tests.support import add_files, claim, connect, frame, keyed, outcome, participant, roc_auc
+from tests.support import add_files, claim, connect, frame, keyed, outcome, participant, roc_auc, run_query
 
 TINY = BoostedTrees(tree_count=2, max_depth=2, min_leaf_rows=1)
 
@@ -52,7 +52,7 @@ def assert_a_fifth_is_held_out(rows):
 
 
 def test_the_split_is_exact_and_favours_no_range_of_ids(spark, sample_dir, labels):
-    rows = sorted(queries.stratified_split(spark, sample_dir).collect())
+    rows = sorted(run_query(queries.stratified_split, spark, sample_dir).collect())
     assert {row.participant_id: row.dropout for row in rows} == {k: v for k, v in labels.items() if v is not None}
     assert_a_fifth_is_held_out(rows)
     assert fmean(row.subset == "test" for row in rows[:1000]) == pytest.approx(0.2, abs=0.05)
@@ -67,7 +67,7 @@ def test_the_split_ignores_row_order_and_layout(spark, completers, dropouts):
 
 
 def test_the_stable_holdout_is_near_a_fifth_and_nobody_changes_sides(spark, sample_dir, labels):
-    rows = queries.stable_holdout(spark, sample_dir).collect()
+    rows = run_query(queries.stable_holdout, spark, sample_dir).collect()
     assert {row.participant_id: row.dropout for row in rows} == labels
     for label, size in Counter(labels.values()).items():
         held_out = sum(row.subset == "test" for row in rows if row.dropout == label)
@@ -94,14 +94,14 @@ def test_rebalancing_evens_out_weights_and_copies(spark, completers, dropouts):
 
 def test_rebalancing_the_sample(spark, sample_dir, labels):
     copies = Counter()
-    for row in keyed(queries.rebalance_classes(spark, sample_dir), "participant_id").values():
+    for row in keyed(run_query(queries.rebalance_classes, spark, sample_dir), "participant_id").values():
         copies[row.dropout] += row.copies
     assert copies[0] == copies[1] == Counter(labels.values())[0]
 
 
 @pytest.mark.parametrize("query", [queries.dropout_model_training, queries.dropout_forest_training])
 def test_trained_models_are_accurate_on_the_hold_out(spark, sample_dir, labels, query):
-    rows = query(spark, sample_dir).collect()
+    rows = run_query(query, spark, sample_dir).collect()
     assert len(rows) == len(labels) and {row.participant_id: row.dropout for row in rows} == labels
     assert all((row.subset == "unlabelled") == (row.dropout is None) for row in rows)
     assert all(0 <= row.probability <= 1 and row.prediction == (row.probability >= 0.3) for row in rows)
@@ -142,7 +142,7 @@ def test_held_out_rows_shape_nothing_and_their_metrics_are_stored(spark, tmp_pat
 
 
 def test_cross_validation_uses_everyone_once_and_marks_the_best(spark, sample_dir, labels):
-    rows = queries.hyperparameter_search(spark, sample_dir).collect()
+    rows = run_query(queries.hyperparameter_search, spark, sample_dir).collect()
     assert sorted((row.max_depth, row.tree_count) for row in rows) == [(2, 10), (2, 30), (4, 10), (4, 30)]
     assert {row.validated for row in rows} == {sum(label is not None for label in labels.values())}
     assert all(row.min_auc <= row.mean_auc <= row.max_auc for row in rows)
@@ -152,7 +152,7 @@ def test_cross_validation_uses_everyone_once_and_marks_the_best(spark, sample_di
 
 
 def test_quarterly_models_are_accurate_on_later_participants(spark, sample_dir):
-    rows = keyed(queries.quarterly_retraining(spark, sample_dir), "participant_id").values()
+    rows = keyed(run_query(queries.quarterly_retraining, spark, sample_dir), "participant_id").values()
     expected = connect(sample_dir).sql("""
         SELECT participant_id, date_trunc('quarter', enrolled_on)::DATE AS start,
             (SELECT count(DISTINCT participant_id) FROM trial_outcomes SEMI JOIN participants USING (participant_id)
@@ -176,7 +176,7 @@ def test_a_rerun_keeps_finished_quarters_and_a_one_class_history_gives_no_score(
 
 def test_contributions_of_a_new_model_add_up_to_its_log_odds(spark, sample_dir, labels):
     by_participant, sizes = defaultdict(list), Counter()
-    for row in queries.retrained_model_explanations(spark, sample_dir).collect():
+    for row in run_query(queries.retrained_model_explanations, spark, sample_dir).collect():
         by_participant[row.participant_id].append(row)
         sizes[row.input_name] += abs(row.contribution)
     assert by_participant.keys() == labels.keys()
@@ -189,7 +189,7 @@ def test_contributions_of_a_new_model_add_up_to_its_log_odds(spark, sample_dir,
 
 
 def test_claim_approval_is_ranked_and_calibrated_on_later_claims(spark, sample_dir):
-    rows = keyed(claim_approval_model(spark, sample_dir), "claim_id").values()
+    rows = keyed(run_query(claim_approval_model, spark, sample_dir), "claim_id").values()
     expected = connect(sample_dir).sql("""
         SELECT claim_id, CASE status WHEN 'Paid' THEN 1 WHEN 'Denied' THEN 0 END AS approved,
             CASE WHEN approved IS NULL THEN 'unlabelled' WHEN decided_date < '2025-07-01' THEN 'train' ELSE 'test' END

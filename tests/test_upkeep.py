@@ -11,7 +11,7 @@ from medlattice.model.recalibration import recalibrate
 from medlattice.plans.trials import monitoring, training
 from tests import brute_force
 from tests.awkward import awkward_model
-from tests.support import connect, keyed
+from tests.support import connect, keyed, run_query
 
 
 def chance(log_odds):
@@ -40,7 +40,7 @@ def test_leaves_are_refitted_tree_by_tree(spark, awkward_dir, labelled_records,
             for record in records:
                 margins[record["participant_id"]] += value
 
-    report = keyed(training.leaf_value_refresh(spark, awkward_dir), "node_id")
+    report = keyed(run_query(training.leaf_value_refresh, spark, awkward_dir), "node_id")
     assert {node_id: row[1:] for node_id, row in report.items()} == expected
     assert any(row.participants == 0 for row in report.values())
 
@@ -60,7 +60,7 @@ def test_each_trial_gets_its_best_correction(spark, awkward_dir, labelled_record
     for record in labelled_records:
         margin = brute_force.margin(model, brute_force.feature_values(record, model.features))
         points[record["trial_id"]].append((margin, record["dropout"]))
-    fits = keyed(monitoring.trial_recalibration(spark, awkward_dir), "trial_id")
+    fits = keyed(run_query(monitoring.trial_recalibration, spark, awkward_dir), "trial_id")
     assert fits.keys() == points.keys()
     for trial_id, fit in fits.items():
         assert_is_the_minimum(fit, points[trial_id])
