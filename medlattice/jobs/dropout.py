@@ -10,7 +10,7 @@ from medlattice.model.definition import DropoutModel
 from medlattice.model.explanations import DRIVERS_TYPE, driver_names, driver_rows, top_drivers
 from medlattice.model.scoring import score
 from medlattice.model.storage import load_model
-from medlattice.sources.forms import ACCEPTED, accepted_forms, check_forms
+from medlattice.sources.forms import ACCEPTED, accepted_deliveries, accepted_forms, check_forms
 from medlattice.sources.inputs import INPUT_NAMES
 from medlattice.sources.keyed_table import KeyedTable
 from medlattice.sources.schemas import PARTICIPANT_FORMS
@@ -31,8 +31,9 @@ def score_participants(
 ) -> Store:
     """Score every participant and publish ``scores`` and, if explained, the ranked ``drivers``.
 
-    The model is loaded first, so nothing is written if that fails. Without explanations the two driver columns
-    of ``scores`` are null, and the drivers of an earlier run are withdrawn.
+    The model is loaded first, so nothing is written if that fails. ``scores`` holds each participant's top drivers
+    as an array too, from which the ``drivers`` table is made without explaining anyone twice. Without
+    explanations those columns are null, and the ``drivers`` table of an earlier run is withdrawn.
     """
     model = load_model(spark, model_location)
     scored = score(read_participants(spark, source, file_format), model, explain)
@@ -93,7 +94,7 @@ def update_risk_register(
         entries = _register_entries(participants.withColumns(no_form), model)
         register.create(entries.withColumn("initial_bucket", F.col("risk_bucket")))
     for deliveries in form_batches:
-        forms = accepted_forms(deliveries.where(F.col("participant_id").isNotNull()))
+        forms = accepted_deliveries(deliveries.where(F.col("participant_id").isNotNull()))
         register.upsert(_register_entries(forms, model))
     register.compact()
 

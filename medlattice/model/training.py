@@ -83,11 +83,12 @@ class FeatureSpace:
     fills: Mapping[str, float]
 
     @classmethod
-    def fit(cls, training: DataFrame, preparation: Preparation) -> "FeatureSpace":
+    def fit(cls, training: DataFrame, preparation: Preparation, min_leaf_rows: int) -> "FeatureSpace":
+        """A category too rare to fill a leaf, such as a one-off misspelling, can never be split on and is left out."""
         prepared = preparation.apply(training)
         flags = [name + MISSING_SUFFIX for name in NUMERIC_INPUTS]
         medians = input_statistics(prepared, accuracy=_FILL_ACCURACY).select("input_name", "median_value").collect()
-        names = [*NUMERIC_INPUTS, *flags, *indicator_names(count_categories(prepared))]
+        names = [*NUMERIC_INPUTS, *flags, *indicator_names(count_categories(prepared, min_count=min_leaf_rows))]
         return cls(preparation, names, {name: median or 0.0 for name, median in medians})
 
     def assemble(self, records: DataFrame) -> DataFrame:
@@ -130,7 +131,7 @@ def train_classifier(
         sizes = class_sizes(rows)
         if not sizes:
             raise ValueError("There are no labelled participants to learn from")
-        space = FeatureSpace.fit(rows, preparation)
+        space = FeatureSpace.fit(rows, preparation, learner.min_leaf_rows)
         examples = space.assemble(rows).select(
             "features",
             F.col("dropout").cast("double").alias("label", metadata=_LABEL_METADATA),

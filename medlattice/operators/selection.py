@@ -76,7 +76,10 @@ def _equal_ranges(value: Column, first: float, last: float) -> tuple[Column, Col
 
 
 def _histograms(rows: DataFrame, ranged: Mapping[Hashable, tuple[Column, Column]]) -> dict[Hashable, list[_Range]]:
-    """From one scan, the occupied ranges in rising order for each pair of a value and its range number."""
+    """From one scan, the occupied ranges in rising order for each pair of a value and its range number.
+
+    The range numbers are bounded, and with them the rows collected, whatever the size of the data.
+    """
     if not ranged:
         return {}
     pairs = [F.struct(value.alias("value"), range_no.alias("range_no")) for value, range_no in ranged.values()]

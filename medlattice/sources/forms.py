@@ -40,13 +40,15 @@ def check_forms(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def accepted_forms(deliveries: DataFrame) -> DataFrame:
-    """Each accepted form once, however often it was delivered, with its ids, time and inputs.
-
-    Repeats are dropped after parsing, so only narrow typed rows are shuffled, never the payloads.
-    """
+def accepted_deliveries(deliveries: DataFrame) -> DataFrame:
+    """The ids, time and inputs of every delivery of an accepted form, repeats included."""
     checked = check_forms(deliveries).where(F.col("verdict") == ACCEPTED)
-    return drop_copies(checked.select("form_id", "participant_id", "submitted_at", *INPUT_NAMES), "form_id")
+    return checked.select("form_id", "participant_id", "submitted_at", *INPUT_NAMES)
+
+
+def accepted_forms(deliveries: DataFrame) -> DataFrame:
+    """Each accepted form once. Repeats are dropped after parsing, so the payloads are never shuffled."""
+    return drop_copies(accepted_deliveries(deliveries), "form_id")
 
 
 def _parse_payloads(deliveries: DataFrame) -> DataFrame:

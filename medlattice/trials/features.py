@@ -31,10 +31,13 @@ class Scale(NamedTuple):
     deviation: float
 
 
-def count_categories(training: DataFrame, columns: Sequence[str] = CATEGORY_INPUTS) -> CategoryCounts:
-    """For each column, its non-null values in code-point order with their frequencies."""
+def count_categories(
+    training: DataFrame, columns: Sequence[str] = CATEGORY_INPUTS, min_count: int = 1
+) -> CategoryCounts:
+    """For each column, its non-null values in code-point order with their frequencies, from ``min_count`` up."""
     values = training.select(*columns).unpivot([], list(columns), "column", "value").dropna()
-    counts = sorted(collect_bounded(values.groupBy("column", "value").count(), MAX_CATEGORIES, "categories"))
+    frequent = values.groupBy("column", "value").count().where(F.col("count") >= min_count)
+    counts = sorted(collect_bounded(frequent, MAX_CATEGORIES, "categories"))
     return {name: {value: count for column, value, count in counts if column == name} for name in columns}
 
 

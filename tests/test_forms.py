@@ -1,4 +1,4 @@
-"""Judging form payloads. The payloads, broken ones included, are made up for the test."""
+"""Checking form payloads. The payloads, broken ones included, are made up for the test."""
 
 import json
 import random
@@ -34,13 +34,13 @@ ACCEPTED = {
 }
 
 
-def judge(spark, payloads):
+def check(spark, payloads):
     deliveries = [form(number) | {"payload": payload} for number, payload in enumerate(payloads)]
     checked = keyed(check_forms(frame(spark, "participant_forms", deliveries)), "form_id")
     return [checked[number] for number in range(len(deliveries))]
 
 
-def judge_in_python(payload):
+def violations_in_python(payload):
     def refuse(constant):
         raise ValueError(constant)
 
@@ -60,20 +60,20 @@ def judge_in_python(payload):
 
 
 def test_anything_but_one_strict_object_is_malformed(spark):
-    for row in judge(spark, MALFORMED):
+    for row in check(spark, MALFORMED):
         assert row.verdict == "malformed", row.payload
         assert {row[name] for name in ("violations", "defaults_used", *INPUT_NAMES)} == {None}
 
 
 def test_wrong_types_and_broken_limits_are_named(spark):
-    for row in judge(spark, INVALID):
+    for row in check(spark, INVALID):
         assert (row.verdict, row.violations) == ("invalid", INVALID[row.payload])
         assert row.defaults_used == 15 - len(json.loads(row.payload))
         assert {row[name] for name in INPUT_NAMES} == {None}
 
 
 def test_absent_inputs_take_defaults_and_nulls_stay(spark):
-    for row in judge(spark, ACCEPTED):
+    for row in check(spark, ACCEPTED):
         given = ACCEPTED[row.payload]
         assert (row.verdict, row.violations, row.defaults_used) == ("accepted", "", 15 - len(given)), row.payload
         assert {name: row[name] for name in INPUT_NAMES} == DEFAULT_INPUTS | given
@@ -89,8 +89,8 @@ def test_randomly_damaged_payloads_are_judged_as_a_strict_parser_would(spark):
             position = rng.randrange(len(characters) + 1)
             characters[position : position + rng.randint(0, 1)] = rng.choices('{}[]",:.-\\\t e01', k=rng.randint(0, 1))
         payloads.append("".join(characters))
-    verdicts = {row.payload: row.violations for row in judge(spark, payloads)}
-    assert verdicts == {payload: judge_in_python(payload) for payload in payloads}
+    verdicts = {row.payload: row.violations for row in check(spark, payloads)}
+    assert verdicts == {payload: violations_in_python(payload) for payload in payloads}
 
 
 def test_intake_quarantines_with_payload_and_reason_and_can_be_rerun(spark, tmp_path):

@@ -17,8 +17,9 @@ from medlattice.plans.trials import training as queries
 from medlattice.revenue import approval
 from medlattice.sources.inputs import INPUT_NAMES
 from medlattice.sources.store import Store
-from medlattice.sources.tables import table_path
+from medlattice.sources.tables import fill_defaults, table_path
 from medlattice.trials import cohorts
+from medlattice.trials.features import MAX_CATEGORIES
 from tests.support import add_files, claim, connect, frame, keyed, outcome, participant, roc_auc, run_query
 
 TINY = BoostedTrees(tree_count=2, max_depth=2, min_leaf_rows=1)
@@ -125,6 +126,14 @@ def test_exported_trees_score_as_the_fitted_ones_even_on_thresholds_and_gaps(spa
     assert fit.export_error(people([25, 35, 3, None])) < 1e-12
 
 
+def test_any_number_of_one_off_spellings_leaves_training_unaffected(spark):
+    people = spark.range(2 * MAX_CATEGORIES + 4).selectExpr(
+        "if(id % 2 = 0, 'White', concat('typo ', id)) AS race", "cast(id % 2 AS int) AS dropout"
+    )
+    model = train_classifier(fill_defaults(people), BoostedTrees(tree_count=1, max_depth=1)).model
+    assert model.features == ["race_White"]
+
+
 def test_held_out_rows_shape_nothing_and_their_metrics_are_stored(spark, tmp_path):
     people, outcomes = small_trial(tmp_path / "data")
     scored = jobs.train_dropout_model(spark, people, outcomes, str(tmp_path / "first"), TINY)
