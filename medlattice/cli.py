@@ -15,7 +15,7 @@ from medlattice.plans.catalog import all_queries
 from medlattice.session import build_session
 from medlattice.sources import schemas
 from medlattice.sources.formats import FILE_FORMATS
-from medlattice.sources.store import Store
+from medlattice.sources.store import Store, publish
 from medlattice.sources.tables import read_claims, read_parquet, read_participants, read_table, stream_table
 from medlattice.streaming import revenue, trials
 
@@ -49,7 +49,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query over a data folder, and publish its result or show the first rows."""
     result = all_queries()[options.name](spark, options.data)
     if options.output:
-        reports.publish(result, options.output, options.name, options.format)
+        publish(result, options.output, options.name, options.format)
     else:
         result.show(truncate=False)
 
@@ -91,7 +91,7 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
 def _retrain(spark: SparkSession, options: argparse.Namespace) -> None:
     """Store a model for each quarter that lacks one, and score the quarters' new participants."""
     scores = training.retrain_quarterly(spark, options.participants, options.outcomes, options.models, options.quarters)
-    reports.publish(scores, options.output, "scores")
+    publish(scores, options.output, "scores")
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -18,15 +18,6 @@ from medlattice.sources.tables import read_claims
 _MONTHLY_KEYS = ["service_month", "payer_type"]
 
 
-def publish(
-    results: DataFrame, output: str, table: str, file_format: str = "parquet", partition_by: str | None = None
-) -> DataFrame:
-    """Publish any result as a table in place of its earlier version, and return it as stored."""
-    store = Store(results.sparkSession, output)
-    store.replace(table, results, partition_by, file_format)
-    return store.read(table)
-
-
 def refresh_dashboard(spark: SparkSession, ledger_source: str, output: str, file_format: str = "parquet") -> Store:
     """Publish one table per dashboard page.
 

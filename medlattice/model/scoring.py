@@ -44,7 +44,8 @@ def evaluate_trees(records: DataFrame, model: DropoutModel, *outputs: str) -> Da
     # A model without any split still needs a column, to tell how many records a batch has.
     features = [feature_value(name) for name in model.features] or [F.lit(0.0)]
     result = evaluated_once(walk_trees(F.struct(*features))).alias("_result")
-    return with_derived(records, model.preparation.apply, result).select("*", "_result.*").drop("_result")
+    evaluated = with_derived(records.drop(*outputs), model.preparation.apply, result)
+    return evaluated.select("*", "_result.*").drop("_result")
 
 
 def score(records: DataFrame, model: DropoutModel, explain: bool = False) -> DataFrame:

@@ -60,12 +60,11 @@ def load_model(spark: SparkSession, location: str) -> DropoutModel:
     if not Location(spark, location).exists():
         raise ModelNotFoundError(f"Model not found: {location}")
     try:
-        store = Store(spark, location)
-        if NODES_TABLE not in store:
+        if not Location(spark, f"{location}/{NODES_TABLE}").is_folder():
             return DropoutModel(TreeEnsemble.from_table(read_parquet(spark, location, MODEL_NODES)))
-        settings = store.notes["model"]
-        settings = {**settings, "preparation": Preparation(**settings["preparation"])}
-        return DropoutModel(TreeEnsemble.from_table(store.read(NODES_TABLE)), **settings)
+        store = Store(spark, location)
+        trees, settings = TreeEnsemble.from_table(store.read(NODES_TABLE)), store.notes["model"]
+        return DropoutModel(trees, **{**settings, "preparation": Preparation(**settings["preparation"])})
     except Exception as error:
         raise ModelLoadError(f"Failed to load the model at {location}: {error}") from error
 

@@ -1,6 +1,7 @@
 """Size checks for the few small results that plans are built from: model nodes, categories, months."""
 
 from collections.abc import Collection
+from datetime import date
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Row
@@ -31,4 +32,9 @@ def distinct_values(rows: DataFrame, column: str) -> list[Any]:
 def is_one_of(column: Column, values: Collection[Any]) -> Column:
     """Like ``isin``, but a listed ``None`` matches null."""
     matches_null = column.isNull() if None in values else F.lit(False)
-    return column.isin([value for value in values if value is not None]) | matches_null
+    return column.isin([_literal(value) for value in values if value is not None]) | matches_null
+
+
+def _literal(value: Any) -> Column:
+    # PySpark cannot pass a date before the year 1000 as such, and a mistyped year easily gives one.
+    return F.lit(value.isoformat()).cast("date") if type(value) is date else F.lit(value)

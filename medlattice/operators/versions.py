@@ -18,8 +18,9 @@ def drop_copies(rows: DataFrame, key: str) -> DataFrame:
 
     @F.arrow_udf(BooleanType())
     def is_first_in_batch(keys: pa.Array) -> pa.Array:
+        codes = keys.dictionary_encode(null_encoding="encode").indices.to_numpy()
         is_first = np.zeros(len(keys), dtype=bool)
-        is_first[np.unique(keys.to_numpy(zero_copy_only=False), return_index=True)[1]] = True
+        is_first[np.unique(codes, return_index=True)[1]] = True
         return pa.array(is_first)
 
     if rows.isStreaming:

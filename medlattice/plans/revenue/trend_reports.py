@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from medlattice.jobs.reports import publish
 from medlattice.revenue import trends
 from medlattice.sources.scratch import scratch_folder
+from medlattice.sources.store import publish
 from medlattice.sources.tables import read_table
 
 

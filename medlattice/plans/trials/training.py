@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from medlattice.functions.dates import REPORTING_PERIOD
 from medlattice.jobs import training
-from medlattice.jobs.reports import publish
 from medlattice.model.training import RandomForest
 from medlattice.model.tuning import tune_hyperparameters
 from medlattice.sources.inputs import INPUT_NAMES
 from medlattice.sources.scratch import materialize, scratch_folder
+from medlattice.sources.store import publish
 from medlattice.sources.tables import read_table, table_path
 from medlattice.trials import cohorts
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from medlattice.jobs import dropout, ledger, reports
+from medlattice.model.storage import ModelLoadError, is_saved, load_model, save_model
 from medlattice.sources.filesystem import Location
 from medlattice.sources.store import Store
 from medlattice.sources.tables import arrival_batches, read_table, stream_table, table_path
@@ -102,6 +103,14 @@ def test_a_stopped_refresh_leaves_the_last_dashboard(spark, awkward_dir, tmp_pat
     assert_matches_definition(reports.read_dashboard(Store(spark, output)), "revenue_dashboard_refresh", awkward_dir)
 
 
+def test_a_model_whose_save_was_stopped_is_not_loaded(spark, tmp_path):
+    with stopping("before"):
+        save_model(spark, model_of(APPOINTMENT_TREE, cutoff=0.6), str(tmp_path))
+    assert not is_saved(spark, str(tmp_path))
+    with pytest.raises(ModelLoadError):
+        load_model(spark, str(tmp_path))
+
+
 def stored(table):
     return lambda spark, output: Store(spark, output).read(table)
 

@@ -95,6 +95,12 @@ def test_a_model_without_splits_still_scores(spark):
     assert tuple(row) == (0.5, [], (None, None))
 
 
+def test_scored_records_can_be_scored_again_by_another_model(spark):
+    scored = score(frame(spark, "participants", [participant(1)]), model_of(APPOINTMENT_TREE))
+    rescored = score(scored, model_of(split("visit2_adherence_rate", 0.5, leaf(9.0), leaf(0.0))))
+    assert sorted(rescored.columns) == sorted(scored.columns) and rescored.first().probability == 0.5
+
+
 def test_scoring_reads_only_what_it_needs_and_calls_python_once(spark, sample_dir):
     scored = score(read_table(spark, sample_dir, "participants"), model_of(APPOINTMENT_TREE), explain=True)
     at_risk = scored.where("trial_id = 7 AND prediction = 1")

@@ -65,13 +65,23 @@ def test_numbering_spreads_one_group_over_several_tasks(skewed, group_by):
     assert largest_task(number_rows(one_group, "number", ["amount", "id"], group_by)) <= 0.6 * ROWS
 
 
+def test_numbers_stay_the_same_after_all_shuffle_output_is_lost(spark, skewed):
+    numbered = number_rows(skewed, "number", ["amount", "id"], ["grp"])
+    before = numbered.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(numbered.collect(), before)
+
+
 def test_a_stream_drops_most_copies_before_they_are_shuffled(spark, tmp_path):
-    spark.range(ROWS, numPartitions=2).selectExpr("greatest(id, 2000) AS key").write.parquet(str(tmp_path / "in"))
+    keys = [None, *range(2**62, 2**62 + 100)]
+    deliveries = [(key,) for key in keys + [2**62] * ROWS]
+    spark.createDataFrame(deliveries, "key bigint").coalesce(2).write.parquet(str(tmp_path / "in"))
     unique = drop_copies(spark.readStream.schema("key bigint").parquet(str(tmp_path / "in")), "key")
     writer = unique.writeStream.trigger(availableNow=True).option("checkpointLocation", str(tmp_path / "checkpoint"))
     query = writer.start(str(tmp_path / "out"))
     query.awaitTermination()
-    assert sorted(keyed(spark.read.parquet(str(tmp_path / "out")), "key")) == list(range(2000, ROWS))
+    assert set(keyed(spark.read.parquet(str(tmp_path / "out")), "key")) == set(keys)
     assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] <= 1
 
 

@@ -8,9 +8,8 @@ import pytest
 
 from medlattice.functions.dates import Period
 from medlattice.jobs.ledger import check_ledger
-from medlattice.jobs.reports import publish
 from medlattice.revenue import dashboard, denials, overview, payers, receivables, submission, trends, worklists
-from medlattice.sources.store import Store
+from medlattice.sources.store import Store, publish
 from medlattice.sources.tables import read_table
 from tests.support import claim, event, frame, keyed, physical_plan
 

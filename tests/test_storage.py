@@ -12,12 +12,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from medlattice.jobs.exchange import export_files
-from medlattice.jobs.reports import publish
 from medlattice.sources import keyed_table, scratch
 from medlattice.sources import store as store_module
 from medlattice.sources.formats import FILE_FORMATS
 from medlattice.sources.keyed_table import KeyedTable
-from medlattice.sources.store import Store
+from medlattice.sources.store import Store, publish
 from medlattice.sources.tables import arrival_batches, read_claims, read_participants
 from tests.support import assert_same_rows, claim, form, frame, keyed, participant
 
@@ -99,6 +98,16 @@ def test_the_greatest_version_wins_in_any_order(spark, tmp_path, monkeypatch, pa
     assert_same_rows(table.store.read("rows").collect(), expected)
 
 
+def test_partitions_of_placeholder_and_mistyped_dates_can_be_rewritten(spark, tmp_path):
+    months = [date(1, 1, 1), date(202, 5, 1), date(1582, 10, 1), date(9999, 12, 1)]
+    table = KeyedTable(Store(spark, str(tmp_path)), "claims", "claim_id", ("days_in_ar",), "service_date")
+    for version in (1, 2):
+        claims = [claim(n, service_date=month, days_in_ar=version) for n, month in enumerate(months)]
+        table.upsert(frame(spark, "claims", claims))
+    table.compact()
+    assert keyed(table.read(), "service_date", "days_in_ar") == dict.fromkeys(months, 2)
+
+
 def test_scratch_tables_go_to_the_folder_that_the_session_names(spark):
     files = scratch.materialize(spark.range(3), "numbers").inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
