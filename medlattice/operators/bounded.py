@@ -23,6 +23,11 @@ def collect_bounded(rows: DataFrame, limit: int, description: str) -> list[Row]:
     return collected
 
 
+def broadcast_if_small(rows: DataFrame, limit: int) -> DataFrame:
+    """Mark one side of a join for broadcasting if it has at most ``limit`` rows; a larger one is shuffled."""
+    return F.broadcast(rows) if rows.count() <= limit else rows
+
+
 def distinct_values(rows: DataFrame, column: str) -> list[Any]:
     """The values of a partitioning column, null included."""
     values = collect_bounded(rows.select(column).distinct(), MAX_DISTINCT_VALUES, f"values of {column}")

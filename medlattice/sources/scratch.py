@@ -2,17 +2,18 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from medlattice.session import is_local
+from medlattice.session import configured, is_local
 from medlattice.sources.filesystem import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -50,14 +51,16 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows once and cut their lineage by writing them to the shared folder.
 
     Later readers scan only the columns they need, and Spark knows the table's true size when it plans a join.
+    Nothing needs the shuffle files behind the table any more, so they are released at once.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(path)
+    with configured(spark, _RELEASE_SHUFFLE_FILES):
+        rows.write.parquet(path, partitionBy=list(partition_by), compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
