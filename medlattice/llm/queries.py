@@ -1,11 +1,22 @@
 """Ready-made queries that apply each corpus operator, with its usual settings, to the tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from medlattice.llm.decontamination import mark_contamination
 from medlattice.llm.exact_dedup import mark_exact_duplicates
 from medlattice.llm.licenses import scan_licenses
-from medlattice.llm.tables import read_corpus_table
+from medlattice.llm.near_duplicates import jaccard_join
+from medlattice.llm.secret_scans import RULES, scan_secrets
+from medlattice.llm.sentence_pieces import encode_pieces
+from medlattice.llm.substring_dedup import remove_repeated_passages
+from medlattice.llm.tables import PIECE_MODEL, WORD_TOKENIZER, is_held_out, read_corpus_table, read_tokenizer
+from medlattice.llm.token_counts import count_tokens
+from medlattice.llm.toxicity import fit_toxicity, score_toxicity
+from medlattice.llm.warc.pages import archive_pages, archived_pages
+from medlattice.sources.scratch import scratch_folder
+
+CONTEXT_TOKENS = 2048
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,11 +24,68 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return mark_exact_duplicates(read_corpus_table(spark, data_dir, "documents"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, how many words go with its repeated passages, a digest of the rest, and the spans."""
+    cleaned = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"), "removed")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, its toxicity and toxic passages, by a model that has not seen the held-out labels."""
+    docs, labels = (read_corpus_table(spark, data_dir, table) for table in ("documents", "labels"))
+    scored = score_toxicity(docs, fit_toxicity(docs, labels.where(~is_held_out())))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted", "passages")
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the licences that it names or quotes, and where."""
     return scan_licenses(read_corpus_table(spark, data_dir, "documents"))
 
 
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """For each document, its size in bytes and tokens, and how many characters fit into a model's context."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    counted = count_tokens(docs, read_tokenizer(WORD_TOKENIZER, tokenizer_dir), [CONTEXT_TOKENS])
+    fit = {"over_limit": F.col("n_tokens") > CONTEXT_TOKENS, "chars_within_limit": F.col("cuts")[0]["n_chars"]}
+    return counted.withColumns(fit).drop("cuts")
+
+
+def sampled_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """For each document, its SentencePiece ids under merge dropout, and whether they decode to its text."""
+    return encode_pieces(read_corpus_table(spark, data_dir, "documents"), read_tokenizer(PIECE_MODEL, tokenizer_dir))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, its class of near copies and the number of documents that it resembles."""
+    return jaccard_join(read_corpus_table(spark, data_dir, "documents"))
+
+
+def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages as WARC files, and list each page as it is read back."""
+    folder = scratch_folder(spark, "archive")
+    archive_pages(read_corpus_table(spark, data_dir, "pages"), folder)
+    return archived_pages(spark, folder)
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, counts and a digest of the secrets in plain sight, and the spans of all, hidden ones too."""
+    scanned = scan_secrets(read_corpus_table(spark, data_dir, "documents"))
+
+    def spans(findings: str) -> Column:
+        return F.array_join(F.transform(findings, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("plain", lambda finding: finding["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return scanned.withColumn("plain", F.filter("findings", lambda finding: F.size(finding["layers"]) == 0)).select(
+        "doc_id",
+        *[count(rule.kind) for rule in RULES],
+        F.sha2(spans("plain"), 256).alias("base_sha256"),
+        spans("findings").alias("spans"),
+        "complete",
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, whether it holds a passage of the benchmark."""
     docs, benchmark = (read_corpus_table(spark, data_dir, table) for table in ("documents", "benchmark"))

@@ -1,6 +1,10 @@
-"""The tables of a text corpus, as a data folder keeps them."""
+"""The tables of a text corpus, as a data folder keeps them, and tokenizer files."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from medlattice.sources.tables import read_parquet, table_path
 
@@ -10,7 +14,19 @@ TABLES = {
     "benchmark": {"item_id": "bigint", "text": "string"},
     "pages": {"page_id": "bigint", "url": "string", "html": "string"},
 }
+WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, table), TABLES[table])
+
+
+def read_tokenizer(file_name: str, folder: str | None = None) -> bytes:
+    """A tokenizer's file, from ``TOKENIZER_DIR`` unless a folder is given. Executors need no copy of it."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], file_name).read_bytes()
+
+
+def is_held_out() -> Column:
+    """Whether a document is in the quarter whose labels are kept for evaluation. A null id is not."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
