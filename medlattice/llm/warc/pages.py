@@ -67,7 +67,7 @@ def archived_pages(spark: SparkSession, path: str) -> DataFrame:
     Size and digest of a response are computed from the payload as it is read; a revisit only states them.
     """
     columns = ["record_type", "target_uri", "payload_digest", "other_fields", "http_headers", "payload"]
-    found = read_warc(spark, path, columns).where(F.col("record_type").isin("response", "revisit"))
+    found = read_warc(spark, path, columns, where=F.col("record_type").isin("response", "revisit"))
     is_revisit = F.col("record_type") == "revisit"
     size = F.when(is_revisit, F.col("http_headers")["content-length"].cast("bigint")).otherwise(F.length("payload"))
     digest = F.when(is_revisit, F.substring_index("payload_digest", ":", -1)).otherwise(_base32(F.col("sha1")))

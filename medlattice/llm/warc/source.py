@@ -19,11 +19,13 @@ from typing import Any
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as ds
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from medlattice.functions.columns import evaluated_once
 from medlattice.llm.warc import records
 
 # The columns that stand for one field of the head each, with the standard's names of those fields.
@@ -71,17 +73,23 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(WarcDataSource)
 
 
-def read_warc(spark: SparkSession, path: str, columns: Iterable[str] = COLUMNS) -> DataFrame:
+def read_warc(
+    spark: SparkSession, path: str, columns: Iterable[str] = COLUMNS, where: Column | str = "true"
+) -> DataFrame:
     """A row per record of one archive, or of all archives under a folder. An empty folder gives no rows.
 
     A field that a record lacks is null, and names in the two maps are in lower case. Without ``payload`` among the
     ``columns``, no payload is read. A damaged file is an error that names it.
+
+    ``where`` is pushed down, and later filters are not: Spark 4.1 remembers the filters last pushed into a Python
+    source, and would apply them to every other query on the same DataFrame.
     """
     register(spark)
     partition_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     sizing = {"partitionBytes": partition_bytes, "minPartitions": spark.sparkContext.defaultParallelism}
     schema = ", ".join(f"{name} {COLUMNS[name]}" for name in columns)
-    return spark.read.format("warc").schema(schema).options(**sizing).load(path)
+    found = spark.read.format("warc").schema(schema).options(**sizing, pushDown=True).load(path).where(where)
+    return found.select(evaluated_once(F.struct("*")).alias("record")).select("record.*")
 
 
 def write_warc(rows: DataFrame, path: str, compress: bool = True, file_bytes: int = _FILE_BYTES) -> None:
@@ -104,7 +112,8 @@ class WarcDataSource(ds.DataSource):
 
     def reader(self, schema: StructType) -> "WarcReader":
         sizing = int(self.options.get("partitionBytes", _FILE_BYTES)), int(self.options.get("minPartitions", 1))
-        return WarcReader(self.options["path"], to_arrow_schema(schema), *sizing)
+        push_down = self.options.get("pushDown", "false").lower() == "true"
+        return WarcReader(self.options["path"], to_arrow_schema(schema), *sizing, push_down)
 
     def writer(self, schema: StructType, overwrite: bool) -> "WarcWriter":
         if overwrite:
@@ -119,10 +128,13 @@ class WarcReader(ds.DataSourceReader):
     schema: pa.Schema
     partition_bytes: int
     min_partitions: int
+    push_down: bool
     head_filters: Sequence[ds.Filter] = ()
     http_filters: Sequence[ds.Filter] = ()
 
     def pushFilters(self, filters: list[ds.Filter]) -> Iterable[ds.Filter]:
+        if not self.push_down:
+            return filters
         pushed = [test for test in filters if COLUMNS.get(_column_of(test)) in ("string", "int", "bigint")]
         self.head_filters = [test for test in pushed if _column_of(test) not in _HTTP_COLUMNS]
         self.http_filters = [test for test in pushed if _column_of(test) in _HTTP_COLUMNS]
