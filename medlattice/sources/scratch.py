@@ -3,18 +3,18 @@
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from medlattice.session import configured, is_local
-from medlattice.sources.filesystem import Location
+from medlattice.sources.filesystem import Location, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_SCOPE: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,20 +35,26 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder inside the shared folder. It lasts as long as its scope, or else the application."""
     path = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-    folder = Location(spark, path).create_folder()
-    if (scope := _SCOPE.get()) is None:
-        folder.delete_when_application_ends()
-    else:
-        scope.callback(folder.delete)
+    _hand_to_scope(Location(spark, path).create_folder())
     return path
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made inside the block when it ends, so that a long-lived loop piles none up."""
-    with ExitStack() as scope:
-        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+def scratch_scope(keep_last: bool = False) -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, so that a long job piles none up.
+
+    With ``keep_last``, the newest one, which holds the block's result, passes to the enclosing scope.
+    """
+    folders = []
+    outer = _SCOPE.set(folders)
+    try:
         yield
+    finally:
+        _SCOPE.reset(outer)
+        if keep_last and folders:
+            _hand_to_scope(folders.pop())
+        for folder in folders:
+            folder.delete()
 
 
 def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -75,3 +81,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _hand_to_scope(folder: OwnFolder) -> None:
+    if (scope := _SCOPE.get()) is None:
+        folder.delete_when_application_ends()
+    else:
+        scope.append(folder)

@@ -9,9 +9,11 @@ from medlattice.model.explanations import input_contributions, main_concern
 from medlattice.model.scoring import evaluate_trees, score
 from medlattice.operators.grouping import add_up, report_rank, report_total
 from medlattice.operators.ordering import number_rows
-from medlattice.sources.scratch import materialize
+from medlattice.sources.scratch import materialize, scratch_scope
 from medlattice.trials.cohorts import with_phase
 
+_MONTHS_PER_PERIOD = {"month": 1, "quarter": 3, "year": 12}
+
 
 def input_importance(participants: DataFrame, trials: DataFrame, model: DropoutModel) -> DataFrame:
     """The 15 inputs ranked, within each trial phase, by the mean size of their contribution to the score."""
@@ -34,11 +36,12 @@ def input_importance(participants: DataFrame, trials: DataFrame, model: DropoutM
     )
 
 
-def importance_drift(participants: DataFrame, model: DropoutModel) -> DataFrame:
-    """Each feature's importance and rank per quarter of enrolment, and their change since the quarter before.
+def importance_drift(participants: DataFrame, model: DropoutModel, period: str = "quarter") -> DataFrame:
+    """Each feature's importance and rank per month, quarter or year of enrolment, and their change since the last.
 
-    The changes are null if nobody enrolled in that earlier quarter.
+    The changes are null if nobody enrolled in that earlier period.
     """
+    start, months = f"{period}_start", _MONTHS_PER_PERIOD[period]
     enrolled = participants.where(F.col("enrolled_on").isNotNull())
     totals = [
         F.struct(F.lit(feature).alias("feature"), F.sum(F.abs(F.col("shap")[position])).alias("total"))
@@ -46,17 +49,17 @@ def importance_drift(participants: DataFrame, model: DropoutModel) -> DataFrame:
     ]
     ranked = (
         evaluate_trees(enrolled, model, "shap")
-        .groupBy(F.trunc("enrolled_on", "quarter").alias("quarter_start"))
+        .groupBy(F.trunc("enrolled_on", period).alias(start))
         .agg(
             F.count("*").alias("participants"),
             F.array(*totals).cast("array<struct<feature string, total double>>").alias("totals"),
         )
-        .select("quarter_start", "participants", F.inline("totals"))
-        .select("quarter_start", "feature", "participants", _importance())
-        .withColumn("rank_no", _importance_rank("feature", within="quarter_start"))
+        .select(start, "participants", F.inline("totals"))
+        .select(start, "feature", "participants", _importance())
+        .withColumn("rank_no", _importance_rank("feature", within=start))
     )
-    history = Window.partitionBy("feature").orderBy("quarter_start")
-    follows_on = F.lag("quarter_start").over(history) == F.add_months("quarter_start", -3)
+    history = Window.partitionBy("feature").orderBy(start)
+    follows_on = F.lag(start).over(history) == F.add_months(start, -months)
     changes = {"importance_change": "importance", "rank_change": "rank_no"}
     return ranked.withColumns(
         {change: F.when(follows_on, F.col(name) - F.lag(name).over(history)) for change, name in changes.items()}
@@ -73,8 +76,10 @@ def high_risk_worklist(participants: DataFrame, model: DropoutModel) -> DataFram
         "participant_id", "trial_id", "probability", main_concern(model).alias("main_concern")
     )
     most_urgent_first = [F.desc("probability"), "participant_id"]
-    calls = number_rows(materialize(calls, "calls"), "priority", most_urgent_first).drop("total_priority")
-    return number_rows(calls, "trial_priority", most_urgent_first, group_by=["trial_id"]).select(
+    with scratch_scope(keep_last=True):
+        calls = number_rows(materialize(calls, "calls"), "priority", most_urgent_first).drop("total_priority")
+        calls = number_rows(calls, "trial_priority", most_urgent_first, group_by=["trial_id"])
+    return calls.select(
         "participant_id",
         "trial_id",
         "probability",
