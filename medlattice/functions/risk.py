@@ -15,8 +15,8 @@ CONFUSION_COUNTS = ("tp", "fp", "fn", "tn")
 
 
 def threshold_classify(probability: ColumnOrName, cutoff: float = DROPOUT_CUTOFF) -> Column:
-    """1 (dropout) from the cut-off up, else 0."""
-    return (as_column(probability) >= cutoff).cast("int")
+    """1 (dropout) from the cut-off up, else 0; null for a null or NaN probability."""
+    return (_known(probability) >= cutoff).cast("int")
 
 
 def class_label(prediction: ColumnOrName) -> Column:
@@ -27,12 +27,12 @@ def class_label(prediction: ColumnOrName) -> Column:
 def risk_bucket(
     probability: ColumnOrName, cutoff: float = DROPOUT_CUTOFF, moderate_from: float = MODERATE_RISK_FROM
 ) -> Column:
-    """Low, Moderate or High. A bound belongs to the higher level, so High means predicted dropout."""
-    probability = as_column(probability)
+    """Low below ``moderate_from``, else Moderate below the cut-off, else High; null for null or NaN."""
+    probability = _known(probability)
     return (
-        F.when(probability >= cutoff, HIGH)
-        .when(probability >= moderate_from, MODERATE)
-        .when(probability.isNotNull(), LOW)
+        F.when(probability < moderate_from, LOW)
+        .when(probability < cutoff, MODERATE)
+        .when(probability.isNotNull(), HIGH)
     )
 
 
@@ -55,3 +55,8 @@ def confusion_rates(*names: str) -> list[Column]:
         "f1": percent(2 * tp, 2 * tp + fp + fn),
     }
     return [rates[name].alias(name) for name in names or rates]
+
+
+def _known(probability: ColumnOrName) -> Column:
+    """Spark holds NaN to be greater than any number, so it has to become null before a comparison."""
+    return F.nanvl(probability, F.lit(None))

@@ -12,8 +12,12 @@ from medlattice.trials.preparation import clamp_age, mask_dependent_visit, nan_t
 
 
 def validate_domain(records: DataFrame, fields: Sequence[Input] = INPUTS) -> DataFrame:
-    """Add ``violations``, ``violation_count`` and ``is_valid`` from the form's limits. Missing values pass."""
-    offends = {field.name: ~field.allows(F.col(field.name)) for field in fields}
+    """Add ``violations``, ``violation_count`` and ``is_valid`` from the form's limits.
+
+    Missing values pass, and so do inputs that the records have no column for.
+    """
+    present = {name.lower() for name in records.columns}
+    offends = {field.name: ~field.allows(F.col(field.name)) for field in fields if field.name in present}
     checked = nan_to_null(records).withColumns(
         {"violations": names_where(offends), "violation_count": count_where(offends)}
     )
