@@ -1,14 +1,22 @@
 """Participant forms: from raw JSON payloads to typed, checked records."""
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medlattice.functions.columns import evaluated_once, names_where
 from medlattice.operators.versions import drop_copies
+from medlattice.sources import long_json
 from medlattice.sources.inputs import INPUT_NAMES, INPUTS, Input
 
 ACCEPTED, INVALID, MALFORMED = "accepted", "invalid", "malformed"
 
+# Executors need not have this package installed.
+cloudpickle.register_pickle_by_value(long_json)
+
+# Spark's parser refuses numbers of over 1,000 digits, and names and nesting that take even more characters.
+_SURELY_PARSED_LENGTH = 1_000
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_error"}
 
 
@@ -61,13 +69,26 @@ def _parse_payloads(deliveries: DataFrame) -> DataFrame:
     has_error = F.isnotnull("_values._error")
     starts_with_object = F.isnotnull("_keys") & (~has_error | F.isnotnull("_untyped"))
     return (
-        deliveries.withColumn("_keys", F.json_object_keys("payload"))
-        .withColumn("_values", F.from_json("payload", f"{fields}, _error string", _STRICT_JSON))
-        .withColumn("_untyped", F.when(has_error, F.try_parse_json("payload")))
-        .withColumn("_is_object", starts_with_object & _has_nothing_after_first_value(F.col("payload")))
+        deliveries.withColumn("_json", evaluated_once(_within_parser_limits(F.col("payload"))))
+        .withColumn("_keys", F.json_object_keys("_json"))
+        .withColumn("_values", F.from_json("_json", f"{fields}, _error string", _STRICT_JSON))
+        .withColumn("_untyped", F.when(has_error, F.try_parse_json("_json")))
+        .withColumn("_is_object", starts_with_object & _has_nothing_after_first_value(F.col("_json")))
     )
 
 
+def _within_parser_limits(payload: Column) -> Column:
+    """The payload itself or, for the rare long one, a short payload that gets the same verdict and inputs."""
+    keys, shorten = INPUT_NAMES, long_json.shorten
+
+    @F.arrow_udf("string")
+    def shortened(payloads: pa.Array) -> pa.Array:
+        return pa.array([text and shorten(text, keys) for text in payloads.to_numpy(zero_copy_only=False)], pa.string())
+
+    is_long = F.octet_length(payload) > _SURELY_PARSED_LENGTH
+    return F.when(is_long, shortened(F.when(is_long, payload))).otherwise(payload)
+
+
 def _has_nothing_after_first_value(text: Column) -> Column:
     """Spark's parsers stop after the first JSON value and ignore what follows.
 

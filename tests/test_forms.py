@@ -3,6 +3,8 @@
 import json
 import random
 
+import pytest
+
 from medlattice.jobs.dropout import take_in_forms
 from medlattice.sources.forms import check_forms
 from medlattice.sources.inputs import INPUT_NAMES, INPUTS
@@ -14,6 +16,7 @@ MALFORMED = [
     *["{'age': 40}", "{age: 40}", '{"age": 040}', '{"bmi": NaN}', '{"bmi": -Infinity}', '{"age": +40}', '{"bmi": 20.}'],
     *['{"age": 40} x', '{"age": 40}}', "{}{}", "{},{}", "{}]", '{},"x"]', "﻿{}", "{} // comment"],
     *['{"note": tru}', '{"note": [1,}', '{"note": "\\q"}', '{"note": "a\tb"}', '{"sex": "x\t,"bmi": 20}'],
+    *['{"x": ' + "[" * 1500 + "]" * 1499 + "}", '{"x": ' + "[" * 1500 + "NaN" + "]" * 1500 + "}"],
 ]
 INVALID = {
     '{"age": 17, "bmi": 45.1, "sex": "male"}': "age,bmi,sex",
@@ -22,6 +25,7 @@ INVALID = {
     '{"sex": ["Male"], "age": {"age": 40}, "bmi": [20], "race": null, "prior_treatments": 2}': "age,bmi,sex",
     '{"age": 4294967336, "bmi": 1e400, "sex": 1}': "age,bmi,sex",
     '{"age": 123456789012345678901234567890123456789012}': "age",
+    f'{{"age": {"9" * 5000}, "sex": "{"M" * 5000}", "bmi": {"[" * 1500}{"]" * 1500}}}': "age,bmi,sex",
 }
 ACCEPTED = {
     " {\n} \r\n": {},
@@ -31,6 +35,9 @@ ACCEPTED = {
     '{"Age": 3, "device": {"age": "old"}, "_error": "x", "": [[]]}': {},
     '{"\\u0061ge": 30, "sex": "Fem\\u0061le"}': {"age": 30, "sex": "Female"},
     json.dumps({"remark": '}"' * 50_000, "age": 90}): {"age": 90},
+    json.dumps({"k" * 60_000: 1, "age": 41}): {"age": 41},
+    f'{{"n": {"7" * 1200}, "bmi": 20.{"0" * 1200}, "sex": null}}': {"bmi": 20, "sex": None},
+    '{"age": 42, "x": ' + '[{"age": ' * 50_000 + '"]"' + "}]" * 50_000 + "}": {"age": 42},
 }
 
 
@@ -60,7 +67,7 @@ def violations_in_python(payload):
 
 
 def test_anything_but_one_strict_object_is_malformed(spark):
-    for row in check(spark, MALFORMED):
+    for row in check(spark, MALFORMED + [payload.ljust(2000) for payload in MALFORMED[1:]]):
         assert row.verdict == "malformed", row.payload
         assert {row[name] for name in ("violations", "defaults_used", *INPUT_NAMES)} == {None}
 
@@ -68,7 +75,7 @@ def test_anything_but_one_strict_object_is_malformed(spark):
 def test_wrong_types_and_broken_limits_are_named(spark):
     for row in check(spark, INVALID):
         assert (row.verdict, row.violations) == ("invalid", INVALID[row.payload])
-        assert row.defaults_used == 15 - len(json.loads(row.payload))
+        assert row.defaults_used == 15 - len(json.loads(row.payload, parse_int=float))
         assert {row[name] for name in INPUT_NAMES} == {None}
 
 
@@ -79,7 +86,8 @@ def test_absent_inputs_take_defaults_and_nulls_stay(spark):
         assert {name: row[name] for name in INPUT_NAMES} == DEFAULT_INPUTS | given
 
 
-def test_randomly_damaged_payloads_are_judged_as_a_strict_parser_would(spark):
+@pytest.mark.parametrize("length", [0, 1100])
+def test_randomly_damaged_payloads_are_judged_as_a_strict_parser_would(spark, length):
     rng = random.Random(3)
     sound = '{"age":40,"sex":"Male","x":[1,{"y":"z"}],"bmi":20.5,"race":null,"missed_appointments":0}'
     payloads = []
@@ -88,7 +96,7 @@ def test_randomly_damaged_payloads_are_judged_as_a_strict_parser_would(spark):
         for _ in range(rng.randint(1, 3)):
             position = rng.randrange(len(characters) + 1)
             characters[position : position + rng.randint(0, 1)] = rng.choices('{}[]",:.-\\\t e01', k=rng.randint(0, 1))
-        payloads.append("".join(characters))
+        payloads.append("".join(characters).rjust(length))
     verdicts = {row.payload: row.violations for row in check(spark, payloads)}
     assert verdicts == {payload: violations_in_python(payload) for payload in payloads}
 
