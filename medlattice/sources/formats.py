@@ -3,6 +3,7 @@
 _OPTIONS = {
     "csv": {
         "header": "true",
+        "enforceSchema": "false",
         "escape": '"',
         "multiLine": "true",
         "quoteAll": "true",
@@ -10,7 +11,7 @@ _OPTIONS = {
         "ignoreTrailingWhiteSpace": "false",
         "mode": "FAILFAST",
     },
-    # Nulls are written out, since a key that is absent from every record would take its form default.
+    # Nulls are written out, since a key that is absent from a record would take its form default.
     "json": {"ignoreNullFields": "false", "mode": "FAILFAST"},
     "parquet": {},
 }

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medlattice.sources import schemas
+from medlattice.sources.deliveries import read_delivery
 from medlattice.sources.filesystem import Location
-from medlattice.sources.formats import format_options
 from medlattice.sources.inputs import INPUTS
 
 
@@ -39,19 +39,18 @@ def stream_table(
     return reader.parquet(path if location.is_folder() else table_path(data_dir, f"{{{table}}}"))
 
 
-def read_participants(spark: SparkSession, source: str, file_format: str = "parquet") -> DataFrame:
-    """Participant records from CSV, JSON or Parquet files.
+def read_participants(spark: SparkSession, source: str, file_format: str = "parquet", **layout) -> DataFrame:
+    """Participant records from CSV, JSON or Parquet files. ``layout`` takes the options of ``read_delivery``.
 
-    An input column that no file has takes its form default. Nulls stay, because the model learns from them.
+    An input that a file lacks takes its form default there. Nulls stay, because the model learns from them.
     """
-    delivered = _read_delivered_columns(spark, source, file_format, schemas.PARTICIPANTS)
-    return _in_declared_shape(fill_defaults(delivered), schemas.PARTICIPANTS)
+    defaults = {field.name: field.default for field in INPUTS}
+    return read_delivery(spark, source, file_format, schemas.PARTICIPANTS, defaults, **layout)
 
 
-def read_claims(spark: SparkSession, source: str, file_format: str = "parquet") -> DataFrame:
-    """The claim ledger from CSV, JSON or Parquet files. A column that the files lack is null."""
-    delivered = _read_delivered_columns(spark, source, file_format, schemas.CLAIMS)
-    return _in_declared_shape(delivered, schemas.CLAIMS)
+def read_claims(spark: SparkSession, source: str, file_format: str = "parquet", **layout) -> DataFrame:
+    """The claim ledger from CSV, JSON or Parquet files. A column that a file lacks is null there."""
+    return read_delivery(spark, source, file_format, schemas.CLAIMS, {}, **layout)
 
 
 def fill_defaults(records: DataFrame) -> DataFrame:
@@ -72,22 +71,3 @@ def arrival_batches(feed: DataFrame, batches: int = 3, arrived_at: str = "receiv
         yield remaining.where(F.col(arrived_at) < end)
         remaining = feed.where(F.col(arrived_at) >= end)
     yield remaining
-
-
-def _read_delivered_columns(
-    spark: SparkSession, source: str, file_format: str, schema: Mapping[str, str]
-) -> DataFrame:
-    """Read the columns that the files have, in any order or letter case, with their declared types."""
-    reader = spark.read.format(file_format).options(**format_options(file_format))
-    delivered = reader.option("mergeSchema", "true").load(source).columns
-    key = next(iter(schema))
-    if key not in map(str.lower, delivered):
-        raise ValueError(f"{source} has no {key} column")
-    typed = {f"`{name}`": schema.get(name.lower(), "string") for name in delivered}
-    rows = reader.schema(schemas.ddl(typed)).load(source)
-    return rows.select(*[F.col(name).alias(name.lower()) for name in delivered if name.lower() in schema])
-
-
-def _in_declared_shape(rows: DataFrame, schema: Mapping[str, str]) -> DataFrame:
-    absent = [F.lit(None).cast(schema[name]).alias(name) for name in schema if name not in rows.columns]
-    return rows.select("*", *absent).select(*schema)
