@@ -1,6 +1,7 @@
 """Fitting dropout models with MLlib's distributed tree learners."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+import math
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 from typing import ClassVar
@@ -15,22 +16,36 @@ from medlattice.model.definition import DropoutModel, feature_value
 from medlattice.model.export import FittedTrees, export_trees
 from medlattice.model.scoring import score
 from medlattice.operators.projection import with_derived
-from medlattice.operators.sampling import SEED
+from medlattice.operators.sampling import SEED, exact_sample
+from medlattice.operators.selection import approximate_medians
 from medlattice.sources.inputs import INPUT_NAMES, NUMERIC_INPUTS
 from medlattice.sources.scratch import cached, shared_folder
+from medlattice.trials import features
 from medlattice.trials.cohorts import CLASSES, class_sizes, class_weight
-from medlattice.trials.features import assemble_features, count_categories, indicator_names, input_statistics
 from medlattice.trials.preparation import MISSING_SUFFIX, STANDARD_PREPARATION, Preparation
 
 CONCURRENT_FITS = 6
 
-# A fill only decides which side of a split a missing value takes, so a rough median will do.
-_FILL_ACCURACY = 200
+# A fill only decides which side of a split a missing value takes, so the rough median of one scan will do.
+_FILL_SLACK = 1.0
 _LABEL_METADATA = {"ml_attr": {"type": "nominal", "num_vals": len(CLASSES)}}
 
 
+@dataclass(frozen=True, kw_only=True)
+class Bounds:
+    """Limits that every learner has.
+
+    With ``max_training_rows``, it learns from a sample of about that many rows with the same class mix, drawn by a
+    hash of ``participant_id``. More than ``max_categories`` values of sex and race are an error: each is offered as a
+    feature, and MLlib's trees keep a number per row and feature in memory.
+    """
+
+    max_training_rows: int | None = None
+    max_categories: int = 10_000
+
+
 @dataclass(frozen=True)
-class BoostedTrees:
+class BoostedTrees(Bounds):
     """Settings for gradient boosting. Every level of every tree takes one pass over the training rows."""
 
     leaf_scale: ClassVar[str] = "log_odds"
@@ -52,7 +67,7 @@ class BoostedTrees:
 
 
 @dataclass(frozen=True)
-class RandomForest:
+class RandomForest(Bounds):
     """Settings for a forest. Its trees grow side by side, so it needs far fewer passes than boosting."""
 
     leaf_scale: ClassVar[str] = "probability"
@@ -79,22 +94,25 @@ class FeatureSpace:
     """
 
     preparation: Preparation
-    names: Sequence[str]
     fills: Mapping[str, float]
+    categories: features.CategoryCounts
 
     @classmethod
-    def fit(cls, training: DataFrame, preparation: Preparation, min_leaf_rows: int) -> "FeatureSpace":
-        """A category too rare to fill a leaf, such as a one-off misspelling, can never be split on and is left out."""
+    def fit(cls, training: DataFrame, preparation: Preparation, max_categories: int) -> "FeatureSpace":
         prepared = preparation.apply(training)
-        flags = [name + MISSING_SUFFIX for name in NUMERIC_INPUTS]
-        medians = input_statistics(prepared, accuracy=_FILL_ACCURACY).select("input_name", "median_value").collect()
-        names = [*NUMERIC_INPUTS, *flags, *indicator_names(count_categories(prepared, min_count=min_leaf_rows))]
-        return cls(preparation, names, {name: median or 0.0 for name, median in medians})
+        medians = approximate_medians(prepared, NUMERIC_INPUTS, _FILL_SLACK)
+        fills = {name: medians.get(name) or 0.0 for name in (*medians, *[name + MISSING_SUFFIX for name in medians])}
+        return cls(preparation, fills, features.count_categories(prepared, max_categories=max_categories))
+
+    @property
+    def names(self) -> list[str]:
+        return [*self.fills, *features.indicator_names(self.categories)]
 
     def assemble(self, records: DataFrame) -> DataFrame:
         """Add the ``features`` vector to raw records."""
-        values = [F.coalesce(feature_value(name), F.lit(self.fills.get(name, 0.0))) for name in self.names]
-        return with_derived(records, self.preparation.apply, assemble_features(values, self.names))
+        values = [F.coalesce(feature_value(name), F.lit(fill)) for name, fill in self.fills.items()]
+        dense = with_derived(records, self.preparation.apply, features.assemble_features(values, list(self.fills)))
+        return features.with_sparse_indicators(dense, self.categories)
 
 
 @dataclass(frozen=True)
@@ -127,11 +145,11 @@ def train_classifier(
     # MLlib cuts the growing lineage of a boosting run only if the session has a checkpoint folder.
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    with cached(training.select(*INPUT_NAMES, "dropout")) as rows:
+    with cached(_sample(training, learner).select(*INPUT_NAMES, "dropout")) as rows:
         sizes = class_sizes(rows)
         if not sizes:
             raise ValueError("There are no labelled participants to learn from")
-        space = FeatureSpace.fit(rows, preparation, learner.min_leaf_rows)
+        space = FeatureSpace.fit(rows, preparation, learner.max_categories)
         examples = space.assemble(rows).select(
             "features",
             F.col("dropout").cast("double").alias("label", metadata=_LABEL_METADATA),
@@ -147,12 +165,21 @@ def train_classifier(
             "settings": asdict(learner),
             "balance_classes": balance_classes,
             "rows": sum(sizes.values()),
-            "feature_names": list(space.names),
+            "feature_names": space.names,
         },
     )
     return Fit(model, fitted, space)
 
 
+def _sample(training: DataFrame, learner: Learner) -> DataFrame:
+    if learner.max_training_rows is None:
+        return training
+    sizes = class_sizes(training)
+    total = max(sum(sizes.values()), learner.max_training_rows)
+    wanted = {label: math.ceil(size * learner.max_training_rows / total) for label, size in sizes.items()}
+    return training.where(exact_sample(training, "participant_id", "dropout", wanted, learner.seed + 1))
+
+
 def fit_concurrently[Task, Result](
     spark: SparkSession, fit: Callable[[Task], Result], tasks: Iterable[Task]
 ) -> list[Result]:

@@ -18,18 +18,23 @@ from medlattice.trials.evaluation import auc_metrics
 
 
 def tune_hyperparameters(
-    labelled: DataFrame, max_depths: Sequence[int] = (2, 4), tree_counts: Sequence[int] = (10, 30), folds: int = 3
+    labelled: DataFrame,
+    max_depths: Sequence[int] = (2, 4),
+    tree_counts: Sequence[int] = (10, 30),
+    folds: int = 3,
+    max_training_rows: int | None = None,
 ) -> DataFrame:
     """The validation ROC-AUC of every depth and tree count, with the best marked; ties go to the smaller model.
 
     All settings share the same stratified folds, and nothing fitted, not even a median, sees its validation
     fold. Boosting only ever adds trees, so one fit per depth and fold yields the models for all tree counts.
+    ``max_training_rows`` bounds each fit, while validation always covers everyone.
     """
     rows = stratified_folds(materialize(labelled.select("participant_id", "dropout", *INPUT_NAMES), "folds"), folds)
 
     def validate(task: tuple[int, int]) -> DataFrame:
         max_depth, fold = task
-        learner = BoostedTrees(tree_count=max(tree_counts), max_depth=max_depth)
+        learner = BoostedTrees(tree_count=max(tree_counts), max_depth=max_depth, max_training_rows=max_training_rows)
         model = train_classifier(rows.where(F.col("fold") != fold), learner).model
         return union_all(
             score(rows.where(F.col("fold") == fold), _first_trees(model, count)).select(

@@ -27,11 +27,12 @@ class _Range(NamedTuple):
 
 
 class _Search(NamedTuple):
-    """The wanted value is at ``rank`` among those of ``key`` from ``first`` to ``last``."""
+    """The wanted value is at ``rank`` among the ``size`` values of ``key`` from ``first`` to ``last``."""
 
     key: Hashable
     first: float
     last: float
+    size: int
     rank: int
 
     @property
@@ -40,12 +41,13 @@ class _Search(NamedTuple):
 
 
 def order_statistics[Key: Hashable](
-    rows: DataFrame, values: Mapping[Key, Column], ranks: Callable[[Key, int], Sequence[int]]
+    rows: DataFrame, values: Mapping[Key, Column], ranks: Callable[[Key, int], Sequence[int]], slack: float = 0.0
 ) -> dict[Key, list[float]]:
     """For each expression, its values at some ranks from 1, in rising order and without nulls.
 
     ``ranks`` picks them from the expression's key and its number of values. The expressions share one numeric
-    type and are free of NaN.
+    type and are free of NaN. With ``slack``, a result may lie up to that share of the values too low, which
+    saves scans.
     """
     histograms = _histograms(rows, {key: (value, _range_by_magnitude(value)) for key, value in values.items()})
     searches = [
@@ -53,7 +55,8 @@ def order_statistics[Key: Hashable](
         for key, ranges in histograms.items()
         for rank in ranks(key, sum(part.size for part in ranges))
     ]
-    while places := dict.fromkeys(search.place for search in searches if search.first < search.last):
+    leeway = {key: slack * sum(part.size for part in ranges) for key, ranges in histograms.items()}
+    while places := dict.fromkeys(s.place for s in searches if s.first < s.last and s.size > leeway[s.key]):
         histograms = _histograms(rows, {place: _equal_ranges(values[place[0]], *place[1:]) for place in places})
         searches = [_narrow(s.key, s.rank, histograms[s.place]) if s.place in places else s for s in searches]
     return {key: [search.first for search in searches if search.key == key] for key in values}
@@ -66,6 +69,13 @@ def exact_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float |
     return {name: sum(middle) / 2 if middle else None for name, middle in middles.items()}
 
 
+def approximate_medians(rows: DataFrame, columns: Sequence[str], slack: float) -> dict[str, float | None]:
+    """For each column, one of its values that is at most the share ``slack`` of them away from the middle."""
+    values = {name: F.col(name).cast("double") for name in columns}
+    middles = order_statistics(rows, values, lambda _, count: [(count + 1) // 2] if count else [], slack)
+    return {name: middle[0] if middle else None for name, middle in middles.items()}
+
+
 def _range_by_magnitude(value: Column) -> Column:
     return F.signum(value) * F.rint((F.log2(F.abs(value.cast("double"))) - _SMALLEST_EXPONENT) * _RANGES_PER_DOUBLING)
 
@@ -98,6 +108,6 @@ def _histograms(rows: DataFrame, ranged: Mapping[Hashable, tuple[Column, Column]
 def _narrow(key: Hashable, rank: int, ranges: Sequence[_Range]) -> _Search:
     for first, last, size in ranges:
         if rank <= size:
-            return _Search(key, first, last, rank)
+            return _Search(key, first, last, size, rank)
         rank -= size
     raise ValueError(f"{key!r} has too few values")

@@ -5,10 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from medlattice.sources.inputs import INPUT_NAMES, NUMERIC_INPUTS
 from medlattice.sources.scratch import cached
 from medlattice.sources.tables import read_table
-from medlattice.trials import features
+from medlattice.trials import features, stages
 from medlattice.trials.cohorts import labelled
 from medlattice.trials.preparation import STANDARD_PREPARATION
-from medlattice.trials.stages import feature_stages
 
 
 def impute_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,12 +34,12 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dense feature vectors, after rules, flags, filling, scaling and encoding, as a row per position."""
     participants = read_table(spark, data_dir, "participants")
-    encoder = feature_stages().fit(labelled(participants, read_table(spark, data_dir, "trial_outcomes")))
-    return features.feature_rows(encoder.transform(participants), keys=["participant_id"])
+    fitted = stages.feature_stages().fit(labelled(participants, read_table(spark, data_dir, "trial_outcomes")))
+    return stages.feature_matrix(fitted, participants, keys=["participant_id"])
 
 
 def approx_input_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training statistics of each numeric input from a single scan, with approximate medians."""
+    """The training statistics of each numeric input, with approximate medians."""
     _, training = _prepared_and_training(spark, data_dir)
     return features.input_statistics(training)
 

@@ -1,16 +1,14 @@
-"""Sketch-based figures, for when the exact ones would mean shuffling the whole ledger."""
+"""Figures from sketches and histograms, which spare a shuffle of the whole ledger."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medlattice.functions.arithmetic import or_zero
-from medlattice.operators.grouping import spine, union_all
+from medlattice.operators.grouping import report_running_total, report_total, spine, union_all
 from medlattice.revenue import measures, terms
 
 # 2^14 HyperLogLog registers give a standard error of 0.8% in at most 16 KB.
 HLL_LOG2_REGISTERS = 14
-# A reported quantile is off by at most one in this many of the group's claims.
-QUANTILE_ACCURACY = 1_000
 
 
 def approx_encounter_counts(claims: DataFrame, log2_registers: int = HLL_LOG2_REGISTERS) -> DataFrame:
@@ -31,18 +29,24 @@ def approx_encounter_counts(claims: DataFrame, log2_registers: int = HLL_LOG2_RE
     return union_all(levels).select("grain", *sketches.columns)
 
 
-def approx_ar_percentiles(claims: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """The estimated median, 90th and 99th percentile of days in AR, and the exact maximum, per payer and overall."""
-    fractions = {"p50_days": 0.5, "p90_days": 0.9, "p99_days": 0.99}
-    quantiles = F.percentile_approx("days_in_ar", list(fractions.values()), accuracy)
-    grains = F.stack(F.lit(2), F.lit("payer"), "payer_id", F.lit("total"), F.lit(None)).alias("grain", "payer_id")
-    ages = claims.where(F.col("days_in_ar").isNotNull()).select(grains, "days_in_ar")
+def approx_ar_percentiles(claims: DataFrame) -> DataFrame:
+    """The median, 90th and 99th percentile and the maximum of days in AR, per payer and overall.
+
+    Each is the least value that this share of the claims does not exceed. Both grains are read from one histogram
+    of whole days, so no task ever sees more than a row per day for a payer.
+    """
+    days, frequency, group = F.col("days_in_ar"), F.col("count"), ["grain", "payer_id"]
+    per_payer = claims.where(days.isNotNull()).groupBy(F.lit("payer").alias("grain"), "payer_id", days).count()
+    overall = per_payer.groupBy(F.lit("total").alias("grain"), days).agg(F.sum(frequency).alias("count"))
+    shares = {"so_far": report_running_total(frequency, days, within=group), "all": report_total(frequency, *group)}
+    reached = {f"p{share}_days": F.col("so_far") * 100 >= F.col("all") * share for share in (50, 90, 99)}
     return (
-        union_all([ages, spine(claims.sparkSession, F.lit(["total"]), "grain")])
-        .groupBy("grain", "payer_id")
+        union_all([per_payer, overall, spine(claims.sparkSession, F.lit(["total"]), "grain")])
+        .withColumns(shares)
+        .groupBy(*group)
         .agg(
-            F.count("days_in_ar").alias("claims"),
-            *[quantiles[position].alias(name) for position, name in enumerate(fractions)],
-            F.max("days_in_ar").alias("max_days"),
+            or_zero(F.sum(frequency)).alias("claims"),
+            *[F.min(F.when(is_reached, days)).alias(name) for name, is_reached in reached.items()],
+            F.max(days).alias("max_days"),
         )
     )

@@ -7,19 +7,20 @@ All functions expect prepared records, in which a missing value is null.
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medlattice.functions.columns import constant, count_where
 from medlattice.operators.bounded import collect_bounded
-from medlattice.operators.selection import exact_medians
+from medlattice.operators.selection import approximate_medians, exact_medians
 from medlattice.sources.inputs import CATEGORY_INPUTS, NUMERIC_INPUTS
+from medlattice.sources.scratch import cached, materialize
 
-# Every category becomes a position in every participant's vector, so a column with more is no category.
-MAX_CATEGORIES = 10_000
-# An approximate median is off by at most one in this many of the values.
-MEDIAN_SKETCH_ACCURACY = 2_000
+MAX_CATEGORIES = 100_000
+# An approximate median is off by at most this share of the values.
+MEDIAN_SLACK = 0.001
 
 CategoryCounts = Mapping[str, Mapping[str, int]]
 
@@ -32,12 +33,13 @@ class Scale(NamedTuple):
 
 
 def count_categories(
-    training: DataFrame, columns: Sequence[str] = CATEGORY_INPUTS, min_count: int = 1
+    training: DataFrame, columns: Sequence[str] = CATEGORY_INPUTS, max_categories: int = MAX_CATEGORIES
 ) -> CategoryCounts:
-    """For each column, its non-null values in code-point order with their frequencies, from ``min_count`` up."""
-    values = training.select(*columns).unpivot([], list(columns), "column", "value").dropna()
-    frequent = values.groupBy("column", "value").count().where(F.col("count") >= min_count)
-    counts = sorted(collect_bounded(frequent, MAX_CATEGORIES, "categories"))
+    """For each column, all its non-null values in code-point order, with their frequencies.
+
+    Each becomes a position in every record's vector, so more than ``max_categories`` in all are an error.
+    """
+    counts = sorted(collect_bounded(_frequencies(training, columns), max_categories, "categories"))
     return {name: {value: count for column, value, count in counts if column == name} for name in columns}
 
 
@@ -49,8 +51,13 @@ def most_frequent(categories: CategoryCounts) -> dict[str, str | None]:
 def fit_fills(
     training: DataFrame, numeric: Sequence[str] = NUMERIC_INPUTS, categorical: Sequence[str] = CATEGORY_INPUTS
 ) -> dict[str, float | str | None]:
-    """The exact median of each numeric column and the most frequent value of each categorical one."""
-    return exact_medians(training, numeric) | most_frequent(count_categories(training, categorical))
+    """The exact median of each numeric column and the most frequent value of each categorical one.
+
+    Ties go as in ``most_frequent``, and a column may have any number of values.
+    """
+    mode = F.min_by("value", F.struct(-F.col("count"), "value"))
+    modes = dict(_frequencies(training, categorical).groupBy("column").agg(mode).collect())
+    return exact_medians(training, numeric) | {name: modes.get(name) for name in categorical}
 
 
 def impute(records: DataFrame, fills: Mapping[str, float | str | None]) -> DataFrame:
@@ -87,30 +94,51 @@ def indicator_names(categories: CategoryCounts) -> list[str]:
     return [f"{name}_{value}" for name, values in categories.items() for value in values]
 
 
-def one_hot(categories: CategoryCounts) -> list[Column]:
-    """A 0 or 1 per category. A null or unseen value gives only zeros for its column.
+def one_hot(categories: CategoryCounts) -> Column:
+    """An array with a 0 or 1 per category. A null or unseen value gives only zeros for its column."""
 
-    They are left unnamed because column names ignore case, while ``male`` and ``Male`` are different categories.
-    """
-    return [F.col(name).eqNullSafe(value).cast("int") for name, values in categories.items() for value in values]
+    def indicators(name: str, values: Sequence[str]) -> Column:
+        return F.transform(constant(values, "array<string>"), lambda value: F.col(name).eqNullSafe(value).cast("int"))
+
+    return F.concat(F.array(), *[indicators(name, list(values)) for name, values in categories.items()])
 
 
 def one_hot_encode(records: DataFrame, categories: CategoryCounts, keys: Sequence[str]) -> DataFrame:
     """A row per record and category, with ``feature_no``, ``feature`` and the 0/1 ``feature_value``."""
-    values = F.array(*one_hot(categories)).cast("array<int>")
-    return _one_row_per_feature(records, keys, values, indicator_names(categories))
+    return feature_rows(records, keys, one_hot(categories), indicator_names(categories))
 
 
-def assemble_features(values: Sequence[Column], names: Sequence[str]) -> Column:
-    """The dense vector ``features``, with its positions named the way MLlib expects.
+def assemble_features(
+    values: Sequence[Column], names: Sequence[str], categories: CategoryCounts | None = None
+) -> Column:
+    """The dense vector ``features`` of the values and then any categories' indicators, named as MLlib expects.
 
-    Names that do not cover the positions one to one would mislabel them, so they give way to ``x0``, ``x1``, ….
+    Names that do not cover the values one to one would mislabel them, so they give way to ``x0``, ``x1``, ….
     """
     if len(names) != len(values):
         names = [f"x{position}" for position in range(len(values))]
-    attributes = [{"idx": position, "name": name} for position, name in enumerate(names)]
-    metadata = {"ml_attr": {"attrs": {"numeric": attributes}, "num_attrs": len(values)}}
-    return array_to_vector(F.array(*values)).alias("features", metadata=metadata)
+    vector = array_to_vector(F.concat(F.array(*values), one_hot(categories or {})))
+    return vector.alias("features", metadata=_named_positions([*names, *indicator_names(categories or {})]))
+
+
+def with_sparse_indicators(assembled: DataFrame, categories: CategoryCounts) -> DataFrame:
+    """Extend ``features`` by the categories' indicators, storing only the ones, however many categories there are."""
+    seen = {name: list(values) for name, values in categories.items() if values}
+    if not seen:
+        return assembled
+
+    def index(name: str, values: Sequence[str]) -> Column:
+        """Anything unseen gets the last index, for which the encoder sets no indicator."""
+        position = F.array_position(constant(values, "array<string>"), F.col(name))
+        metadata = {"ml_attr": {"type": "nominal", "num_vals": len(values) + 1}}
+        return F.when(position > 0, position - 1).otherwise(len(values)).alias(f"_{name}_index", metadata=metadata)
+
+    indexed = assembled.withColumnRenamed("features", "_dense").select("*", *map(index, seen, seen.values()))
+    indexes, blocks = ([f"_{name}_{suffix}" for name in seen] for suffix in ("index", "block"))
+    encoded = OneHotEncoder(inputCols=indexes, outputCols=blocks).fit(indexed).transform(indexed)
+    extended = VectorAssembler(inputCols=["_dense", *blocks], outputCol="features").transform(encoded)
+    names = [*feature_names(assembled), *indicator_names(categories)]
+    return extended.select(*assembled.columns).withMetadata("features", _named_positions(names))
 
 
 def feature_names(assembled: DataFrame) -> list[str]:
@@ -118,30 +146,38 @@ def feature_names(assembled: DataFrame) -> list[str]:
     return [attribute["name"] for attribute in assembled.schema["features"].metadata["ml_attr"]["attrs"]["numeric"]]
 
 
-def feature_rows(assembled: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``features`` vectors as a row per position, with ``feature_no``, ``feature`` and ``feature_value``."""
-    return _one_row_per_feature(assembled, keys, vector_to_array("features"), feature_names(assembled))
+def feature_rows(records: DataFrame, keys: Sequence[str], values: Column, names: Sequence[str]) -> DataFrame:
+    """An array of features as a row per position, with ``feature_no``, ``feature`` and ``feature_value``."""
+    exploded = records.select(*keys, F.posexplode(values).alias("feature_no", "feature_value"))
+    feature = constant(names, "array<string>")[F.col("feature_no")].alias("feature")
+    return exploded.select(*keys, "feature_no", feature, "feature_value")
 
 
 def input_statistics(
-    training: DataFrame, columns: Sequence[str] = NUMERIC_INPUTS, accuracy: int = MEDIAN_SKETCH_ACCURACY
+    training: DataFrame, columns: Sequence[str] = NUMERIC_INPUTS, slack: float = MEDIAN_SLACK
 ) -> DataFrame:
-    """Counts, exact mean and deviation, and an approximate median per column, all from a single scan."""
-    statistics = [
-        F.struct(
-            F.lit(name).alias("input_name"),
-            F.count(name).alias("present"),
-            F.count_if(F.isnull(name)).alias("missing"),
-            F.avg(name).alias("mean_value"),
-            F.stddev_pop(name).alias("deviation"),
-            F.percentile_approx(name, 0.5, accuracy).cast("double").alias("median_value"),
-        )
-        for name in columns
-    ]
-    return training.agg(F.array(*statistics).alias("statistics")).select(F.inline("statistics"))
-
-
-def _one_row_per_feature(records: DataFrame, keys: Sequence[str], values: Column, names: Sequence[str]) -> DataFrame:
-    exploded = records.select(*keys, F.posexplode(values).alias("feature_no", "feature_value"))
-    feature = constant(names, "array<string>")[F.col("feature_no")].alias("feature")
-    return exploded.select(*keys, "feature_no", feature, "feature_value")
+    """Counts, exact mean and deviation, and an approximate median per column."""
+    with cached(training.select(*columns)) as rows:
+        medians = approximate_medians(rows, columns, slack)
+        statistics = [
+            F.struct(
+                F.lit(name).alias("input_name"),
+                F.count(name).alias("present"),
+                F.count_if(F.isnull(name)).alias("missing"),
+                F.avg(name).alias("mean_value"),
+                F.stddev_pop(name).alias("deviation"),
+                F.lit(medians[name]).cast("double").alias("median_value"),
+            )
+            for name in columns
+        ]
+        return materialize(rows.agg(F.array(*statistics).alias("all")).select(F.inline("all")), "statistics")
+
+
+def _frequencies(training: DataFrame, columns: Sequence[str]) -> DataFrame:
+    values = training.select(*columns).unpivot([], list(columns), "column", "value").dropna()
+    return values.groupBy("column", "value").count()
+
+
+def _named_positions(names: Sequence[str]) -> dict:
+    attributes = [{"idx": position, "name": name} for position, name in enumerate(names)]
+    return {"ml_attr": {"attrs": {"numeric": attributes}, "num_attrs": len(names)}}

@@ -4,7 +4,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import asdict
 
-from pyspark.ml import Estimator, Model, Pipeline, Transformer
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, Transformer
 from pyspark.ml.param import Param, Params
 from pyspark.ml.param.shared import HasInputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -53,16 +53,22 @@ class FeatureEncoder(Estimator, HasInputCols, DefaultParamsReadable, DefaultPara
     """Learns to fill and standardize the numeric columns and any flags of theirs, and to encode the categories."""
 
     categoryCols = Param(Params._dummy(), "categoryCols", "the columns to encode as indicators")
-
-    def __init__(self, numeric: Sequence[str] = NUMERIC_INPUTS, categorical: Sequence[str] = CATEGORY_INPUTS):
+    maxCategories = Param(Params._dummy(), "maxCategories", "the number of indicators beyond which fitting fails")
+
+    def __init__(
+        self,
+        numeric: Sequence[str] = NUMERIC_INPUTS,
+        categorical: Sequence[str] = CATEGORY_INPUTS,
+        max_categories: int = features.MAX_CATEGORIES,
+    ):
         super().__init__()
-        self._set(inputCols=list(numeric), categoryCols=list(categorical))
+        self._set(inputCols=list(numeric), categoryCols=list(categorical), maxCategories=max_categories)
 
     def _fit(self, dataset: DataFrame) -> "FeatureEncoderModel":
         numeric, categorical = self.getInputCols(), self.getOrDefault(self.categoryCols)
         flags = [name + MISSING_SUFFIX for name in numeric if name + MISSING_SUFFIX in dataset.columns]
         with cached(nan_to_null(dataset.select(*numeric, *flags, *categorical))) as training:
-            categories = features.count_categories(training, categorical)
+            categories = features.count_categories(training, categorical, self.getOrDefault(self.maxCategories))
             medians = {name: median or 0.0 for name, median in exact_medians(training, numeric).items()}
             scales = features.fit_scales(features.impute(training, medians), [*numeric, *flags])
         scales = {name: scale._replace(mean=scale.mean or 0.0) for name, scale in scales.items()}
@@ -78,19 +84,26 @@ class FeatureEncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         super().__init__()
         self._set(statistics=json.dumps(statistics))
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        fitted = json.loads(self.getOrDefault(self.statistics))
-        scales, categories = fitted["scales"], fitted["categories"]
-        fills = fitted["medians"] | features.most_frequent(categories)
+    @property
+    def _fitted(self) -> dict:
+        return json.loads(self.getOrDefault(self.statistics))
+
+    def feature_rows(self, dataset: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """What ``transform`` gives, as a row per position, without building the vector first."""
+        numeric, categories = self._fitted["scales"], self._fitted["categories"]
+        values = F.concat(F.array(*numeric), features.one_hot(categories))
+        names = [*numeric, *features.indicator_names(categories)]
+        return features.feature_rows(self._filled_and_scaled(dataset), keys, values, names)
 
-        def filled_and_scaled(records: DataFrame) -> DataFrame:
-            return features.standard_scale(features.impute(nan_to_null(records), fills), scales, suffix="")
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        numeric = list(self._fitted["scales"])
+        vector = features.assemble_features([*map(F.col, numeric)], numeric, self._fitted["categories"])
+        return with_derived(dataset, self._filled_and_scaled, vector)
 
-        vector = features.assemble_features(
-            values=[*map(F.col, scales), *features.one_hot(categories)],
-            names=[*scales, *features.indicator_names(categories)],
-        )
-        return with_derived(dataset, filled_and_scaled, vector)
+    def _filled_and_scaled(self, records: DataFrame) -> DataFrame:
+        fitted = self._fitted
+        fills = fitted["medians"] | features.most_frequent(fitted["categories"])
+        return features.standard_scale(features.impute(nan_to_null(records), fills), fitted["scales"], suffix="")
 
 
 def feature_stages(rules: bool = True, flags: bool = True) -> Pipeline:
@@ -99,3 +112,9 @@ def feature_stages(rules: bool = True, flags: bool = True) -> Pipeline:
     if flags:
         stages.append(MissingFlags())
     return Pipeline(stages=[*stages, FeatureEncoder()])
+
+
+def feature_matrix(fitted: PipelineModel, records: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The features that fitted ``feature_stages`` give the records, as a row per record and position."""
+    *preparing, encoder = fitted.stages
+    return encoder.feature_rows(PipelineModel(preparing).transform(records), keys)

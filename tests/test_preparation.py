@@ -6,8 +6,10 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from medlattice.operators.bounded import TooManyRowsError
 from medlattice.trials import features
 from medlattice.trials.preparation import Preparation, clamp_age, mask_dependent_visit, missing_indicators
+from medlattice.trials.quality import validate_domain
 from medlattice.trials.stages import feature_stages
 from tests.support import frame, keyed, participant
 
@@ -57,6 +59,20 @@ def test_the_first_of_equally_frequent_categories_fills():
     assert features.most_frequent({"sex": {"male": 2, "Male": 2, "F": 1}, "race": {}}) == {"sex": "Male", "race": None}
 
 
+def test_any_number_of_spellings_can_be_imputed_and_only_encoding_has_a_limit(spark):
+    people = spark.range(20_002).selectExpr("id", "concat('typo ', id % 20000) AS race", "string(NULL) AS sex")
+    assert features.fit_fills(people, numeric=[]) == {"sex": None, "race": "typo 0"}
+    encoded = features.one_hot_encode(people.where("id = 7"), features.count_categories(people), ["id"])
+    assert list(keyed(encoded.where("feature_value = 1"), "feature")) == ["race_typo 7"]
+    with pytest.raises(TooManyRowsError):
+        features.count_categories(people, max_categories=19_999)
+
+
+def test_absent_inputs_break_no_limit(spark):
+    assert validate_domain(spark.sql("SELECT 3 AS BMI, 40 AS age")).first()[-3:] == ("bmi", 1, False)
+    assert validate_domain(spark.range(1)).first()[-3:] == ("", 0, True)
+
+
 def test_names_that_do_not_fit_the_vector_become_numbered(spark):
     values = [F.lit(float(number)) for number in range(4)]
     assembled = spark.range(1).select(features.assemble_features(values, ["a", "b", "c"]))
