@@ -28,15 +28,17 @@ def score_participants(
     output: str,
     file_format: str = "parquet",
     explain: bool = True,
+    **layout,
 ) -> Store:
     """Score every participant and publish ``scores`` and, if explained, the ranked ``drivers``.
 
     The model is loaded first, so nothing is written if that fails. ``scores`` holds each participant's top drivers
     as an array too, from which the ``drivers`` table is made without explaining anyone twice. Without
-    explanations those columns are null, and the ``drivers`` table of an earlier run is withdrawn.
+    explanations those columns are null, and the ``drivers`` table of an earlier run is withdrawn. ``layout``
+    goes to ``read_participants``.
     """
     model = load_model(spark, model_location)
-    scored = score(read_participants(spark, source, file_format), model, explain)
+    scored = score(read_participants(spark, source, file_format, **layout), model, explain)
     drivers = top_drivers(model) if explain else F.lit(None).cast(DRIVERS_TYPE)
     results = scored.select("participant_id", "trial_id", *SCORE_COLUMNS, drivers.alias("drivers"))
     summary = {"top_drivers": driver_names(F.col("drivers")), "top_shap_value": F.get("drivers", 0)["shap_value"]}
@@ -96,7 +98,6 @@ def update_risk_register(
     for deliveries in form_batches:
         forms = accepted_deliveries(deliveries.where(F.col("participant_id").isNotNull()))
         register.upsert(_register_entries(forms, model))
-    register.compact()
 
 
 def _register_entries(records: DataFrame, model: DropoutModel) -> DataFrame:

@@ -1,33 +1,46 @@
 """Handing records to other systems as files."""
 
+import uuid
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medlattice.operators.grouping import union_all
-from medlattice.sources.formats import FILE_FORMATS
-from medlattice.sources.store import Store
+from medlattice.sources.filesystem import Location
+from medlattice.sources.formats import FILE_FORMATS, format_options
 from medlattice.trials.preparation import nan_to_null
 
 
-def export_files(records: DataFrame, output: str, file_formats: Sequence[str] = FILE_FORMATS) -> Store:
-    """Publish the records once per format, each as a folder named after it, in place of an earlier export.
+def export_files(records: DataFrame, output: str, file_formats: Sequence[str] = FILE_FORMATS) -> DataFrame:
+    """Write the records to the plain folders ``<output>/<format>``, and return what those read back as.
+
+    The folders hold this run's rows only, and change only once every format is written. An earlier export is not
+    deleted but kept under ``<output>/_earlier/<time>``, for a retention policy to expire.
 
     CSV cannot tell an empty string from null and JSON has no NaN. Both are written as null in every format, so
     all formats hold the same rows. Anything else is kept to the character.
     """
+    spark = records.sparkSession
     texts = [name for name, data_type in records.dtypes if data_type == "string"]
     portable = nan_to_null(records).withColumns({name: F.nullif(name, F.lit("")) for name in texts})
-    with Store(records.sparkSession, output).transaction() as store:
-        for file_format in FILE_FORMATS:
-            store.withdraw(file_format)
-        for file_format in file_formats:
-            store.replace(file_format, portable, file_format=file_format)
-    return store
-
-
-def read_exported_files(store: Store) -> DataFrame:
-    """What each exported format reads back as under the records' schema, told apart by ``file_format``."""
-    exported = (name for name in FILE_FORMATS if name in store)
-    return union_all(store.read(name).select(F.lit(name).alias("file_format"), "*") for name in exported)
+    run = f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
+    draft = Location(spark, f"{output}/_draft-{run}").create_folder()
+    try:
+        for name in file_formats:
+            portable.write.options(**format_options(name)).save(f"{output}/_draft-{run}/{name}", name)
+        for name in FILE_FORMATS:
+            published = Location(spark, f"{output}/{name}")
+            if published.exists():
+                published.move_to(Location(spark, f"{output}/_earlier/{run}/{name}"))
+            if name in file_formats:
+                Location(spark, f"{output}/_draft-{run}/{name}").move_to(published)
+    finally:
+        draft.delete()
+
+    def read_back(name: str) -> DataFrame:
+        rows = spark.read.load(f"{output}/{name}", name, portable.schema, **format_options(name))
+        return rows.select(F.lit(name).alias("file_format"), "*")
+
+    return union_all(map(read_back, file_formats))

@@ -18,25 +18,29 @@ from medlattice.sources.store import Store
 from medlattice.sources.tables import read_parquet
 
 
-def load_claim_files(spark: SparkSession, source: str, location: str) -> Store:
+def loaded_claims(spark: SparkSession, location: str) -> KeyedTable:
+    """The claims loaded from outside offices' files, divided by service month."""
+    return KeyedTable(Store(spark, location), "claims", "claim_id", version=("line_id",), partition_by="service_month")
+
+
+def load_claim_files(spark: SparkSession, source: str, location: str) -> KeyedTable:
     """Merge raw CSV lines into ``claims``, divided by service month, and add unreadable ones to ``quarantine``.
 
     A claim's good line with the highest ``line_id`` holds, whether it came in this load or an earlier one, so
-    loading a file again changes nothing. Only the months that the lines touch are rewritten.
+    loading a file again changes nothing. A later load writes only its own claims.
     """
     is_rejected = F.col("verdict").isin(*claim_lines.REJECTIONS)
     parsed = claim_lines.parse_claim_lines(read_parquet(spark, source, schemas.CLAIM_EXPORTS))
     parsed = materialize(parsed.withColumn("line_text", F.when(is_rejected, F.col("line_text"))), "claim-lines")
     good = parsed.where(F.col("verdict") == claim_lines.GOOD)
     rejected = parsed.where(is_rejected).select(*schemas.CLAIM_EXPORTS, "verdict")
-    with Store(spark, location).transaction() as store:
-        claims = KeyedTable(store, "claims", "claim_id", version=("line_id",), partition_by="service_month")
+    claims = loaded_claims(spark, location)
+    with claims.store.transaction() as store:
         claims.upsert(good.select(*schemas.CLAIMS, "line_id", terms.service_month()))
-        claims.compact()
         if "quarantine" in store:
             rejected = rejected.join(store.read("quarantine"), "line_id", "left_anti")
         store.append("quarantine", rejected)
-    return store
+    return claims
 
 
 def reconcile_claim_files(lines: DataFrame) -> DataFrame:
@@ -75,14 +79,13 @@ def claim_ledger(spark: SparkSession, location: str) -> KeyedTable:
 def update_ledger(ledger: KeyedTable, claims: DataFrame, event_batches: Iterable[DataFrame]) -> None:
     """Start the ledger from the claims unless it exists, then merge the batches of change events.
 
-    Each batch is committed on its own, and the ledger is readable throughout. Events carry no biller's note, so
-    a claim keeps its own.
+    Each batch is committed on its own and leaves the ledger's files alone, so the ledger is readable throughout.
+    Events carry no biller's note, so a claim keeps its own.
     """
     if not ledger.exists():
         ledger.create(ledger_versions(claims).select("*", terms.service_month()))
     for events in event_batches:
         ledger.upsert(event_versions(events).select("*", terms.service_month()))
-    ledger.compact()
 
 
 def current_claims(ledger: KeyedTable) -> DataFrame:

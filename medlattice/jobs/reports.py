@@ -10,20 +10,23 @@ from medlattice.operators.bounded import distinct_values, is_one_of
 from medlattice.operators.grouping import add_up, union_all
 from medlattice.revenue import measures, terms
 from medlattice.revenue.dashboard import PAGES, dashboard_pages
-from medlattice.revenue.events import applied_versions, claim_movements, event_versions, net_totals
+from medlattice.revenue.events import applied_versions, claim_movements, event_versions, ledger_versions, net_totals
 from medlattice.sources.scratch import materialize
 from medlattice.sources.store import Store
 from medlattice.sources.tables import read_claims
 
 _MONTHLY_KEYS = ["service_month", "payer_type"]
+_REPORTED = ["claim_id", "service_date", "payer_type", "status", "billed_amount", "paid_amount"]
 
 
-def refresh_dashboard(spark: SparkSession, ledger_source: str, output: str, file_format: str = "parquet") -> Store:
-    """Publish one table per dashboard page.
+def refresh_dashboard(
+    spark: SparkSession, ledger_source: str, output: str, file_format: str = "parquet", **layout
+) -> Store:
+    """Publish one table per dashboard page. ``layout`` goes to ``read_claims``.
 
-    All pages come from one reading of the ledger and appear in one commit, so they always agree.
+    All pages come from one query over the same files and appear in one commit, so they always agree.
     """
-    pages = materialize(dashboard_pages(read_claims(spark, ledger_source, file_format)), "pages")
+    pages = materialize(dashboard_pages(read_claims(spark, ledger_source, file_format, **layout)), "pages")
     with Store(spark, output).transaction() as store:
         for page in PAGES:
             store.replace(page, pages.where(F.col("page") == page))
@@ -38,15 +41,17 @@ def read_dashboard(store: Store) -> DataFrame:
 def restate_monthly_report(store: Store, claims: DataFrame, event_batches: Iterable[DataFrame]) -> None:
     """Keep ``monthly_report`` in step with the changes made after the ledger of ``claims`` was closed.
 
-    The first run also keeps the report ``as_closed``. A batch adds what its events change to the months that they
+    The first run also keeps the report ``as_closed``, and the claims' reported columns in order of their ids, so
+    later runs never read the ledger. A batch looks up just its claims, adds what changes to the months that they
     touch and leaves the other months' files alone. Events that were applied before change nothing.
     """
     if "monthly_report" not in store:
         with store.transaction():
             store.replace("as_closed", claims.groupBy(terms.service_month(), "payer_type").agg(*_monthly_totals()))
             store.replace("monthly_report", store.read("as_closed"), partition_by="service_month")
+            applied_versions(store).create(ledger_versions(claims.select(*_REPORTED)))
     for events in event_batches:
-        _restate(store, claims, events)
+        _restate(store, events)
 
 
 def read_restatement(store: Store) -> DataFrame:
@@ -60,10 +65,10 @@ def read_restatement(store: Store) -> DataFrame:
     return compared.withColumn("paid_change", (F.col("paid_after") - F.col("paid_before")).cast(MONEY))
 
 
-def _restate(store: Store, claims: DataFrame, events: DataFrame) -> None:
+def _restate(store: Store, events: DataFrame) -> None:
     applied = applied_versions(store)
-    arriving = event_versions(events, ["service_date", "payer_type", "status", "billed_amount", "paid_amount"])
-    movements = claim_movements(claims, applied, arriving)
+    arriving = event_versions(events, _REPORTED)
+    movements = claim_movements(applied, arriving)
     changes = materialize(net_totals(movements, [terms.service_month(), "payer_type"], _monthly_totals()), "changes")
     months = distinct_values(changes, "service_month")
     touched = store.read("monthly_report").where(is_one_of(F.col("service_month"), months))

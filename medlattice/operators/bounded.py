@@ -1,6 +1,6 @@
 """Size checks for the few small results that plans are built from: model nodes, categories, months."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date
 from typing import Any
 
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 # Every month of the years 1 to 9999 fits.
 MAX_DISTINCT_VALUES = 120_000
+# So many ids at most are written into a filter; more are joined.
+MAX_LISTED_IDS = 5_000
 
 
 class TooManyRowsError(ValueError):
@@ -34,6 +36,19 @@ def distinct_values(rows: DataFrame, column: str) -> list[Any]:
     return [value for (value,) in values]
 
 
+def restriction_to(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows whose id is in the one whole-number column of ``wanted``.
+
+    A few ids become a filter, which reaches the scan and skips whatever a sorted table has between them.
+    """
+    (column,) = wanted.columns
+    ids = wanted.dropna().distinct().limit(MAX_LISTED_IDS + 1).collect()
+    if len(ids) > MAX_LISTED_IDS:
+        return lambda rows: rows.join(wanted, column, "left_semi")
+    listed = ", ".join(f"{value:d}L" for (value,) in ids)
+    return lambda rows: rows.where(f"{column} IN ({listed})" if ids else "false")
+
+
 def is_one_of(column: Column, values: Collection[Any]) -> Column:
     """Like ``isin``, but a listed ``None`` matches null."""
     matches_null = column.isNull() if None in values else F.lit(False)

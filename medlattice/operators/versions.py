@@ -39,18 +39,21 @@ def latest_per_key(rows: DataFrame, key: str, version: Sequence[str]) -> DataFra
 
 
 def merge_newer(stored: DataFrame, changes: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
-    """Apply changes to stored rows unless those are newer. Both sides have one row per key.
+    """Apply each key's latest change to its stored row, unless that is newer.
 
     A null version is older than any other. Columns that ``changes`` lacks keep their stored values and are
-    null for new keys.
+    null for new keys. Stored rows only ever meet the changed keys, which Spark broadcasts while they are few,
+    so the unchanged rows are not shuffled.
     """
+    changed_keys = changes.select(key).distinct()
     changing = [name for name in changes.columns if name != key]
     change = F.col("_change")
-    change_version = F.struct(*[change[name].alias(name) for name in version])
-    applies = change.isNotNull() & (change_version >= F.struct(*version))
-    return (
-        stored.join(changes.select(key, F.struct(*changing).alias("_change")), key, "full")
+    applies = F.struct(*[change[name].alias(name) for name in version]) >= F.struct(*version)
+    merged = (
+        latest_per_key(changes, key, version)
+        .select(key, F.struct(*changing).alias("_change"))
+        .join(stored.join(changed_keys, key, "left_semi"), key, "left")
         .withColumn("_applies", applies)
         .withColumns({name: F.when(F.col("_applies"), change[name]).otherwise(F.col(name)) for name in changing})
-        .select(*stored.columns)
     )
+    return merged.select(*stored.columns).unionByName(stored.join(changed_keys, key, "left_anti"))

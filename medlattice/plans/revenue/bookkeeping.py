@@ -11,8 +11,8 @@ from medlattice.sources.tables import arrival_batches, read_table, table_path
 
 def claim_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed claims loaded from the raw CSV lines, each from its latest good line."""
-    store = ledger.load_claim_files(spark, table_path(data_dir, "claim_exports"), scratch_folder(spark, "claims"))
-    return store.read("claims").drop("service_month")
+    claims = ledger.load_claim_files(spark, table_path(data_dir, "claim_exports"), scratch_folder(spark, "claims"))
+    return claims.read().drop("service_month")
 
 
 def claim_file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,8 +22,7 @@ def claim_file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claim_file_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger as it reads back after being written as CSV, JSON and Parquet."""
-    store = exchange.export_files(read_table(spark, data_dir, "claims"), scratch_folder(spark, "exchange"))
-    return exchange.read_exported_files(store)
+    return exchange.export_files(read_table(spark, data_dir, "claims"), scratch_folder(spark, "exchange"))
 
 
 def claim_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,8 +20,7 @@ def form_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def participant_file_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
     """The participants as they read back after being written as CSV, JSON and Parquet."""
-    store = exchange.export_files(read_table(spark, data_dir, "participants"), scratch_folder(spark, "exchange"))
-    return exchange.read_exported_files(store)
+    return exchange.export_files(read_table(spark, data_dir, "participants"), scratch_folder(spark, "exchange"))
 
 
 def participant_domain_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,11 @@ def is_kind(*kinds: str) -> Column:
     return F.col("event_kind").isin(*kinds)
 
 
+def first_event(kind: str, value: Column) -> Column:
+    """An aggregate: the value in the earliest event of this kind, by time and then id."""
+    return F.min_by(value, F.when(is_kind(kind), F.struct("event_at", "event_id")))
+
+
 def ledger_versions(claims: DataFrame) -> DataFrame:
     """The ledger's rows as claim versions that any event supersedes."""
     return claims.select(
@@ -43,20 +48,17 @@ def event_versions(events: DataFrame, columns: Sequence[str] = tuple(CLAIM_STATE
 
 
 def applied_versions(store: Store) -> KeyedTable:
-    """Where a store that maintains totals remembers each changed claim's latest version."""
-    return KeyedTable(store, "applied_versions", "claim_id", CLAIM_VERSION)
+    """Where a store that maintains totals remembers each claim's latest version."""
+    return KeyedTable(store, "applied_versions", "claim_id", CLAIM_VERSION, sorted_by="claim_id")
 
 
-def claim_movements(claims: DataFrame, applied: KeyedTable, arriving: DataFrame) -> DataFrame:
+def claim_movements(applied: KeyedTable, arriving: DataFrame) -> DataFrame:
     """What arriving versions change: each superseded claim with ``sign`` -1 and its successor with +1.
 
-    ``applied`` holds the versions that earlier batches brought. Adding the movements to totals gives what a
+    ``applied`` holds the versions that the totals were made of. Adding the movements to them gives what a
     rebuild from the changed ledger would, and a version that is repeated or outdated moves nothing.
     """
-    touched = arriving.select("claim_id").distinct()
-    known = ledger_versions(claims.join(touched, "claim_id", "left_semi")).select(*arriving.columns)
-    if applied.exists():
-        known = known.unionByName(applied.lookup(touched))
+    known = applied.lookup(arriving.select("claim_id"))
     versions = known.withColumn("is_known", F.lit(True)).unionByName(arriving, allowMissingColumns=True)
     claim, recency = F.struct(*arriving.columns), F.struct(*CLAIM_VERSION)
     return (

@@ -25,6 +25,16 @@ class Location:
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def size(self) -> int:
+        """The bytes in the file, or in all files under the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def move_to(self, target: "Location") -> None:
+        """Give it another name on the same file system. Nothing that exists is ever replaced."""
+        self._files.mkdirs(target._path.getParent())
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise FileExistsError(target._path.toString())
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

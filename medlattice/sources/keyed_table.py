@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from medlattice.operators.bounded import distinct_values, is_one_of
+from medlattice.operators.bounded import distinct_values, is_one_of, restriction_to
+from medlattice.operators.grouping import union_all
 from medlattice.operators.versions import latest_per_key, merge_newer
 from medlattice.sources.store import Store
 
@@ -17,10 +18,10 @@ MAX_PENDING_BATCHES = 16
 class KeyedTable:
     """Rows identified by ``key``, of which the one with the greatest ``version`` columns is current.
 
-    Since the greatest version wins, batches may come in any order and any number of times. A batch is first
-    kept beside the table, so it costs its own size to write and not the table's. Readers see it at once, and
-    ``compact`` later folds all pending batches in with one join. Changes may leave out columns, which then
-    keep their stored values.
+    Since the greatest version wins, batches may come in any order and any number of times. A batch is kept beside
+    the table, so it costs its own size to write and not the table's, and readers see it at once. Changes may leave
+    out columns, which then keep their stored values. A table that is looked up by a column should be ``sorted_by``
+    it, so that Parquet's statistics let a scan skip the rest.
     """
 
     store: Store
@@ -28,6 +29,7 @@ class KeyedTable:
     key: str
     version: tuple[str, ...]
     partition_by: str | None = None
+    sorted_by: str | None = None
 
     @property
     def _pending(self) -> str:
@@ -39,37 +41,53 @@ class KeyedTable:
     def create(self, rows: DataFrame) -> None:
         """Start the table afresh from rows that have distinct keys."""
         with self.store.transaction():
-            self.store.replace(self.name, rows, self.partition_by)
+            self.store.replace(self.name, self._in_order(rows), self.partition_by)
             self.store.withdraw(self._pending)
 
     def upsert(self, changes: DataFrame) -> None:
         """Insert new keys and update those whose change is newer than the stored row."""
-        changes = latest_per_key(changes, self.key, self.version)
         if not self.exists():
-            self.create(changes)
+            self.create(self._latest(changes))
             return
-        self.store.append(self._pending, changes)
+        self.store.append(self._pending, self._in_order(self._latest(changes)))
         if len(self.store.folders(self._pending)) > MAX_PENDING_BATCHES:
-            self.compact()
+            self._consolidate()
 
     def read(self) -> DataFrame:
         return self._current(lambda rows: rows)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match ``wanted`` on its columns, which must not change between versions."""
-        return self._current(lambda rows: rows.join(wanted.distinct(), wanted.columns, "left_semi"))
+        """The current rows that match the one id column of ``wanted``, which must not change between versions."""
+        return self._current(restriction_to(wanted))
+
+    def stored_versions(self) -> DataFrame:
+        """The current rows among some superseded ones. Unlike on ``read``, a filter on any column skips files."""
+        return union_all(self.store.read(name) for name in (self.name, self._pending) if name in self.store)
 
     def compact(self) -> None:
         """Fold the pending batches in, rewriting only the partitions that changed rows leave or enter."""
         if self._pending not in self.store:
             return
+        if not self.partition_by:
+            self.create(self.read())
+            return
+        stored, pending = self.store.read(self.name), self.store.read(self._pending)
+        left = stored.join(pending, self.key, "left_semi").select(self.partition_by)
+        touched = distinct_values(left.union(pending.select(self.partition_by)), self.partition_by)
+        affected = stored.where(is_one_of(F.col(self.partition_by), touched))
         with self.store.transaction():
-            if self.partition_by:
-                self._rewrite_touched_partitions()
-            else:
-                self.store.replace(self.name, self.read())
+            self.store.replace_partitions(self.name, touched, self._merge(affected, pending))
             self.store.withdraw(self._pending)
 
+    def _consolidate(self) -> None:
+        """Merge the smaller pending batches into one. The table is rewritten only once they all outweigh it."""
+        sizes = self.store.folder_sizes(self._pending)
+        if sum(sizes.values()) >= sum(self.store.folder_sizes(self.name).values()):
+            self.compact()
+        else:
+            smaller = sorted(sizes, key=sizes.get)[: len(sizes) // 2 + 1]
+            self.store.rewrite_folders(self._pending, smaller, lambda rows: self._in_order(self._latest(rows)))
+
     def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         stored = narrow(self.store.read(self.name))
         if self._pending not in self.store:
@@ -77,11 +95,10 @@ class KeyedTable:
         return self._merge(stored, narrow(self.store.read(self._pending)))
 
     def _merge(self, stored: DataFrame, pending: DataFrame) -> DataFrame:
-        return merge_newer(stored, latest_per_key(pending, self.key, self.version), self.key, self.version)
+        return merge_newer(stored, pending, self.key, self.version)
 
-    def _rewrite_touched_partitions(self) -> None:
-        stored, pending = self.store.read(self.name), self.store.read(self._pending)
-        left = stored.join(pending, self.key, "left_semi").select(self.partition_by)
-        touched = distinct_values(left.union(pending.select(self.partition_by)), self.partition_by)
-        affected = stored.where(is_one_of(F.col(self.partition_by), touched))
-        self.store.replace_partitions(self.name, touched, self._merge(affected, pending))
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.key, self.version)
+
+    def _in_order(self, rows: DataFrame) -> DataFrame:
+        return rows.orderBy(self.sorted_by, self.key) if self.sorted_by else rows

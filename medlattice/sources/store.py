@@ -4,7 +4,7 @@ Every write goes to a new folder, and a numbered commit file then lists the fold
 Readers follow the latest commit, so a job that stops halfway leaves the previous results readable, and a
 rerun replaces them without repeating a row. A store takes one writer at a time::
 
-    <root>/commits/0000000007.json
+    <root>/commits/m0000/k000/0000000007.json
     <root>/<table>/write_id=<id>/[<column>=<value>/]part-*.parquet
 """
 
@@ -12,7 +12,7 @@ import copy
 import json
 import uuid
 from collections import deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 from typing import Any
@@ -36,11 +36,9 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        commits = self._at("commits").children()
-        self._commit_no = int(commits[-1].removesuffix(".json")) if commits else 0
-        self._state = {"tables": {}, "notes": {}}
-        if commits:
-            self._state = json.loads(self._at(f"commits/{commits[-1]}").read_text())
+        latest = self._latest_commit("commits")
+        self._commit_no = int(latest.rpartition("/")[2].removesuffix(".json")) if latest else 0
+        self._state = json.loads(self._at(latest).read_text()) if latest else {"tables": {}, "notes": {}}
         self._own_folders: dict[str, OwnFolder] = {}
         self._recent_folders: deque[set[str]] = deque(maxlen=RETAINED_COMMITS)
         self._in_transaction = False
@@ -57,12 +55,16 @@ class Store:
         """The folders that hold the table's files, for readers outside this library."""
         return [f"{self.root}/{folder}" for folder in self._entry(table)["folders"]]
 
-    def read(self, table: str) -> DataFrame:
+    def folder_sizes(self, table: str) -> dict[str, int]:
+        return {folder: Location(self.spark, folder).size() for folder in self.folders(table)}
+
+    def read(self, table: str, folders: Sequence[str] = ()) -> DataFrame:
+        """The table, or only some of its folders."""
         entry = self._entry(table)
         schema = StructType.fromJson(entry["schema"])
         reader = self.spark.read.format(entry["format"]).options(**format_options(entry["format"]))
         reader = reader.schema(StructType(list(schema)).add(_WRITE_ID, "string"))
-        rows = reader.option("basePath", f"{self.root}/{table}").load(self.folders(table))
+        rows = reader.option("basePath", f"{self.root}/{table}").load(list(folders) or self.folders(table))
         return rows.select(*schema.names)
 
     @contextmanager
@@ -78,7 +80,8 @@ class Store:
         self._in_transaction = True
         try:
             yield self
-            self._at(f"commits/{self._commit_no + 1:010d}.json").create_text(json.dumps(self._state))
+            number = f"{self._commit_no + 1:010d}"
+            self._at(f"commits/m{number[:4]}/k{number[4:7]}/{number}.json").create_text(json.dumps(self._state))
         except BaseException:
             self._state = before
             raise
@@ -112,6 +115,13 @@ class Store:
             kept = [folder for folder in entry["folders"] if folder.rpartition("=")[2] not in replaced]
             entry["folders"] = kept + self._write(table, rows)
 
+    def rewrite_folders(self, table: str, folders: Sequence[str], rewrite: Callable[[DataFrame], DataFrame]) -> None:
+        """Put one folder, made from their rows, in place of these."""
+        with self.transaction():
+            entry = self._entry(table)
+            kept = [folder for folder in entry["folders"] if f"{self.root}/{folder}" not in folders]
+            entry["folders"] = kept + self._write(table, rewrite(self.read(table, folders)))
+
     def withdraw(self, table: str) -> None:
         """Stop publishing the table, if it exists."""
         with self.transaction():
@@ -133,6 +143,12 @@ class Store:
     def _at(self, relative_path: str) -> Location:
         return Location(self.spark, f"{self.root}/{relative_path}")
 
+    def _latest_commit(self, folder: str) -> str | None:
+        """Commits are filed by millions and thousands, so finding the last lists at most a thousand per level."""
+        paths = (f"{folder}/{name}" for name in reversed(self._at(folder).children()))
+        commits = (path if path.endswith(".json") else self._latest_commit(path) for path in paths)
+        return next(filter(None, commits), None)
+
     def _entry(self, table: str) -> dict[str, Any]:
         if table not in self:
             raise LookupError(f"No table {table!r} has been published in {self.root}")

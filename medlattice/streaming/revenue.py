@@ -16,11 +16,13 @@ from medlattice.revenue.events import (
     claim_movements,
     event_versions,
     is_kind,
+    ledger_versions,
     net_totals,
 )
+from medlattice.sources.keyed_table import KeyedTable
 from medlattice.sources.store import Store
 from medlattice.streaming.alerts import standing_alerts, update_alerts
-from medlattice.streaming.sinks import start_applying, start_publishing
+from medlattice.streaming.sinks import batch_no, start_applying, start_publishing
 
 MONTHLY_KPIS = "monthly_kpis"
 DAILY_DENIALS = "daily_denials"
@@ -29,8 +31,6 @@ AR_AGING = "ar_aging"
 # Ten days ahead of the 90-day limit for claims in AR.
 WARN_AFTER_DAYS = 80
 
-_OPEN_AT_START = "open_at_start"
-_WAITING = "waiting"
 _CLOCK = "latest_event_at"
 
 
@@ -65,14 +65,14 @@ def start_ar_aging(claims: DataFrame, events: DataFrame, output: str, interval:
     """Keep ``ar_aging`` current, by payer type and age bucket, from a static ledger and a stream of its changes.
 
     The ledger is read only on the first start, which keeps the few columns of its open claims that aging needs.
-    After that, each changed claim is taken out of the totals as it was and put back as it is.
+    After that, each changed claim is looked up, taken out of the totals as it was and put back as it is.
     """
     columns = ["claim_id", "payer_type", "days_in_ar", "status", "billed_amount", "allowed_amount", "paid_amount"]
     store = Store(claims.sparkSession, output)
     if AR_AGING not in store:
         with store.transaction():
-            store.replace(_OPEN_AT_START, claims.where(terms.is_open()).select(*columns))
-            store.replace(AR_AGING, store.read(_OPEN_AT_START).groupBy(*_aging_keys()).agg(*_aging_totals()))
+            applied_versions(store).create(ledger_versions(claims.where(terms.is_open()).select(*columns)))
+            store.replace(AR_AGING, applied_versions(store).read().groupBy(*_aging_keys()).agg(*_aging_totals()))
     return start_applying(event_versions(events, columns), _update_aging, output, interval)
 
 
@@ -121,7 +121,7 @@ def _aging_totals() -> list[Column]:
 
 def _update_aging(store: Store, arriving: DataFrame) -> None:
     applied = applied_versions(store)
-    movements = claim_movements(store.read(_OPEN_AT_START), applied, arriving).where(terms.is_open())
+    movements = claim_movements(applied, arriving).where(terms.is_open())
     changes = net_totals(movements, _aging_keys(), _aging_totals())
     aging = add_up(store.read(AR_AGING).unionByName(changes), ["payer_type", "age_bucket"])
     store.replace(AR_AGING, aging.where(F.col("open_claims") > 0))
@@ -129,17 +129,27 @@ def _update_aging(store: Store, arriving: DataFrame) -> None:
 
 
 def _update_ar_alerts(store: Store, changed: DataFrame) -> None:
-    """Undecided claims wait in their own table until the clock reaches them, which takes no event of theirs."""
+    """Undecided claims wait in their own table until the clock reaches them, which takes no event of theirs.
+
+    That table is kept in order of the alert day, so a batch reads only the days that the clock has just passed,
+    and then checks the claims found there against their latest timelines.
+    """
     time_before = _time(store.notes.get(_CLOCK))
     store.notes[_CLOCK] = changed.agg(F.greatest(F.max(_CLOCK), time_before).cast("string")).first()[0]
     alert_at, stands, now = F.col("alert_at"), F.col("stands"), _time(store.notes[_CLOCK])
 
-    claims = changed.drop(_CLOCK)
-    if _WAITING in store:
-        claims = claims.unionByName(store.read(_WAITING).join(changed, "claim_id", "left_anti"))
+    timelines = KeyedTable(store, "timelines", "claim_id", ("batch_no",), sorted_by="claim_id")
+    waiting = KeyedTable(store, "waiting", "claim_id", ("batch_no",), sorted_by="alert_day")
+    claims = changed = changed.drop(_CLOCK).withColumn("batch_no", batch_no(store))
+    if waiting.exists():
+        passed = waiting.stored_versions().where(F.col("alert_day").between(time_before.cast("date"), now.cast("date")))
+        reached = passed.where((alert_at > time_before) & (alert_at <= now)).join(changed, "claim_id", "left_anti")
+        claims = changed.unionByName(timelines.lookup(reached.select("claim_id")))
     raised, possibly_withdrawn = stands & (alert_at <= now), ~stands & (alert_at <= time_before)
     update_alerts(store, "claim_id", claims.where(raised | possibly_withdrawn))
-    store.replace(_WAITING, claims.where(stands & (alert_at > now)))
+    timelines.upsert(changed)
+    alert_day = alert_at.cast("date").alias("alert_day")
+    waiting.upsert(changed.where(stands & (alert_at > now)).select("claim_id", alert_day, alert_at, "batch_no"))
 
 
 def _time(text: str | None) -> Column:

@@ -1,13 +1,12 @@
 """Starting streams, and applying each micro-batch to a store exactly once."""
 
 from collections.abc import Callable
-from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from medlattice.session import is_local
+from medlattice.session import configured, is_local
 from medlattice.sources.scratch import scratch_scope
 from medlattice.sources.store import Store
 
@@ -79,10 +78,7 @@ def _start(rows: DataFrame, writer: DataStreamWriter, output: str, interval: str
     settings = rows.sparkSession.conf
     unset = {name: value for name, value in _state_settings(rows.sparkSession).items() if not settings.get(name, None)}
     # A query copies the settings as it starts, so the session can have its own back straight away.
-    with ExitStack() as restore:
-        for name, value in unset.items():
-            settings.set(name, value)
-            restore.callback(settings.unset, name)
+    with configured(rows.sparkSession, unset):
         return writer.start()
 
 

@@ -73,7 +73,7 @@ def start_outcome_monitor(
 
 def _update_escalations(store: Store, forms: DataFrame) -> None:
     this_batch = batch_no(store)
-    history = KeyedTable(store, "history", "form_id", version=("batch_no",))
+    history = KeyedTable(store, "history", "form_id", version=("batch_no",), sorted_by="participant_id")
     history.upsert(forms.withColumn("batch_no", this_batch))
     in_order = with_previous(
         history.lookup(forms.select("participant_id")),

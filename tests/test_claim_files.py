@@ -54,7 +54,7 @@ def test_values_are_typed_and_text_is_kept(spark):
     assert (row.service_date, row.billed_amount) == (date(2024, 2, 29), Decimal("9999999999999999.99"))
 
 
-def test_later_loads_merge_and_rewrite_only_the_months_they_touch(spark, tmp_path):
+def test_later_loads_merge_and_compaction_rewrites_only_the_months_they_touch(spark, tmp_path):
     def load(name, lines):
         source = table_path(add_files(tmp_path / name, claim_exports=lines), "claim_exports")
         return load_claim_files(spark, source, str(tmp_path / "table"))
@@ -62,10 +62,13 @@ def test_later_loads_merge_and_rewrite_only_the_months_they_touch(spark, tmp_pat
     served = {"1": "2024-01-05", "2": "2024-02-05", "3": ""}
     january = numbered([*[line(claim_id=key, service_date=day) for key, day in served.items()], "broken"])
     march = numbered([line(service_date="2024-03-05"), line(claim_id="2", payer_id="x")], first_id=10)
-    untouched = [folder for folder in load("first", january).folders("claims") if "2024-01" not in folder]
-    assert set(untouched) < set(load("second", march).folders("claims"))
-
-    store = load("again", january)
-    months = keyed(store.read("claims"), "claim_id", "service_month")
+    first = load("first", january).store.folders("claims")
+    claims = load("second", march)
+    assert claims.store.folders("claims") == first
+    claims.compact()
+    assert {folder for folder in first if "2024-01" not in folder} < set(claims.store.folders("claims"))
+
+    claims = load("again", january)
+    months = keyed(claims.read(), "claim_id", "service_month")
     assert months == {1: date(2024, 3, 1), 2: date(2024, 2, 1), 3: None}
-    assert keyed(store.read("quarantine"), "line_id", "verdict") == {4: "malformed", 11: "bad_value"}
+    assert keyed(claims.store.read("quarantine"), "line_id", "verdict") == {4: "malformed", 11: "bad_value"}

@@ -7,6 +7,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from medlattice.jobs import dropout, ledger, reports
 from medlattice.model.storage import ModelLoadError, is_saved, load_model, save_model
@@ -66,6 +68,15 @@ def test_a_stopped_ledger_merge_stays_readable_and_can_be_repeated(spark, awkwar
     assert_matches_definition(ledger.current_claims(stored), "claim_ledger_upsert", awkward_dir)
 
 
+def test_merging_an_event_leaves_the_ledgers_files_alone(spark, tmp_path):
+    claims, stored = frame(spark, "claims", [claim(1), claim(2)]), ledger.claim_ledger(spark, str(tmp_path))
+    ledger.update_ledger(stored, claims, [])
+    folders = stored.store.folders("ledger")
+    ledger.update_ledger(stored, claims, [frame(spark, "claim_events", [event(1, 2, "voided", datetime(2026, 1, 1))])])
+    assert stored.store.folders("ledger") == folders
+    assert list(keyed(ledger.current_claims(stored), "claim_id")) == [1]
+
+
 def test_a_stopped_register_update_can_be_repeated(spark, awkward_dir, tmp_path):
     inputs = read_table(spark, awkward_dir, "participants"), newest_first(spark, awkward_dir, "participant_forms")
     with stopping("after", commit_no=2):
@@ -150,6 +161,9 @@ def test_a_stream_survives_random_arrival_and_restarts(spark, awkward_dir, tmp_p
     deliver_third_and_run(0)
     if name == "score_stream":
         deliver_third_and_run(1)
+        # Spark's own file sink has no store to stop in. This is what a stop just after its commit leaves behind.
+        for record in Path(output, "checkpoint", "commits").glob("*1*"):
+            record.unlink()
     else:
         with stopping("after"):
             deliver_third_and_run(1)
@@ -158,6 +172,39 @@ def test_a_stream_survives_random_arrival_and_restarts(spark, awkward_dir, tmp_p
     assert_matches_definition(read(spark, output), name, awkward_dir)
 
 
+def rows_read_and_written(query):
+    """By the tasks of one run of a stream, from and to files."""
+    context = SparkSession.active().sparkContext
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, records = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(query.runId) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(stage.inputRecords() + stage.outputRecords() for stage in map(records.lastStageAttempt, stages))
+
+
+@pytest.mark.parametrize("name", ["ar_aging_stream", "ar_alert_stream", "risk_escalation_stream"])
+def test_one_more_row_costs_about_the_same_when_the_state_is_ten_times_larger(spark, tmp_path, name):
+    start, input_names, _ = STREAMS[name]
+    static = {"model": model_of(APPOINTMENT_TREE), "ledger": frame(spark, "claims", [])}
+    (table,) = set(input_names) - set(static)
+
+    def run(folder, numbers, day):
+        opening = event(0, 0, "opened", datetime(2026, 1, day), status="Pending")
+        rows = frame(spark, table, [opening if table == "claim_events" else form(0, day=day)])
+        ids = {column: F.col("number") for column in rows.columns if column.endswith("_id")}
+        numbered = rows.withColumn("number", F.explode(F.expr(f"sequence({numbers[0]}L, {numbers[-1]}L)")))
+        numbered.withColumns(ids).write.parquet(table_path(folder, table), mode="append")
+        inputs = [static[n] if n in static else stream_table(spark, folder, n) for n in input_names]
+        query = start(*inputs, f"{folder}/output")
+        query.awaitTermination()
+        return rows_read_and_written(query)
+
+    costs = []
+    for size in (20_000, 200_000):
+        assert run(str(tmp_path / str(size)), range(size), day=1) >= size
+        costs.append(run(str(tmp_path / str(size)), [size], day=2))
+    assert costs[1] <= 1.5 * costs[0]
+
+
 def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, tmp_path):
     claims = stream_table(spark, add_files(tmp_path, claims=[claim(1)]), "claims")
     query = revenue.start_monthly_kpis(claims, str(tmp_path / "output"))

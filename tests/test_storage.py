@@ -4,21 +4,21 @@ from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from medlattice.jobs.exchange import export_files
+from medlattice.operators import bounded
 from medlattice.sources import keyed_table, scratch
 from medlattice.sources import store as store_module
-from medlattice.sources.formats import FILE_FORMATS
+from medlattice.sources.filesystem import Location
+from medlattice.sources.formats import FILE_FORMATS, format_options
 from medlattice.sources.keyed_table import KeyedTable
 from medlattice.sources.store import Store, publish
 from medlattice.sources.tables import arrival_batches, read_claims, read_participants
-from tests.support import assert_same_rows, claim, form, frame, keyed, participant
+from tests.support import assert_same_rows, claim, form, frame, keyed, participant, physical_plan
 
 
 def ids(store, table):
@@ -91,13 +91,36 @@ def test_the_greatest_version_wins_in_any_order(spark, tmp_path, monkeypatch, pa
     table.create(spark.createDataFrame([(1, None, may, "kept"), (2, 5, None, "newer")], f"{schema}, note string"))
     for batch in ([(1, 3, june), (2, 4, may)], [(1, 2, may), (3, 1, may), (3, 2, None)], [(1, 3, june)], [(3, 1, may)]):
         table.upsert(spark.createDataFrame(batch, schema))
-    assert len(table.store.folders("rows_pending")) == 1
+    assert len(table.store.folders("rows_pending")) == 1 and "FullOuter" not in physical_plan(table.read())
     expected = [(1, 3, june, "kept"), (2, 5, None, "newer"), (3, 2, None, None)]
     assert_same_rows(table.read().collect(), expected)
     table.compact()
     assert_same_rows(table.store.read("rows").collect(), expected)
 
 
+def test_small_batches_are_merged_among_themselves_and_leave_a_large_table_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_PENDING_BATCHES", 2)
+    table = KeyedTable(Store(spark, str(tmp_path)), "rows", "id", ("version",), sorted_by="id")
+    table.create(spark.range(50_000).selectExpr("id", "0 AS version"))
+    folders = table.store.folders("rows")
+    for version in range(1, 5):
+        table.upsert(spark.range(version, 6).selectExpr("id", f"{version} AS version"))
+    assert table.store.folders("rows") == folders and len(table.store.folders("rows_pending")) == 2
+    for listed_ids in (100, 3):
+        monkeypatch.setattr(bounded, "MAX_LISTED_IDS", listed_ids)
+        assert keyed(table.lookup(spark.range(-1, 7)), "id", "version") == dict(enumerate([0, 1, 2, 3, 4, 4, 0]))
+
+
+def test_the_latest_commit_is_found_without_listing_the_older_thousands(spark, tmp_path, monkeypatch):
+    for name in ("m0000/k000/0000000999.json", "m0000/k001/0000001999.json"):
+        Location(spark, f"{tmp_path}/commits/{name}").create_text('{"tables": {}, "notes": {}}')
+    (tmp_path / "commits/m0000/k002").mkdir()
+    listed, children = [], Location.children
+    monkeypatch.setattr(Location, "children", lambda folder: listed.extend(children(folder)) or children(folder))
+    Store(spark, str(tmp_path)).replace("numbers", spark.range(1))
+    assert "0000000999.json" not in listed and (tmp_path / "commits/m0000/k002/0000002000.json").exists()
+
+
 def test_partitions_of_placeholder_and_mistyped_dates_can_be_rewritten(spark, tmp_path):
     months = [date(1, 1, 1), date(202, 5, 1), date(1582, 10, 1), date(9999, 12, 1)]
     table = KeyedTable(Store(spark, str(tmp_path)), "claims", "claim_id", ("days_in_ar",), "service_date")
@@ -121,6 +144,14 @@ def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
     assert [Path(folder).exists() for folder in (before, inside, after)] == [True, False, True]
 
 
+def test_a_scope_can_pass_its_result_on(spark):
+    with scratch.scratch_scope():
+        with scratch.scratch_scope(keep_last=True):
+            step, result = (Path(scratch.scratch_folder(spark, name)) for name in ("step", "result"))
+        assert result.exists() and not step.exists()
+    assert not result.exists()
+
+
 def test_a_cluster_has_to_name_a_shared_folder():
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -136,10 +167,21 @@ def test_exported_files_read_back_unchanged(spark, tmp_path, file_format):
     bills = [claim(1, "9999999999999999.99", -0.01, None, service_date=date(1, 1, 1), decided_date=date(9999, 12, 31))]
     for table, rows, read in (("participants", people, read_participants), ("claims", bills, read_claims)):
         records = frame(spark, table, rows)
-        (folder,) = export_files(records, str(tmp_path / table), [file_format]).folders(file_format)
+        export_files(records, str(tmp_path / table), [file_format])
+        folder = str(tmp_path / table / file_format)
         assert sorted(read(spark, folder, file_format).collect()) == sorted(records.collect())
 
 
+def test_a_second_export_replaces_the_first_for_any_reader_and_deletes_nothing(spark, tmp_path):
+    export_files(spark.range(5), str(tmp_path))
+    export_files(spark.range(7, 9), str(tmp_path))
+    for file_format in FILE_FORMATS:
+        rows = spark.read.load(str(tmp_path / file_format), file_format, header=True, inferSchema=True)
+        assert rows.columns == ["id"] and sorted(keyed(rows, "id")) == [7, 8]
+    (earlier,) = tmp_path.glob("_earlier/*/parquet")
+    assert spark.read.parquet(str(earlier)).count() == 5
+
+
 def test_absent_input_columns_take_defaults_and_nulls_stay(spark, tmp_path):
     source = tmp_path / "people.csv"
     source.write_text("BMI,site.name,participant_id,age\n31.5,North,7,\n")
@@ -148,10 +190,27 @@ def test_absent_input_columns_take_defaults_and_nulls_stay(spark, tmp_path):
     assert row.trial_id is None
 
 
-def test_a_column_that_only_some_files_have_keeps_its_values(spark, tmp_path):
-    pq.write_table(pa.table({"participant_id": [1]}), tmp_path / "a.parquet")
-    pq.write_table(pa.table({"participant_id": [2], "bmi": [40.0]}), tmp_path / "b.parquet")
-    assert keyed(read_participants(spark, str(tmp_path)), "participant_id", "bmi") == {1: None, 2: 40.0}
+@pytest.mark.parametrize("file_format", FILE_FORMATS)
+def test_each_file_is_read_by_its_own_columns(spark, tmp_path, file_format):
+    folder = str(tmp_path / "site 100%")
+    for columns in (
+        "1L AS participant_id",
+        "2L AS participant_id, 40D AS bmi, 9D AS disease_severity, string(NULL) AS sex",
+        "3L AS participant_id, 8D AS disease_severity, double(NULL) AS bmi, 'Female' AS sex",
+    ):
+        spark.sql(f"SELECT {columns}").write.options(**format_options(file_format)).save(folder, file_format, "append")
+    people = read_participants(spark, folder, file_format).select("participant_id", "bmi", "disease_severity", "sex")
+    assert_same_rows(people.collect(), [(1, 27.0, 5.0, "Male"), (2, 40.0, 9.0, None), (3, None, 8.0, "Female")])
+    assert list(keyed(people.where("bmi = 27"), "participant_id")) == [1]
+
+
+def test_tasks_share_a_large_single_line_file_and_declared_columns_are_verified(spark, tmp_path):
+    source = tmp_path / "claims.csv"
+    source.write_text("claim_id,biller_note\n" + "".join(f"{n},{'x' * 1000}\n" for n in range(10_000)))
+    claims = read_claims(spark, str(source), "csv", multi_line=False)
+    assert claims.rdd.getNumPartitions() > 1 and claims.select("claim_id").distinct().count() == 10_000
+    with pytest.raises(Py4JJavaError, match="CSV header"):
+        read_claims(spark, str(source), "csv", columns=["claim_id", "department"]).collect()
 
 
 def test_files_with_windows_line_ends_are_read(spark, tmp_path):
