@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from medlattice.jobs import dropout, ledger, reports, training
+from medlattice.jobs import approval, dropout, exchange, ledger, reports, training
 from medlattice.model.storage import ModelError, load_deployed_model, load_model
 from medlattice.model.training import BoostedTrees, RandomForest
 from medlattice.plans.catalog import all_queries
@@ -18,8 +18,10 @@ from medlattice.sources.formats import FILE_FORMATS
 from medlattice.sources.store import Store, publish
 from medlattice.sources.tables import read_claims, read_parquet, read_participants, read_table, stream_table
 from medlattice.streaming import revenue, trials
+from medlattice.trials.evaluation import RECALL_TARGET
 
 LEARNERS = {"boosted": BoostedTrees, "forest": RandomForest}
+KEYED_TABLES = {"ledger": ledger.claim_ledger, "claims": ledger.loaded_claims, "register": dropout.risk_register}
 
 # Each stream's start function and its inputs: streamed tables, the static ``ledger`` or the deployed ``model``.
 STREAMS = {
@@ -56,9 +58,8 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     """Score and explain participants."""
-    dropout.score_participants(
-        spark, options.participants, options.model, options.output, options.format, options.explain
-    )
+    locations = options.participants, options.model, options.output
+    dropout.score_participants(spark, *locations, options.format, options.explain, multi_line=options.multi_line)
 
 
 def _intake(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -83,7 +84,7 @@ def _register(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     """Train, evaluate and store a dropout model."""
-    learner = LEARNERS[options.learner]()
+    learner = LEARNERS[options.learner](max_training_rows=options.max_training_rows)
     training.train_dropout_model(spark, options.participants, options.outcomes, options.model, learner, options.balance)
     Store(spark, options.model).read(training.HOLDOUT_METRICS).show()
 
@@ -99,6 +100,32 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     training.refresh_model(spark, options.participants, options.outcomes, options.model, options.output)
 
 
+def _deploy_cutoff(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store a copy of a model with the highest cut-off that catches enough dropouts, and everyone's scores under it."""
+    locations = options.participants, options.outcomes, options.model, options.output
+    publish(training.deploy_cutoff(spark, *locations, options.min_recall), options.output, "scores")
+
+
+def _train_approval(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Train and store a model of claim approval."""
+    approval.train_approval_model(spark, options.claims, options.model)
+
+
+def _score_claims(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Score newly opened claims with a stored approval model."""
+    approval.score_new_claims(spark, options.events, options.model, options.output)
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write a table as plain CSV, JSON and Parquet folders for other systems."""
+    exchange.export_files(read_table(spark, options.data, options.table), options.output)
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fold the merged batches into a stored table, which makes it cheaper to read."""
+    KEYED_TABLES[options.table](spark, options.output).compact()
+
+
 def _load_claims(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load raw claim lines into a typed table."""
     ledger.load_claim_files(spark, options.lines, options.output)
@@ -118,7 +145,7 @@ def _restate(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish the six pages of the revenue dashboard."""
-    reports.refresh_dashboard(spark, options.claims, options.output, options.format)
+    reports.refresh_dashboard(spark, options.claims, options.output, options.format, multi_line=options.multi_line)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -146,6 +173,12 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(f"--{location}", required=True, metavar="PATH")
         return subparser
 
+    def with_file_options(subparser: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        subparser.add_argument("--format", choices=FILE_FORMATS, default="parquet", help="of the input files")
+        single_line = "no CSV value has a line break, so that tasks can share a file"
+        subparser.add_argument("--single-line", dest="multi_line", action="store_false", help=single_line)
+        return subparser
+
     commands.add_parser("list", help="List the ready-made queries.")
 
     query = command("query", _query, "data")
@@ -153,8 +186,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", metavar="PATH")
     query.add_argument("--format", choices=FILE_FORMATS, default="parquet", help="of the output")
 
-    score = command("score", _score, "participants", "model", "output")
-    score.add_argument("--format", choices=FILE_FORMATS, default="parquet", help="of the participants")
+    score = with_file_options(command("score", _score, "participants", "model", "output"))
     score.add_argument("--explain", action=argparse.BooleanOptionalAction, default=True)
 
     command("intake", _intake, "forms", "output")
@@ -164,17 +196,23 @@ def _parser() -> argparse.ArgumentParser:
     train = command("train", _train, "participants", "outcomes", "model")
     train.add_argument("--learner", choices=LEARNERS, default="boosted")
     train.add_argument("--balance", action=argparse.BooleanOptionalAction, default=True, help="weigh classes equally")
+    train.add_argument("--max-training-rows", type=int, help="learn from a sample of this size")
 
     retrain = command("retrain", _retrain, "participants", "outcomes", "models", "output")
     retrain.add_argument("quarters", nargs="+", type=date.fromisoformat, metavar="FIRST_DAY")
 
+    deploy = command("deploy-cutoff", _deploy_cutoff, "participants", "outcomes", "model", "output")
+    deploy.add_argument("--min-recall", type=float, default=RECALL_TARGET, help="in percent")
+
+    command("train-approval", _train_approval, "claims", "model")
+    command("score-claims", _score_claims, "events", "model", "output")
+    command("export", _export, "data", "output").add_argument("table", choices=("participants", "claims"))
+    command("compact", _compact, "output").add_argument("table", choices=KEYED_TABLES)
     command("refresh", _refresh, "participants", "outcomes", "model", "output")
     command("load-claims", _load_claims, "lines", "output")
     command("merge-events", _merge_events, "claims", "events", "output")
     command("restate", _restate, "claims", "events", "output")
-
-    dashboard = command("dashboard", _dashboard, "claims", "output")
-    dashboard.add_argument("--format", choices=FILE_FORMATS, default="parquet", help="of the claims")
+    with_file_options(command("dashboard", _dashboard, "claims", "output"))
 
     stream = command("stream", _stream, "data", "output")
     stream.add_argument("name", choices=STREAMS)

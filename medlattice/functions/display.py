@@ -21,6 +21,21 @@ def percent_text(rate: ColumnOrName) -> Column:
     return F.concat(_fixed_point(rate, "0.0"), F.lit("%"))
 
 
+def whole_percent_text(rate: ColumnOrName) -> Column:
+    """``48%``"""
+    return F.concat(_fixed_point(rate, "0"), F.lit("%"))
+
+
+def dollars_text(dollars: ColumnOrName) -> Column:
+    """``$3,450``"""
+    return F.concat(F.lit("$"), _fixed_point(dollars, "#,##0"))
+
+
+def change_text(change: ColumnOrName, to_text: Callable[[Column], Column]) -> Column:
+    """``+3%`` or ``-15 days``. The sign is that of the change itself, even if its size shows as 0."""
+    return F.concat(F.when(as_column(change) < 0, "-").otherwise("+"), to_text(F.abs(change)))
+
+
 def millions_text(dollars: ColumnOrName) -> Column:
     """``$2.5M``"""
     return F.concat(F.lit("$"), _fixed_point(cents(dollars) / _CENTS_PER_MILLION, "0.0"), F.lit("M"))

@@ -1,11 +1,13 @@
 """Jobs that train dropout models and store them, ready for the scoring jobs."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from medlattice.functions.risk import risk_bucket, threshold_classify
 from medlattice.model.definition import DropoutModel
 from medlattice.model.explanations import base_value, input_contributions
 from medlattice.model.scoring import score
@@ -19,11 +21,12 @@ from medlattice.sources.scratch import materialize
 from medlattice.sources.store import Store
 from medlattice.sources.tables import read_parquet, read_participants
 from medlattice.trials import cohorts
-from medlattice.trials.evaluation import confusion_metrics
+from medlattice.trials.evaluation import RECALL_TARGET, confusion_metrics, threshold_sweep
 
 DEFAULT_LEARNER = BoostedTrees()
 EXPORT_TOLERANCE = 1e-9
 HOLDOUT_METRICS = "holdout_metrics"
+CUTOFF_METRICS = "cutoff_metrics"
 
 
 def train_dropout_model(
@@ -119,6 +122,41 @@ def refresh_model(
     return Store(spark, output).read("leaf_changes")
 
 
+def deploy_cutoff(
+    spark: SparkSession,
+    participants_source: str,
+    outcomes_source: str,
+    model_location: str,
+    output: str,
+    min_recall: float = RECALL_TARGET,
+) -> DataFrame:
+    """Store a copy of a model with the highest whole-percent cut-off that still catches ``min_recall`` % of dropouts.
+
+    If none does, or nobody has dropped out, the cut-off stays. The ``cutoff_metrics`` on the known outcomes are stored
+    with the model. Returns everyone as scored by the stored copy, beside their ``previous_bucket``.
+    """
+    previous = load_model(spark, model_location)
+    participants = read_participants(spark, participants_source)
+    outcomes = read_parquet(spark, outcomes_source, TRIAL_OUTCOMES)
+    known = cohorts.labelled(score(participants, previous), outcomes).select("probability", "dropout")
+    known = materialize(known, "known-outcomes")
+    chosen = threshold_sweep(known, min_recall).where("is_chosen").first()
+    cutoff = chosen.cutoff_percent / 100 if chosen else previous.cutoff
+    metrics = confusion_metrics(known.withColumn("prediction", threshold_classify("probability", cutoff)))
+    save_model(spark, replace(previous, cutoff=cutoff), output, reports={CUTOFF_METRICS: metrics})
+
+    deployed = load_model(spark, output)
+    return cohorts.with_labels(score(participants, deployed), outcomes).select(
+        "participant_id",
+        "dropout",
+        "probability",
+        F.lit(round(deployed.cutoff * 100)).alias("cutoff_percent"),
+        "prediction",
+        "risk_bucket",
+        risk_bucket("probability", previous.cutoff).alias("previous_bucket"),
+    )
+
+
 def _quarter_results(enrolled: DataFrame, first_day: date, training_rows: int, model: DropoutModel | None) -> DataFrame:
     no_score = {"probability": F.lit(None).cast("double"), "prediction": F.lit(None).cast("int")}
     return (score(enrolled, model) if model else enrolled.withColumns(no_score)).select(

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from medlattice.jobs.approval import score_new_claims, train_approval_model
 from medlattice.revenue import approval, denials, submission
-from medlattice.sources.tables import read_table
+from medlattice.sources.scratch import scratch_folder
+from medlattice.sources.tables import read_table, table_path
 
 
 def denial_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,12 +51,19 @@ def preventable_denials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pre_submission_claim_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to hold, review or release each newly opened claim, and why."""
-    events = read_table(spark, data_dir, "claim_events")
-    return submission.pre_submission_check(events, read_table(spark, data_dir, "payers"))
+    tables = ("claim_events", "payers", "authorizations", "coverage")
+    return submission.pre_submission_check(*[read_table(spark, data_dir, table) for table in tables])
 
 
 def claim_approval_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every claim's chance of approval, under a model of the earlier decisions."""
     claims = approval.label_claims(read_table(spark, data_dir, "claims"))
     model = approval.fit_approval_model(claims.where(F.col("subset") == "train"))
-    return claims.select("claim_id", "approved", "subset", model.probability())
+    return model.score(claims).select("claim_id", "approved", "subset", "probability")
+
+
+def new_claim_approval_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each newly opened claim's chance of approval, under a stored model of the ledger's decisions."""
+    model, output = scratch_folder(spark, "model"), scratch_folder(spark, "scores")
+    train_approval_model(spark, table_path(data_dir, "claims"), model)
+    return score_new_claims(spark, table_path(data_dir, "claim_events"), model, output).read("scores")

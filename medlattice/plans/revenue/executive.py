@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from medlattice.jobs import reports
-from medlattice.revenue import dashboard, estimates, overview
+from medlattice.revenue import dashboard, estimates, history, overview
 from medlattice.sources.scratch import scratch_folder
 from medlattice.sources.tables import read_table, table_path
 
@@ -24,6 +24,17 @@ def kpi_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.kpi_tiles(read_table(spark, data_dir, "claims"))
 
 
+def dashboard_tile_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline, denial and AR tiles with their change figures, as numbers and as display text."""
+    return dashboard.tile_changes(read_table(spark, data_dir, "claims"))
+
+
+def weekly_kpi_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline figures as they stood at the end of each week of the change feed."""
+    events = read_table(spark, data_dir, "claim_events")
+    return history.weekly_kpi_history(read_table(spark, data_dir, "claims"), events)
+
+
 def revenue_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue from billed through approved to collected, with the loss at each stage."""
     return overview.revenue_funnel(read_table(spark, data_dir, "claims"))
@@ -44,6 +55,11 @@ def benchmark_opportunity(spark: SparkSession, data_dir: str) -> DataFrame:
     return overview.benchmark_opportunity(read_table(spark, data_dir, "claims"))
 
 
+def department_opportunity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dollars that each department would gain by reaching the collection and denial targets."""
+    return overview.benchmark_opportunity(read_table(spark, data_dir, "claims"), by="department")
+
+
 def dashboard_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPIs for every combination of the department, payer type and month filters."""
     return dashboard.dashboard_drilldown(read_table(spark, data_dir, "claims"))

@@ -3,12 +3,14 @@ WITH openings AS (
     FROM claim_events
     WHERE event_kind = 'opened'
     QUALIFY row_number() OVER (PARTITION BY claim_id ORDER BY event_at, event_id) = 1
-), earlier_denials AS (
-    SELECT o.claim_id, list(d.denial_reason) AS reasons
-    FROM openings o
-    JOIN claim_events d ON d.patient_id = o.patient_id AND d.payer_id = o.payer_id AND d.event_at < o.event_at
-    WHERE d.event_kind = 'decided' AND d.status = 'Denied'
-    GROUP BY o.claim_id
+), authorized AS (
+    SELECT DISTINCT claim_id, true AS is_authorized
+    FROM openings JOIN authorizations USING (patient_id, payer_id, service_line)
+    WHERE service_date BETWEEN valid_from AND coalesce(valid_to, service_date)
+), covered AS (
+    SELECT DISTINCT claim_id, true AS is_covered
+    FROM openings JOIN coverage USING (patient_id, payer_id)
+    WHERE service_date BETWEEN covered_from AND coalesce(covered_to, service_date)
 ), repeats AS (
     SELECT DISTINCT o.claim_id, true AS is_repeat
     FROM openings o JOIN openings earlier USING (patient_id, payer_id, service_date, billed_amount)
@@ -27,10 +29,10 @@ SELECT claim_id, event_at AS opened_at, o.payer_id, department, billed_amount,
         if(service_line NOT IN ('Inpatient', 'Outpatient', 'Observation', 'Imaging', 'Laboratory'),
             'unknown_service_line', NULL)
     ) AS paperwork_issues,
-    if(list_contains(reasons, 'Missing Pre-Authorization'), 'earlier_authorization_denial', '') AS authorization_issues,
+    if(is_authorized, '', 'not_authorized') AS authorization_issues,
     concat_ws(',',
-        if(list_contains(reasons, 'Patient Eligibility'), 'earlier_eligibility_denial', NULL),
         if(o.payer_id IS NULL OR o.payer_type IS NULL, 'missing_payer', NULL),
+        if(is_covered, NULL, 'not_covered'),
         if(o.payer_type <> p.payer_type, 'payer_type_mismatch', NULL),
         if(o.payer_id IS NOT NULL AND p.payer_id IS NULL, 'unlisted_payer', NULL)
     ) AS eligibility_issues,
@@ -40,6 +42,7 @@ SELECT claim_id, event_at AS opened_at, o.payer_id, department, billed_amount,
         ELSE 'release'
     END AS decision
 FROM openings o
-LEFT JOIN earlier_denials USING (claim_id)
+LEFT JOIN authorized USING (claim_id)
+LEFT JOIN covered USING (claim_id)
 LEFT JOIN repeats USING (claim_id)
 LEFT JOIN payers p ON o.payer_id = p.payer_id

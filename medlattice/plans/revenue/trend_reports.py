@@ -13,6 +13,11 @@ def monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.monthly_trends(read_table(spark, data_dir, "claims"))
 
 
+def payer_type_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same monthly series for each payer type, as the trend page's payer filter shows it."""
+    return trends.monthly_trends(read_table(spark, data_dir, "claims"), by=["payer_type"])
+
+
 def recent_months_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published table of the latest six months, as display text."""
     report = trends.recent_months_report(read_table(spark, data_dir, "claims"))

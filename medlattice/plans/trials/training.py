@@ -73,6 +73,12 @@ def leaf_value_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.refresh_model(spark, *_sources(data_dir), deployed, scratch_folder(spark, "model"))
 
 
+def cutoff_deployment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everyone rescored by the deployed model, stored with the highest cut-off that catches 90% of dropouts."""
+    deployed = table_path(data_dir, "model_nodes")
+    return training.deploy_cutoff(spark, *_sources(data_dir), deployed, scratch_folder(spark, "model"))
+
+
 def _sources(data_dir: str) -> tuple[str, str]:
     return table_path(data_dir, "participants"), table_path(data_dir, "trial_outcomes")
 

@@ -4,21 +4,21 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
+import pyarrow as pa
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medlattice.functions.arithmetic import or_zero, sigmoid
-from medlattice.functions.columns import constant
+from medlattice.operators.bounded import TooManyRowsError
 from medlattice.revenue import terms
 from medlattice.sources.scratch import materialize
 
 TEST_FROM = date(2025, 7, 1)
+MAX_CATEGORIES = 1_000_000
 
-# Each category column is hashed to this many slots. That bounds the model however many payer ids turn up.
-_SLOTS = 2**14
 _SIZE_BANDS_PER_DOUBLING = 4
 # The ridge penalty weighs as much as this many claims, so rare payers stay near the average.
 _PRIOR_CLAIMS = 10.0
@@ -26,48 +26,63 @@ _PRIOR_CLAIMS = 10.0
 
 @dataclass(frozen=True)
 class ApprovalModel:
-    """The log-odds of approval: an intercept, a weight per doubling of the bill, and one per category slot."""
+    """The log-odds of approval: an intercept, a weight per doubling of the bill, and one per category.
+
+    A category is named like ``payer_id=17``, or by its column alone for null.
+    """
 
     intercept: float
     size_weight: float
-    slot_weights: Mapping[str, Mapping[int, float]]
+    category_weights: Mapping[str, float]
+    size_bands: int = _SIZE_BANDS_PER_DOUBLING
+
+    def weights_table(self, spark: SparkSession) -> DataFrame:
+        weights = self.category_weights
+        return spark.createDataFrame(pa.table({"category": list(weights), "weight": list(weights.values())}))
+
+    def score(self, claims: DataFrame) -> DataFrame:
+        """Add ``probability``. It is never null: a category that training did not see adds nothing."""
+        weights, scored = self.weights_table(claims.sparkSession), claims
+        log_odds = self.intercept + self.size_weight * or_zero(_bill_size(self.size_bands))
+        for name, category in _categories().items():
+            own = F.broadcast(weights.toDF(f"_{name}_category", f"_{name}_weight"))
+            scored = scored.join(own, category == F.col(f"_{name}_category"), "left")
+            log_odds += or_zero(f"_{name}_weight")
+        return scored.select(*claims.columns, sigmoid(log_odds).alias("probability"))
+
 
-    def probability(self) -> Column:
-        """A claim's chance of approval. It is never null: a category that training did not see adds nothing."""
-        log_odds = self.intercept + self.size_weight * or_zero(_bill_size())
-        for name, slot in _category_slots().items():
-            weights = self.slot_weights[name]
-            lookup = F.map_from_arrays(
-                constant(list(weights), "array<int>"), constant(list(weights.values()), "array<double>")
-            )
-            log_odds += or_zero(F.try_element_at(lookup, slot))
-        return sigmoid(log_odds).alias("probability")
+def is_approved() -> Column:
+    """1 for a paid claim, 0 for a denied one, else null."""
+    return F.when(terms.has_status(terms.PAID), 1).when(terms.is_denied(), 0)
 
 
 def label_claims(claims: DataFrame, test_from: date = TEST_FROM) -> DataFrame:
     """Add ``approved`` and ``subset``. The split is by decision date, as the model is meant for future claims."""
-    approved = F.when(terms.has_status(terms.PAID), 1).when(terms.is_denied(), 0)
+    approved = is_approved()
     subset = F.when(approved.isNull(), "unlabelled").when(F.col("decided_date") < test_from, "train").otherwise("test")
     return claims.withColumns({"approved": approved, "subset": subset})
 
 
-def fit_approval_model(training: DataFrame) -> ApprovalModel:
+def fit_approval_model(training: DataFrame, max_categories: int = MAX_CATEGORIES) -> ApprovalModel:
     """A logistic regression of ``approved`` on department, payer, payer type and the size of the bill.
 
     Claims with equal features and label are counted first, so the ledger is scanned once and the optimizer
-    iterates over far fewer, weighted rows.
+    iterates over far fewer, weighted rows. Every category gets its own weight. As the weights are broadcast,
+    more than ``max_categories`` are an error.
     """
-    slots = _category_slots()
-    keys = [slot.alias(name) for name, slot in slots.items()]
-    cases = training.groupBy(*keys, or_zero(_bill_size()).alias("size"), "approved").agg(F.count("*").alias("claims"))
-    cases = materialize(cases, "approvals")
-    claim_count = cases.agg(F.sum("claims")).first()[0]
+    categories = _categories()
+    keys = [category.alias(name) for name, category in categories.items()]
+    size = or_zero(_bill_size(_SIZE_BANDS_PER_DOUBLING)).alias("size")
+    cases = materialize(training.groupBy(*keys, size, "approved").agg(F.count("*").alias("claims")), "approvals")
+    claim_count, *widths = cases.agg(F.sum("claims"), *map(F.count_distinct, categories)).first()
     if not claim_count:
         raise ValueError("There are no decided claims to learn from")
+    if sum(widths) > max_categories:
+        raise TooManyRowsError(f"There are more than {max_categories:,} categories")
 
-    indexes, indicators = ([f"{name}_{suffix}" for name in slots] for suffix in ("index", "indicators"))
+    indexes, indicators = ([f"{name}_{suffix}" for name in categories] for suffix in ("index", "indicators"))
     stages = [
-        StringIndexer(inputCols=list(slots), outputCols=indexes, handleInvalid="keep"),
+        StringIndexer(inputCols=list(categories), outputCols=indexes, handleInvalid="keep"),
         OneHotEncoder(inputCols=indexes, outputCols=indicators),
         VectorAssembler(inputCols=["size", *indicators], outputCol="features"),
         LogisticRegression(
@@ -79,20 +94,17 @@ def fit_approval_model(training: DataFrame) -> ApprovalModel:
         ),
     ]
     indexer, *_, regression = Pipeline(stages=stages).fit(cases).stages
-    coefficients = iter(regression.coefficients.toArray().tolist())
-    size_weight = next(coefficients)
-    slot_weights = {
-        name: {int(slot): next(coefficients) for slot in seen} for name, seen in zip(slots, indexer.labelsArray)
-    }
-    return ApprovalModel(regression.intercept, size_weight, slot_weights)
+    size_weight, *weights = regression.coefficients.toArray().tolist()
+    names = [category for seen in indexer.labelsArray for category in seen]
+    return ApprovalModel(regression.intercept, size_weight, dict(zip(names, weights, strict=True)))
 
 
-def _bill_size() -> Column:
-    """The bill's base-2 logarithm, in bands; null unless something was billed."""
-    return F.rint(F.log2("billed_amount") * _SIZE_BANDS_PER_DOUBLING) / _SIZE_BANDS_PER_DOUBLING
+def _bill_size(bands: int) -> Column:
+    """The bill's base-2 logarithm, in so many bands per doubling; null unless something was billed."""
+    return F.rint(F.log2("billed_amount") * bands) / bands
 
 
-def _category_slots() -> dict[str, Column]:
-    categories = {name: F.col(name) for name in ("department", "payer_id", "payer_type")}
-    categories["has_bill"] = _bill_size().isNotNull()
-    return {f"{name}_slot": F.pmod(F.hash(value), F.lit(_SLOTS)) for name, value in categories.items()}
+def _categories() -> dict[str, Column]:
+    values = {name: F.col(name) for name in ("department", "payer_id", "payer_type")}
+    values["has_bill"] = or_zero("billed_amount") > 0
+    return {name: F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in values.items()}

@@ -1,13 +1,14 @@
 """The tables behind the revenue dashboard: its tiles, its six pages and its drill-down filters."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medlattice.functions import display
-from medlattice.functions.arithmetic import ratio
+from medlattice.functions.arithmetic import cents, money_percent, money_sum, or_zero, percent, ratio
+from medlattice.functions.dates import REPORTING_PERIOD, Period
 from medlattice.operators.grouping import overlapping_totals
 from medlattice.revenue import measures, terms
 from medlattice.revenue.overview import revenue_kpis
@@ -41,6 +42,68 @@ def kpi_tiles(claims: DataFrame) -> DataFrame:
     return revenue_kpis(claims).select(F.inline(F.array(*rows)))
 
 
+def tile_changes(claims: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:
+    """The headline, denial and AR tiles over all claims, each with its ``delta`` if it has one, and both as text.
+
+    A delta compares the period's last quarter of service with the one before: in days or points, and for the count of
+    denials in percent. The two age tiles show their share of total AR instead, the oldest with a minus sign.
+    """
+    days, is_open = F.col("days_in_ar"), terms.is_open()
+    last_quarter = F.trunc(F.lit(period.last_day), "quarter")
+    per_quarter = claims.groupBy(F.trunc("service_date", "quarter").alias("quarter")).agg(
+        measures.claims(),
+        measures.denied(),
+        measures.billed(),
+        measures.paid(),
+        measures.denied_amount(),
+        F.count_if(terms.is_won_on_appeal()).alias("won"),
+        F.sum(days).alias("days"),
+        F.count(days).alias("claims_with_days"),
+        money_sum(terms.balance(), where=is_open).alias("receivable"),
+        money_sum(terms.balance(), where=is_open & (days > terms.STALE_AFTER_DAYS)).alias("stale"),
+        money_sum(terms.balance(), where=is_open & (days <= terms.AGE_EDGES[0])).alias("fresh"),
+    )
+
+    def totals(name: str, within: Column) -> Column:
+        sums = [or_zero(F.sum(F.when(within, F.col(n)))).cast(kind).alias(n) for n, kind in per_quarter.dtypes[1:]]
+        return F.struct(*sums).alias(name)
+
+    def tile(caption: str, value: Column, to_text: Callable, delta: Column | None = None, remark: str = "") -> Column:
+        delta = F.lit(delta).cast("double")
+        delta_unit = to_text if to_text is display.days_text else display.whole_percent_text
+        return F.struct(
+            F.lit(caption).alias("tile"),
+            value.cast("double").alias("tile_value"),
+            delta.alias("delta"),
+            to_text(value).alias("value_text"),
+            F.concat(display.change_text(delta, delta_unit), F.lit(remark)).alias("delta_text"),
+        )
+
+    def compared(caption: str, figure: Callable[[Column], Column], to_text: Callable) -> Column:
+        return tile(caption, figure(ever), to_text, figure(latest) - figure(before))
+
+    ever, latest, before = F.col("ever"), F.col("latest"), F.col("before")
+    denial_growth = percent(latest["denied"] - before["denied"], before["denied"])
+    stale_share, fresh_share = (money_percent(ever[age], ever["receivable"]) for age in ("stale", "fresh"))
+    tiles = F.array(
+        compared("Avg Days in AR", lambda t: ratio(t["days"], t["claims_with_days"]), display.days_text),
+        compared("Collection Rate", lambda t: money_percent(t["paid"], t["billed"]), display.whole_percent_text),
+        compared("Denial Rate", lambda t: percent(t["denied"], t["claims"]), display.whole_percent_text),
+        tile("Total Denied Claims", ever["denied"], display.count_text, denial_growth),
+        tile("Total Denied $", ever["denied_amount"], display.millions_text),
+        tile("Avg Denial Amount", ratio(cents(ever["denied_amount"]), ever["denied"] * 100), display.dollars_text),
+        compared("Successfully Appealed", lambda t: percent(t["won"], t["denied"]), display.whole_percent_text),
+        tile("Total AR", ever["receivable"], display.millions_text),
+        tile("120+ Days", ever["stale"], display.millions_text, 0 - stale_share, " Critical"),
+        tile("0-30 Days", ever["fresh"], display.millions_text, fresh_share, " Healthy"),
+    )
+    return per_quarter.agg(
+        totals("ever", F.lit(True)),
+        totals("latest", F.col("quarter") == last_quarter),
+        totals("before", F.col("quarter") == F.add_months(last_quarter, -3)),
+    ).select(F.inline(tiles))
+
+
 def dashboard_pages(claims: DataFrame) -> DataFrame:
     """The same figures for every ``item`` of every ``page``.
 

@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from medlattice.functions.arithmetic import money_sum, or_zero, percent
 from medlattice.functions.columns import is_true, names_where
 from medlattice.functions.dates import REPORTING_PERIOD, Period
-from medlattice.operators.grouping import with_group_facts
+from medlattice.operators.grouping import salted_left_join, with_group_facts
 from medlattice.revenue import measures, terms
 
 REQUIRED_COLUMNS = ("encounter_id", "department", "payer_id", "service_date", "status", "billed_amount")
 
+_BROADCAST_PAYERS = 1_000_000
+
 
 def ledger_rules(period: Period = REPORTING_PERIOD) -> dict[str, Column]:
     """Each rule's name and the condition under which a claim breaks it. A comparison with null finds nothing."""
@@ -38,7 +40,9 @@ def payer_rules() -> dict[str, Column]:
 def with_listed_payer(claims: DataFrame, payers: DataFrame) -> DataFrame:
     """Add ``is_listed`` and ``listed_type`` from the payer list; both are null for a payer that is not on it."""
     listed = payers.select("payer_id", F.lit(True).alias("is_listed"), F.col("payer_type").alias("listed_type"))
-    return claims.join(listed, "payer_id", "left")
+    if listed.count() <= _BROADCAST_PAYERS:
+        return claims.join(F.broadcast(listed), "payer_id", "left")
+    return salted_left_join(claims, listed, ["payer_id"], spread_by="claim_id")
 
 
 def failing_claims(claims: DataFrame, payers: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:

@@ -82,20 +82,23 @@ def benchmark_opportunity(
     collection_target: float = COLLECTION_BENCHMARK,
     denial_target: float = DENIAL_TARGET,
     denial_target_by_type: Mapping[str, float] = DENIAL_TARGET_BY_PAYER_TYPE,
+    by: str = "payer_type",
 ) -> DataFrame:
-    """Dollars to gain by reaching each target, per payer type and overall; 0 where a target is met.
+    """Dollars to gain by reaching each target, per value of ``by`` and overall; 0 where a target is met.
 
-    The total's gains come from its own sums, so a payer type that beats a target offsets one that misses it.
+    The total's gains come from its own sums, so a group that beats a target offsets one that misses it. The
+    payer types' own denial targets apply only to a report by payer type.
     """
-    detail = claims.groupBy("payer_type").agg(
+    detail = claims.groupBy(by).agg(
         measures.claims(), measures.denied(), measures.billed(), measures.allowed(), measures.paid()
     )
-    own_targets = [F.when(F.col("payer_type") == name, rate) for name, rate in denial_target_by_type.items()]
+    type_targets = denial_target_by_type if by == "payer_type" else {}
+    own_targets = [F.when(F.col(by) == name, rate) for name, rate in type_targets.items()]
     uncollected = (F.col("billed") * collection_target - F.col("paid") * 100).cast("double") / 100
     is_on_target = F.col("collection_rate") >= collection_target
     excess_points = F.greatest(F.col("denial_rate") - F.col("denial_target"), F.lit(0.0))
     return (
-        subtotals(detail, {"payer_type": ["payer_type"], "total": []})
+        subtotals(detail, {by: [by], "total": []})
         .withColumns(measures.rates_from_totals())
         .withColumn("denial_target", F.coalesce(*own_targets, F.lit(denial_target)))
         .withColumn("collection_gain", F.when(is_on_target, 0.0).otherwise(F.greatest(uncollected, F.lit(0.0))))

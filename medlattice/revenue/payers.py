@@ -49,24 +49,25 @@ def payer_scorecard(claims: DataFrame) -> DataFrame:
     )
 
 
-def collection_efficiency(claims: DataFrame, payers: DataFrame) -> DataFrame:
-    """Payers ranked by how little of the approved amount they pay: the first are due for renegotiation."""
-    totals = claims.groupBy("payer_id").agg(measures.billed(), measures.allowed(), measures.paid())
-    worst_first = [F.round("net_collection_rate", 6).asc_nulls_last(), F.asc_nulls_last("payer_id")]
-    return (
-        totals.join(payers, "payer_id", "left")
-        .select(
-            "payer_id",
-            "payer_name",
-            "billed",
-            "allowed",
-            "paid",
-            (F.col("allowed") - F.col("paid")).cast(MONEY).alias("recovery_gap"),
-            money_percent("allowed", "billed").alias("allowed_rate"),
-            money_percent("paid", "allowed").alias("net_collection_rate"),
-        )
-        .withColumn("rank_no", report_rank(*worst_first))
-    )
+def collection_efficiency(claims: DataFrame, payers: DataFrame, by: str = "payer_id") -> DataFrame:
+    """Payers, or the values of another claim column, ranked by how little of the approved amount gets paid.
+
+    The first payers are due for renegotiation. Only a report by payer has their names.
+    """
+    totals = claims.groupBy(by).agg(measures.billed(), measures.allowed(), measures.paid())
+    worst_first = [F.round("net_collection_rate", 6).asc_nulls_last(), F.asc_nulls_last(by)]
+    labels = [by]
+    if by == "payer_id":
+        totals, labels = totals.join(payers, by, "left"), [by, "payer_name"]
+    return totals.select(
+        *labels,
+        "billed",
+        "allowed",
+        "paid",
+        (F.col("allowed") - F.col("paid")).cast(MONEY).alias("recovery_gap"),
+        money_percent("allowed", "billed").alias("allowed_rate"),
+        money_percent("paid", "allowed").alias("net_collection_rate"),
+    ).withColumn("rank_no", report_rank(*worst_first))
 
 
 def contract_renegotiation_effect(claims: DataFrame, payers: DataFrame) -> DataFrame:

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medlattice.functions.columns import names_where
-from medlattice.operators.grouping import salted_left_join, with_group_facts
+from medlattice.operators.grouping import with_group_facts
+from medlattice.operators.intervals import count_covering_periods
 from medlattice.revenue import terms
-from medlattice.revenue.events import DECIDED, OPENED, is_kind
+from medlattice.revenue.events import OPENED, first_event, is_kind
 from medlattice.revenue.integrity import payer_rules, with_listed_payer
+from medlattice.sources.scratch import materialize
 
 FILING_LIMIT_DAYS = 365
 PAPERWORK = ("encounter_id", "patient_id", "department", "service_line", "service_date", "billed_amount")
@@ -17,17 +19,24 @@ CHECKLIST_DEPARTMENTS = ("ICU", "Surgery", "Emergency")
 CHECKLIST_PAYER_TYPES = ("Self-Pay", "Medicaid")
 
 
-def pre_submission_check(events: DataFrame, payers: DataFrame, filing_limit: int = FILING_LIMIT_DAYS) -> DataFrame:
+def pre_submission_check(
+    events: DataFrame,
+    payers: DataFrame,
+    authorizations: DataFrame,
+    coverage: DataFrame,
+    filing_limit: int = FILING_LIMIT_DAYS,
+) -> DataFrame:
     """One row per opened claim with the issues found, by kind, and the ``decision`` that follows.
 
     A claim with any issue is put on ``hold``. A clean one goes to ``review`` if its department or payer type is
     prone to denials, and is otherwise cleared for ``release``. Each claim is judged as it was first opened and
     only against events that happened before, so later events never change a verdict.
 
-    The feed records neither authorizations nor coverage. An earlier denial of the same patient by the same
-    payer on those grounds stands in for them.
+    On the day of service, the patient has to be enrolled with the claim's payer and have that payer's authorization
+    for the service line. A claim that lacks one of these details is neither covered nor authorized.
     """
-    claims = with_listed_payer(_with_earlier_denials(_with_first_billing(_openings(events)), events), payers)
+    openings = materialize(_with_first_billing(_openings(events)), "openings")
+    claims = with_listed_payer(_with_entitlements(openings, authorizations, coverage), payers)
     days_since_service = F.datediff("opened_at", "service_date")
     issues = {
         "paperwork_issues": {
@@ -39,11 +48,11 @@ def pre_submission_check(events: DataFrame, payers: DataFrame, filing_limit: int
             "past_filing_limit": days_since_service > filing_limit,
             "already_billed": F.col("claim_id") != F.col("first_claim_id"),
         },
-        "authorization_issues": {"earlier_authorization_denial": F.col("unauthorized_at") < F.col("opened_at")},
+        "authorization_issues": {"not_authorized": F.col("authorizations") == 0},
         "eligibility_issues": {
             "missing_payer": F.col("payer_id").isNull() | F.col("payer_type").isNull(),
             **payer_rules(),
-            "earlier_eligibility_denial": F.col("ineligible_at") < F.col("opened_at"),
+            "not_covered": F.col("enrolments") == 0,
         },
     }
     is_denial_prone = F.col("department").isin(*CHECKLIST_DEPARTMENTS) | F.col("payer_type").isin(
@@ -57,7 +66,7 @@ def pre_submission_check(events: DataFrame, payers: DataFrame, filing_limit: int
 
 def _openings(events: DataFrame) -> DataFrame:
     claim = F.struct(F.col("event_at").alias("opened_at"), "payer_id", "payer_type", *PAPERWORK)
-    first = F.min_by(claim, F.struct("event_at", "event_id")).alias("claim")
+    first = first_event(OPENED, claim).alias("claim")
     return events.where(is_kind(OPENED)).groupBy("claim_id").agg(first).select("claim_id", "claim.*")
 
 
@@ -69,13 +78,14 @@ def _with_first_billing(openings: DataFrame) -> DataFrame:
     return with_group_facts(openings, terms.SAME_SERVICE, facts, spread_by="claim_id", having=F.col("billings") > 1)
 
 
-def _with_earlier_denials(openings: DataFrame, events: DataFrame) -> DataFrame:
-    """Add when the claim's payer first denied its patient as unauthorized and as ineligible, if ever."""
-    reasons = {"unauthorized_at": "Missing Pre-Authorization", "ineligible_at": "Patient Eligibility"}
-    reason = F.col("denial_reason")
-    first_denials = (
-        events.where(is_kind(DECIDED) & terms.is_denied() & reason.isin(*reasons.values()))
-        .groupBy("patient_id", "payer_id")
-        .agg(*[F.min(F.when(reason == text, F.col("event_at"))).alias(name) for name, text in reasons.items()])
-    )
-    return salted_left_join(openings, first_denials, ["patient_id", "payer_id"], spread_by="claim_id")
+def _with_entitlements(openings: DataFrame, authorizations: DataFrame, coverage: DataFrame) -> DataFrame:
+    """Add how many ``authorizations`` and ``enrolments`` hold for each claim on its day of service."""
+    records = {
+        "authorizations": (authorizations, "valid_from", "valid_to", ["patient_id", "payer_id", "service_line"]),
+        "enrolments": (coverage, "covered_from", "covered_to", ["patient_id", "payer_id"]),
+    }
+    claims = openings.withColumn("day", F.col("service_date"))
+    for name, (table, first, last, keys) in records.items():
+        periods = table.withColumnsRenamed({first: "first_day", last: "last_day"})
+        claims = count_covering_periods(claims, periods, keys, "claim_id").withColumnRenamed("periods", name)
+    return claims

@@ -17,11 +17,14 @@ RECENT_MONTHS = 6
 TREND_METRICS = ("collection_rate", "denial_rate", "amount_collected", "avg_days_in_ar")
 
 
-def monthly_trends(claims: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:
-    """Volume, collections, underpayment, denials and days in AR per month of service."""
+def monthly_trends(claims: DataFrame, period: Period = REPORTING_PERIOD, by: Sequence[str] = ()) -> DataFrame:
+    """Volume, collections, underpayment, denials and days in AR per month of service, overall or per group.
+
+    Every group with a claim in the period has all its months.
+    """
     totals = [measures.claims(), measures.paid().alias("amount_collected"), measures.underpayment()]
     rates = [measures.collection_rate(), measures.denial_rate(), measures.avg_days_in_ar()]
-    return _monthly(claims, period, totals, rates)
+    return _monthly(claims, period, totals, rates, by)
 
 
 def recent_months_report(
@@ -120,16 +123,8 @@ def department_trends(claims: DataFrame, period: Period = REPORTING_PERIOD) -> D
     # Claims outside the period fall under a null month, so that their departments are still listed.
     month = F.when(period.contains("service_date"), terms.service_month()).alias("service_month")
     totals = [measures.claims(), measures.denied(), measures.billed(), measures.paid()]
-    monthly = claims.groupBy("department", month).agg(F.struct(*totals).alias("totals"))
-    dated = F.when(F.col("service_month").isNotNull(), F.struct("service_month", "totals"))
-    series = (
-        monthly.groupBy("department")
-        .agg(F.map_from_entries(F.collect_list(dated)).alias("by_month"))
-        .withColumn("service_month", F.explode(period.starts("month")))
-        .withColumn("totals", F.try_element_at("by_month", "service_month"))
-        .select("department", "service_month", "totals.*")
-        .withColumns(measures.rates_from_totals())
-    )
+    monthly = claims.groupBy("department", month).agg(*totals)
+    series = _every_month_per_group(monthly, ["department"], period).withColumns(measures.rates_from_totals())
     overall_rate = percent(report_total("denied", "service_month"), report_total("claims", "service_month"))
     previous_rate = F.lag("denial_rate").over(Window.partitionBy("department").orderBy("service_month"))
     return series.select(
@@ -166,10 +161,27 @@ def resolution_time_trend(claims: DataFrame, period: Period = REPORTING_PERIOD)
     )
 
 
-def _monthly(claims: DataFrame, period: Period, totals: Sequence[Column], rates: Sequence[Column]) -> DataFrame:
-    """Aggregates per month of service. In an empty month, ``totals`` are 0 and ``rates`` are null."""
-    monthly = claims.where(period.contains("service_date")).groupBy(terms.service_month()).agg(*totals, *rates)
-    return _on_calendar(monthly, period.starts("month"), zero_filled=len(totals))
+def _monthly(
+    claims: DataFrame, period: Period, totals: Sequence[Column], rates: Sequence[Column], by: Sequence[str] = ()
+) -> DataFrame:
+    """Aggregates per group and month of service. In an empty month, ``totals`` are 0 and ``rates`` are null."""
+    monthly = claims.where(period.contains("service_date")).groupBy(*by, terms.service_month()).agg(*totals, *rates)
+    if not by:
+        return _on_calendar(monthly, period.starts("month"), zero_filled=len(totals))
+    return _every_month_per_group(monthly, by, period).fillna(0, monthly.columns[len(by) + 1 :][: len(totals)])
+
+
+def _every_month_per_group(monthly: DataFrame, by: Sequence[str], period: Period) -> DataFrame:
+    """A row for each group and month of the period, with null figures where ``monthly`` has none."""
+    figures = F.struct(*monthly.columns[len(by) + 1 :])
+    dated = F.when(F.col("service_month").isNotNull(), F.struct("service_month", figures))
+    return (
+        monthly.groupBy(*by)
+        .agg(F.map_from_entries(F.collect_list(dated)).alias("by_month"))
+        .withColumn("service_month", F.explode(period.starts("month")))
+        .withColumn("figures", F.try_element_at("by_month", "service_month"))
+        .select(*by, "service_month", "figures.*")
+    )
 
 
 def _on_calendar(occupied: DataFrame, starts: Column, zero_filled: int) -> DataFrame:

@@ -86,6 +86,23 @@ ENCOUNTERS = {
 
 PAYERS = {"payer_id": "bigint", "payer_name": "string", "payer_type": "string", "renegotiated_on": "date"}
 
+AUTHORIZATIONS = {
+    "authorization_id": "bigint",
+    "patient_id": "bigint",
+    "payer_id": "bigint",
+    "service_line": "string",
+    "valid_from": "date",
+    "valid_to": "date",
+}
+
+COVERAGE = {
+    "coverage_id": "bigint",
+    "patient_id": "bigint",
+    "payer_id": "bigint",
+    "covered_from": "date",
+    "covered_to": "date",
+}
+
 TABLES = {
     "participants": PARTICIPANTS,
     "participant_forms": PARTICIPANT_FORMS,
@@ -98,6 +115,8 @@ TABLES = {
     "claim_exports": CLAIM_EXPORTS,
     "encounters": ENCOUNTERS,
     "payers": PAYERS,
+    "authorizations": AUTHORIZATIONS,
+    "coverage": COVERAGE,
 }
 
 

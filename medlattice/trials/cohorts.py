@@ -1,7 +1,7 @@
 """Participants with their outcomes, and their division into training and test sets."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,14 +36,17 @@ def with_phase(per_trial: DataFrame, trials: DataFrame) -> DataFrame:
     return per_trial.join(trials.select("trial_id", "trial_phase"), "trial_id", "left")
 
 
-def cohort_summary(cohort: DataFrame, trials: DataFrame) -> DataFrame:
-    """Participants, known outcomes and the dropout rate among those, per trial, per phase and overall."""
-    per_trial = cohort.groupBy("trial_id").agg(
+def cohort_summary(cohort: DataFrame, trials: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Participants, known outcomes and the dropout rate among those, per trial, per phase and overall.
+
+    Participant columns in ``by`` divide each of these grains further.
+    """
+    per_trial = cohort.groupBy("trial_id", *by).agg(
         F.count("*").alias("participants"),
         F.count("dropout").alias("labelled"),
         F.count_if(F.col("dropout") == 1).alias("dropouts"),
     )
-    grains = {"trial": ["trial_phase", "trial_id"], "phase": ["trial_phase"], "total": []}
+    grains = {"trial": ["trial_phase", "trial_id", *by], "phase": ["trial_phase", *by], "total": by}
     return subtotals(with_phase(per_trial, trials), grains).withColumn("dropout_rate", percent("dropouts", "labelled"))
 
 

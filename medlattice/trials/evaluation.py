@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from medlattice.functions.arithmetic import percent, ratio
 from medlattice.functions.columns import is_true
-from medlattice.functions.risk import confusion_counts, confusion_rates
+from medlattice.functions.risk import CONFUSION_COUNTS, confusion_counts, confusion_rates
 from medlattice.operators.grouping import add_up, report_running_total, report_total, spine, subtotals, union_all
 from medlattice.operators.ordering import number_rows, running_totals
 from medlattice.trials.cohorts import with_phase
@@ -28,13 +28,16 @@ def confusion_by_segment(scored: DataFrame, attributes: Sequence[str] = ("sex",
     return counts.select("grain", segment, *detail.columns[len(attributes) :], *confusion_rates())
 
 
-def validate_outcomes(scored: DataFrame, trials: DataFrame) -> DataFrame:
-    """Per trial phase, the predictions checked against outcomes, and how many participants still await one."""
-    per_trial = scored.groupBy("trial_id").agg(
+def validate_outcomes(scored: DataFrame, trials: DataFrame, by: Sequence[str] = ("trial_phase",)) -> DataFrame:
+    """Per group, the predictions checked against outcomes, and how many participants still await one.
+
+    ``by`` may name ``trial_phase`` and any participant column.
+    """
+    per_trial = scored.groupBy("trial_id", *[name for name in by if name not in ("trial_id", "trial_phase")]).agg(
         F.count("*").alias("participants"), F.count_if(F.isnull("dropout")).alias("awaiting"), *confusion_counts()
     )
-    per_phase = add_up(with_phase(per_trial, trials).drop("trial_id"), ["trial_phase"])
-    return per_phase.select("*", *confusion_rates("recall", "precision_rate", "accuracy"))
+    per_group = add_up(with_phase(per_trial, trials), by, ["participants", "awaiting", *CONFUSION_COUNTS])
+    return per_group.select("*", *confusion_rates("recall", "precision_rate", "accuracy"))
 
 
 def auc_metrics(scored: DataFrame, by: Sequence[str] = (), label: str = "dropout") -> DataFrame:

@@ -1,5 +1,7 @@
 """Planning for dropouts, and measuring the efforts to prevent them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,13 +13,14 @@ from medlattice.trials.cohorts import with_phase
 ARMS = ("intervention", "control")
 
 
-def dropout_forecast(scored: DataFrame, trials: DataFrame) -> DataFrame:
+def dropout_forecast(scored: DataFrame, trials: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each trial's risk mix and expected dropouts, and the extra recruits that keep its completers at today's size.
 
     Extra recruits drop out too, so the need is ``n / (1 - mean probability) - n`` rather than the dropouts.
+    Participant columns in ``by`` divide each trial further.
     """
     participants = F.count("*")
-    per_trial = scored.groupBy("trial_id").agg(
+    per_trial = scored.groupBy("trial_id", *by).agg(
         participants.alias("participants"),
         *[F.count_if(F.col("risk_bucket") == level).alias(f"{level.lower()}_risk") for level in (LOW, MODERATE, HIGH)],
         F.sum("probability").alias("expected_dropouts"),

@@ -12,7 +12,7 @@ import random
 from datetime import date, datetime, timedelta
 
 from medlattice.sources.inputs import INPUTS, VISIT1_INPUTS
-from medlattice.sources.schemas import CLAIMS
+from medlattice.sources.schemas import AUTHORIZATIONS, CLAIMS, COVERAGE
 from tests.support import add_files, claim, leaf, model_of, node_rows, outcome, split
 
 ODD_TEXT = ["", " ", "Ａ", "\U0001f600", "null", None]
@@ -52,6 +52,9 @@ def write_awkward_tables(data_dir) -> str:
     }
     for rows in tables.values():
         rng.shuffle(rows)
+    periods = _with_copies(rng, [_period(rng, number) for number in range(60)])
+    tables["authorizations"] = [dict(zip(AUTHORIZATIONS, period)) for period in periods]
+    tables["coverage"] = [dict(zip(COVERAGE, period[:3] + period[4:])) for period in periods[::4]]
     for part in range(2):
         add_files(data_dir, **{table: rows[part::2] for table, rows in tables.items()})
     return str(data_dir)
@@ -170,3 +173,7 @@ def _encounter(rng, number):
 def _payer(rng, number):
     payer_type = rng.choice(["Medicare", "Self-Pay"])
     return {"payer_id": number, "payer_name": "Same", "payer_type": payer_type, "renegotiated_on": DAYS[-number % 11]}
+
+
+def _period(rng, number):
+    return number, _skewed(rng, 5), _skewed(rng, 8), rng.choice(["Imaging", "", None]), *rng.choices(DAYS, k=2)

@@ -9,6 +9,8 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from medlattice.model.definition import DropoutModel
 from medlattice.model.ensemble import Node, TreeEnsemble
@@ -186,3 +188,18 @@ def roc_auc(pairs):
 
 def physical_plan(result) -> str:
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+
+
+def executed_plans(job) -> tuple[str, DataFrame]:
+    """The plans of all that a job writes or collects on its way and of the result that it returns, and that result."""
+    plans, write, collect = [], DataFrame.write.fget, DataFrame.collect
+
+    def noted(rows):
+        plans.append(physical_plan(rows))
+        return rows
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "write", property(lambda rows: write(noted(rows))))
+        patch.setattr(DataFrame, "collect", lambda rows: collect(noted(rows)))
+        result = noted(job())
+    return "\n".join(plans), result

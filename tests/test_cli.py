@@ -41,11 +41,10 @@ def run(spark, tmp_path):
         ("score --participants {participants} --model {model_nodes} --no-explain", "scores", 40),
         ("intake --forms {participant_forms}", "quarantine", 1),
         ("answer --forms {participant_forms} --model {model_nodes}", "results", 1),
-        ("register --participants {participants} --forms {participant_forms} --model {model_nodes}", "register", 41),
         ("retrain 2025-01-01 --participants {participants} --outcomes {trial_outcomes} --models {out}-m", "scores", 40),
         ("refresh --participants {participants} --outcomes {trial_outcomes} --model {model_nodes}", "model_nodes", 5),
         ("load-claims --lines {claim_exports}", "claims", 1),
-        ("merge-events --claims {claims} --events {claim_events}", "ledger", 3),
+        ("deploy-cutoff --participants {participants} --outcomes {trial_outcomes} --model {model_nodes}", "scores", 40),
         ("restate --claims {claims} --events {claim_events}", "monthly_report", 2),
         ("dashboard --claims {claims}", "denials", 1),
         ("stream ar-aging --data {data} --files-per-batch 1", "ar_aging", 2),
@@ -55,6 +54,29 @@ def test_a_command_publishes_its_table(run, line, table, rows):
     assert run(line + " --output {out}").read(table).count() == rows
 
 
+@pytest.mark.parametrize(
+    ("line", "table", "rows"),
+    [
+        ("register --participants {participants} --forms {participant_forms} --model {model_nodes}", "register", 41),
+        ("merge-events --claims {claims} --events {claim_events}", "ledger", 3),
+    ],
+)
+def test_compaction_folds_a_merged_batch_into_its_table(run, line, table, rows):
+    assert run(line + " --output {out}").read(table).count() == rows - 1
+    assert run(f"compact {table} --output {{out}}").read(table).count() == rows
+
+
+def test_a_stored_approval_model_scores_new_claims(run):
+    run("train-approval --claims {claims} --model {out}-model")
+    store = run("score-claims --events {claim_events} --model {out}-model --output {out}")
+    assert store.read("scores").first().probability == pytest.approx(0.5)
+
+
+def test_an_export_is_plain_folders(run, tmp_path):
+    run("export claims --data {data} --output {out}")
+    assert sorted(folder.name for folder in (tmp_path / "out").iterdir()) == ["csv", "json", "parquet"]
+
+
 def test_a_trained_model_can_be_used_for_scoring(run, capsys):
     run("train --participants {participants} --outcomes {trial_outcomes} --model {out}-model --learner forest")
     assert "recall" in capsys.readouterr().out

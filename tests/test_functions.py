@@ -66,6 +66,19 @@ def test_a_cutoff_belongs_to_the_higher_level(spark):
     assert evaluate(spark, risk.class_label, [0, 1, None], "int") == ["Completer (0)", "Dropout (1)", None]
 
 
+def test_an_unknown_probability_has_no_class_and_no_level(spark):
+    assert evaluate(spark, risk.threshold_classify, [np.nan]) == evaluate(spark, risk.risk_bucket, [np.nan]) == [None]
+
+
+def test_a_low_cutoff_leaves_low_risk_low(spark):
+    assert evaluate(spark, lambda p: risk.risk_bucket(p, cutoff=0.05), [0.1, 0.15]) == ["Low", "High"]
+
+
+def test_a_change_keeps_its_sign_and_rounds_halves_to_even(spark):
+    shown = evaluate(spark, lambda x: display.change_text(x, display.whole_percent_text), [2.5, -3.5, -0.2, 0, None])
+    assert shown == ["+2%", "-4%", "-0%", "+0%", None]
+
+
 def test_confusion_rates(spark):
     counts = spark.createDataFrame([(84, 25, 8, 183), (0, 0, 0, 0)], "tp int, fp int, fn int, tn int")
     some, none = counts.select(*risk.confusion_rates()).collect()

@@ -84,18 +84,26 @@ def test_new_claims_are_judged_only_on_what_was_known_when_they_were_opened(spar
 
     events = [
         on(1, 1),
-        on(2, 1, "decided", status="Denied", denial_reason="Patient Eligibility"),
-        on(3, 2, patient_id=1),
+        on(2, 1, "adjusted", patient_id=9),
+        on(3, 2, patient_id=1, service_line="Imaging"),
         on(4, 3, department="ICU"),
         on(5, 4, service_line=None, payer_type="Medicaid"),
         on(6, 4, "adjusted"),
     ]
-    checked = submission.pre_submission_check(frame(spark, "claim_events", events * 2), frame(spark, "payers", PAYERS))
+    served = date(2025, 7, 15)
+    periods = [(1, served, served), (3, date(2020, 1, 1), None), (3, served, date(2025, 1, 1)), (4, None, served)]
+    records = [
+        {"patient_id": patient, "payer_id": 1, "service_line": "Outpatient"}
+        | {"valid_from": first, "valid_to": last, "covered_from": first, "covered_to": last}
+        for patient, first, last in periods
+    ]
+    tables = {"claim_events": events * 2, "payers": PAYERS, "authorizations": records, "coverage": records}
+    checked = submission.pre_submission_check(*[frame(spark, *table) for table in tables.items()])
     assert {claim_id: row[-4:] for claim_id, row in keyed(checked, "claim_id").items()} == {
         1: ("", "", "", "release"),
-        2: ("already_billed", "", "earlier_eligibility_denial", "hold"),
+        2: ("already_billed", "not_authorized", "", "hold"),
         3: ("", "", "", "review"),
-        4: ("missing_field", "", "payer_type_mismatch", "hold"),
+        4: ("missing_field", "not_authorized", "not_covered,payer_type_mismatch", "hold"),
     }
 
 

@@ -3,16 +3,15 @@
 import pytest
 
 from medlattice.plans.catalog import all_queries, sql_definition
-from tests.support import assert_matches_definition, physical_plan
+from tests.support import assert_matches_definition, executed_plans
 
 DEFINED = {name: query for name, query in all_queries().items() if sql_definition(name)}
 
 
 @pytest.mark.parametrize("name", DEFINED)
 def test_on_sample_data(spark, sample_dir, name):
-    result = DEFINED[name](spark, sample_dir)
-    plan = physical_plan(result)
-    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if step in plan]
+    plans, result = executed_plans(lambda: DEFINED[name](spark, sample_dir))
+    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if step in plans]
     assert_matches_definition(result, name, sample_dir)
 
 

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from medlattice.jobs import training as jobs
 from medlattice.model.storage import load_model
 from medlattice.model.training import BoostedTrees, RandomForest, train_classifier
-from medlattice.plans.revenue.denial_reports import claim_approval_model
+from medlattice.operators.bounded import TooManyRowsError
+from medlattice.plans.revenue.denial_reports import claim_approval_model, new_claim_approval_scoring
 from medlattice.plans.trials import training as queries
 from medlattice.revenue import approval
 from medlattice.sources.inputs import INPUT_NAMES
 from medlattice.sources.store import Store
 from medlattice.sources.tables import fill_defaults, table_path
 from medlattice.trials import cohorts
-from medlattice.trials.features import MAX_CATEGORIES
 from tests.support import add_files, claim, connect, frame, keyed, outcome, participant, roc_auc, run_query
 
 TINY = BoostedTrees(tree_count=2, max_depth=2, min_leaf_rows=1)
@@ -126,12 +126,19 @@ def test_exported_trees_score_as_the_fitted_ones_even_on_thresholds_and_gaps(spa
     assert fit.export_error(people([25, 35, 3, None])) < 1e-12
 
 
-def test_any_number_of_one_off_spellings_leaves_training_unaffected(spark):
-    people = spark.range(2 * MAX_CATEGORIES + 4).selectExpr(
-        "if(id % 2 = 0, 'White', concat('typo ', id)) AS race", "cast(id % 2 AS int) AS dropout"
-    )
+def test_every_category_is_offered_however_rare_until_the_limit_fails_loudly(spark):
+    people = spark.range(600).selectExpr("if(id % 2 = 0, 'White', 'typo ' || id) AS race", "int(id % 2) AS dropout")
     model = train_classifier(fill_defaults(people), BoostedTrees(tree_count=1, max_depth=1)).model
-    assert model.features == ["race_White"]
+    assert model.features == ["race_White"] and "race_typo 7" in model.training["feature_names"]
+    with pytest.raises(TooManyRowsError):
+        train_classifier(fill_defaults(people), RandomForest(max_categories=300))
+
+
+def test_training_can_be_bounded_to_a_sample_with_the_same_class_mix(spark):
+    people = fill_defaults(cohort_of(spark, completers=900, dropouts=100).drop("age"))
+    model = train_classifier(people, RandomForest(tree_count=1, max_training_rows=50)).model
+    assert model.training["rows"] == 50
+    assert [node.leaf_value for node in model.trees.nodes()] == pytest.approx([0.1])
 
 
 def test_held_out_rows_shape_nothing_and_their_metrics_are_stored(spark, tmp_path):
@@ -218,6 +225,25 @@ def test_payer_ids_are_categories_and_odd_claims_get_a_probability(spark, strict
     model = approval.fit_approval_model(approval.label_claims(frame(spark, "claims", history)))
     odd = [claim(4, None, payer_id=None, department=None), claim(5, -5, payer_id=99), claim(6, 0), claim(7, 10**15)]
     new = frame(spark, "claims", [claim(n, payer_id=n) for n in (1, 2, 3)] + odd)
-    chances = keyed(new.select("claim_id", model.probability()), "claim_id", "probability")
+    chances = keyed(model.score(new), "claim_id", "probability")
     assert all(0 <= chance <= 1 for chance in chances.values())
     assert [payer for payer in (1, 2, 3) if chances[payer] < 0.5] == ([strict_payer] if strict_payer else [])
+
+
+def test_no_two_payers_share_a_weight(spark):
+    history = [claim(n, payer_id=5000 + n % 100, status="Denied" if n % 2 else "Paid") for n in range(4000)]
+    claims = approval.label_claims(frame(spark, "claims", history))
+    chances = dict(approval.fit_approval_model(claims).score(claims).select("payer_id", "probability").collect())
+    assert {payer for payer, chance in chances.items() if chance > 0.6} == set(range(5000, 5100, 2))
+
+
+def test_new_claims_are_ranked_and_calibrated_by_the_stored_approval_model(spark, sample_dir):
+    rows = keyed(run_query(new_claim_approval_scoring, spark, sample_dir), "claim_id").values()
+    expected = connect(sample_dir).sql("""
+        SELECT claim_id, min(event_at) FILTER (event_kind = 'opened') AS opened_at,
+            CASE first(status ORDER BY event_at, event_id) FILTER (event_kind = 'decided')
+                WHEN 'Paid' THEN 1 WHEN 'Denied' THEN 0 END
+        FROM claim_events GROUP BY claim_id HAVING opened_at IS NOT NULL""")
+    assert sorted((row.claim_id, row.opened_at, row.approved) for row in rows) == sorted(expected.fetchall())
+    chances, decisions = zip(*[(row.probability, row.approved) for row in rows if row.approved is not None])
+    assert roc_auc(zip(chances, decisions)) >= 0.58 and fmean(chances) == pytest.approx(fmean(decisions), abs=0.05)
