@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from medlattice.sources.scratch import materialize
+from medlattice.sources.scratch import materialize, scratch_scope
 
 
+@scratch_scope(keep_last=True)
 def connected_components(edges: DataFrame) -> DataFrame:
     """From edges between ``node`` and ``root``, each ``node`` with the smallest of its component as ``root``.
 

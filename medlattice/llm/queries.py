@@ -25,9 +25,9 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, how many words go with its repeated passages, a digest of the rest, and the spans."""
+    """For each document, how many words go with its repeated passages, and a digest of the rest."""
     cleaned = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"), "removed")
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from medlattice.llm.batches import slices
 from medlattice.llm.documents import whole_text
 from medlattice.llm.segments import SCAN, STEM_LENGTHS, STEM_MARK, Lexicon, lower_case_words
 from medlattice.llm.shingles import band_hashes
-from medlattice.sources.scratch import materialize
+from medlattice.sources.scratch import materialize, scratch_scope
 
 CUTOFF = 0.3
 
@@ -45,8 +45,8 @@ class Training:
 
     max_rows: int = 200_000
     max_terms: int = 50_000
-    prior: float = 1.0
-    min_log_odds: float = 1.0
+    prior: float = 0.25
+    min_log_odds: float = 2.5
     min_significance: float = 15.0
     neutral: float = -0.03
 
@@ -104,6 +104,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, cutoff: float = CUTOFF) ->
     return scanned.where(model.probability(F.col("scan")) < cutoff).select("row.*")
 
 
+@scratch_scope()
 def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) covers.
 

@@ -4,6 +4,11 @@ import random
 from collections import Counter
 
 import pyarrow as pa
+import pyarrow.parquet as pq
+
+from medlattice.llm.tables import TABLES
+from medlattice.sources.tables import table_path
+from tests.support import ARROW_TYPES
 
 # Names that the operators use for their own columns.
 CLASHING = ["key", "row", "rank", "digest", "winner", "place", "scan", "words", "node", "bands", "toxic", "a.b c"]
@@ -23,6 +28,15 @@ def corpus(spark, rows, partitions: int = 3):
     return spark.createDataFrame(pa.table({"doc_id": ids, "text": texts, **extras})).repartition(partitions)
 
 
+def write_tables(folder, **rows) -> str:
+    """A data folder from tuples of each table's first columns. The tables that are not named are empty."""
+    for table, columns in TABLES.items():
+        schema = pa.schema({name: ARROW_TYPES[kind] for name, kind in columns.items()})
+        records = [dict(zip(columns, row)) for row in rows.get(table, [])]
+        pq.write_table(pa.Table.from_pylist(records, schema), table_path(str(folder), table))
+    return str(folder)
+
+
 def assert_rows(result, expected):
     """The same rows, as often, in any order."""
     assert Counter(map(repr, map(tuple, result.collect()))) == Counter(map(repr, map(tuple, expected)))
