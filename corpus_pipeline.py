@@ -14,7 +14,7 @@ from medlattice.llm.near_duplicates import drop_near_duplicates
 from medlattice.llm.sentence_pieces import encode_pieces
 from medlattice.llm.tables import PIECE_MODEL, is_held_out, read_corpus_table, read_tokenizer
 from medlattice.llm.toxicity import drop_toxic, fit_toxicity
-from medlattice.sources.scratch import materialize
+from medlattice.sources.scratch import materialize, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,9 +52,14 @@ STAGES = [
 ]
 
 
+@scratch_scope(keep_last=True)
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
+    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again.
+
+    A stage's working tables are removed as soon as its result is written, and those results at the end.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        with scratch_scope(keep_last=True):
+            docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
