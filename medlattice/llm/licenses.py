@@ -59,12 +59,13 @@ def scan_licenses(
 ) -> DataFrame:
     """One row per document: ``doc_id``, the sorted names of its ``licenses``, and the ``matches`` behind them.
 
-    A match has ``license``, ``containment`` and the span ``start`` to ``end`` (exclusive) in ``plain_words``. Each
-    template is reported once, where it fits best, or first if places tie. Of look-alike templates that match the
-    same passage, only the closest count. A document without a match, such as a null or empty one, has empty lists.
+    A match has the span ``start`` to ``end`` (exclusive) in ``plain_words``, ``license``, ``containment`` and
+    ``margin``, the template's shingles that were found minus those that were not. Each template is reported once,
+    where it fits best, or first if places tie. Of look-alike templates that match the same passage, those with the
+    widest margin count. A document without a match, such as a null or empty one, has empty lists.
     """
     found = _verified_matches(docs, _shingled(docs.sparkSession, templates), search)
-    match = F.struct("start", "end", "license", "containment")
+    match = F.struct("start", "end", "license", "containment", "margin")
     best = F.max_by(match, F.struct("containment", -F.col("start"), "end"))
     by_template = found.groupBy("key", "template").agg(best.alias("match"))
     by_document = by_template.groupBy("key").agg(F.sort_array(F.collect_list("match")).alias("matches"))
@@ -106,6 +107,7 @@ def _verified_matches(docs: DataFrame, templates: DataFrame, search: LicenseSear
         .select("*", evaluated_once(F.array_intersect("region", "wording")).alias("shared"))
         .withColumn("containment", F.size("shared") / F.col("distinct_shingles"))
         .where(F.col("containment") >= search.containment)
+        .withColumn("margin", 2 * F.size("shared") - F.col("distinct_shingles"))
         .withColumn("start", F.col("begin") + F.array_position("region", F.element_at("shared", 1)) - 1)
         .withColumn("end", F.col("begin") + F.array_position("region", F.element_at("shared", -1)) + 1)
     )
@@ -156,10 +158,10 @@ def _with_band_hashes(rows: DataFrame, shingles: str, start: Column, count: int,
 
 
 def _closest(matches: Column) -> Column:
-    """Leave out each match of which a closer one covers more than half."""
+    """Leave out each match of which one with a wider margin covers more than half."""
 
     def beats(other: Column, match: Column) -> Column:
         overlap = F.least(other["end"], match["end"]) - F.greatest(other["start"], match["start"])
-        return (other["containment"] > match["containment"]) & (2 * overlap > match["end"] - match["start"])
+        return (other["margin"] > match["margin"]) & (2 * overlap > match["end"] - match["start"])
 
     return F.filter(matches, lambda match: ~F.exists(matches, lambda other: beats(other, match)))

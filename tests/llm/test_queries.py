@@ -52,7 +52,7 @@ def test_empty_tables_give_the_usual_columns_and_no_rows(spark, tmp_path, query)
     assert ddl(dict(result.dtypes)).startswith(FIRST_COLUMNS[query]) and result.collect() == []
 
 
-@pytest.mark.parametrize("query", filter(sql_definition_of, FIRST_COLUMNS))
+@pytest.mark.parametrize("query", list(filter(sql_definition_of, FIRST_COLUMNS)))
 def test_against_the_sql_definition(spark, sample_dir, query):
     connection = duckdb.connect().register("documents", pq.read_table(table_path(sample_dir, "documents")))
     assert_rows(query(spark, sample_dir), connection.sql(sql_definition_of(query)).fetchall())

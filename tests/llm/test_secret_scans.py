@@ -21,7 +21,7 @@ WRAPPERS = {
     ("base64",): lambda text: base64.encodebytes(text.encode()).decode().strip(),
     ("base64", "gzip"): lambda text: base64.urlsafe_b64encode(gzip.compress(text.encode(), mtime=0)).decode(),
     ("base64", "bzip2"): lambda text: base64.b64encode(bz2.compress(text.encode())).decode(),
-    ("base64", "xz"): lambda text: base64.b64encode(lzma.compress(text.encode(), preset=0)).decode(),
+    ("base64", "xz"): lambda text: base64.b64encode(lzma.compress(text.encode() + bytes(9999), preset=0)).decode(),
     ("url", "zlib"): lambda text: quote(zlib.compress(text.encode())),
 }
 
@@ -54,10 +54,9 @@ def test_any_nesting_is_unwrapped_and_mapped_into_the_encoded_part(depth):
         hidden = f"key {ACCESS_KEY} end"
         for layers in reversed(nesting):
             hidden = WRAPPERS[layers](hidden)
-        # A compressor may store short input as it is, in which case the key also shows one layer further out.
-        found = findings(f"é, {hidden} .")
-        assert all(3 <= start < end <= 3 + len(hidden) for _, start, end, _ in found)
-        assert ("access", [layer for layers in nesting for layer in layers]) in [(each[0], each[3]) for each in found]
+        ((_, start, end, found_under),) = [found for found in findings(f"é, {hidden} .") if found[0] == "access"]
+        assert 3 <= start < end <= 3 + len(hidden)
+        assert found_under == [layer for layers in nesting for layer in layers]
 
 
 def test_spans_are_those_of_the_encoded_secret_itself():
