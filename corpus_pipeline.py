@@ -6,6 +6,8 @@ null text counts as empty, so at most one null or empty document reaches the end
 remains; and an empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from medlattice.llm.decontamination import drop_contaminated
@@ -14,6 +16,7 @@ from medlattice.llm.near_duplicates import drop_near_duplicates
 from medlattice.llm.sentence_pieces import encode_pieces
 from medlattice.llm.tables import PIECE_MODEL, is_held_out, read_corpus_table, read_tokenizer
 from medlattice.llm.toxicity import drop_toxic, fit_toxicity
+from medlattice.session import build_session
 from medlattice.sources.scratch import materialize, scratch_scope
 
 
@@ -63,3 +66,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with scratch_scope(keep_last=True):
             docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn the documents of a data folder into training tokens.")
+    parser.add_argument("--data", required=True, metavar="PATH")
+    parser.add_argument("--output", required=True, metavar="PATH", help="a new Parquet folder")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
