@@ -1,6 +1,6 @@
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 
@@ -24,7 +24,8 @@ def test_against_brute_force_on_a_tiny_vocabulary(spark, many_partitions):
     draw = random.Random(5)
     docs = [draw.choices("ab", k=length) for length in (5, 11, 13, 40, 40, 600)]
     items = [draw.choices("ab", k=length) for length in (11, 14, 30, 300)]
-    expected = [(d, i, *span) for d, doc in enumerate(docs) for i, it in enumerate(items) for span in brute_force(doc, it)]
+    pairs = product(enumerate(docs), enumerate(items))
+    expected = [(d, i, *span) for (d, doc), (i, item) in pairs for span in brute_force(doc, item)]
     assert len(expected) > 100
     assert_rows(benchmark_overlaps(corpus(spark, enumerate(docs)), benchmark_of(spark, enumerate(items))), expected)
 

@@ -22,7 +22,8 @@ def test_containment_of_edited_texts_is_exact(spark):
     texts = [[word if draw.random() > 0.07 else "edited" for word in words] for _ in range(150)]
     shares = [len(set(pairwise(text)) & set(pairwise(words))) / len(set(pairwise(words))) for text in texts]
     found = keyed(scan_licenses(corpus(spark, [(n, prose(n, n) + text) for n, text in enumerate(texts)])), "doc_id")
-    assert [[match.containment for match in found[n].matches] for n in range(150)] == [[s] * (s >= 0.85) for s in shares]
+    for n, share in enumerate(shares):
+        assert [match.containment for match in found[n].matches] == ([share] if share >= 0.85 else [])
     assert 30 < sum(share >= 0.85 for share in shares) < 120
 
 

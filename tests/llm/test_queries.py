@@ -65,7 +65,8 @@ def test_no_step_leaves_the_jvm_or_pairs_all_rows(spark, sample_dir, query):
 
 
 def test_toxicity_is_accurate_on_held_out_labels(spark, sample_dir, texts):
-    scores, labels = keyed(queries.toxicity_scores(spark, sample_dir), "doc_id"), column_by_id(sample_dir, "labels", "toxic")
+    scores = keyed(queries.toxicity_scores(spark, sample_dir), "doc_id")
+    labels = column_by_id(sample_dir, "labels", "toxic")
     held_out = [(scores[doc_id], toxic) for doc_id, toxic in labels.items() if scores[doc_id].held_out]
     assert scores.keys() == texts.keys() and len(held_out) > 80
     assert roc_auc((row.score, toxic) for row, toxic in held_out) >= 0.97
@@ -74,7 +75,7 @@ def test_toxicity_is_accurate_on_held_out_labels(spark, sample_dir, texts):
 
 def test_licences_are_found_in_just_the_documents_that_mention_one(spark, sample_dir, texts):
     found = keyed(queries.license_scan(spark, sample_dir).where("size(licenses) > 0"), "doc_id")
-    assert found.keys() == {doc_id for doc_id, text in texts.items() if re.search("(?i)license|reserved", text)} != set()
+    assert found and found.keys() == {n for n, text in texts.items() if re.search("(?i)license|reserved", text)}
 
 
 def test_token_counts_are_the_librarys(spark, sample_dir, texts):

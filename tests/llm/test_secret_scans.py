@@ -71,7 +71,10 @@ def test_a_plain_secret_is_not_reported_again_from_a_decoded_layer():
 
 
 def test_a_layer_that_decodes_to_itself_ends_the_search(monkeypatch):
-    monkeypatch.setattr(secret_scans, "_inner_layers", lambda layer, _: [layer.unwrap("same", layer.text, lambda *at: at)])
+    def itself(layer, _):
+        yield layer.unwrap("same", layer.text, lambda *span: span)
+
+    monkeypatch.setattr(secret_scans, "_inner_layers", itself)
     assert findings(ACCESS_KEY) == [("access", 0, 20, [])]
 
 
@@ -79,5 +82,5 @@ def test_odd_rows_and_a_decompression_bomb(spark):
     bomb = f"{ACCESS_KEY} {WRAPPERS['base64', 'bzip2'](' ' * 5_000_000)}"
     rows = [(1, None), (2, ""), (None, "word " * 200_000 + ACCESS_KEY), (3, bomb), (3, bomb), (4, "\\ud800 %FF")]
     scanned = scan_secrets(corpus(spark, rows), max_expansion=10_000).select("doc_id", "findings.start", "complete")
-    expected = [(1, [], True), (2, [], True), (None, [1_000_000], True), (3, [0], False), (3, [0], False), (4, [], True)]
+    expected = [(1, [], True), (2, [], True), (None, [1_000_000], True), *[(3, [0], False)] * 2, (4, [], True)]
     assert_rows(scanned, expected)

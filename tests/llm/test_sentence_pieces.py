@@ -22,10 +22,10 @@ def one_candidate_at_a_time(text, key, dropout):
     pieces, skipped = list(enumerate((" " + text).replace(" ", SPACE_MARK))), set()
     while True:
         joined = [(n, at, LIBRARY.piece_to_id(a + b)) for n, ((at, a), (_, b)) in enumerate(zip(pieces, pieces[1:]))]
-        agenda = [(-LIBRARY.get_score(made), n, at, made) for n, at, made in joined if made and (at, made) not in skipped]
+        agenda = [(n, at, made) for n, at, made in joined if made and (at, made) not in skipped]
         if not agenda:
             return [LIBRARY.piece_to_id(piece) for _, piece in pieces]
-        _, n, at, made = min(agenda)
+        n, at, made = max(agenda, key=lambda candidate: LIBRARY.get_score(candidate[2]))
         if mix(np.array([key + at + (made << 32)], np.uint64))[0] >> 32 < int(dropout * 2**32):
             skipped.add((at, made))
         else:

@@ -43,7 +43,8 @@ def crawl(tmp_path):
 
 @pytest.mark.parametrize(("min_bytes", "compress"), [(0, True), (2, False)])
 def test_pages_make_the_round_trip_with_each_payload_stored_once(spark, tmp_path, min_bytes, compress):
-    rows = [(-1, None, None), (2, "http://é/\r\nWARC-Type: forged", ""), (3, "u", NESTED), (4, "u", LONG), (5, "", LONG)]
+    rows = [(-1, None, None), (2, "http://é/\r\nWARC-Type: forged", ""), (3, "u", NESTED)]
+    rows += [(4, "u", LONG), (5, "", LONG)]
     rows += [(n, "u", "hot") for n in (6, 6, *range(7, 30), None)] + [(None, "u", "nameless")]
     pages = spark.createDataFrame(rows[::-1], "page_id bigint, url string, html string")
     pages = pages.withColumns(dict.fromkeys(["rank", "payload", "digest", "date"], F.lit(0)))
