@@ -178,7 +178,8 @@ def data_dir(tmp_path_factory):
 @pytest.mark.parametrize("name", EXPECTED)
 def test_query(spark, data_dir, name):
     rows = all_queries()[name](spark, data_dir).collect()
-    assert_same_rows([[int(v) if isinstance(v, Decimal) and v % 1 == 0 else v for v in r] for r in rows], EXPECTED[name])
+    in_whole_dollars = [[int(v) if isinstance(v, Decimal) and v % 1 == 0 else v for v in row] for row in rows]
+    assert_same_rows(in_whole_dollars, EXPECTED[name])
 
 
 def test_months_are_immature_for_ninety_days(spark, data_dir):
