@@ -1,4 +1,4 @@
-"""Finding credentials in texts, also under nested layers of URL, Unicode, base64 and compressed encodings.
+"""Finding credentials in texts, also under nested layers of URL, Unicode, HTML, base64 and compressed encodings.
 
 Each text starts a worklist. A layer taken from it is scanned, and whatever can be decoded in it is added as further
 layers, until nothing new appears. A layer knows how its positions map to its parent's, so a secret at any depth is
@@ -45,6 +45,7 @@ RULES = (
 _ESCAPES = {
     "url": re.compile(r"%([0-9A-Fa-f]{2})"),
     "unicode": re.compile(r"\\(?:x([0-9A-Fa-f]{2})|u([0-9A-Fa-f]{4})|u\{([0-9A-Fa-f]{1,5})\}|U000([0-9A-Fa-f]{5}))"),
+    "html": re.compile(r"&#(?:[xX]([0-9A-Fa-f]{1,5})|(?P<decimal>[0-9]{1,6}));"),
 }
 # One run of either base64 alphabet, or the full lines of a wrapped block and the rest that follows them.
 _BASE64 = re.compile(r"(?<![\w+/-])(?=[\w+/-]{16})(?:[\w+/-]{60,76}\r?\n)*[\w+/-]+", re.ASCII)
@@ -141,7 +142,7 @@ def _unescaped(layer: Layer, encoding: str, pattern: re.Pattern) -> Layer:
     def resolve(escape: re.Match) -> str:
         savings.append(savings[-1] + len(escape[0]) - 1)
         ends.append(escape.end() - savings[-1])
-        return chr(int(escape[escape.lastindex], 16))
+        return chr(int(escape[escape.lastindex], 10 if escape.lastgroup == "decimal" else 16))
 
     def way_back(start: int, end: int) -> Span:
         return start + savings[bisect_right(ends, start) - 1], end + savings[bisect_right(ends, end) - 1]

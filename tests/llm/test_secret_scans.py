@@ -18,6 +18,7 @@ ACCESS_KEY = "AKIA" + "MADEUP00" * 2
 WRAPPERS = {
     ("url",): lambda text: "".join(f"%{byte:02X}" for byte in text.encode()),
     ("unicode",): lambda text: "".join(f"\\u{ord(character):04X}" for character in text),
+    ("html",): lambda text: "".join(f"&#{ord(c)};" if c.isupper() else f"&#x{ord(c):X};" for c in text),
     ("base64",): lambda text: base64.encodebytes(text.encode()).decode().strip(),
     ("base64", "gzip"): lambda text: base64.urlsafe_b64encode(gzip.compress(text.encode(), mtime=0)).decode(),
     ("base64", "bzip2"): lambda text: base64.b64encode(bz2.compress(text.encode())).decode(),
