@@ -164,7 +164,7 @@ class _Agendas:
             self._with_heap(cuts[run : run + 1], cuts[run + 1 : run + 2])
 
     def _in_step(self, starts: np.ndarray, ends: np.ndarray, width: int) -> None:
-        """Short runs: each round, every run looks through its few candidates and handles the best."""
+        """Short runs: in each pass, every run looks through its few candidates and handles the best."""
         places = np.minimum(starts[:, None] + np.arange(width), ends[:, None] - 1)
         while len(starts):
             best = starts + self.ranks[places].argmin(axis=1)
