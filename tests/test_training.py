@@ -136,9 +136,10 @@ def test_every_category_is_offered_however_rare_until_the_limit_fails_loudly(spa
 
 def test_training_can_be_bounded_to_a_sample_with_the_same_class_mix(spark):
     people = fill_defaults(cohort_of(spark, completers=900, dropouts=100).drop("age"))
-    model = train_classifier(people, RandomForest(tree_count=1, max_training_rows=50)).model
+    model = train_classifier(people, BoostedTrees(tree_count=1, max_training_rows=50)).model
     assert model.training["rows"] == 50
-    assert [node.leaf_value for node in model.trees.nodes()] == pytest.approx([0.1])
+    # The only leaf holds twice the mean of the labels, counted as -1 and +1.
+    assert [node.leaf_value for node in model.trees.nodes()] == pytest.approx([2 * (5 - 45) / 50])
 
 
 def test_held_out_rows_shape_nothing_and_their_metrics_are_stored(spark, tmp_path):
