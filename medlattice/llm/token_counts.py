@@ -13,31 +13,32 @@ import json
 import re
 import unicodedata
 from array import array
-from collections.abc import Callable, Hashable, Iterator, Sequence
-from contextlib import closing
-from functools import partial
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import accumulate
-from operator import sub
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from tokenizers import Tokenizer, normalizers
 
+from medlattice.llm.batches import slices
 from medlattice.llm.documents import whole_text
 
-_REMEMBERED = 340_000
+_SLICE_BYTES = 20_000_000
+_REMEMBERED_SEAMS = 500_000
 _NORMALIZERS = [
     {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
 _PIECE_PATTERN = {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
-# Latin letters and then punctuation: the commonest kind of word, whose two pieces are known without the library.
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!#-&(-/:;?]*)")
+# Latin or Cyrillic letters and then punctuation: the commonest word, whose two pieces are known without the library.
+_PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿА-я]*)(?P<marks>[!#-&(-/:;?]*)$"
+# Stands for the step of a byte that does not end a character.
+_NO_STEP = b"\x80"
 _CUT = pa.struct({"budget": pa.int64(), "n_chars": pa.int64(), "n_tokens": pa.int64()})
 
 
@@ -62,9 +63,10 @@ def count_tokens(docs: DataFrame, tokenizer: bytes, budgets: Sequence[int] = (),
 
     @F.arrow_udf(from_arrow_type(result))
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        with closing(PrefixCounter(definition.value)) as counter:
-            for texts in batches:
-                yield pa.array([answers(counter.counts(text.as_py())) for text in texts], result)
+        counter = PrefixCounter(definition.value)
+        for texts in batches:
+            for rows in slices(pc.binary_length(texts), _SLICE_BYTES):
+                yield pa.array(list(map(answers, counter.counts(texts[rows]))), result)
 
     size = F.octet_length(whole_text()).cast("bigint")
     counted = docs.select("doc_id", size.alias("n_bytes"), count(whole_text()).alias("counted"))
@@ -79,26 +81,11 @@ def _require_supported(definition: dict) -> None:
         raise ValueError("Only lower-casing BPE tokenizers with word ends, which drop white space, are supported")
 
 
-class _Memo(dict):
-    """The results of a function by argument. It starts afresh when it is full."""
-
-    __slots__ = ("function",)
-
-    def __init__(self, function: Callable):
-        self.function = function
-
-    def __missing__(self, argument: Hashable):
-        if len(self) >= _REMEMBERED:
-            self.clear()
-        result = self[argument] = self.function(argument)
-        return result
-
-
 class PrefixCounter:
-    """The table of prefix counts for one tokenizer.
+    """The tables of prefix counts for one tokenizer.
 
     Inside, a table is kept as steps: a signed byte per character that says how much the count changes with it. Words
-    do not affect each other, so a text's steps are those of its words, which are remembered.
+    do not affect each other, so a text's steps are those of its words, and each distinct word is solved once.
     """
 
     def __init__(self, definition: bytes):
@@ -107,37 +94,44 @@ class PrefixCounter:
         pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in parsed["model"]["merges"]]
         self._ranks = {(vocabulary[left], vocabulary[right]): rank for rank, (left, right) in enumerate(pairs)}
         self._births = {vocabulary["".join(pairs[rank])]: (rank, *parts) for parts, rank in self._ranks.items()}
+        self._seams: dict[tuple[int | None, int], bool] = {}
 
-        self._tokens = ahocorasick.Automaton()
         as_bytes = _byte_alphabet()
         specials = [token["content"] for token in parsed["added_tokens"]]
-        for name in {name.removesuffix(word_end) for name in vocabulary}.difference(specials):
-            ids = vocabulary.get(name), vocabulary.get(name + word_end)
-            fits = [None if token is None else _Memo(partial(self._can_follow, token)) for token in ids]
-            self._tokens.add_word(name.translate(as_bytes), (len(name), ids[0], *fits))
-        self._tokens.make_automaton()
-
-        library = Tokenizer.from_buffer(definition)
-        self._split = library.pre_tokenizer.pre_tokenize_str
+        tokens = {
+            name.translate(as_bytes).encode("latin-1"): (vocabulary.get(name), vocabulary.get(name + word_end))
+            for name in {name.removesuffix(word_end) for name in vocabulary}.difference(specials)
+        }
+        # Each spelling that a token begins with, and its ids inside a piece and at the end of one, if it has them.
+        self._spellings = {token[:end]: (None, None) for token in tokens for end in range(1, len(token))} | tokens
         self._specials = re.compile(f"({'|'.join(map(re.escape, specials)) or '(?!)'})")
-        self._normal_forms = _Memo(library.normalizer.normalize_str)
-        self._words, self._pieces = _Memo(self._word_steps), _Memo(self._piece_steps)
-
-    def counts(self, text: str) -> np.ndarray:
-        """The number of tokens in the first 0, 1, 2, ... characters of the composed text."""
-        if not unicodedata.is_normalized("NFC", text):
-            text = "".join(map(normalizers.NFC().normalize_str, self._specials.split(text)))
-        steps = b"\0".join(map(self._words.__getitem__, (" " + text).replace("\n", " ").split(" ")))
-        return np.frombuffer(steps, np.int8).cumsum(dtype=np.int32)
-
-    def close(self) -> None:
-        """Free the memory now; a worker goes on to other tasks long before it collects its garbage."""
-        for table in (self._words, self._pieces, self._tokens, self._ranks, self._births):
-            table.clear()
-
-    def _word_steps(self, word: str) -> bytes:
-        if plain := _PLAIN_WORD.fullmatch(word):
-            return self._pieces[plain[1].lower()] + self._pieces[plain[2]]
+        self._rules = Tokenizer.from_str(json.dumps(parsed | {"model": {"type": "BPE", "vocab": {}, "merges": []}}))
+
+    def counts(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """For each text, the number of tokens in the first 0, 1, 2, ... characters of its composed form."""
+        spaced = pa.array((" " + self._composed(text.as_py()).replace("\n", " ") for text in texts), pa.string())
+        words = pc.split_pattern(spaced, " ")
+        coded = words.values.dictionary_encode()
+        per_word = pa.ListArray.from_arrays(words.offsets, self._word_steps(coded.dictionary).take(coded.indices))
+        for steps in pc.binary_join(per_word, b"\0"):
+            yield np.frombuffer(steps.as_buffer(), np.int8).cumsum(dtype=np.int32)
+
+    def _composed(self, text: str) -> str:
+        if unicodedata.is_normalized("NFC", text):
+            return text
+        return "".join(map(normalizers.NFC().normalize_str, self._specials.split(text)))
+
+    def _word_steps(self, words: pa.Array) -> pa.Array:
+        letters, marks = pc.extract_regex(words, _PLAIN_WORD).flatten()
+        pieces = pa.concat_arrays([pc.utf8_lower(letters), marks]).cast(pa.binary()).dictionary_encode()
+        order = pc.sort_indices(pieces.dictionary)
+        solved = pa.array(self._piece_steps(pieces.dictionary.take(order).to_numpy(False)), pa.binary())
+        steps = solved.take(np.argsort(order)).take(pieces.indices)
+        plain = pc.binary_join_element_wise(steps[: len(words)], steps[len(words) :], b"")
+        others = map(self._steps_with_specials, words.filter(plain.is_null()).to_pylist())
+        return pc.replace_with_mask(plain, plain.is_null(), pa.array(others, pa.binary()))
+
+    def _steps_with_specials(self, word: str) -> bytes:
         *parts, rest = self._specials.split(word)
         steps = []
         for before, special in zip(parts[::2], parts[1::2]):
@@ -147,37 +141,64 @@ class PrefixCounter:
         return array("b", steps + self._ordinary_steps(rest)).tobytes()
 
     def _ordinary_steps(self, word: str) -> list[int]:
-        forms = [self._normal_forms[character] for character in word]
+        forms = word.lower() if word.isascii() else list(map(self._rules.normalizer.normalize_str, word))
         normal = "".join(forms)
-        steps = array("b", bytes(len(normal)))
-        for _, (start, end) in self._split(normal):
-            steps[start:end] = array("b", self._pieces[normal[start:end]])
+        spans = [span for _, span in self._rules.pre_tokenizer.pre_tokenize_str(normal)]
+        steps = [0] * len(normal)
+        for (start, end), own in zip(spans, self._piece_steps(normal[start:end].encode() for start, end in spans)):
+            steps[start:end] = array("b", own)
             if end - start == 3 and normal[start] == "'" and normal[start + 1].isalpha():
                 # Half a contraction, such as 'r of 're, is two pieces of one token each.
-                steps[start + 1 : end] = array("b", [1, sum(steps[start:end]) - 2])
-        ends = list(accumulate(map(len, forms)))
-        return [sum(steps[end - len(form) : end]) for form, end in zip(forms, ends)]
-
-    def _piece_steps(self, piece: str) -> bytes:
-        """The dynamic programme. Each prefix is solved twice: as the start of a longer piece, and as a whole one."""
-        data = piece.encode().decode("latin-1")
-        last_token = [None] * (len(data) + 1)
-        as_start, as_whole = [0] * (len(data) + 1), [0] * (len(data) + 1)
-        for end, (size, token, fits_after, ends_after) in self._tokens.iter(data):
-            end += 1
-            if not as_start[end] and fits_after is not None and fits_after[last_token[end - size]]:
-                last_token[end], as_start[end] = token, as_start[end - size] + 1
-            if not as_whole[end] and ends_after is not None and ends_after[last_token[end - size]]:
-                as_whole[end] = as_start[end - size] + 1
-        if len(data) > len(piece):
-            as_whole = [count for count, byte in zip(as_whole, data + " ") if not "\x80" <= byte < "\xc0"]
-        return array("b", list(map(sub, as_whole[1:], as_whole))).tobytes()
-
-    def _can_follow(self, right: int, left: int | None) -> bool:
-        """Whether BPE leaves these two tokens as they are. Any token can begin a piece.
-
-        Their merges are undone, latest first. At no time may the two parts at the seam have had a merge of their
-        own that was due sooner; among equal merges the leftmost is due first.
+                steps[start + 1 : end] = 1, sum(steps[start:end]) - 2
+        if len(normal) == len(word):
+            return steps
+        return [sum(steps[end - len(form) : end]) for form, end in zip(forms, accumulate(map(len, forms)))]
+
+    def _piece_steps(self, pieces: Iterable[bytes]) -> Iterator[bytes]:
+        """The dynamic programme. Each prefix is solved twice: as the start of a longer piece, and as a whole one.
+
+        What a piece shares with the one before it is not solved again, so sorted pieces take the least work.
+        ``reach`` is how far back a token that ends at a position can begin, which never decreases.
+        """
+        spellings, can_follow = self._spellings, self._can_follow
+        solved, last_token, as_start, as_whole, steps, reach = b"", [None], [0], [0], bytearray(_NO_STEP), [0]
+        for piece in pieces:
+            while not piece.startswith(solved):
+                solved = solved[:-1]
+            kept = len(solved) + 1
+            del last_token[kept:], as_start[kept:], as_whole[kept:], steps[kept:], reach[kept:]
+            for end in range(kept, len(piece) + 1):
+                if b"\x80" <= piece[end : end + 1] < b"\xc0":
+                    as_whole.append(as_whole[-1])
+                    steps += _NO_STEP
+                start = reach[-1]
+                while piece[start:end] not in spellings:
+                    start += 1
+                reach.append(start)
+                while len(as_start) == end or len(as_whole) == end:
+                    inner, final = spellings.get(piece[start:end], (None, None))
+                    if len(as_start) == end and inner is not None and can_follow(last_token[start], inner):
+                        last_token.append(inner)
+                        as_start.append(as_start[start] + 1)
+                    if len(as_whole) == end and final is not None and can_follow(last_token[start], final):
+                        as_whole.append(as_start[start] + 1)
+                        steps.append((as_whole[-1] - as_whole[-2]) % 256)
+                    start += 1
+            solved = piece
+            yield bytes(steps).replace(_NO_STEP, b"")
+
+    def _can_follow(self, left: int | None, right: int) -> bool:
+        """Whether BPE leaves these two tokens as they are. Any token can begin a piece."""
+        if (known := self._seams.get((left, right))) is None:
+            if len(self._seams) >= _REMEMBERED_SEAMS:
+                self._seams.clear()
+            known = self._seams[left, right] = not self._merges_across(left, right)
+        return known
+
+    def _merges_across(self, left: int | None, right: int) -> bool:
+        """Undo the merges that made both tokens, latest first, and see whether one across the seam was ever due sooner.
+
+        Among equal merges the leftmost is due first.
         """
         deadline = len(self._ranks)
         while self._ranks.get((left, right), deadline) >= deadline:
@@ -188,8 +209,8 @@ class PrefixCounter:
             elif right_rank >= 0:
                 deadline, right = right_rank + 1, right_start
             else:
-                return True
-        return False
+                return False
+        return True
 
 
 def _byte_alphabet() -> dict[int, int]:

@@ -1,3 +1,4 @@
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,7 +12,7 @@ DEFINITION = read_tokenizer(WORD_TOKENIZER)
 LIBRARY = Tokenizer.from_buffer(DEFINITION)
 COUNTER = PrefixCounter(DEFINITION)
 PARTS = ["<|endoftext|>", "<|startoftext|>", "<|", "'re", "'ll", "'s", "tion", "aaa", "...", "́", "̸", "ᅡ"]
-PARTS += list("'reThE .,!-7\n\t \x1c\x85\x00İΣßé×中ᄀ😀")
+PARTS += list("'reThE .,!-7\n\t \x1c\x85\x00İΣЯßé×中ᄀ😀")
 TEXTS = st.lists(st.sampled_from(PARTS) | st.characters(codec="utf-8"), max_size=20).map("".join)
 
 
@@ -22,19 +23,21 @@ def library_count(text):
 @given(TEXTS)
 @settings(max_examples=1500, deadline=None)
 def test_every_prefix_counts_as_the_library_encodes_it(text):
-    assert COUNTER.counts(text)[-1] == library_count(text)
     composed = normalizers.NFC().normalize_str(text)
-    assert COUNTER.counts(composed).tolist() == [library_count(composed[:end]) for end in range(len(composed) + 1)]
+    counts, composed_counts = COUNTER.counts(pa.array([text, composed]))
+    assert counts[-1] == library_count(text)
+    assert composed_counts.tolist() == [library_count(composed[:end]) for end in range(len(composed) + 1)]
 
 
 def test_every_word_of_the_vocabulary_alone_and_glued_to_the_next():
     words = sorted(token.removesuffix("</w>") for token in LIBRARY.get_vocab() if token.isascii())
     words += [left + right for left, right in zip(words[::3], words[::-3])]
-    assert [COUNTER.counts(word)[-1] for word in words] == list(map(library_count, words))
+    assert [counts[-1] for counts in COUNTER.counts(pa.array(words))] == list(map(library_count, words))
 
 
 def test_odd_rows(spark):
-    rows = [(1, None), (2, ""), (None, " \n"), (3, "né"), (3, "né"), (4, " ".join(prose(1, 50_000))), (5, "ab" * 40_000)]
+    rows = [(1, None), (2, ""), (None, " \n"), (3, "né"), (3, "né"), (4, " ".join(prose(1, 50_000)))]
+    rows += [(5, "ab" * 40_000)]
     expected = [(doc_id, len((text or "").encode()), library_count(text or ""), []) for doc_id, text in rows]
     assert_rows(count_tokens(corpus(spark, rows), DEFINITION), expected)
 
