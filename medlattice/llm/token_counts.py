@@ -29,6 +29,7 @@ from medlattice.llm.documents import whole_text
 
 _SLICE_BYTES = 20_000_000
 _REMEMBERED_SEAMS = 500_000
+_LONGEST_SHARED = 64
 _NORMALIZERS = [
     {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
@@ -184,7 +185,7 @@ class PrefixCounter:
                         as_whole.append(as_start[start] + 1)
                         steps.append((as_whole[-1] - as_whole[-2]) % 256)
                     start += 1
-            solved = piece
+            solved = piece[:_LONGEST_SHARED]
             yield bytes(steps).replace(_NO_STEP, b"")
 
     def _can_follow(self, left: int | None, right: int) -> bool:

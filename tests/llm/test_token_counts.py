@@ -37,7 +37,7 @@ def test_every_word_of_the_vocabulary_alone_and_glued_to_the_next():
 
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (None, " \n"), (3, "né"), (3, "né"), (4, " ".join(prose(1, 50_000)))]
-    rows += [(5, "ab" * 40_000)]
+    rows += [(5, "ab" * 300_000)]
     expected = [(doc_id, len((text or "").encode()), library_count(text or ""), []) for doc_id, text in rows]
     assert_rows(count_tokens(corpus(spark, rows), DEFINITION), expected)
 
