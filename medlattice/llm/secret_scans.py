@@ -83,7 +83,7 @@ class Layer(NamedTuple):
         return start, end
 
 
-def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, max_expansion: int = 1 << 26) -> DataFrame:
+def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, max_expansion: int = 1 << 24) -> DataFrame:
     """One row per document: ``doc_id``, its ``findings``, and whether the scan was ``complete``.
 
     A finding has a ``kind``, the span ``start`` to ``end`` of the whole match (code points, end exclusive) and the
