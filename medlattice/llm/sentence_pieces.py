@@ -106,15 +106,21 @@ class PieceModel:
         merges = {ids[left] * self.size + ids[right]: i for left, right, i in halves if left in ids and right in ids}
         scores = np.array([library.get_score(i) for i in merges.values()])
         self._pairs = pd.Index(list(merges))
+        ranks = np.unique(-scores, return_inverse=True)[1]
+        self._merge_of = dict(zip(merges, zip(ranks.tolist(), merges.values())))
         # A pair without a merge is looked up as -1, which is the entry added at the end.
         self._merged = np.append(list(merges.values()), _MERGED_AWAY).astype(np.int32)
-        self._ranks = np.append(np.unique(-scores, return_inverse=True)[1], _NO_MERGE).astype(np.int32)
+        self._ranks = np.append(ranks, _NO_MERGE).astype(np.int32)
+        self.piece_keys = _odd_hashes(np.arange(self.size, dtype=np.uint64))
 
     def merges(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For pairs of pieces, the rank of their merge, best first, and the piece that it makes."""
         found = self._pairs.get_indexer(left.astype(np.int64) * self.size + right)
         return self._ranks[found], self._merged[found]
 
+    def merge(self, left: int, right: int) -> tuple[int, int] | None:
+        return self._merge_of.get(left * self.size + right)
+
     def encode(self, texts: pa.Array, keys: np.ndarray | None = None, dropout: float = 0.0) -> pa.ListArray:
         spaced = [text and " " + text for text in texts.to_pylist()]
         lengths = np.array([len(text) for text in spaced])
@@ -126,7 +132,7 @@ class PieceModel:
         is_cut[1:-1] = self._neighbours.get_indexer(symbols[:-1].astype(np.int64) * self.size + symbols[1:]) < 0
         is_cut[offsets] = True
         keys = np.zeros(len(texts), np.uint64) if keys is None else keys
-        place_keys = ranges(keys.view(np.int64), lengths).view(np.uint64)
+        place_keys = _odd_hashes(ranges(keys.view(np.int64), lengths).view(np.uint64))
         _Agendas(self, symbols, place_keys, dropout).work_off(np.flatnonzero(is_cut))
 
         unknown = np.flatnonzero(symbols == self.unknown)
@@ -145,7 +151,10 @@ class PieceModel:
 
 
 class _Agendas:
-    """Merges ``symbols`` in place. A piece stands at its first character, and a candidate at its left piece."""
+    """Merges ``symbols`` in place. A piece stands at its first character, and a candidate at its left piece.
+
+    A candidate's lot is the product of its place's key and its piece's key, modulo 2^32. Low lots are skipped.
+    """
 
     def __init__(self, model: PieceModel, symbols: np.ndarray, keys: np.ndarray, dropout: float):
         self.model, self.symbols, self.keys = model, symbols, keys
@@ -161,7 +170,7 @@ class _Agendas:
             alike = (narrower < sizes) & (sizes <= width)
             self._in_step(starts[alike], starts[alike] + sizes[alike], width)
         for run in np.flatnonzero(sizes > _RUN_WIDTHS[-1]):
-            self._with_heap(cuts[run : run + 1], cuts[run + 1 : run + 2])
+            self._with_heap(slice(cuts[run], cuts[run + 1]))
 
     def _in_step(self, starts: np.ndarray, ends: np.ndarray, width: int) -> None:
         """Short runs: in each pass, every run looks through its few candidates and handles the best."""
@@ -173,20 +182,33 @@ class _Agendas:
                 best, starts, ends, places = best[is_open], starts[is_open], ends[is_open], places[is_open]
             self._handle(best, starts, ends)
 
-    def _with_heap(self, start: np.ndarray, end: np.ndarray) -> None:
+    def _with_heap(self, run: slice) -> None:
         """One long run, where looking through all candidates each time would take quadratic time."""
-        agenda = sorted(zip(self.ranks[start[0] : end[0]].tolist(), range(start[0], end[0])))
-        while agenda and agenda[0][0] != _NO_MERGE:
-            rank, place = heapq.heappop(agenda)
-            if rank == self.ranks[place]:
-                for renewed in self._handle(np.array([place]), start, end).tolist():
-                    heapq.heappush(agenda, (int(self.ranks[renewed]), renewed))
-
-    def _handle(self, places: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Take one candidate of each run off its agenda, and skip or apply it. Returns the new candidates."""
+        symbols, keys, agenda = self.symbols[run].tolist(), self.keys[run].tolist(), []
+        before, after = list(range(-1, len(symbols))), list(range(1, len(symbols) + 1))
+
+        def propose(place: int) -> None:
+            if place >= 0 and after[place] < len(symbols):
+                pair = symbols[place], symbols[after[place]]
+                if merge := self.model.merge(*pair):
+                    heapq.heappush(agenda, (merge[0], place, after[place], pair, merge[1]))
+
+        for place in range(len(symbols)):
+            propose(place)
+        while agenda:
+            _, place, absorbed, pair, piece = heapq.heappop(agenda)
+            is_current = (symbols[place], symbols[absorbed]) == pair
+            if is_current and keys[place] * int(self.model.piece_keys[piece]) % 2**32 >= self.skip_below:
+                symbols[place], symbols[absorbed] = piece, _MERGED_AWAY
+                after[place], before[after[absorbed]] = after[absorbed], place
+                propose(before[place])
+                propose(place)
+        self.symbols[run] = symbols
+
+    def _handle(self, places: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        """Take one candidate of each run off its agenda, and skip it, or apply it and propose the new neighbours."""
         self.ranks[places] = _NO_MERGE
-        lots = mix(self.keys[places] + (self.outcomes[places].astype(np.uint64) << 32)) >> 32
-        applied = lots >= self.skip_below
+        applied = self.keys[places] * self.model.piece_keys[self.outcomes[places]] >= self.skip_below
         places, starts, ends = places[applied], starts[applied], ends[applied]
 
         absorbed = self.after[places]
@@ -198,4 +220,7 @@ class _Agendas:
         renewed = np.concatenate([self.before[places[places > starts]], places[following < ends]])
         pairs = self.symbols[renewed], self.symbols[self.after[renewed]]
         self.ranks[renewed], self.outcomes[renewed] = self.model.merges(*pairs)
-        return renewed
+
+
+def _odd_hashes(values: np.ndarray) -> np.ndarray:
+    return mix(values).astype(np.uint32) | 1

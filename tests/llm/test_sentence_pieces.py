@@ -26,7 +26,8 @@ def one_candidate_at_a_time(text, key, dropout):
         if not agenda:
             return [LIBRARY.piece_to_id(piece) for _, piece in pieces]
         n, at, made = max(agenda, key=lambda candidate: LIBRARY.get_score(candidate[2]))
-        if mix(np.array([key + at + (made << 32)], np.uint64))[0] >> 32 < int(dropout * 2**32):
+        place_key, piece_key = (mix(np.array([key + at, made], np.uint64)) | 1).tolist()
+        if place_key * piece_key % 2**32 < int(dropout * 2**32):
             skipped.add((at, made))
         else:
             pieces[n : n + 2] = [(at, LIBRARY.id_to_piece(made))]
