@@ -49,7 +49,7 @@ def remove_repeated_passages(
     finished = []
     length = min(first_window, window)
     while True:
-        level = _Level(length, blocks=1 + (remaining or 0) // block_bytes, is_last=length == window)
+        level = _Level(length, window, blocks=1 + (remaining or 0) // block_bytes)
         judged = level.narrow(candidates).withColumns({"bytes": F.octet_length("text"), "open": F.size("spans") > 0})
         judged = materialize(judged, "repeats", partition_by=["open"])
         candidates = judged.where("open")
@@ -72,15 +72,22 @@ class _Level:
     """One comparison of all candidate windows of one length."""
 
     length: int
+    window: int
     blocks: int
-    is_last: bool
+
+    @property
+    def is_last(self) -> bool:
+        return self.length == self.window
 
     @property
     def fingerprint_type(self) -> type:
         return np.uint64 if self.is_last else np.uint32
 
     def narrow(self, candidates: DataFrame) -> DataFrame:
-        """Shrink each document's ``spans`` to the stretches in which every window of this length is repeated."""
+        """Shrink each document's ``spans`` to the stretches in which every window of this length is repeated.
+
+        A stretch that is too short to hold the final window is given up at once.
+        """
         block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.blocks)).alias("block")
         rows = candidates.select(block, "doc_id", "text", "copies", "spans")
         answers = (
@@ -91,7 +98,8 @@ class _Level:
         )
         answered = rows.groupBy("block").cogroup(answers.groupBy("block"))
         schema = f"doc_id bigint, text string, copies bigint, spans {_SPANS}"
-        return answered.applyInArrow(lambda docs, bits: self.settle(docs, bits), schema)
+        roomy = F.filter("spans", lambda span: span["end"] - span["start"] >= self.window)
+        return answered.applyInArrow(lambda docs, bits: self.settle(docs, bits), schema).withColumn("spans", roomy)
 
     def ask(self, docs: pa.Table) -> pa.Table:
         windows = _Windows(docs, self)
