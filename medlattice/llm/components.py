@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from medlattice.operators.grouping import salted_left_join
 from medlattice.sources.scratch import materialize, scratch_scope
 
 
@@ -12,14 +13,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     That smallest node gets no row. In each pass a node takes its smallest neighbour as parent and then points to its
     grandparent, while its other edges move up to the parents (Liu and Tarjan, "Simple Concurrent Labeling Algorithms
-    for Connected Components", 2019). Edges never multiply, and a chain halves with each pass.
+    for Connected Components", 2019). Edges never multiply, a chain halves with each pass, and the edges into the
+    centre of a huge star are salted.
     """
     node, root = F.col("node"), F.col("root")
     edges = edges.where(node != root).select(F.greatest(node, root).alias("node"), F.least(node, root).alias("root"))
     edges = edges.distinct()
     while True:
         parents = edges.groupBy("node").agg(F.min("root").alias("parent"))
-        joined = edges.join(parents, "node").join(parents.toDF("root", "root_parent"), "root", "left")
+        joined = salted_left_join(edges.join(parents, "node"), parents.toDF("root", "root_parent"), ["root"], "node")
         near = F.when(root == F.col("parent"), node).otherwise(F.col("parent"))
         far = F.coalesce("root_parent", root)
         moved = joined.where(near != far).groupBy(F.greatest(near, far).alias("node"), F.least(near, far).alias("root"))

@@ -18,6 +18,7 @@ from medlattice.llm.banding import Banding
 from medlattice.llm.components import connected_components
 from medlattice.llm.documents import whole_text
 from medlattice.llm.shingles import band_hashes, shingle_set
+from medlattice.operators.grouping import with_group_facts
 from medlattice.sources.scratch import materialize
 
 _SALTS = 4096
@@ -48,10 +49,14 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
 
     A class is a group connected by links, named by its smallest id; a null id names it only if all are null. Copies
     and repeated rows are links like any other. Texts shorter than an n-gram link only to texts with the same words,
-    and null, empty and blank texts form one class. Exact counts need every two different texts of a bucket compared.
+    and null, empty and blank texts form one class.
+
+    The close copies in a huge group are proved to be all linked from their distances to one pivot, which takes linear
+    work. Only the looser ones are compared with everyone in their buckets.
     """
     corpus = _Corpus(docs, similarity)
-    links = corpus.links(_all_tiles(corpus.members))
+    cliques = corpus.cliques()
+    links = corpus.links(_unsettled_tiles(corpus.members, cliques)).unionByName(cliques)
     counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     texts = corpus.with_classes(connected_components(links)).join(counts, "node", "left")
     n_links = F.zeroifnull("n_links") + F.col("copies") - 1
@@ -65,7 +70,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     A text is named by the smallest id among its copies, and the smaller name comes first, a null one last.
     """
     corpus = _Corpus(docs, similarity)
-    pairs = corpus.compare(_all_tiles(corpus.members), tiles.tile_pairs, tiles.PAIRS)
+    all_tiles = corpus.members.selectExpr("*", "sequence(0, blocks - 1) AS partners", "node AS root")
+    pairs = corpus.compare(all_tiles, tiles.tile_pairs, tiles.PAIRS)
     names = corpus.texts.select("node", "key.doc_id")
     ids = F.array_sort(F.array("doc_id", "other_id"))
     named = pairs.join(names, "node").join(names.toDF("other", "other_id"), "other")
@@ -75,12 +81,12 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one row of each class of ``jaccard_join``, with all its columns: one with the smallest id.
 
-    Only the classes matter here, which keeps the work for a huge group of near copies linear. Blocks are first
+    Only the classes matter here, so even the loose copies in a huge group take linear work. Blocks are first
     compared within themselves, and as each band deals the texts differently, that already connects such a group. Two
     blocks then meet only for texts outside their bucket's largest class.
     """
     corpus = _Corpus(docs, similarity)
-    within_blocks = corpus.members.withColumn("partners", F.array("block"))
+    within_blocks = corpus.members.selectExpr("*", "array(block) AS partners", "node AS root")
     components = connected_components(corpus.links(within_blocks))
     split = corpus.members.where("blocks > 1")
     if not split.isEmpty():
@@ -107,12 +113,14 @@ class _Corpus:
             band_hashes(whole_text(), similarity.ngram, similarity.banding).alias("bands"),
         )
         self.rows = materialize(signed, "signatures")
+        # The share of a block that a text fills, as a decimal so that sums do not depend on the order of adding.
+        load = F.greatest(F.first("bytes") / similarity.block_bytes, F.lit(1 / similarity.block_texts))
         texts = self.rows.groupBy("digest").agg(
             F.struct(F.min("doc_id").alias("doc_id"), "digest").alias("key"),
             F.count("*").alias("copies"),
             F.collect_set("salt").alias("salts"),
             F.first("bands").alias("bands"),
-            F.greatest(F.first("bytes") / similarity.block_bytes, F.lit(1 / similarity.block_texts)).alias("load"),
+            load.cast("decimal(16,6)").alias("load"),
         )
         self.texts = materialize(texts.drop("digest").withColumn("node", F.monotonically_increasing_id()), "texts")
         self.members = materialize(_bucket_members(self.texts), "buckets")
@@ -122,9 +130,9 @@ class _Corpus:
         self.sets = materialize(sets.select("node", "copies", "bands", shingles), "shingles")
 
     def compare(self, members: DataFrame, report: Callable[[pa.Table, float], pa.Table], schema: str) -> DataFrame:
-        """Compare the ``block`` of each member with each of its ``partners``."""
+        """Compare the ``block`` of each member with each of its ``partners``, but for pairs with the same ``root``."""
         threshold = self.similarity.threshold
-        seats = members.select("bucket", "band", "node", "block", "partners").join(self.sets, "node")
+        seats = members.select("bucket", "band", "node", "root", "block", "partners").join(self.sets, "node")
         seats = seats.select("*", F.explode("partners").alias("partner"))
         tile = {"left": F.least("block", "partner"), "right": F.greatest("block", "partner")}
         grouped = seats.withColumns(tile).drop("partners", "partner").groupBy("bucket", "band", *tile)
@@ -133,15 +141,37 @@ class _Corpus:
     def links(self, members: DataFrame) -> DataFrame:
         return materialize(self.compare(members, tiles.tile_links, tiles.LINKS), "links")
 
+    def cliques(self) -> DataFrame:
+        """Links, in the form that tiles report, among texts so close to one pivot that every two must be similar.
+
+        Each text of a split bucket is measured against the majority set of its largest bucket. The buckets of one
+        group mostly agree on that set, so that the group forms one clique.
+        """
+        split, place = self.members.where("blocks > 1"), ["bucket", "band", "block"]
+        first_blocks = split.where("block = 0").join(self.sets, "node").select(*place, "blocks", "shingles")
+        pivots = (
+            first_blocks.groupBy("bucket", "band")
+            .applyInArrow(tiles.majority_set, "bucket bigint, band int, blocks bigint, pivot binary")
+            .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        )
+        largest = split.groupBy("node").agg(F.max_by(F.struct(*place), F.struct("blocks", "band")).alias("place"))
+        floor = F.arrow_udf(tiles.mutual_floor, "double")("shingles", "pivot")
+        measured = largest.select("node", "place.*").join(self.sets, "node").join(pivots, place)
+        measured = measured.select("node", "copies", F.xxhash64("pivot").alias("pivot"), floor.alias("floor"))
+        close = materialize(measured, "cliques").where(F.col("floor") >= self.similarity.threshold)
+        facts = [F.min("node").alias("root"), F.sum("copies").alias("total")]
+        cliques = with_group_facts(close, ["pivot"], facts, spread_by="node", having=F.lit(True))
+        return materialize(cliques.selectExpr("node", "root", "total - copies AS n_links"), "cliques")
+
     def with_classes(self, components: DataFrame) -> DataFrame:
         """The texts with their ``class_id``, and whether each ``leads`` its class."""
         nodes = components.unionByName(components.select(F.col("root").alias("node"), "root").distinct())
         linked = nodes.join(self.texts.select("node", "key"), "node")
         leader = F.min_by("key", F.struct(F.col("key.doc_id").isNull(), "key")).alias("leader")
-        leaders = nodes.join(linked.groupBy("root").agg(leader), "root").drop("root")
+        leaders = with_group_facts(linked, ["root"], [leader], spread_by="node", having=F.lit(True))
         own_leader = F.coalesce("leader", "key")
         classes = {"class_id": own_leader["doc_id"], "leads": own_leader == F.col("key")}
-        return self.texts.join(leaders, "node", "left").withColumns(classes)
+        return self.texts.join(leaders.select("node", "leader"), "node", "left").withColumns(classes)
 
 
 def _digest() -> Column:
@@ -161,33 +191,37 @@ def _bucket_members(texts: DataFrame) -> DataFrame:
     roll = [F.bit_xor(F.xxhash64(F.lit(seed), "node")).alias(f"roll_{seed}") for seed in range(2)]
     buckets = (
         members.groupBy("bucket", "band")
-        .agg(F.count("*").alias("size"), F.ceil(F.sum("load")).alias("blocks"), *roll)
+        .agg(F.count("*").alias("size"), _blocks_for(F.sum("load")).alias("blocks"), *roll)
         .where("size > 1")
         .groupBy("roll_0", "roll_1")
         .agg(F.min("band").alias("band"), F.min_by("bucket", "band").alias("bucket"), F.max("blocks").alias("blocks"))
     )
-    return members.join(materialize(buckets, "buckets"), ["bucket", "band"]).withColumn("block", _dealt("blocks"))
+    buckets = materialize(buckets.select("bucket", "band", "blocks"), "buckets")
+    return members.join(buckets, ["bucket", "band"]).withColumn("block", _dealt("blocks"))
+
+
+def _blocks_for(load: Column) -> Column:
+    return F.ceil(load).cast("bigint")
 
 
 def _dealt(blocks: str) -> Column:
     return F.pmod(F.xxhash64("node", "band"), F.col(blocks))
 
 
-def _all_tiles(members: DataFrame) -> DataFrame:
-    return members.withColumn("partners", F.sequence(F.lit(0), F.col("blocks") - 1))
-
+def _unsettled_tiles(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Leave out the buckets whose nodes all have one ``root``, and deal the split ones among the rest anew.
 
-def _unsettled_tiles(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Deal each bucket anew: strays first, who meet everyone, and then the largest class, which meets only them."""
-    members = members.join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    classes = members.groupBy("bucket", "band", "root").agg(F.ceil(F.sum("load") * 1e6).alias("load"))
+    Their strays come first and meet everyone. Then come the nodes with the commonest root, who meet only the strays.
+    """
+    members = members.join(roots.select("node", "root"), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    classes = members.groupBy("bucket", "band", "root").agg(F.sum("load").alias("load"))
     buckets = classes.groupBy("bucket", "band").agg(
         F.max_by("root", F.struct("load", "root")).alias("main"),
-        F.ceil(F.max("load") / 1e6).alias("main_blocks"),
-        F.ceil((F.sum("load") - F.max("load")) / 1e6).alias("stray_blocks"),
+        _blocks_for(F.max("load")).alias("main_blocks"),
+        _blocks_for(F.sum("load") - F.max("load")).alias("stray_blocks"),
     )
-    is_stray, strays = F.col("root") != F.col("main"), F.col("stray_blocks")
-    block = F.when(is_stray, _dealt("stray_blocks")).otherwise(strays + _dealt("main_blocks"))
-    partners = F.sequence(F.lit(0), F.when(is_stray, strays + F.col("main_blocks")).otherwise(strays) - 1)
-    mixed = materialize(buckets.where(strays > 0), "buckets")
-    return members.join(mixed, ["bucket", "band"]).withColumns({"block": block, "partners": partners})
+    is_whole, is_stray, strays = F.col("blocks") == 1, F.col("root") != F.col("main"), F.col("stray_blocks")
+    block = F.when(is_whole, 0).when(is_stray, _dealt("stray_blocks")).otherwise(strays + _dealt("main_blocks"))
+    partners = F.when(is_whole, 1).when(is_stray, strays + F.col("main_blocks")).otherwise(strays)
+    mixed = members.join(materialize(buckets.where(strays > 0), "buckets"), ["bucket", "band"])
+    return mixed.withColumns({"block": block, "partners": F.sequence(F.lit(0), partners - 1)})

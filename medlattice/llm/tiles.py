@@ -27,13 +27,41 @@ def tile_links(tile: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"node": nodes[n_links > 0], "root": roots[n_links > 0], "n_links": n_links[n_links > 0]})
 
 
+def majority_set(block: pa.Table) -> pa.Table:
+    """The block's bucket with its ``pivot``: the n-grams that most of these texts have."""
+    shingles, counts = np.unique(np.concatenate(_unpacked(block["shingles"])), return_counts=True)
+    pivot = shingles[2 * counts > len(block)].tobytes()
+    return block.select(["bucket", "band", "blocks"])[:1].append_column("pivot", pa.array([pivot]))
+
+
+def mutual_floor(sets: pa.Array, pivots: pa.Array) -> pa.Array:
+    """The least Jaccard similarity that two sets can have if neither is further from the pivot than this one.
+
+    At worst they lack different elements of the pivot, and add different ones to it.
+    """
+
+    def floor(own: np.ndarray, pivot: np.ndarray) -> float:
+        shared = len(np.intersect1d(own, pivot, assume_unique=True))
+        return (len(pivot) - 2 * (len(pivot) - shared)) / (len(pivot) + 2 * (len(own) - shared))
+
+    return pa.array(map(floor, _unpacked(sets), _unpacked(pivots)), pa.float64())
+
+
+def _unpacked(sets: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    return [np.frombuffer(packed.as_buffer(), np.uint64) for packed in sets]
+
+
 def _similarities(tile: pa.Table) -> np.ndarray:
     """The Jaccard matrix of the tile's texts, with 0 for the pairs that another tile answers for.
 
-    A pair belongs to the first band in which it collides, and there to the tile of its two blocks.
+    A pair belongs to the first band in which it collides, and there to the tile of its two blocks. Texts with the
+    same ``root`` are known to belong together already.
     """
     is_left = tile["block"].to_numpy() == tile["left"][0].as_py()
-    owned = ~np.eye(len(tile), dtype=bool) if tile["left"][0] == tile["right"][0] else is_left != is_left[:, None]
+    roots = tile["root"].to_numpy()
+    owned = roots != roots[:, None]
+    if tile["left"][0] != tile["right"][0]:
+        owned &= is_left != is_left[:, None]
     bands = tile["bands"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
     for earlier in bands.T[: tile["band"][0].as_py()]:
         owned &= earlier != earlier[:, None]
@@ -41,7 +69,7 @@ def _similarities(tile: pa.Table) -> np.ndarray:
     similarity = np.zeros(owned.shape)
     involved = np.flatnonzero(owned.any(axis=1))
     if len(involved):
-        sets = [np.frombuffer(packed, np.uint64) for packed in tile["shingles"].take(involved).to_pylist()]
+        sets = _unpacked(tile["shingles"].take(involved))
         sizes = np.array([len(shingles) for shingles in sets])
         shared = _shared_counts(sets, sizes)
         similarity[np.ix_(involved, involved)] = shared / (sizes + sizes[:, None] - shared)

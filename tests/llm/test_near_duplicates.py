@@ -4,6 +4,7 @@ from itertools import combinations
 
 import pytest
 
+from medlattice.llm import near_duplicates
 from medlattice.llm.banding import Banding
 from medlattice.llm.components import connected_components
 from medlattice.llm.near_duplicates import Similarity, drop_near_duplicates, jaccard_join, similar_pairs
@@ -60,6 +61,20 @@ def test_against_brute_force(spark, similarity):
     assert kept_ids(drop_near_duplicates(docs, similarity), docs) == leaders
 
 
+def test_a_huge_group_of_close_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    seats, compare = [], near_duplicates._Corpus.compare
+
+    def recording(corpus, members, *report):
+        seats.append(members.selectExpr("explode(partners)").count())
+        return compare(corpus, members, *report)
+
+    monkeypatch.setattr(near_duplicates._Corpus, "compare", recording)
+    words = prose("template", 150)
+    docs = corpus(spark, [(n, [*words[: n % 150], f"own{n}", *words[n % 150 :]]) for n in range(3000)])
+    assert_rows(jaccard_join(docs), [(n, 0, 2999) for n in range(3000)])
+    assert sum(seats) < 3000
+
+
 def test_pairs_right_at_the_threshold_are_found_and_none_below(spark):
     rows = [(3 * n + k, prose(n, 54)[: (54, 44, 35)[k]]) for n in range(300) for k in range(3)]
     assert_rows(similar_pairs(corpus(spark, rows)), [(3 * n, 3 * n + 1, 0.8) for n in range(300)])
