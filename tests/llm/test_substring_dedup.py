@@ -46,6 +46,6 @@ def test_doubling_ends_when_no_candidate_survives(spark, monkeypatch):
         return narrow(level, candidates)
 
     monkeypatch.setattr(substring_dedup._Level, "narrow", recording)
-    docs = corpus(spark, [(n, prose(n, 90) + prose("shared", 7) * (n < 2)) for n in range(5)])
+    docs = corpus(spark, [(-1, prose("own", 90)), *[(n, random.Random(n).choices("ab", k=90)) for n in range(3)]])
     assert set(keyed(remove_repeated_passages(docs, 80, first_window=2), "doc_id", "n_removed").values()) == {0}
-    assert levels == [(2, 5), (4, levels[1][1]), (8, 2)]
+    assert levels == [(2, 4), (4, 3), (8, 3)]
