@@ -24,6 +24,8 @@ from medlattice.llm.batches import slices
 from medlattice.llm.documents import whole_text
 from medlattice.llm.segments import SCAN, STEM_LENGTHS, STEM_MARK, Lexicon, lower_case_words
 from medlattice.llm.shingles import band_hashes
+from medlattice.operators.bounded import broadcast_if_small
+from medlattice.operators.sampling import stable_sample
 from medlattice.sources.scratch import materialize, scratch_scope
 
 CUTOFF = 0.3
@@ -36,7 +38,7 @@ _COPY_BANDING = Banding(bands=6, rows=2)
 class Training:
     """How a model is fitted.
 
-    - ``max_rows``: at most this many labelled ids are used, chosen by hash. It bounds what is broadcast and collected.
+    - ``max_rows``: of more labelled ids, about this many are used, chosen by hash. It bounds what is broadcast.
     - ``max_terms``: at most this many of the most significant terms make up the lexicon.
     - ``prior``: the Dirichlet pseudo-count of each term, shared between the classes by their size.
     - ``min_log_odds`` and ``min_significance`` (a G statistic): what a term needs to be listed.
@@ -134,15 +136,17 @@ def _scan(lexicon: Lexicon, edition: Column | None = None) -> Column:
 def _examples(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """``text``, ``toxic`` and ``fold`` of the labelled documents that come first in each of their MinHash buckets."""
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
-    chosen = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(max_rows)
-    labelled = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
-    key = F.struct(F.xxhash64("doc_id", "text").alias("lot"), F.monotonically_increasing_id().alias("row_no"))
+    verdicts = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    is_chosen = stable_sample("doc_id", min(1, max_rows / (verdicts.count() or 1)))
+    labelled = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(verdicts.where(is_chosen)), "doc_id")
+    lot = F.struct(F.xxhash64("doc_id", "text"), F.monotonically_increasing_id().alias("row_no")).alias("lot")
     bands = band_hashes(F.col("text"), 5, _COPY_BANDING).alias("bands")
-    labelled = materialize(labelled.select(key.alias("key"), "text", "toxic", bands), "toxicity-examples")
-    firsts = labelled.select("key", F.explode("bands").alias("band")).groupBy("band").agg(F.min("key").alias("key"))
-    originals = firsts.groupBy("key").count().where(F.col("count") == _COPY_BANDING.bands)
+    labelled = materialize(labelled.select(lot, "text", "toxic", bands), "toxicity-examples")
+    firsts = labelled.select("lot", F.explode("bands").alias("band")).groupBy("band").agg(F.min("lot").alias("lot"))
+    originals = firsts.groupBy("lot.row_no").count().where(F.col("count") == _COPY_BANDING.bands).drop("count")
+    originals = broadcast_if_small(materialize(originals, "toxicity-originals"), max_rows)
     fold = F.pmod(F.xxhash64("text"), F.lit(_FOLDS)).alias("fold")
-    return labelled.join(F.broadcast(originals.orderBy("key").limit(max_rows)), "key").select("text", "toxic", fold)
+    return labelled.select("lot.row_no", "text", "toxic", fold).join(originals, "row_no", "left_semi")
 
 
 def _documents_per_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
