@@ -11,6 +11,8 @@ import xxhash
 
 SLICE_BYTES = 1 << 20
 
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+
 
 class Words(NamedTuple):
     """The words of several texts in a row. Those of text ``i`` are ``values[offsets[i]:offsets[i + 1]]``."""
@@ -19,14 +21,22 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
     def hashes(self) -> np.ndarray:
-        coded = self.values.dictionary_encode()
-        distinct = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64)[coded.indices.to_numpy()]
+        """A 64-bit hash of each word. Up to 16 bytes are read as two numbers; only longer words go one by one."""
+        _, offsets, data = self.values.buffers()
+        offsets = np.frombuffer(offsets, np.int32, len(self.values) + 1)
+        starts, lengths = offsets[:-1], np.diff(offsets)
+        numbers = np.ndarray(len(data) + 8, "<u8", data.to_pybytes() + bytes(16), strides=(1,))
+        head, tail = (numbers[starts + at] & _FIRST_BYTES[(lengths - at).clip(0, 8)] for at in (0, 8))
+        hashes = mix(mix(head) + tail) + lengths.astype(np.uint64)
+        long = np.flatnonzero(lengths > 16)
+        spellings = self.values.take(long).cast(pa.binary()).to_numpy(zero_copy_only=False)
+        hashes[long] = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)
+        return hashes
 
 
 def split_words(texts: pa.Array, separator: str | None = None) -> Words:
     """Split at ASCII white space, or else at a regular expression. A null text has no words."""
-    texts = texts.fill_null("")
+    texts = texts.cast(pa.string()).fill_null("")
     parts = pc.split_pattern_regex(texts, separator) if separator else pc.ascii_split_whitespace(texts)
     is_word = pc.binary_length(parts.values).to_numpy() > 0
     return Words(parts.values.filter(is_word), offsets_of(is_word)[parts.offsets.to_numpy()])

@@ -17,7 +17,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from medlattice.llm.batches import offsets_of, ranges, slices, split_words, window_hashes
@@ -27,6 +27,7 @@ from medlattice.sources.scratch import materialize
 _SPANS = "array<struct<start: int, end: int>>"
 _WHOLE_TEXT = f"array(named_struct('start', 0, 'end', {2**31 - 1}))"
 _BLOCKS_PER_BUCKET = 3
+_MAX_TASKS = 100_000
 
 
 def remove_repeated_passages(
@@ -67,6 +68,11 @@ def _count_repeated_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         yield from groups.aggregate([([], "count_all")]).rename_columns(["doc_id", "text", "copies"]).to_batches()
 
 
+def _dealt_evenly(rows: DataFrame, number: str, count: int) -> GroupedData:
+    """Group by a number below ``count``. Hashing it would give some tasks several groups and others none."""
+    return rows.repartitionById(min(count, _MAX_TASKS), number).groupBy(number)
+
+
 @dataclass(frozen=True)
 class _Level:
     """One comparison of all candidate windows of one length."""
@@ -75,6 +81,10 @@ class _Level:
     window: int
     blocks: int
 
+    @property
+    def buckets(self) -> int:
+        return 1 + self.blocks // _BLOCKS_PER_BUCKET
+
     @property
     def is_last(self) -> bool:
         return self.length == self.window
@@ -88,15 +98,12 @@ class _Level:
 
         A stretch that is too short to hold the final window is given up at once.
         """
-        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.blocks)).alias("block")
-        rows = candidates.select(block, "doc_id", "text", "copies", "spans")
-        answers = (
-            rows.groupBy("block")
-            .applyInArrow(lambda docs: self.ask(docs), "block bigint, bucket bigint, fingerprints binary")
-            .groupBy("bucket")
-            .applyInArrow(lambda cells: self.answer(cells), "block bigint, bucket bigint, bits binary")
-        )
-        answered = rows.groupBy("block").cogroup(answers.groupBy("block"))
+        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.blocks)).cast("int").alias("block")
+        blocks = _dealt_evenly(candidates.select(block, "doc_id", "text", "copies", "spans"), "block", self.blocks)
+        questions = blocks.applyInArrow(lambda docs: self.ask(docs), "block int, bucket int, fingerprints binary")
+        buckets = _dealt_evenly(questions, "bucket", self.buckets)
+        answers = buckets.applyInArrow(lambda cells: self.answer(cells), "block int, bucket int, bits binary")
+        answered = blocks.cogroup(_dealt_evenly(answers, "block", self.blocks))
         schema = f"doc_id bigint, text string, copies bigint, spans {_SPANS}"
         roomy = F.filter("spans", lambda span: span["end"] - span["start"] >= self.window)
         return answered.applyInArrow(lambda docs, bits: self.settle(docs, bits), schema).withColumn("spans", roomy)
@@ -107,7 +114,7 @@ class _Level:
         return pa.table(
             {
                 "block": pa.repeat(docs["block"][0], len(packed)),
-                "bucket": pa.array(list(windows.cells), pa.int64()),
+                "bucket": pa.array(list(windows.cells), pa.int32()),
                 "fingerprints": pa.array(packed, pa.binary()),
             }
         )
@@ -143,10 +150,10 @@ class _Windows:
         self.starts, self.owners = ranges(words.offsets[owner] + first, counts), np.repeat(owner, counts)
 
         hashes = words.hashes()
-        fingerprints = window_hashes(hashes, level.length)[self.starts].astype(level.fingerprint_type)
-        n_buckets = 1 + level.blocks // _BLOCKS_PER_BUCKET
-        buckets = window_hashes(hashes, level.length, seed=2**32)[self.starts] % n_buckets
-        buckets = buckets.astype(np.min_scalar_type(n_buckets))
+        full = window_hashes(hashes, level.length)[self.starts]
+        spare_bits = window_hashes(hashes, level.length, seed=2**32)[self.starts] if level.is_last else full >> 32
+        fingerprints = full.astype(level.fingerprint_type)
+        buckets = (spare_bits % level.buckets).astype(np.min_scalar_type(level.buckets))
         order = np.argsort(fingerprints)
         order = order[np.argsort(buckets[order], kind="stable")]
         fingerprints, buckets = fingerprints[order], buckets[order]
