@@ -1,6 +1,6 @@
 """Connected components of a graph that is too large for one machine."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medlattice.operators.grouping import salted_left_join
@@ -16,15 +16,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for Connected Components", 2019). Edges never multiply, a chain halves with each pass, and the edges into the
     centre of a huge star are salted.
     """
-    node, root = F.col("node"), F.col("root")
-    edges = edges.where(node != root).select(F.greatest(node, root).alias("node"), F.least(node, root).alias("root"))
-    edges = edges.distinct()
+    node, root, parent = F.col("node"), F.col("root"), F.col("parent")
+    edges = _downward(edges, node, root)
     while True:
         parents = edges.groupBy("node").agg(F.min("root").alias("parent"))
         joined = salted_left_join(edges.join(parents, "node"), parents.toDF("root", "root_parent"), ["root"], "node")
-        near = F.when(root == F.col("parent"), node).otherwise(F.col("parent"))
-        far = F.coalesce("root_parent", root)
-        moved = joined.where(near != far).groupBy(F.greatest(near, far).alias("node"), F.least(near, far).alias("root"))
-        edges = materialize(moved.agg(F.max((near != node) | (far != root)).alias("moved")), "components")
-        if edges.where("moved").count() == 0:
-            return edges.drop("moved")
+        moved = _downward(joined, F.when(root == parent, node).otherwise(parent), F.coalesce("root_parent", root))
+        edges = materialize(moved, "components")
+        if _are_stars(edges):
+            return edges
+
+
+def _downward(rows: DataFrame, one: Column, other: Column) -> DataFrame:
+    """The distinct edges between these ends, each from the larger to the smaller."""
+    ends = F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
+    return rows.where(one != other).select(*ends).distinct()
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that points to another has no further edge."""
+    ends = edges.select(F.posexplode(F.array("root", "node")).alias("points", "id"))
+    return ends.groupBy("id").agg((F.max("points") * F.count("*")).alias("edges")).where("edges > 1").count() == 0

@@ -124,7 +124,7 @@ class _Corpus:
         )
         self.texts = materialize(texts.drop("digest").withColumn("node", F.monotonically_increasing_id()), "texts")
         self.members = materialize(_bucket_members(self.texts), "buckets")
-        candidates = self.texts.join(self.members.select("node"), "node", "left_semi")
+        candidates = self.texts.join(self.members.select("node").distinct(), "node")
         sets = _one_row_per_key(docs, whole_text().alias("text")).join(candidates, "key")
         shingles = shingle_set(F.col("text"), similarity.ngram).alias("shingles")
         self.sets = materialize(sets.select("node", "copies", "bands", shingles), "shingles")
