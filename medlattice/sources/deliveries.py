@@ -7,10 +7,11 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from medlattice.sources.filesystem import Location
 from medlattice.sources.formats import format_options
 from medlattice.sources.schemas import ddl
 
@@ -33,10 +34,13 @@ def read_delivery(
     files have them. CSV whose values have no line breaks should be read without ``multi_line``: only then can
     several tasks share a file.
     """
+    options = format_options(file_format)
+    if file_format == "csv":
+        # Files are read in groups, and the base path keeps the columns that folder names such as trial_id=7 hold.
+        options |= {"multiLine": multi_line} | ({"basePath": source} if Location(spark, source).is_folder() else {})
 
     def reader() -> DataFrameReader:
-        lines = {"multiLine": multi_line} if file_format == "csv" else {}
-        return spark.read.format(file_format).options(**format_options(file_format) | lines)
+        return spark.read.format(file_format).options(**options)
 
     if not columns and file_format == "csv":
         layouts = _files_by_header(spark, source)
@@ -56,7 +60,7 @@ def _files_by_header(spark: SparkSession, source: str) -> dict[tuple[str, ...],
     numbered = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line"))
     layouts = defaultdict(list)
     for path, header in sorted(numbered.groupBy("file_path").agg(F.min_by("value", "line")).collect()):
-        names = next(csv.reader([header.removeprefix("﻿")]))
+        names = next(csv.reader([header.removeprefix("\ufeff")]))
         layouts[tuple(names)].append(re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(path)))
     return layouts
 
@@ -71,11 +75,7 @@ def _read_alike(
             field.metadata = {"EXISTS_DEFAULT": value, "CURRENT_DEFAULT": value}
         return field
 
-    spelt = {name.lower(): name for name in names}
-
-    def declared(name: str) -> Column:
-        value = F.col(spelt[name]) if name in spelt else F.lit(defaults.get(name)).cast(schema[name])
-        return value.alias(name, metadata={"source": spelt.get(name, "absent")})
-
     typed = StructType.fromDDL(ddl({f"`{name}`": schema.get(name.lower(), "string") for name in names}))
-    return reader.schema(StructType(list(map(with_default, typed)))).load(paths).select(*map(declared, schema))
+    rows = reader.schema(StructType(list(map(with_default, typed)))).load(paths)
+    values = {name: repr(value) for name, value in defaults.items()} | {name.lower(): name for name in rows.columns}
+    return rows.selectExpr(*[f"CAST({values.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in schema.items()])

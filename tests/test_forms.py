@@ -14,7 +14,7 @@ from tests.support import DEFAULT_INPUTS, add_files, form, frame, keyed
 MALFORMED = [
     *[None, "", " ", "null", "7", '"text"', "[]", '[{"age": 40}]', "timed out", "{", '{"age": 40', '{"age": 40,}'],
     *["{'age': 40}", "{age: 40}", '{"age": 040}', '{"bmi": NaN}', '{"bmi": -Infinity}', '{"age": +40}', '{"bmi": 20.}'],
-    *['{"age": 40} x', '{"age": 40}}', "{}{}", "{},{}", "{}]", '{},"x"]', "﻿{}", "{} // comment"],
+    *['{"age": 40} x', '{"age": 40}}', "{}{}", "{},{}", "{}]", '{},"x"]', "\ufeff{}", "{} // comment"],
     *['{"note": tru}', '{"note": [1,}', '{"note": "\\q"}', '{"note": "a\tb"}', '{"sex": "x\t,"bmi": 20}'],
     *['{"x": ' + "[" * 1500 + "]" * 1499 + "}", '{"x": ' + "[" * 1500 + "NaN" + "]" * 1500 + "}"],
 ]

@@ -161,7 +161,7 @@ def test_a_cluster_has_to_name_a_shared_folder():
 @pytest.mark.parametrize("file_format", FILE_FORMATS)
 def test_exported_files_read_back_unchanged(spark, tmp_path, file_format):
     # The notes are made up to trip up CSV and JSON writers.
-    notes = ['"', '""', "\\", '\\"', ",", "\n", "\r", "\r\n", " ", "\t", "#", "\x00", "﻿", "null", "NaN", " "]
+    notes = ['"', '""', "\\", '\\"', ",", "\n", "\r", "\r\n", " ", "\t", "#", "\x00", "\ufeff", "null", "NaN", "\u2028"]
     notes += [f"a{note}b{note}" for note in notes]
     people = [participant(n, coordinator_note=note, bmi=0.1 + 0.2, race=None) for n, note in enumerate(notes)]
     bills = [claim(1, "9999999999999999.99", -0.01, None, service_date=date(1, 1, 1), decided_date=date(9999, 12, 31))]
@@ -204,6 +204,12 @@ def test_each_file_is_read_by_its_own_columns(spark, tmp_path, file_format):
     assert list(keyed(people.where("bmi = 27"), "participant_id")) == [1]
 
 
+def test_a_column_can_come_from_the_folder_names(spark, tmp_path):
+    people = spark.sql("SELECT 1 AS participant_id, 7 AS trial_id")
+    people.write.partitionBy("trial_id").csv(f"{tmp_path}/in", header=True)
+    assert keyed(read_participants(spark, f"{tmp_path}/in", "csv"), "participant_id", "trial_id") == {1: 7}
+
+
 def test_tasks_share_a_large_single_line_file_and_declared_columns_are_verified(spark, tmp_path):
     source = tmp_path / "claims.csv"
     source.write_text("claim_id,biller_note\n" + "".join(f"{n},{'x' * 1000}\n" for n in range(10_000)))
