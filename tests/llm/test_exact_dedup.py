@@ -10,7 +10,7 @@ from tests.llm.support import assert_rows, corpus, kept_ids
 LONG = "long text " * 200_000
 ROWS = [
     *[(n, "hot") for n in range(100, 130)],
-    *[(129, "hot"), (None, "hot"), (1, None), (2, ""), (3, " "), (4, "Hot"), (5, "é"), (6, "é")],
+    *[(129, "hot"), (None, "hot"), (1, None), (2, ""), (3, " "), (4, "Hot"), (5, "é"), (6, "e\u0301")],
     *[(7, LONG), (-8, LONG), (9, LONG + "!"), (None, "nameless"), (None, "nameless"), (4, "same id")],
 ]
 

@@ -1,9 +1,11 @@
 """The insults are made up for the test."""
 
+from collections import Counter
+
 import corpus_pipeline
 from medlattice.llm.sentence_pieces import decode_pieces
 from medlattice.llm.tables import PIECE_MODEL, TABLES, read_tokenizer
-from tests.llm.support import prose, write_tables
+from tests.llm.support import corpus, kept_ids, prose, write_tables
 from tests.support import keyed
 
 
@@ -32,5 +34,13 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, monk
     assert keyed(decoded, "doc_id", "text") == {doc_id: texts[doc_id] for doc_id in inputs[-1]}
 
 
+def test_null_ids_repeated_rows_and_clashing_columns_pass_through_every_stage(spark, tmp_path):
+    data_dir = write_tables(tmp_path, labels=[(None, 1), (1, None)], benchmark=[(None, None)])
+    docs = corpus(spark, [(None, None), (1, "twice"), (1, "twice")])
+    *filtered, encoded = (stage(spark, docs, data_dir) for _, stage in corpus_pipeline.STAGES)
+    assert [kept_ids(rows, docs) for rows in filtered] == [Counter({None: 1, 1: copies}) for copies in (2, 1, 1, 2)]
+    assert [row.lossless for row in encoded.collect()] == [True] * 3
+
+
 def test_empty_tables_pass_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path)).collect() == []

@@ -11,6 +11,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from medlattice.llm import queries
+from medlattice.llm.__main__ import main
 from medlattice.llm.definitions import sql_definition_of
 from medlattice.llm.tables import PIECE_MODEL, WORD_TOKENIZER, read_tokenizer
 from medlattice.sources.schemas import ddl
@@ -115,3 +116,9 @@ def test_contaminated_documents_are_those_that_quote_an_item(spark, sample_dir,
     items = list(map(plain, column_by_id(sample_dir, "benchmark", "text").values()))
     expected = {doc_id: any(map(plain(text).__contains__, items)) for doc_id, text in texts.items()}
     assert keyed(queries.benchmark_contamination(spark, sample_dir), "doc_id", "contaminated") == expected
+
+
+def test_the_command_line_writes_a_querys_result(spark, tmp_path):
+    data_dir = write_tables(tmp_path, documents=[(1, "same"), (2, "same")])
+    main(["exact_duplicates", "--data", data_dir, "--output", f"{data_dir}/out"])
+    assert keyed(spark.read.parquet(f"{data_dir}/out"), "doc_id", "kept") == {1: False, 2: True}

@@ -39,7 +39,7 @@ def findings(text):
         ('😀 API_Key" :  "abc.de" x', [("assign", 2, 21)]),
         ("token=abcde", []),
         ("token=token: abcdefgh", []),
-        ("toKen=abcdefgh ſecret=abcdefgh passwd\t=abcdefgh", []),
+        ("to\u212aen=abcdefgh ſecret=abcdefgh passwd\t=abcdefgh", []),
         (f"{ACCESS_KEY[:-1]} x{ACCESS_KEY}Zz", [("access", 21, 42)]),
         ("0f" * 12 + "F" + "a" * 23, [("hex", 0, 24)]),
         ("secret=" + "1" * 24, [("assign", 0, 31), ("hex", 7, 31)]),

@@ -26,7 +26,7 @@ def test_against_brute_force(spark, many_partitions, window, first_window):
     texts += [draw.choices("ab", k=draw.randrange(120)) for _ in range(20)]
     texts += [prose("twice", 35) * 2, ["x"] * 35, ["y"] * 36, prose("long", 60_000) + shared[:35]]
     rows = [(n, "".join(w + draw.choice([" ", "\n", "\t\x0b\x0c\r "]) for w in text)) for n, text in enumerate(texts)]
-    rows += [(None, None), (None, ""), (1, " a b\x1cc\x00 "), *[(2, " ".join(prose("row", 40)))] * 4]
+    rows += [(None, None), (None, ""), (1, " a\u00a0b\x1cc\x00 "), *[(2, " ".join(prose("row", 40)))] * 4]
     cleaned = remove_repeated_passages(corpus(spark, rows), window, first_window, block_bytes=20_000)
     assert_rows(cleaned.drop("removed"), brute_force(rows, window))
 

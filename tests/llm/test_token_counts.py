@@ -11,8 +11,8 @@ from tests.llm.support import assert_rows, corpus, prose
 DEFINITION = read_tokenizer(WORD_TOKENIZER)
 LIBRARY = Tokenizer.from_buffer(DEFINITION)
 COUNTER = PrefixCounter(DEFINITION)
-PARTS = ["<|endoftext|>", "<|startoftext|>", "<|", "'re", "'ll", "'s", "tion", "aaa", "...", "́", "̸", "ᅡ"]
-PARTS += list("'reThE .,!-7\n\t \x1c\x85\x00İΣЯßé×中ᄀ😀")
+PARTS = ["<|endoftext|>", "<|startoftext|>", "<|", "'re", "'ll", "'s", "tion", "aaa", "...", *"\u0301\u0338\u1161"]
+PARTS += list("'reThE .,!-7\n\t\u00a0\x1c\x85\x00İΣЯßé×中ᄀ😀")
 TEXTS = st.lists(st.sampled_from(PARTS) | st.characters(codec="utf-8"), max_size=20).map("".join)
 
 
