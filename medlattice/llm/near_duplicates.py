@@ -22,6 +22,8 @@ from medlattice.operators.grouping import with_group_facts
 from medlattice.sources.scratch import materialize
 
 _SALTS = 4096
+# A venue holds at most one bucket per band, so with buckets of this share of a block it stays a few blocks large.
+_SHARED_VENUE_LOAD = 0.125
 
 
 @dataclass(frozen=True)
@@ -132,10 +134,11 @@ class _Corpus:
     def compare(self, members: DataFrame, report: Callable[[pa.Table, float], pa.Table], schema: str) -> DataFrame:
         """Compare the ``block`` of each member with each of its ``partners``, but for pairs with the same ``root``."""
         threshold = self.similarity.threshold
-        seats = members.select("bucket", "band", "node", "root", "block", "partners").join(self.sets, "node")
+        seats = members.repartition("node").groupBy("node", "venue", "root", "block", "partners")
+        seats = seats.agg(F.collect_list("band").alias("own_bands")).join(self.sets, "node")
         seats = seats.select("*", F.explode("partners").alias("partner"))
         tile = {"left": F.least("block", "partner"), "right": F.greatest("block", "partner")}
-        grouped = seats.withColumns(tile).drop("partners", "partner").groupBy("bucket", "band", *tile)
+        grouped = seats.withColumns(tile).drop("partners", "partner").groupBy("venue", *tile)
         return grouped.applyInArrow(lambda texts: report(texts, threshold), schema)
 
     def links(self, members: DataFrame) -> DataFrame:
@@ -185,18 +188,22 @@ def _one_row_per_key(docs: DataFrame, content: Column) -> DataFrame:
 def _bucket_members(texts: DataFrame) -> DataFrame:
     """The nodes of each bucket with two or more, each in its ``block``, one of the bucket's ``blocks``.
 
-    Near copies meet in most bands. Of buckets with the very same members only the first can hold a new pair.
+    Near copies meet in most bands. Of buckets with the very same members only the first can hold a new pair, and
+    small buckets with the same first node share a ``venue``, so that their sets travel to it only once.
     """
     members = texts.select("node", "load", F.posexplode("bands").alias("band", "bucket"))
     roll = [F.bit_xor(F.xxhash64(F.lit(seed), "node")).alias(f"roll_{seed}") for seed in range(2)]
+    load = F.sum("load")
+    venue = F.when(load <= _SHARED_VENUE_LOAD, F.min("node")).otherwise(F.col("bucket")).alias("venue")
+    layout = F.struct("band", "bucket", venue, _blocks_for(load).alias("blocks")).alias("layout")
     buckets = (
         members.groupBy("bucket", "band")
-        .agg(F.count("*").alias("size"), _blocks_for(F.sum("load")).alias("blocks"), *roll)
+        .agg(F.count("*").alias("size"), layout, *roll)
         .where("size > 1")
         .groupBy("roll_0", "roll_1")
-        .agg(F.min("band").alias("band"), F.min_by("bucket", "band").alias("bucket"), F.max("blocks").alias("blocks"))
+        .agg(F.min("layout").alias("layout"))
     )
-    buckets = materialize(buckets.select("bucket", "band", "blocks"), "buckets")
+    buckets = materialize(buckets.select("layout.*"), "buckets")
     return members.join(buckets, ["bucket", "band"]).withColumn("block", _dealt("blocks"))
 
 

@@ -1,4 +1,4 @@
-"""Exact comparison of the n-gram sets in one tile: a block of a bucket with itself, or with one other block."""
+"""Exact comparison of the n-gram sets in one tile: a few small buckets, or one or two blocks of a large one."""
 
 import numpy as np
 import pyarrow as pa
@@ -63,8 +63,11 @@ def _similarities(tile: pa.Table) -> np.ndarray:
     if tile["left"][0] != tile["right"][0]:
         owned &= is_left != is_left[:, None]
     bands = tile["bands"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
-    for earlier in bands.T[: tile["band"][0].as_py()]:
-        owned &= earlier != earlier[:, None]
+    own_bands = tile["own_bands"].combine_chunks()
+    is_here = np.zeros(bands.shape, bool)
+    is_here[own_bands.value_parent_indices().to_numpy(), own_bands.flatten().to_numpy()] = True
+    collides = bands[:, None] == bands
+    owned &= collides.any(axis=2) & np.take_along_axis(is_here, collides.argmax(axis=2), axis=1)
 
     similarity = np.zeros(owned.shape)
     involved = np.flatnonzero(owned.any(axis=1))
