@@ -126,7 +126,7 @@ class _Corpus:
         )
         self.texts = materialize(texts.drop("digest").withColumn("node", F.monotonically_increasing_id()), "texts")
         self.members = materialize(_bucket_members(self.texts), "buckets")
-        candidates = self.texts.join(self.members.select("node").distinct(), "node")
+        candidates = self.texts.join(materialize(self.members.select("node").distinct(), "candidates"), "node")
         sets = _one_row_per_key(docs, whole_text().alias("text")).join(candidates, "key")
         shingles = shingle_set(F.col("text"), similarity.ngram).alias("shingles")
         self.sets = materialize(sets.select("node", "copies", "bands", shingles), "shingles")
@@ -150,7 +150,7 @@ class _Corpus:
         Each text of a split bucket is measured against the majority set of its largest bucket. The buckets of one
         group mostly agree on that set, so that the group forms one clique.
         """
-        split, place = self.members.where("blocks > 1"), ["bucket", "band", "block"]
+        split, place = materialize(self.members.where("blocks > 1"), "buckets"), ["bucket", "band", "block"]
         first_blocks = split.where("block = 0").join(self.sets, "node").select(*place, "blocks", "shingles")
         pivots = (
             first_blocks.groupBy("bucket", "band")
