@@ -178,7 +178,9 @@ def rows_read_and_written(query):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, records = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(query.runId) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(stage.inputRecords() + stage.outputRecords() for stage in map(records.lastStageAttempt, stages))
+    # A long session forgets skipped stages first, even recent ones.
+    ran = [stage.stageId for stage in map(tracker.getStageInfo, stages) if stage and stage.numCompletedTasks]
+    return sum(stage.inputRecords() + stage.outputRecords() for stage in map(records.lastStageAttempt, ran))
 
 
 @pytest.mark.parametrize("name", ["ar_aging_stream", "ar_alert_stream", "risk_escalation_stream"])
