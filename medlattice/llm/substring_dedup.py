@@ -5,9 +5,10 @@ and each further level looks only inside the stretches that survived, at twice t
 stretch is finished and leaves the search, which ends when no candidate survives or the wanted length is reached.
 
 Within a level, documents are dealt into blocks. A block sends the fingerprint of each distinct window once, packed by
-bucket, so a passage with a billion copies loads its bucket no more than one copy per block. A bucket answers with a
-bit per fingerprint. Early levels use 32-bit fingerprints, since a false candidate only costs time. The last level
-uses 64 bits beside the bucket's own, so a window is wrongly removed with a probability near 2^-43 at any corpus size.
+bucket, so a passage with a billion copies loads its bucket no more than one copy per block. A bucket answers only
+the packs that hold a repeat, with a bit per fingerprint. Early levels use 32-bit fingerprints, since a false candidate
+only costs time. The last level uses 64 bits beside the bucket's own, so a window is wrongly removed with a probability
+near 2^-43 at any corpus size.
 """
 
 from collections.abc import Iterator
@@ -110,35 +111,42 @@ class _Level:
 
     def ask(self, docs: pa.Table) -> pa.Table:
         windows = _Windows(docs, self)
-        packed = [windows.fingerprints[cell].tobytes() for cell in windows.cells.values()]
         return pa.table(
             {
-                "block": pa.repeat(docs["block"][0], len(packed)),
-                "bucket": pa.array(list(windows.cells), pa.int32()),
-                "fingerprints": pa.array(packed, pa.binary()),
+                "block": pa.repeat(docs["block"][0], len(windows.buckets)),
+                "bucket": windows.buckets,
+                "fingerprints": _packed(windows.fingerprints, np.diff(windows.edges)),
             }
         )
 
     def answer(self, cells: pa.Table) -> pa.Table:
-        asked = [np.frombuffer(cell, self.fingerprint_type) for cell in cells["fingerprints"].to_pylist()]
-        fingerprints = np.concatenate(asked)
+        """A bit for each fingerprint that is asked about more than once. A cell without one gets no answer."""
+        fingerprints, sizes = _unpacked(cells["fingerprints"], self.fingerprint_type)
         ordered = np.sort(fingerprints)
         repeated = pa.array(ordered[1:][ordered[1:] == ordered[:-1]])
         flags = pc.is_in(fingerprints, repeated).to_numpy(zero_copy_only=False)
-        bits = [np.packbits(cell).tobytes() for cell in np.split(flags, np.cumsum([len(cell) for cell in asked])[:-1])]
-        return cells.select(["block", "bucket"]).append_column("bits", pa.array(bits, pa.binary()))
+        n_bytes = (sizes + 7) // 8
+        bits = np.zeros(8 * n_bytes.sum(), bool)
+        bits[ranges(8 * offsets_of(n_bytes)[:-1], sizes)] = flags
+        answers = cells.select(["block", "bucket"]).append_column("bits", _packed(np.packbits(bits), n_bytes))
+        return answers.filter(np.logical_or.reduceat(flags, offsets_of(sizes)[:-1]))
 
     def settle(self, docs: pa.Table, answers: pa.Table) -> pa.Table:
         windows = _Windows(docs, self)
+        cells = np.searchsorted(windows.buckets, answers["bucket"].to_numpy())
+        sizes = np.diff(windows.edges)[cells]
+        bits, n_bytes = _unpacked(answers["bits"], np.uint8)
+        flags = np.unpackbits(bits).view(bool)[ranges(8 * offsets_of(n_bytes)[:-1], sizes)]
         repeated = windows.occurrences() > 1
-        for bucket, bits in zip(answers["bucket"].to_pylist(), answers["bits"].to_pylist()):
-            cell = repeated[windows.cells[bucket]]
-            cell |= np.unpackbits(np.frombuffer(bits, np.uint8), count=len(cell)).astype(bool)
+        repeated[ranges(windows.edges[cells], sizes)] |= flags
         return docs.select(["doc_id", "text", "copies"]).append_column("spans", windows.stretches(repeated))
 
 
 class _Windows:
-    """The candidate windows of a block. The distinct ones are put in an order that does not depend on the rows'."""
+    """The candidate windows of a block. The distinct ones are put in an order that does not depend on the rows'.
+
+    Those from ``edges[i]`` up to ``edges[i + 1]`` form a cell, which goes to ``buckets[i]``.
+    """
 
     def __init__(self, docs: pa.Table, level: _Level):
         words = split_words(docs["text"].combine_chunks())
@@ -161,8 +169,8 @@ class _Windows:
         self.slots = np.empty_like(order)
         self.slots[order] = np.cumsum(is_new) - 1
         self.fingerprints, buckets = fingerprints[is_new], buckets[is_new]
-        edges = [*np.flatnonzero(_changes(buckets)), len(buckets)]
-        self.cells = {int(buckets[begin]): slice(begin, stop) for begin, stop in zip(edges, edges[1:])}
+        self.edges = np.append(np.flatnonzero(_changes(buckets)), len(buckets))
+        self.buckets = buckets[self.edges[:-1]].astype(np.int32)
 
     def occurrences(self) -> np.ndarray:
         """How often each distinct window occurs in this block alone."""
@@ -214,6 +222,19 @@ def _span_lists(owners: np.ndarray, first: np.ndarray, end: np.ndarray, n_docs:
     return pa.ListArray.from_arrays(offsets_of(np.bincount(owners, minlength=n_docs)), spans)
 
 
+def _packed(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """A binary cell for each of the sizes, holding that many of the values."""
+    offsets = (values.itemsize * offsets_of(sizes)).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def _unpacked(cells: pa.ChunkedArray, value_type: type) -> tuple[np.ndarray, np.ndarray]:
+    """The values and sizes that were given to ``_packed``."""
+    (joined,) = pc.binary_join(pa.ListArray.from_arrays([0, len(cells)], cells.combine_chunks()), b"")
+    values = np.frombuffer(joined.as_buffer(), value_type)
+    return values, pc.binary_length(cells).to_numpy() // values.itemsize
+
+
 def _changes(values: np.ndarray) -> np.ndarray:
     """Whether each value differs from the one before it, which the first does."""
     differs = np.ones(len(values), bool)

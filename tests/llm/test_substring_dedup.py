@@ -2,6 +2,8 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from medlattice.llm import substring_dedup
@@ -38,6 +40,20 @@ def test_a_window_of_two_repeated_halves_is_kept_and_touching_spans_are_joined(s
     assert keyed(cleaned, "doc_id", "removed") == {1: [], 2: [], 3: [], 4: [(1, 72)], 5: [(0, 35)], 6: [(0, 36)]}
 
 
+def test_with_more_buckets_than_windows_only_repeats_are_answered():
+    level = substring_dedup._Level(length=35, window=35, blocks=20_000_000)
+    texts = [prose("a", 50) + prose("shared", 40), prose("shared", 40) + ["-"], prose("b", 90), []]
+    whole = {"copies": [1], "spans": pa.array([[(0, 99)]], pa.list_(pa.struct({"start": "int32", "end": "int32"})))}
+    blocks = [pa.table({"block": [n], "doc_id": [n], "text": [" ".join(t)], **whole}) for n, t in enumerate(texts)]
+    questions = pa.concat_tables(map(level.ask, blocks))
+    buckets = (questions.filter(pc.field("bucket") == bucket) for bucket in questions["bucket"].unique())
+    answers = pa.concat_tables(map(level.answer, buckets))
+    assert Counter(answers["block"].to_pylist()) == {0: 6, 1: 6}
+    settled = [level.settle(block, answers.filter(pc.field("block") == n)) for n, block in enumerate(blocks)]
+    spans = [[(span["start"], span["end"]) for span in block["spans"][0].as_py()] for block in settled]
+    assert spans == [[(50, 90)], [(0, 40)], [], []]
+
+
 def test_doubling_ends_when_no_candidate_survives(spark, monkeypatch):
     levels, narrow = [], substring_dedup._Level.narrow
 
