@@ -13,6 +13,7 @@ import zlib
 from bisect import bisect_right
 from collections import deque
 from collections.abc import Callable, Iterator, Sequence
+from html.entities import html5
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -42,14 +43,24 @@ RULES = (
     Rule("hex", re.compile(r"[0-9a-f]{24,}")),
 )
 
+# The name of the group that matches says how an escape is read; an unnamed one holds a hexadecimal code point.
 _ESCAPES = {
     "url": re.compile(r"%([0-9A-Fa-f]{2})"),
-    "unicode": re.compile(r"\\(?:x([0-9A-Fa-f]{2})|u([0-9A-Fa-f]{4})|u\{([0-9A-Fa-f]{1,5})\}|U000([0-9A-Fa-f]{5}))"),
-    "html": re.compile(r"&#(?:[xX]([0-9A-Fa-f]{1,5})|(?P<decimal>[0-9]{1,6}));"),
+    "unicode": re.compile(
+        r"\\(?:x([0-9A-Fa-f]{2})|u([0-9A-Fa-f]{4})|u\{([0-9A-Fa-f]{1,5})\}|U000([0-9A-Fa-f]{5})"
+        r"""|(?P<quoted>["'/\\nrt]))"""
+    ),
+    "html": re.compile(r"&(?:#[xX]([0-9A-Fa-f]{1,5})|#(?P<decimal>[0-9]{1,6})|(?P<entity>[A-Za-z]{2,8}));"),
+    # Full-width forms of ASCII, and characters without width.
+    "lookalike": re.compile(r"(?P<lookalike>[\uff01-\uff5e\u200b-\u200f\u2060\ufeff])"),
+    # The zero bytes that alternate with ASCII in wide text.
+    "utf16": re.compile(r"(?P<padding>\x00)(?:(?=[ -~]\x00[ -~]\x00)|(?<=\x00[ -~]\x00[ -~]\x00))"),
 }
+_NARROW_FORMS = {chr(code + 0xFEE0): chr(code) for code in range(0x21, 0x7F)}
+_QUOTED_SPACE = {"n": "\n", "r": "\r", "t": "\t"}
 # One run of either base64 alphabet, or the full lines of a wrapped block and the rest that follows them.
 _BASE64 = re.compile(r"(?<![\w+/-])(?=[\w+/-]{16})(?:[\w+/-]{60,76}\r?\n)*[\w+/-]+", re.ASCII)
-_READABLE = re.compile(rb"[\x20-\x7e]{12}")
+_READABLE = re.compile(rb"(?:[\x20-\x7e]\x00?){12}")
 _COMPRESSIONS = {
     "gzip": ((b"\x1f\x8b",), lambda: zlib.decompressobj(31)),
     "zlib": ((b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda"), zlib.decompressobj),
@@ -140,16 +151,36 @@ def _unescaped(layer: Layer, encoding: str, pattern: re.Pattern) -> Layer:
     ends, savings = [0], [0]
 
     def resolve(escape: re.Match) -> str:
-        savings.append(savings[-1] + len(escape[0]) - 1)
+        meaning = _meaning(escape)
+        savings.append(savings[-1] + len(escape[0]) - len(meaning))
         ends.append(escape.end() - savings[-1])
-        return chr(int(escape[escape.lastindex], 10 if escape.lastgroup == "decimal" else 16))
+        return meaning
 
     def way_back(start: int, end: int) -> Span:
-        return start + savings[bisect_right(ends, start) - 1], end + savings[bisect_right(ends, end) - 1]
+        last = end - 1 + savings[bisect_right(ends, end - 1) - 1]
+        escape = pattern.match(layer.text, last)
+        return start + savings[bisect_right(ends, start) - 1], escape.end() if escape else last + 1
 
     return layer.unwrap(encoding, pattern.sub(resolve, layer.text), way_back)
 
 
+def _meaning(escape: re.Match) -> str:
+    value = escape[escape.lastindex]
+    match escape.lastgroup:
+        case "quoted":
+            return _QUOTED_SPACE.get(value, value)
+        case "entity":
+            return html5.get(f"{value};", escape[0])
+        case "lookalike":
+            return _NARROW_FORMS.get(value, "")
+        case "padding":
+            return ""
+        case "decimal":
+            return chr(int(value))
+        case _:
+            return chr(int(value, 16))
+
+
 def _base64_layers(layer: Layer, run: re.Match) -> Iterator[Layer]:
     """Decode a run from each of its first four digits, since a path or a prefix may be glued to its front."""
     digits = "".join(run[0].split()).replace("-", "+").replace("_", "/")

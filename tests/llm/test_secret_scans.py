@@ -3,6 +3,7 @@
 import base64
 import bz2
 import gzip
+import json
 import lzma
 import zlib
 from itertools import product
@@ -67,8 +68,30 @@ def test_spans_are_those_of_the_encoded_secret_itself():
     assert [base64.b64decode(blob[start:end]).decode() for _, start, end, _ in findings(blob)] == [ACCESS_KEY + "Z"]
 
 
+@pytest.mark.parametrize(
+    ("text", "secret", "layers"),
+    [
+        (json.dumps(json.dumps({"password": "made/up"})).replace("/", r"\/"), r"password\": \"made\/up", ["unicode"]),
+        (json.dumps(json.dumps('token="madeup"')), r"token=\\\"madeup", ["unicode", "unicode"]),
+        ("&nosuch; &fjlig; token=&quot;madeup&quot;", "token=&quot;madeup", ["html"]),
+        ("a &amp; token&amp;equals;madeup&lt;", "token&amp;equals;madeup", ["html", "html"]),
+        ("\ufeff\u200bto\u200bken=made\u2060up\u200d!", "to\u200bken=made\u2060up", ["lookalike"]),
+        ("（ｔｏｋｅｎ：ｍａｄｅｕｐ）", "ｔｏｋｅｎ：ｍａｄｅｕｐ", ["lookalike"]),
+    ],
+)
+def test_quoting_entities_and_lookalikes_hide_nothing(text, secret, layers):
+    assert [(text[start:end], found_under) for _, start, end, found_under in findings(text)] == [(secret, layers)]
+
+
+@pytest.mark.parametrize("encoding", ["utf-16", "utf-16-le", "utf-16-be"])
+def test_wide_text_inside_base64(encoding):
+    command = "run -enc " + base64.b64encode(f"key {ACCESS_KEY} end".encode(encoding)).decode()
+    assert [(kind, layers) for kind, _, _, layers in findings(command)] == [("access", ["base64", "utf16"])]
+
+
 def test_a_plain_secret_is_not_reported_again_from_a_decoded_layer():
     assert findings(f"%2541 {ACCESS_KEY} \\u0041") == [("access", 6, 26, [])]
+    assert findings(f"\u200b{ACCESS_KEY}\u200b\x00 &amp;") == [("access", 1, 21, [])]
 
 
 def test_a_layer_that_decodes_to_itself_ends_the_search(monkeypatch):
