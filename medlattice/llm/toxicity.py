@@ -24,7 +24,7 @@ from medlattice.llm.batches import slices
 from medlattice.llm.documents import whole_text
 from medlattice.llm.segments import SCAN, STEM_LENGTHS, STEM_MARK, Lexicon, lower_case_words
 from medlattice.llm.shingles import band_hashes
-from medlattice.operators.bounded import broadcast_if_small
+from medlattice.operators.bounded import broadcast_if_small, collect_bounded
 from medlattice.operators.sampling import stable_sample
 from medlattice.sources.scratch import materialize, scratch_scope
 
@@ -39,14 +39,14 @@ class Training:
     """How a model is fitted.
 
     - ``max_rows``: of more labelled ids, about this many are used, chosen by hash. It bounds what is broadcast.
-    - ``max_terms``: at most this many of the most significant terms make up the lexicon.
+    - ``max_terms``: every significant term is listed and sent to each task, so more than this many are an error.
     - ``prior``: the Dirichlet pseudo-count of each term, shared between the classes by their size.
     - ``min_log_odds`` and ``min_significance`` (a G statistic): what a term needs to be listed.
     - ``neutral``: the score of all other words. The lower it is, the sooner a passage ends.
     """
 
     max_rows: int = 200_000
-    max_terms: int = 50_000
+    max_terms: int = 1_000_000
     prior: float = 0.25
     min_log_odds: float = 2.5
     min_significance: float = 15.0
@@ -182,12 +182,11 @@ def _fit_lexicon(examples: DataFrame, training: Training) -> Lexicon:
         share = (totals[toxic] + 1) / (totals[clean] + totals[toxic] + 2)
         log_odds, significance = _log_odds(F.col(clean), F.col(toxic), share, training.prior)
         is_listed = (F.abs(log_odds) >= training.min_log_odds) & (significance >= training.min_significance)
-        return F.when(is_listed, F.struct(log_odds.alias("log_odds"), significance.alias("significance")))
+        return F.when(is_listed, log_odds)
 
-    editions = terms.select("term", evaluated_once(F.array(*map(judged, range(_FOLDS + 1)))).alias("editions"))
-    significance = F.array_max("editions.significance")
-    listed = editions.where(significance.isNotNull()).orderBy(significance.desc(), "term").limit(training.max_terms)
-    rows = listed.select("term", "editions.log_odds").collect()
+    editions = terms.select("term", evaluated_once(F.array(*map(judged, range(_FOLDS + 1)))).alias("log_odds"))
+    listed = editions.where(F.array_max("log_odds").isNotNull())
+    rows = sorted(collect_bounded(listed, training.max_terms, "significant terms"))
     log_odds = np.array([row.log_odds for row in rows], float).reshape(-1, _FOLDS + 1)
     return Lexicon([row.term for row in rows], log_odds, training.neutral)
 

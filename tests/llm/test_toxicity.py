@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from medlattice.llm.segments import maximal_segments
 from medlattice.llm.toxicity import Training, drop_toxic, fit_toxicity, score_toxicity
+from medlattice.operators.bounded import TooManyRowsError
 from tests.llm.support import corpus, kept_ids, prose
 from tests.support import keyed
 
@@ -63,6 +64,12 @@ def test_the_same_words_weigh_less_in_a_longer_text(spark, model):
     assert scores[10] > scores[100] > scores[1000]
 
 
+def test_a_lexicon_is_never_cut_short(spark):
+    docs = corpus(spark, [(n, prose(n, 40) + INSULTS * (n % 5 == 0)) for n in range(100)])
+    with pytest.raises(TooManyRowsError, match="significant terms"):
+        fit_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id % 5 = 0) AS toxic"), Training(max_terms=3))
+
+
 def test_without_a_toxic_example_nothing_is_rejected(spark):
     docs = corpus(spark, [(n, prose(n, 20)) for n in range(9)])
     model = fit_toxicity(docs, docs.selectExpr("doc_id", "0 AS toxic"), Training(max_rows=4))
