@@ -6,6 +6,7 @@ import io
 import re
 import zlib
 from collections.abc import Iterator, Mapping
+from contextlib import suppress
 from http.client import responses
 from typing import BinaryIO
 
@@ -14,6 +15,8 @@ HTTP_RESPONSE = "application/http;msgtype=response"
 _LONGEST_LINE = 1 << 24
 _LARGEST_INFLATED_BODY = 1 << 27
 _SKIP_STEP = 1 << 20
+# How zlib reads each encoding: 47 takes a gzip or zlib wrapper, and -15 the bare stream that many servers send.
+_WINDOW_BITS = {"gzip": (47,), "x-gzip": (47,), "deflate": (47, -15)}
 _STATUS_LINE = re.compile(rb"HTTP/\S+ +(\d{3})")
 _CONTROL_CHARACTERS = re.compile(r"[\x00-\x1f\x7f]")
 
@@ -77,17 +80,37 @@ def read_http_head(block: Block) -> tuple[int | None, dict[str, str]]:
 
 
 def decoded_body(body: bytes, http_headers: Mapping[str, str]) -> bytes:
-    """Undo chunking and gzip or deflate. Crawlers often undo them but keep the header, so a misfit is left as it is."""
+    """Undo chunking and gzip or deflate. Crawlers often undo them but keep the header, so a misfit is left as it is.
+
+    So is a body in any other encoding, and, against decompression bombs, one that would inflate beyond 128 MiB.
+    """
     if "chunked" in http_headers.get("transfer-encoding", "").lower():
         body = _unchunked(body)
-    if http_headers.get("content-encoding", "").lower() in ("gzip", "x-gzip", "deflate"):
-        inflater = zlib.decompressobj(32 + zlib.MAX_WBITS)
-        try:
-            inflated = inflater.decompress(body, _LARGEST_INFLATED_BODY)
-        except zlib.error:
-            return body
-        return inflated if inflater.eof else body
-    return body
+    inflated = _inflated(body, http_headers.get("content-encoding", ""))
+    return body if inflated is None or len(inflated) > _LARGEST_INFLATED_BODY else inflated
+
+
+def headers_for(payload: bytes, http_headers: Mapping[str, str | None]) -> dict[str, str | None]:
+    """The headers under which to store a result of ``decoded_body``: they name only an encoding that it still has."""
+    encoding = {name.lower(): value for name, value in http_headers.items()}.get("content-encoding") or ""
+    stale = {"transfer-encoding", "content-length"}
+    if encoding.lower() in _WINDOW_BITS and len(_inflated(payload, encoding) or b"") <= _LARGEST_INFLATED_BODY:
+        stale.add("content-encoding")
+    kept = {name: value for name, value in http_headers.items() if name.lower() not in stale}
+    return kept | {"Content-Length": str(len(payload))}
+
+
+def _inflated(body: bytes, encoding: str) -> bytes | None:
+    """The content up to one byte beyond the limit, or ``None`` if the body is no whole stream in that encoding."""
+    for window_bits in _WINDOW_BITS.get(encoding.lower(), ()):
+        inflater = zlib.decompressobj(window_bits)
+        with suppress(zlib.error):
+            content = inflater.decompress(body, _LARGEST_INFLATED_BODY + 1)
+            # A bare stream has no checksum, so it is believed only if it takes up the whole body.
+            is_whole = inflater.eof and (window_bits > 0 or not inflater.unused_data)
+            if is_whole or len(content) > _LARGEST_INFLATED_BODY:
+                return content
+    return None
 
 
 def _unchunked(body: bytes) -> bytes:

@@ -8,6 +8,7 @@ asks for it. Files are reached through ``pyarrow.fs``: a mounted folder, HDFS, S
 import io
 import operator
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
@@ -53,7 +54,7 @@ _HTTP_COLUMNS = {"http_status", "http_content_type", "http_headers", "payload"}
 _BATCH_BYTES = 1 << 22
 _FILE_BYTES = 1 << 27
 _OPENING_COST = 1 << 16
-_STALE_HTTP_HEADERS = {"transfer-encoding", "content-encoding", "content-length"}
+_HIDDEN = re.compile(r"/[._]")
 _COMPARISONS = {
     ds.EqualTo: operator.eq,
     ds.GreaterThan: operator.gt,
@@ -79,7 +80,8 @@ def read_warc(
     """A row per record of one archive, or of all archives under a folder. An empty folder gives no rows.
 
     A field that a record lacks is null, and names in the two maps are in lower case. Without ``payload`` among the
-    ``columns``, no payload is read. A damaged file is an error that names it.
+    ``columns``, no payload is read. A damaged file is an error that names it. As in Spark's own sources, files and
+    subfolders whose names begin with a dot or an underscore are passed over.
 
     ``where`` is pushed down, and later filters are not: Spark 4.1 remembers the filters last pushed into a Python
     source, and would apply them to every other query on the same DataFrame.
@@ -236,8 +238,7 @@ def _record(row: dict[str, Any], now: str) -> bytes:
     if status:
         headers = dict(row.get("http_headers") or ())
         if payload:
-            headers = {name: value for name, value in headers.items() if name.lower() not in _STALE_HTTP_HEADERS}
-            headers["Content-Length"] = str(len(payload))
+            headers = records.headers_for(payload, headers)
         block = records.format_http_head(status, headers) + payload
     filled_in = {
         "record_type": row.get("record_type") or ("response" if status else "resource"),
@@ -259,7 +260,7 @@ def _archives(path: str) -> list[fs.FileInfo]:
     if (info := files.get_file_info(location)).is_file:
         return [info]
     found = files.get_file_info(fs.FileSelector(location, recursive=True))
-    visible = (info for info in found if info.is_file and not info.base_name.startswith((".", "_")))
+    visible = (info for info in found if info.is_file and not _HIDDEN.search(info.path, len(location.rstrip("/"))))
     return [info for info in visible if info.base_name.removesuffix(".gz").endswith((".warc", ".wet", ".wat"))]
 
 

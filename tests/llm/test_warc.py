@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import zlib
 from collections import Counter
 
 import pyarrow as pa
@@ -76,6 +77,29 @@ def test_foreign_archives_are_decoded_and_can_be_copied(spark, crawl, tmp_path_f
         assert_rows(found, expected)
 
 
+def test_a_copy_names_the_encoding_that_a_payload_still_has(spark, tmp_path):
+    bodies = {b"br": b"\x0b\x01\x80opaque", b"deflate": zlib.compress(b"bare stream", wbits=-15)}
+    messages = [b"HTTP/1.1 200 OK\r\nContent-Encoding: %s\r\n\r\n%s" % pair for pair in bodies.items()]
+    (tmp_path / "crawl.warc").write_bytes(b"".join(record("response", message) for message in messages))
+    write_warc(read_warc(spark, str(tmp_path / "crawl.warc")), str(tmp_path / "copy"))
+    found = read_warc(spark, str(tmp_path / "copy")).selectExpr("http_headers['content-encoding']", "payload")
+    assert_rows(found, [("br", bodies[b"br"]), (None, b"bare stream")])
+
+
+def test_a_decompression_bomb_stays_compressed_and_says_so(monkeypatch):
+    monkeypatch.setattr(records, "_LARGEST_INFLATED_BODY", 1000)
+    headers, fitting, bomb = {"content-encoding": "gzip"}, gzip.compress(bytes(1000)), gzip.compress(bytes(1001))
+    assert [records.decoded_body(body, headers) for body in (fitting, bomb)] == [bytes(1000), bomb]
+    assert records.headers_for(bomb, headers) == {**headers, "Content-Length": str(len(bomb))}
+
+
+def test_hidden_subfolders_are_passed_over(spark, tmp_path):
+    for folder in ("2024", "_temporary", "2024/.staging"):
+        (tmp_path / "_crawl" / folder).mkdir(parents=True)
+        (tmp_path / "_crawl" / folder / "part.warc").write_bytes(record("request", b"", folder))
+    assert_rows(read_warc(spark, str(tmp_path / "_crawl"), ["target_uri"]), [("2024",)])
+
+
 @pytest.mark.parametrize(
     ("condition", "kinds"),
     [
