@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from medlattice.functions.columns import evaluated_once
 from medlattice.llm.documents import document_key, in_chunks, plain_words, whole_text, without_documents
-from medlattice.operators.bounded import broadcast_if_small
+from medlattice.operators.grouping import salted_left_join
 from medlattice.sources.scratch import materialize
 
 _WORDS_PER_CHUNK = 256
@@ -95,7 +95,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataF
     index = _seeds(items, rule).withColumnsRenamed({"position": "item_position", "around": "item_around"})
     index = materialize(index, "benchmark-seeds")
     corpus = docs.select(document_key().alias("key"), plain_words(whole_text()).alias("words"))
-    hits = _sieved(_seeds(corpus, rule), index).join(broadcast_if_small(index, _BROADCAST_SEEDS), "seed")
+    hits = _hits(_sieved(_seeds(corpus, rule), index), index)
 
     places = F.sequence(F.lit(0), F.lit(len(rule.surroundings) - 1))
     agreeing = F.filter(places, lambda place: F.get("around", place) == F.get("item_around", place))
@@ -114,6 +114,14 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataF
     )
 
 
+def _hits(seeds: DataFrame, index: DataFrame) -> DataFrame:
+    """Join on ``seed``. Beyond the size for a broadcast the join is salted, as one leak may be in most documents."""
+    if index.count() <= _BROADCAST_SEEDS:
+        return seeds.join(F.broadcast(index), "seed")
+    joined = salted_left_join(materialize(seeds, "document-seeds"), index, ["seed"], spread_by="key")
+    return joined.where(F.col("item_position").isNotNull())
+
+
 def _seeds(rows: DataFrame, rule: OverlapRule) -> DataFrame:
     """Replace ``words`` by a row per position and mask, with ``position``, ``seed`` and the words ``around`` it."""
     at = F.col("at")

@@ -4,7 +4,9 @@ from itertools import combinations, product
 
 import pytest
 
+from medlattice.llm import decontamination
 from medlattice.llm.decontamination import OverlapRule, benchmark_overlaps, drop_contaminated, mark_contamination
+from medlattice.session import configured
 from tests.llm.support import assert_rows, corpus, kept_ids, prose
 from tests.support import keyed
 
@@ -20,7 +22,9 @@ def brute_force(doc, item):
             yield windows[0][0], windows[-1][1] + 1, windows[0][0] - shift
 
 
-def test_against_brute_force_on_a_tiny_vocabulary(spark, many_partitions):
+@pytest.mark.parametrize("broadcast_seeds", [decontamination._BROADCAST_SEEDS, 0])
+def test_against_brute_force_on_a_tiny_vocabulary(spark, many_partitions, monkeypatch, broadcast_seeds):
+    monkeypatch.setattr(decontamination, "_BROADCAST_SEEDS", broadcast_seeds)
     draw = random.Random(5)
     docs = [draw.choices("ab", k=length) for length in (5, 11, 13, 40, 40, 600)]
     items = [draw.choices("ab", k=length) for length in (11, 14, 30, 300)]
@@ -30,6 +34,15 @@ def test_against_brute_force_on_a_tiny_vocabulary(spark, many_partitions):
     assert_rows(benchmark_overlaps(corpus(spark, enumerate(docs)), benchmark_of(spark, enumerate(items))), expected)
 
 
+def test_a_seed_that_most_documents_have_meets_a_large_benchmark_in_many_tasks(spark):
+    seeds = spark.range(8000).selectExpr("id AS key", "if(id < 6000, 7, -id) AS seed")
+    index = spark.range(decontamination._BROADCAST_SEEDS + 1).selectExpr("id AS seed", "0 AS item_position")
+    with configured(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        hits = decontamination._hits(seeds, index).selectExpr("key", "spark_partition_id() AS task").collect()
+    assert sorted(hit.key for hit in hits) == list(range(6000))
+    assert max(Counter(hit.task for hit in hits).values()) < 2000
+
+
 def test_any_two_substitutions_are_tolerated_and_no_three(spark):
     item, edits = prose("item", 13), [*combinations(range(13), 2), *combinations(range(13), 3)]
     texts = [prose(n, 245) + ["x" if at in edit else w for at, w in enumerate(item)] for n, edit in enumerate(edits)]
