@@ -22,6 +22,7 @@ from medlattice.operators.grouping import with_group_facts
 from medlattice.sources.scratch import materialize
 
 _SALTS = 4096
+_MAX_SALTED_BUCKETS = 100_000
 # A venue holds at most one bucket per band, so with buckets of this share of a block it stays a few blocks large.
 _SHARED_VENUE_LOAD = 0.125
 
@@ -204,7 +205,21 @@ def _bucket_members(texts: DataFrame) -> DataFrame:
         .agg(F.min("layout").alias("layout"))
     )
     buckets = materialize(buckets.select("layout.*"), "buckets")
-    return members.join(buckets, ["bucket", "band"]).withColumn("block", _dealt("blocks"))
+    return _join_buckets(members, buckets, F.col("blocks")).withColumn("block", _dealt("blocks"))
+
+
+def _join_buckets(members: DataFrame, buckets: DataFrame, blocks: Column) -> DataFrame:
+    """Give each member the columns of its bucket, without sending a huge bucket's members to one task.
+
+    A bucket is copied to as many salts as it has ``blocks``. Its members use them if it holds more than one part in
+    ``_MAX_SALTED_BUCKETS`` of all blocks, which bounds the list that is broadcast. All others use the first salt.
+    """
+    key, salts = ["bucket", "band"], F.least(blocks, F.lit(_SALTS))
+    (total,) = buckets.agg(F.zeroifnull(F.sum(blocks))).first()
+    huge = buckets.where(blocks > max(1, total / _MAX_SALTED_BUCKETS)).select(*key, salts.alias("salts"))
+    salted = members.join(F.broadcast(huge), key, "left").withColumn("salt", F.zeroifnull(_dealt("salts")))
+    copies = buckets.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [*key, "salt"]).drop("salt", "salts")
 
 
 def _blocks_for(load: Column) -> Column:
@@ -230,5 +245,5 @@ def _unsettled_tiles(members: DataFrame, roots: DataFrame) -> DataFrame:
     is_whole, is_stray, strays = F.col("blocks") == 1, F.col("root") != F.col("main"), F.col("stray_blocks")
     block = F.when(is_whole, 0).when(is_stray, _dealt("stray_blocks")).otherwise(strays + _dealt("main_blocks"))
     partners = F.when(is_whole, 1).when(is_stray, strays + F.col("main_blocks")).otherwise(strays)
-    mixed = members.join(materialize(buckets.where(strays > 0), "buckets"), ["bucket", "band"])
+    mixed = _join_buckets(members, materialize(buckets.where(strays > 0), "buckets"), strays + F.col("main_blocks"))
     return mixed.withColumns({"block": block, "partners": F.sequence(F.lit(0), partners - 1)})

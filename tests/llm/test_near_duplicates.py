@@ -8,6 +8,7 @@ from medlattice.llm import near_duplicates
 from medlattice.llm.banding import Banding
 from medlattice.llm.components import connected_components
 from medlattice.llm.near_duplicates import Similarity, drop_near_duplicates, jaccard_join, similar_pairs
+from medlattice.session import configured
 from tests.llm.support import assert_rows, corpus, kept_ids, prose
 
 TINY_BLOCKS = Similarity(block_texts=5)
@@ -75,6 +76,17 @@ def test_a_huge_group_of_close_copies_is_counted_without_comparing_its_pairs(spa
     assert sum(seats) < 3000
 
 
+@pytest.mark.parametrize("max_salted", [100_000, 2])
+def test_a_huge_bucket_is_joined_by_many_tasks_without_adaptive_help(spark, monkeypatch, max_salted):
+    monkeypatch.setattr(near_duplicates, "_MAX_SALTED_BUCKETS", max_salted)
+    bands = "array(if(id < 6000, -1, id div 200)) AS bands"
+    texts = spark.range(8000).selectExpr("id AS node", "0.01BD AS load", bands)
+    with configured(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        members = near_duplicates._bucket_members(texts).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert sorted((row.node, row.blocks) for row in members) == [(n, 60 if n < 6000 else 2) for n in range(8000)]
+    assert max(Counter(row.task for row in members if row.bucket == -1).values()) < 2000
+
+
 def test_pairs_right_at_the_threshold_are_found_and_none_below(spark):
     rows = [(3 * n + k, prose(n, 54)[: (54, 44, 35)[k]]) for n in range(300) for k in range(3)]
     assert_rows(similar_pairs(corpus(spark, rows)), [(3 * n, 3 * n + 1, 0.8) for n in range(300)])
