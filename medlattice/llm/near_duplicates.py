@@ -22,7 +22,7 @@ from medlattice.operators.grouping import with_group_facts
 from medlattice.sources.scratch import materialize
 
 _SALTS = 4096
-_MAX_SALTED_BUCKETS = 100_000
+_MAX_HUGE_BUCKETS = 5_000
 # A venue holds at most one bucket per band, so with buckets of this share of a block it stays a few blocks large.
 _SHARED_VENUE_LOAD = 0.125
 
@@ -211,15 +211,14 @@ def _bucket_members(texts: DataFrame) -> DataFrame:
 def _join_buckets(members: DataFrame, buckets: DataFrame, blocks: Column) -> DataFrame:
     """Give each member the columns of its bucket, without sending a huge bucket's members to one task.
 
-    A bucket is copied to as many salts as it has ``blocks``. Its members use them if it holds more than one part in
-    ``_MAX_SALTED_BUCKETS`` of all blocks, which bounds the list that is broadcast. All others use the first salt.
+    A bucket is huge if it has more than one part in ``_MAX_HUGE_BUCKETS`` of all ``blocks``, so there are fewer than
+    that many. They are broadcast, and only the members of the others are shuffled.
     """
-    key, salts = ["bucket", "band"], F.least(blocks, F.lit(_SALTS))
     (total,) = buckets.agg(F.zeroifnull(F.sum(blocks))).first()
-    huge = buckets.where(blocks > max(1, total / _MAX_SALTED_BUCKETS)).select(*key, salts.alias("salts"))
-    salted = members.join(F.broadcast(huge), key, "left").withColumn("salt", F.zeroifnull(_dealt("salts")))
-    copies = buckets.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [*key, "salt"]).drop("salt", "salts")
+    huge = buckets.where(blocks > max(1, total / _MAX_HUGE_BUCKETS)).select("bucket").collect()
+    is_huge, key = F.col("bucket").isin([row.bucket for row in huge]), ["bucket", "band"]
+    in_place = members.where(is_huge).join(F.broadcast(buckets.where(is_huge)), key)
+    return in_place.unionByName(members.where(~is_huge).join(buckets, key))
 
 
 def _blocks_for(load: Column) -> Column:

@@ -76,11 +76,11 @@ def test_a_huge_group_of_close_copies_is_counted_without_comparing_its_pairs(spa
     assert sum(seats) < 3000
 
 
-@pytest.mark.parametrize("max_salted", [100_000, 2])
-def test_a_huge_bucket_is_joined_by_many_tasks_without_adaptive_help(spark, monkeypatch, max_salted):
-    monkeypatch.setattr(near_duplicates, "_MAX_SALTED_BUCKETS", max_salted)
+@pytest.mark.parametrize("max_huge", [near_duplicates._MAX_HUGE_BUCKETS, 2])
+def test_a_huge_bucket_is_joined_by_many_tasks_without_adaptive_help(spark, monkeypatch, max_huge):
+    monkeypatch.setattr(near_duplicates, "_MAX_HUGE_BUCKETS", max_huge)
     bands = "array(if(id < 6000, -1, id div 200)) AS bands"
-    texts = spark.range(8000).selectExpr("id AS node", "0.01BD AS load", bands)
+    texts = spark.range(8000, numPartitions=8).selectExpr("id AS node", "0.01BD AS load", bands)
     with configured(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         members = near_duplicates._bucket_members(texts).selectExpr("*", "spark_partition_id() AS task").collect()
     assert sorted((row.node, row.blocks) for row in members) == [(n, 60 if n < 6000 else 2) for n in range(8000)]
