@@ -1,4 +1,4 @@
-"""Fitting dropout models with MLlib's distributed tree learners."""
+"""Fitting dropout models with distributed tree learners: boosting on packed rows, and MLlib's random forest."""
 
 import math
 from collections.abc import Callable, Iterable, Mapping
@@ -7,12 +7,14 @@ from dataclasses import asdict, dataclass
 from typing import ClassVar
 
 from pyspark import inheritable_thread_target
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from medlattice.model.boosting import Booster, Boosting
 from medlattice.model.definition import DropoutModel, feature_value
+from medlattice.model.ensemble import TreeEnsemble
 from medlattice.model.export import FittedTrees, export_trees
 from medlattice.model.scoring import score
 from medlattice.operators.projection import with_derived
@@ -37,7 +39,7 @@ class Bounds:
 
     With ``max_training_rows``, it learns from a sample of about that many rows with the same class mix, drawn by a
     hash of ``participant_id``. More than ``max_categories`` values of sex and race are an error: each is offered as a
-    feature, and MLlib's trees keep a number per row and feature in memory.
+    feature, and a forest keeps a number per row and feature in memory.
     """
 
     max_training_rows: int | None = None
@@ -56,14 +58,15 @@ class BoostedTrees(Bounds):
     min_leaf_rows: int = 10
     seed: int = SEED
 
-    def estimator(self) -> GBTClassifier:
-        return GBTClassifier(
-            maxIter=self.tree_count,
-            maxDepth=self.max_depth,
-            stepSize=self.learning_rate,
-            minInstancesPerNode=self.min_leaf_rows,
-            seed=self.seed,
-        )
+    def fit(
+        self, rows: DataFrame, space: "FeatureSpace", sizes: Mapping[int, int], balance_classes: bool
+    ) -> tuple[Booster, TreeEnsemble]:
+        """The fitted model and its exported trees."""
+        counts = [sizes.get(label, 0) for label in CLASSES]
+        weights = [sum(counts) / (2.0 * count) if balance_classes and count else 1.0 for count in counts]
+        boosting = Boosting(space.preparation.apply(rows), space.fills, space.categories, counts, weights, self.seed)
+        fitted = boosting.fit(self.tree_count, self.max_depth, self.learning_rate, self.min_leaf_rows)
+        return fitted, fitted.export()
 
 
 @dataclass(frozen=True)
@@ -82,6 +85,18 @@ class RandomForest(Bounds):
             numTrees=self.tree_count, maxDepth=self.max_depth, minInstancesPerNode=self.min_leaf_rows, seed=self.seed
         )
 
+    def fit(
+        self, rows: DataFrame, space: "FeatureSpace", sizes: Mapping[int, int], balance_classes: bool
+    ) -> tuple[FittedTrees, TreeEnsemble]:
+        """The fitted model and its exported trees."""
+        examples = space.assemble(rows).select(
+            "features",
+            F.col("dropout").cast("double").alias("label", metadata=_LABEL_METADATA),
+            (class_weight(sizes) if balance_classes else F.lit(1.0)).alias("weight"),
+        )
+        fitted = self.estimator().setWeightCol("weight").fit(examples)
+        return fitted, export_trees(rows.sparkSession, fitted, space.names, space.fills)
+
 
 Learner = BoostedTrees | RandomForest
 
@@ -117,17 +132,22 @@ class FeatureSpace:
 
 @dataclass(frozen=True)
 class Fit:
-    """The outcome of training: the model to use, and the MLlib model that it was exported from."""
+    """The outcome of training: the model to use, and the learner's own that it was exported from."""
 
     model: DropoutModel
-    fitted: FittedTrees
+    fitted: Booster | FittedTrees
     space: FeatureSpace
 
     def export_error(self, records: DataFrame) -> float:
-        """How far, at most, the model's probabilities are from MLlib's own on these records."""
+        """How far, at most, the model's probabilities are from the learner's own on these records."""
+        both = score(self._with_fitted_probability(records.select(*INPUT_NAMES)), self.model)
+        return both.agg(F.max(F.abs(F.col("_fitted") - F.col("probability")))).first()[0] or 0.0
+
+    def _with_fitted_probability(self, records: DataFrame) -> DataFrame:
+        if isinstance(self.fitted, Booster):
+            return with_derived(records, self.space.preparation.apply, self.fitted.probability().alias("_fitted"))
         fitted = self.fitted.copy().setPredictionCol("").setRawPredictionCol("").setProbabilityCol("_fitted")
-        both = score(fitted.transform(self.space.assemble(records.select(*INPUT_NAMES))), self.model)
-        return both.agg(F.max(F.abs(vector_to_array("_fitted")[1] - F.col("probability")))).first()[0] or 0.0
+        return fitted.transform(self.space.assemble(records)).withColumn("_fitted", vector_to_array("_fitted")[1])
 
 
 def train_classifier(
@@ -142,7 +162,7 @@ def train_classifier(
     cut-off, at the price of probabilities that overstate the dropout rate.
     """
     spark = training.sparkSession
-    # MLlib cuts the growing lineage of a boosting run only if the session has a checkpoint folder.
+    # A long boosting run needs a checkpoint folder to cut its growing lineage.
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     with cached(_sample(training, learner).select(*INPUT_NAMES, "dropout")) as rows:
@@ -150,14 +170,9 @@ def train_classifier(
         if not sizes:
             raise ValueError("There are no labelled participants to learn from")
         space = FeatureSpace.fit(rows, preparation, learner.max_categories)
-        examples = space.assemble(rows).select(
-            "features",
-            F.col("dropout").cast("double").alias("label", metadata=_LABEL_METADATA),
-            (class_weight(sizes) if balance_classes else F.lit(1.0)).alias("weight"),
-        )
-        fitted = learner.estimator().setWeightCol("weight").fit(examples)
+        fitted, trees = learner.fit(rows, space, sizes, balance_classes)
     model = DropoutModel(
-        export_trees(spark, fitted, space.names, space.fills),
+        trees,
         preparation,
         leaf_scale=learner.leaf_scale,
         training={
